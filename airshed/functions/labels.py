@@ -59,5 +59,5 @@ def risk_labels(risk: ColumnOrName, matched: ColumnOrName, flag_missing: bool =
 
 def station_label(name: ColumnOrName, value: ColumnOrName) -> Column:
     """A marker's text: the station's name and its PM2.5 value in full. Nulls read ``None``."""
-    number = F.when(F.isnan(value), "nan").otherwise(as_column(value).cast("string"))
+    number = F.replace(F.lower(as_column(value).cast("string")), F.lit("infinity"), F.lit("inf"))
     return F.format_string(MARKER, F.coalesce(name, F.lit("None")), F.coalesce(number, F.lit("None")))

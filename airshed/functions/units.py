@@ -1,4 +1,4 @@
-"""Conversion of readings to one unit per parameter."""
+"""The units and the possible values of each parameter."""
 
 import string
 
@@ -27,6 +27,15 @@ CONVERSIONS = {
     ("pressure", "pa"): (0, 1, 100),
 }
 
+NEVER_NEGATIVE = ("pm25", "no2", "humidity", "wind_speed", "pressure")
+MAX_HUMIDITY = 100
+
+
+def out_of_range(pollutant: ColumnOrName, value: ColumnOrName) -> Column:
+    """Whether a finite value is physically impossible for its parameter."""
+    pollutant, value = as_column(pollutant), finite_or_null(value)
+    return pollutant.isin(*NEVER_NEGATIVE) & (value < 0) | (pollutant == "humidity") & (value > MAX_HUMIDITY)
+
 
 def standard_unit(pollutant: ColumnOrName) -> Column:
     """The unit in which a parameter is reported; null for an unknown parameter."""

@@ -1,10 +1,11 @@
 """Least squares with several features, from one aggregation."""
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from airshed.operators.readings import having
@@ -44,11 +45,39 @@ def least_squares(examples: DataFrame, features: Sequence[str], target: str, rid
     equally well, the one with the smallest standardised coefficients is returned and is not ``is_unique``.
     """
     names = [*features, target]
-    n, means, covariance = _moments(having(examples, *names), names)
+    return _solve(having(examples, *names).agg(*_moments(names)).first(), features, ridge)
+
+
+def least_squares_by(
+    examples: DataFrame, by: str, features: Sequence[str], target: str, ridge: float = 0.0
+) -> dict[str, LinearModel]:
+    """A ``least_squares`` model for each of the few values of ``by``, all from the same pass."""
+    names = [*features, target]
+    groups = having(examples, *names).groupBy(by).agg(*_moments(names))
+    return {moments[by]: _solve(moments, features, ridge) for moments in groups.collect()}
+
+
+def _moments(names: Sequence[str]) -> list[Column]:
+    """The aggregates ``n``, ``means``, and ``upper``, the upper triangle of the covariance matrix."""
+    upper = (f"covar_pop({a}, {b})" for a, b in itertools.combinations_with_replacement(names, 2))
+    return [
+        F.expr("count(*) AS n"),
+        F.expr(f"array({', '.join(f'avg({name})' for name in names)}) AS means"),
+        F.expr(f"array({', '.join(upper)}) AS upper"),
+    ]
+
+
+def _solve(moments: Row, features: Sequence[str], ridge: float) -> LinearModel:
+    size = len(features) + 1
+    means, covariance = np.zeros(size), np.zeros((size, size))
+    if moments.n:
+        means[:] = moments.means
+        covariance[np.triu_indices(size)] = covariance.T[np.triu_indices(size)] = moments.upper
+
     scale = np.sqrt(np.diag(covariance)[:-1])
     scale[scale == 0] = np.inf
     correlations = covariance[:-1, :-1] / np.outer(scale, scale)
-    shrunk = correlations + np.eye(len(features)) * ridge / max(n, 1)
+    shrunk = correlations + np.eye(len(features)) * ridge / max(moments.n, 1)
     weights = np.linalg.lstsq(shrunk, covariance[:-1, -1] / scale, rcond=_DEPENDENT_BELOW)[0] / scale
 
     residual = np.append(-weights, 1.0)
@@ -57,23 +86,8 @@ def least_squares(examples: DataFrame, features: Sequence[str], target: str, rid
         intercept=float(residual @ means),
         coefficients=dict(zip(features, weights.tolist())),
         means=dict(zip(features, means.tolist())),
-        n=n,
+        n=moments.n,
         is_unique=bool(np.linalg.eigvalsh(correlations).min() >= _DEPENDENT_BELOW),
-        rmse=unexplained**0.5 if n else None,
+        rmse=unexplained**0.5 if moments.n else None,
         r2=1 - unexplained / variance if variance else None,
     )
-
-
-def _moments(rows: DataFrame, names: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of rows, the means of the columns and their covariance matrix; zeros without rows."""
-    upper = np.triu_indices(len(names))
-    n, means, entries = rows.selectExpr(
-        "count(*)",
-        f"array({', '.join(f'avg({name})' for name in names)})",
-        f"array({', '.join(f'covar_pop({names[i]}, {names[j]})' for i, j in zip(*upper))})",
-    ).first()
-    covariance = np.zeros((len(names), len(names)))
-    if not n:
-        return 0, np.zeros(len(names)), covariance
-    covariance[upper] = covariance.T[upper] = entries
-    return n, np.array(means), covariance

@@ -42,12 +42,6 @@ def spatial_join(points: DataFrame, wards: DataFrame, cell_deg: float | None = N
     )
 
 
-def ward_edges(wards: DataFrame) -> DataFrame:
-    """Every edge of every ring as ``ward_id, zone_name, x1, y1, x2, y2``."""
-    shapes = wards.select("ward_id", "zone_name", shape_of("polygons").alias("shape"))
-    return shapes.select("ward_id", "zone_name", F.inline(edges_of("shape")))
-
-
 def _choose_grid(shapes: DataFrame, cell_deg: float | None) -> tuple[float, float]:
     """The cell size, and an upper bound on the bytes that ``_ward_cells`` takes with it."""
     extents = shapes.select("*", F.explode(F.array(edges_of("shape"))).alias("edges")).selectExpr(

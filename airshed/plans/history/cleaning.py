@@ -5,16 +5,13 @@ from pyspark.sql import functions as F
 
 from airshed.domain import PARAMETERS
 from airshed.functions.geometry import in_box
-from airshed.functions.units import standard_unit, standard_value
+from airshed.functions.units import out_of_range, standard_unit, standard_value
 from airshed.functions.values import finite_or_null
 from airshed.operators.readings import filter_parameters
 from airshed.runtime import output_folder
 from airshed.sources.tables import read_table
 from airshed.sources.versions import publish
 
-_NEVER_NEGATIVE = ("pm25", "no2", "humidity", "wind_speed", "pressure")
-_MAX_HUMIDITY = 100
-
 
 def validate_measurements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check the history against basic rules, and return one row per measurement and rule that it breaks.
@@ -31,17 +28,15 @@ def validate_measurements(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def with_broken_rules(measurements: DataFrame) -> DataFrame:
     """Add ``rules``, the names of the rules that a measurement breaks."""
-    pollutant, value = F.col("pollutant"), finite_or_null("value")
+    pollutant = F.col("pollutant")
     placed = finite_or_null("geom.x").isNotNull() & finite_or_null("geom.y").isNotNull()
-    too_low = pollutant.isin(*_NEVER_NEGATIVE) & (value < 0)
-    too_high = (pollutant == "humidity") & (value > _MAX_HUMIDITY)
     rules = {
         "no_station": F.expr("station_name IS NULL OR trim(station_name) = ''"),
         "no_time": F.isnull("measured_at"),
         "unknown_parameter": pollutant.isNull() | ~pollutant.isin(*PARAMETERS),
-        "no_value": value.isNull(),
+        "no_value": finite_or_null("value").isNull(),
         "no_unit": F.isnull("unit"),
-        "out_of_range": too_low | too_high,
+        "out_of_range": out_of_range("pollutant", "value"),
         "no_position": ~placed,
         "outside_box": placed & ~in_box("geom.x", "geom.y"),
     }

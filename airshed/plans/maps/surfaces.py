@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from airshed.domain import CITY_BOX, Box
 from airshed.operators.nearest import nearest_points
-from airshed.operators.readings import filter_bbox, having, plausible_pm25, with_day, with_position
+from airshed.operators.readings import filter_bbox, plausible_pm25, with_day, with_position
 from airshed.operators.smoothing import harmonic_fill
+from airshed.operators.wards import ward_neighbours
 from airshed.operators.zones import pooled_mean, ward_totals
 from airshed.runtime import checkpoint
 from airshed.sources.tables import read_table, read_tables
@@ -78,17 +79,3 @@ def fill_wards(measurements: DataFrame, wards: DataFrame) -> DataFrame:
             "coalesce(measured, estimate) AS pm25",
         )
     )
-
-
-def ward_neighbours(wards: DataFrame) -> DataFrame:
-    """``ward_id, neighbour_id`` in both directions, for the wards that have a vertex in common."""
-    vertices = "explode(flatten(array_compact(flatten(array_compact(polygons))))) AS vertex"
-    corners = wards.selectExpr("ward_id", vertices).selectExpr("ward_id", "get(vertex, 0) x", "get(vertex, 1) y")
-    meetings = having(corners, "x", "y").groupBy("x", "y").agg(F.sort_array(F.collect_set("ward_id")).alias("wards"))
-    return (
-        meetings.select("wards")
-        .distinct()
-        .selectExpr("explode(wards) AS ward_id", "wards")
-        .selectExpr("ward_id", "explode(array_remove(wards, ward_id)) AS neighbour_id")
-        .distinct()
-    )

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.geometry import KM_PER_DEGREE, great_circle_km
-from airshed.functions.polygons import box_centre, distance_to_edge, planar_area
+from airshed.functions.geometry import great_circle_km
+from airshed.functions.polygons import box_centre, distance_to_edge
 from airshed.functions.risk import INSTALL_MONITOR
 from airshed.functions.values import is_finite
 from airshed.operators.nearest import Extent, nearest_candidates, nearest_points
 from airshed.operators.readings import filter_bbox, finite_pm25, with_position
-from airshed.operators.spatial_join import spatial_join, ward_edges
+from airshed.operators.spatial_join import spatial_join
+from airshed.operators.wards import ward_areas, ward_edges
 from airshed.operators.zones import pooled_count, ward_totals
 from airshed.runtime import checkpoint, small_table
 from airshed.sources.tables import read_tables
@@ -46,13 +47,6 @@ def station_density(measurements: DataFrame, wards: DataFrame) -> DataFrame:
     return covered.withColumn("stations_per_km2", F.try_divide("n_stations", "area_km2"))
 
 
-def ward_areas(wards: DataFrame) -> DataFrame:
-    """``ward_id, zone_name, area_km2``, on a flat map that is true at the ward's middle latitude."""
-    _, middle = box_centre("flatten(array_compact(flatten(array_compact(polygons))))")
-    area = planar_area("polygons") * KM_PER_DEGREE**2 * F.cos(F.radians(middle))
-    return wards.select("ward_id", "zone_name", area.alias("area_km2"))
-
-
 def unplaced_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sensor positions that fall in no ward, and so in no zone mean, with the nearest ward."""
     return positions_outside_wards(*read_tables(spark, data_dir, "measurements", "wards"))

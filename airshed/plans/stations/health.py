@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.times import hour_start
-from airshed.operators.nearest import nearest_points
-from airshed.operators.numbering import top_rows
+from airshed.operators.nearest import neighbour_medians
 from airshed.operators.ordered import runs
 from airshed.operators.quantiles import exact_quantiles, value_counts
 from airshed.operators.readings import (
@@ -103,35 +102,18 @@ def find_spikes(measurements: DataFrame, min_score: float = 6, min_readings: int
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each station's daily PM2.5 with that of its nearest neighbours."""
-    return compare_with_neighbours(station_days(read_table(spark, data_dir, "measurements")))
+    return compare_with_neighbours(read_table(spark, data_dir, "measurements"))
 
 
-def station_days(measurements: DataFrame) -> DataFrame:
-    """``station_name, day, avg_pm25`` from the readings in the city box, with the day's last ``lon, lat``."""
-    readings = filter_bbox(with_position(with_day(plausible_pm25(measurements, *MOMENT))))
-    return readings.groupBy(*STATION_DAY).agg(
-        F.avg("value").alias("avg_pm25"), F.max_by("lon", "id").alias("lon"), F.max_by("lat", "id").alias("lat")
-    )
-
-
-def compare_with_neighbours(days: DataFrame, k: int = 5) -> DataFrame:
-    """Each of ``station_days`` with the median of its ``k`` nearest other stations that day, and the ``ratio``.
+def compare_with_neighbours(measurements: DataFrame, k: int = 5) -> DataFrame:
+    """Per station and day: its mean in the city box, the median of its ``k`` neighbours, and their ``ratio``.
 
-    A high ratio points to a local source or a badly calibrated sensor. Equally near stations go by name.
+    A high ratio points to a local source or a badly calibrated sensor. A station that moved during the day
+    counts at its last stored position.
     """
-    days = checkpoint(days)
-    others = days.selectExpr("day", "station_name neighbour", "avg_pm25 their_pm25", "lon near_lon", "lat near_lat")
-    # Of the stations that share a position, only the first few by name can be anybody's neighbour.
-    others = top_rows(others, ["day", "near_lon", "near_lat"], ["neighbour"], k + 1)
-    nearest = nearest_points(days, others, k + 1, query_id=STATION_DAY, on=["day"], tie_break=["neighbour"])
-    nearest = nearest.selectExpr("*", "neighbour = station_name AS is_self")
-    return (
-        top_rows(nearest, STATION_DAY, ["is_self", "nearness"], k)
-        .groupBy(*STATION_DAY, "avg_pm25")
-        .agg(
-            F.expr("int(count_if(NOT is_self)) AS n_neighbours"),
-            F.expr("max(IF(is_self, NULL, distance_km)) AS farthest_km"),
-            F.expr("median(IF(is_self, NULL, their_pm25)) AS neighbour_median"),
-        )
-        .withColumn("ratio", F.try_divide("avg_pm25", "neighbour_median"))
+    readings = filter_bbox(with_position(with_day(plausible_pm25(measurements, *MOMENT))))
+    days = readings.groupBy(*STATION_DAY).agg(
+        F.avg("value").alias("avg_pm25"), F.max_by("lon", "id").alias("lon"), F.max_by("lat", "id").alias("lat")
     )
+    compared = neighbour_medians(checkpoint(days), ["day"], "avg_pm25", k)
+    return compared.withColumn("ratio", F.try_divide("avg_pm25", "neighbour_median"))
