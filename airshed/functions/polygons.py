@@ -1,6 +1,5 @@
 """Planar geometry on nested arrays: polygons, their rings, their vertices, [longitude, latitude].
 
-A *shape* has the same nesting, but its rings list edges ``struct<x1, y1, x2, y2>`` instead of vertices.
 Arguments are SQL expressions, usually column names, because nested lambdas read best as SQL.
 """
 
@@ -8,56 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def shape_of(polygons: str) -> Column:
-    """Turn vertices into edges, leaving out those with an unusable coordinate.
-
-    Every edge points north, or east if it is level. So ring direction stops mattering, and two
-    neighbours hold their common border as identical edges and agree on which side a point is.
-    """
-    edge = """
-        CASE WHEN a.y < b.y OR a.y = b.y AND a.x <= b.x
-             THEN named_struct('x1', a.x, 'y1', a.y, 'x2', b.x, 'y2', b.y)
-             ELSE named_struct('x1', b.x, 'y1', b.y, 'x2', a.x, 'y2', a.y) END"""
-    return F.expr(f"""
-        transform({polygons}, polygon -> transform(
-            transform(polygon, ring -> transform(ring, v -> named_struct('x', get(v, 0), 'y', get(v, 1)))),
-            ring -> filter(
-                zip_with(ring, slice(ring, 2, size(ring)), (a, b) -> {edge}),
-                e -> abs(e.x1 + e.y1 + e.x2 + e.y2) < double('inf'))))""")
-
-
-def edges_of(shape: str) -> Column:
-    """All edges of a shape in one array."""
-    return F.expr(f"flatten(array_compact(flatten(array_compact({shape}))))")
-
-
-def keep_edges(shape: str, condition: str) -> Column:
-    """The shape with only those edges ``e`` for which the SQL ``condition`` holds."""
-    return F.expr(f"transform({shape}, polygon -> transform(polygon, ring -> filter(ring, e -> {condition})))")
-
-
-def contains(shape: str, x: str, y: str) -> Column:
-    """Whether a point is inside some polygon's outline, outside that polygon's holes and on no edge.
-
-    A point is inside a ring if a ray going east crosses it an odd number of times (Hormann and
-    Agathos, "The point in polygon problem for arbitrary polygons", 2001). Edges that neither touch
-    the point nor meet that ray may have been removed from the shape.
-    """
-    side = f"(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
-    crossed = f"e.y1 <= {y} AND {y} < e.y2 AND {side} > 0"
-    touched = (
-        f"e.y1 <= {y} AND {y} <= e.y2 AND {side} = 0 AND least(e.x1, e.x2) <= {x} AND {x} <= greatest(e.x1, e.x2)"
-    )
-
-    def inside(ring: str) -> str:
-        return f"aggregate({ring}, false, (odd, e) -> odd != ({crossed}))"
-
-    return F.expr(f"""
-        exists({shape}, polygon ->
-            {inside("get(polygon, 0)")} AND size(filter(polygon, (hole, i) -> i > 0 AND {inside("hole")})) = 0)
-        AND NOT exists({shape}, polygon -> exists(polygon, ring -> exists(ring, e -> {touched}))) <=> true""")
-
-
 def distance_to_edge(x: str, y: str) -> Column:
     """The planar distance from a point to the nearest point of the edge in columns ``x1, y1, x2, y2``."""
     projection = f"try_divide(({x} - x1) * (x2 - x1) + ({y} - y1) * (y2 - y1), pow(x2 - x1, 2) + pow(y2 - y1, 2))"

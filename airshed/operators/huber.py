@@ -1,5 +1,6 @@
 """Straight-line fits that outliers cannot pull far, by minimising the Huber loss."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from airshed.runtime import checkpoint, small_table
 
 _MAX_PASSES = 500
-# A search ends once a step would move the line by less than this share of the threshold.
+# A search ends once a step would move the line by less than this share of the threshold,
+# or by less than the precision to which the line and its loss can be computed.
 _TOLERANCE = 1e-11
+_PRECISION = 1e-15
 
 
 def huber_fits(pairs: DataFrame, by: str, groups: Sequence[str], threshold: float) -> DataFrame:
@@ -25,12 +28,12 @@ def huber_fits(pairs: DataFrame, by: str, groups: Sequence[str], threshold: floa
     overview = counted.groupBy(by).agg(
         F.expr("sum(count) AS n"),
         F.expr("sum(count * x) / sum(count) AS mean_x"),
-        F.expr("sum(count * y) / sum(count) AS mean_y"),
+        F.expr("approx_percentile(y, 0.5, 100) AS mid_y"),
         F.expr("max(x) - min(x) AS span"),
     )
     found = {row[by]: row for row in overview.collect()}
     searches = {
-        group: _Search(row.mean_x, row.span, np.array([row.mean_y, 0.0])) for group, row in found.items() if row.span
+        group: _Search(row.mean_x, row.span, np.array([row.mid_y, 0.0])) for group, row in found.items() if row.span
     }
 
     unfinished = dict(searches)
@@ -38,7 +41,7 @@ def huber_fits(pairs: DataFrame, by: str, groups: Sequence[str], threshold: floa
         if not unfinished:
             break
         for sums in _loss_sums(counted, by, unfinished, threshold):
-            if searches[sums[by]].advance(sums) <= _TOLERANCE * threshold:
+            if searches[sums[by]].advance(sums, threshold):
                 del unfinished[sums[by]]
     if unfinished:
         raise ArithmeticError(f"The robust fit did not converge for {sorted(unfinished)}.")
@@ -62,13 +65,13 @@ class _Search:
     centre: float
     span: float
     line: np.ndarray
-    damping: float = 0.1
+    damping: float = 0.01
     best_line: np.ndarray | None = None
     best: Row | None = None
 
-    def advance(self, sums: Row) -> float:
-        """Take in the sums for ``line`` and choose the next line to try. Returns the length of a safe step."""
-        if self.best is None or sums.loss <= self.best.loss * (1 + 1e-13) or self.damping == 1:
+    def advance(self, sums: Row, threshold: float) -> bool:
+        """Take in the sums for ``line`` and choose the next line to try. Returns whether the search is over."""
+        if self.best is None or self.damping == 1 or self._improves(sums):
             self.best_line, self.best = self.line, sums
             self.damping = max(self.damping / 10, 1e-9)
         else:
@@ -76,13 +79,20 @@ class _Search:
         curvature = self._matrix("inner") + self.damping * self._matrix("outer")
         pull = np.array([self.best.pull0, self.best.pull1])
         self.line = self.best_line + np.linalg.lstsq(curvature, pull)[0]
-        return np.abs(np.linalg.lstsq(self._matrix("inner") + self._matrix("outer"), pull)[0]).max()
+        safe_step = np.linalg.lstsq(self._matrix("inner") + self._matrix("outer"), pull)[0]
+        return np.abs(safe_step).max() <= _TOLERANCE * threshold + _PRECISION * np.abs(self.best_line).max()
 
     def result(self, n: int) -> tuple[float, float, float]:
         """The best line's slope, intercept and mean loss."""
         slope = float(self.best_line[1] / self.span)
         return slope, float(self.best_line[0] - slope * self.centre), self.best.loss / n
 
+    def _improves(self, sums: Row) -> bool:
+        """Whether the loss fell. If it is too close to call, the pulls at both ends of the step decide."""
+        if not math.isclose(sums.loss, self.best.loss, rel_tol=1000 * _PRECISION):
+            return sums.loss < self.best.loss
+        return (self.line - self.best_line) @ [sums.pull0 + self.best.pull0, sums.pull1 + self.best.pull1] > 0
+
     def _matrix(self, name: str) -> np.ndarray:
         return np.array([[self.best[f"{name}{row + column}"] for column in (0, 1)] for row in (0, 1)])
 

@@ -12,6 +12,8 @@ from airshed.operators.readings import having
 
 # Features count as dependent if their correlation matrix has an eigenvalue below this.
 _DEPENDENT_BELOW = 1e-12
+# A column counts as constant if it varies by less than this share of its mean, which is numerical noise.
+_CONSTANT_BELOW = 1e-13
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,8 @@ def _solve(moments: Row, features: Sequence[str], ridge: float) -> LinearModel:
     if moments.n:
         means[:] = moments.means
         covariance[np.triu_indices(size)] = covariance.T[np.triu_indices(size)] = moments.upper
+    constant = np.sqrt(np.diag(covariance)) <= _CONSTANT_BELOW * np.abs(means)
+    covariance[constant] = covariance[:, constant] = 0
 
     scale = np.sqrt(np.diag(covariance)[:-1])
     scale[scale == 0] = np.inf

@@ -16,6 +16,7 @@ from airshed.functions.json_text import parse_strict
 from airshed.functions.times import parse_utc
 from airshed.operators.numbering import top_rows
 from airshed.operators.readings import filter_bbox, filter_parameters, having
+from airshed.runtime import spread_if_narrow
 
 # The two bodies. Text is read as variant, because a string field would accept any JSON value.
 _LISTING = """struct<results: array<struct<
@@ -33,13 +34,13 @@ def parse_listings(payloads: DataFrame) -> DataFrame:
         'lon', r.coordinates.longitude, 'lat', r.coordinates.latitude,
         'sensors', transform(r.sensors, s -> named_struct(
             'sensor_id', s.id, 'pollutant', string(s.parameter.name), 'unit', string(s.parameter.units))))"""
-    return _parse(payloads, _LISTING, well_typed, entry).dropDuplicates(["poll_id"])
+    return _parse(payloads, "poll_id", _LISTING, well_typed, entry)
 
 
 def parse_responses(payloads: DataFrame) -> DataFrame:
     """One row per response, however often it landed, with ``state, entries`` in place of its body."""
     entry = "named_struct('sensor_id', r.sensorsId, 'value', r.value, 'measured_at', string(r.datetime.utc))"
-    return _parse(payloads, _RESPONSE, _is_text("r.datetime.utc"), entry).dropDuplicates(["response_id"])
+    return _parse(payloads, "response_id", _RESPONSE, _is_text("r.datetime.utc"), entry)
 
 
 def flatten_locations(listings: DataFrame) -> DataFrame:
@@ -112,8 +113,8 @@ def measurement_rows(
     return kept.select(*columns, make_point("lon", "lat").alias("geom"))
 
 
-def _parse(payloads: DataFrame, schema: str, well_typed: str, entry: str) -> DataFrame:
-    """Replace ``body`` by ``state`` and ``entries``. ``well_typed`` and ``entry`` are SQL on a result ``r``."""
+def _parse(payloads: DataFrame, key: str, schema: str, well_typed: str, entry: str) -> DataFrame:
+    """One row per ``key``, with ``state, entries``. ``well_typed`` and ``entry`` are SQL on a result ``r``."""
     kept = [name for name in payloads.columns if name != "body"]
     state = f"""
         CASE WHEN document IS NULL THEN 'malformed'
@@ -121,9 +122,13 @@ def _parse(payloads: DataFrame, schema: str, well_typed: str, entry: str) -> Dat
              WHEN forall(document.results, r -> {well_typed}) THEN 'ok'
              ELSE 'malformed' END"""
     # Filters cannot be pushed through a generator, so no later step makes Spark parse a body twice.
-    documents = payloads.select(*kept, F.explode(F.array(parse_strict("body", schema))).alias("document"))
-    return documents.selectExpr("*", f"{state} AS state").selectExpr(
-        *kept, "state", f"IF(state = 'ok', transform(document.results, r -> {entry}), NULL) AS entries"
+    document = F.explode(F.array(parse_strict("body", schema)))
+    return (
+        spread_if_narrow(payloads, key)
+        .select(*kept, document.alias("document"))
+        .selectExpr("*", f"{state} AS state")
+        .selectExpr(*kept, "state", f"IF(state = 'ok', transform(document.results, r -> {entry}), NULL) AS entries")
+        .dropDuplicates([key])
     )
 
 

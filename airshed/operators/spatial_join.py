@@ -1,25 +1,50 @@
 """The point-in-polygon join, as an equi-join on grid cells.
 
-Each ward is laid over a grid. A cell wholly inside it matches without any geometry, a cell wholly
-outside is left out, and a cell on its border keeps only the few edges that can decide a point there.
-A point has exactly one cell, so it needs one hash lookup however detailed the boundaries are. See Patel
-and DeWitt, "Partition based spatial-merge join", 1996.
+Each ward is laid over a grid. A cell wholly inside it matches without any geometry, a cell wholly outside
+is left out, and a cell on its border keeps the few edges that pass through it. A point has exactly one
+cell, so it needs one hash lookup however detailed the boundaries are (Patel and DeWitt, "Partition based
+spatial-merge join", 1996).
+
+A point is inside a ring if a ray going east crosses the ring an odd number of times (Hormann and Agathos,
+"The point in polygon problem for arbitrary polygons", 2001). The ray need not be followed beyond the point's
+column of cells. The ring goes out there and comes back through the edges that leave the column eastwards,
+so out there it is crossed an odd number of times exactly if an odd number of those edges end south of the
+point. For the edges in lower cells that number is counted in advance.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.polygons import contains, edges_of, keep_edges, shape_of
 from airshed.functions.values import is_finite
+from airshed.operators.wards import ward_edges
 from airshed.runtime import broadcast_if_small
 
-# The grid is the finest power of two, in degrees, that gives a ward at most this many cells on average.
-_CELLS_PER_WARD = 100
-_CELL_SIZES = "transform(sequence(-20, 20), exponent -> pow(2, exponent))"
+# The grid is the finest power of two, in degrees, that gives a ward about this many cells at most.
+_CELLS_PER_WARD = 200
+_FINEST_CELL = 2.0**-20
+
+# The bytes that a ring takes in each of its cells, besides the zone's name, and that an edge takes.
+_RING_BYTES = 144
+_EDGE_BYTES = 56
+
+_RING = ["ward_id", "zone_name", "polygon_no", "ring_no"]
 
-_CELL_BYTES = 64
-_RING_BYTES = 48
-_EDGE_BYTES = 48
+# Whether the ray crosses edge e; null if the point lies on the edge.
+_CROSSES = """
+    lat >= e.y1 AND lat <= e.y2 AND
+    CASE WHEN (e.x2 - e.x1) * (lat - e.y1) < (e.y2 - e.y1) * (lon - e.x1) THEN false
+         WHEN (e.x2 - e.x1) * (lat - e.y1) > (e.y2 - e.y1) * (lon - e.x1) THEN lat < e.y2
+         WHEN lon < least(e.x1, e.x2) OR lon > greatest(e.x1, e.x2) THEN false END"""
+# Per ring: its mark if the point is inside it, 0 if outside, null if on it.
+_MARKS = f"""
+    transform(_rings, ring -> ring.mark * int(
+        aggregate(ring.edges, ring.odd_below, (odd, e) -> (odd != (e.exit_y <= lat)) != ({_CROSSES}))))"""
+# Inside an outline and none of its holes. With a null among the marks, array_contains is never false.
+_CONTAINED = f"""
+    _rings IS NULL
+    OR exists(array({_MARKS}), marks -> exists(marks, mark -> mark > 0 AND NOT array_contains(marks, -mark)))"""
 
 
 def spatial_join(points: DataFrame, wards: DataFrame, cell_deg: float | None = None) -> DataFrame:
@@ -30,64 +55,78 @@ def spatial_join(points: DataFrame, wards: DataFrame, cell_deg: float | None = N
 
     The points are not shuffled unless the ward cells are too large to broadcast, and may be a stream.
     """
-    shapes = wards.select("ward_id", "zone_name", F.explode(F.array(shape_of("polygons"))).alias("shape"))
-    cell_deg, size_bytes = _choose_grid(shapes, cell_deg)
-    cells = broadcast_if_small(_ward_cells(shapes, cell_deg), size_bytes)
+    cell_deg, size_bytes = _choose_grid(wards, cell_deg)
     return (
         points.where(is_finite("lon") & is_finite("lat"))
         .selectExpr("*", f"floor(lon / {cell_deg}D) AS _cell_x", f"floor(lat / {cell_deg}D) AS _cell_y")
-        .join(cells, ["_cell_x", "_cell_y"])
-        .where(F.isnull("_border") | contains("_border", "lon", "lat"))
+        .join(broadcast_if_small(_ward_cells(wards, cell_deg), size_bytes), ["_cell_x", "_cell_y"])
+        .where(_CONTAINED)
         .select(*points.columns, "ward_id", "zone_name")
     )
 
 
-def _choose_grid(shapes: DataFrame, cell_deg: float | None) -> tuple[float, float]:
-    """The cell size, and an upper bound on the bytes that ``_ward_cells`` takes with it."""
-    extents = shapes.select("*", F.explode(F.array(edges_of("shape"))).alias("edges")).selectExpr(
-        "array_max(concat(edges.x1, edges.x2)) - array_min(concat(edges.x1, edges.x2)) AS width",
-        "array_max(edges.y2) - array_min(edges.y1) AS height",
-        "aggregate(edges, 0D, (total, e) -> total + e.y2 - e.y1) AS rise",
-        "size(edges) AS n_edges",
-        f"{_CELL_BYTES} + coalesce(octet_length(zone_name), 0)"
-        f" + {_RING_BYTES} * size(flatten(array_compact(shape))) AS cell_bytes",
-    )
-    grids = (
-        extents.selectExpr("*", f"explode({f'array({cell_deg}D)' if cell_deg else _CELL_SIZES}) AS cell")
-        .groupBy("cell")
+def _choose_grid(wards: DataFrame, cell_deg: float | None) -> tuple[float, float]:
+    """The cell size, and an upper bound on the bytes that ``_ward_cells`` takes with it.
+
+    A box of w by h touches at most (w / c + 2) * (h / c + 2) cells of size c. The three terms of that product
+    are added up over the boxes of all rings and edges, which needs only one pass although c is still open.
+    """
+    rings = (
+        ward_edges(wards)
+        .selectExpr("*", "abs(x2 - x1) AS dx", "y2 - y1 AS dy")
+        .groupBy(*_RING)
         .agg(
-            F.expr("avg((width / cell + 1) * (height / cell + 1)) AS cells_per_ward"),
-            F.expr(
-                "sum((width / cell + 2)"
-                f" * ((height / cell + 2) * cell_bytes + (rise / cell + 2 * n_edges) * {_EDGE_BYTES})) AS size_bytes"
-            ),
+            F.expr("max(greatest(x1, x2)) - min(least(x1, x2)) AS w"),
+            F.expr("max(y2) - min(y1) AS h"),
+            F.expr("array(sum(dx * dy), sum(dx + dy), count(*)) AS edge_terms"),
         )
     )
-    options = sorted(grids.collect())
-    if not options:
+    ring_bytes = f"({_RING_BYTES} + coalesce(octet_length(zone_name), 0))"
+    mean_area, *terms = rings.selectExpr(
+        "try_divide(sum(w * h), count(*))",
+        *(f"sum({ring_bytes} * {t} + {_EDGE_BYTES} * edge_terms[{i}])" for i, t in enumerate(["w * h", "(w + h)", "1"])),
+    ).first()
+    if mean_area is None:
         return 1.0, 0
-    grid = next((option for option in options if (option.cells_per_ward or 0) <= _CELLS_PER_WARD), options[-1])
-    return grid.cell, grid.size_bytes
+    cell_deg = cell_deg or 2.0 ** math.ceil(math.log2(max(math.sqrt(mean_area / _CELLS_PER_WARD), _FINEST_CELL)))
+    return cell_deg, terms[0] / cell_deg**2 + 2 * terms[1] / cell_deg + 4 * terms[2]
 
 
-def _ward_cells(shapes: DataFrame, cell_deg: float) -> DataFrame:
-    """One row per ward and cell that it covers. ``_border`` is null if it covers the cell wholly."""
-    west, east, south, north = (
-        f"floor({coordinate} / {cell_deg}D)"
-        for coordinate in ("least(e.x1, e.x2)", "greatest(e.x1, e.x2)", "e.y1", "e.y2")
-    )
+def _ward_cells(wards: DataFrame, cell_deg: float) -> DataFrame:
+    """One row per ward and cell that it reaches, with the ``_rings`` that matter there; null if it is all inside.
+
+    A ring's ``mark`` is the number of its polygon from 1, negated for a hole.
+    """
+    ring = F.struct(F.expr("IF(ring_no = 0, 1, -1) * (polygon_no + 1) AS mark"), "odd_below", "edges")
+    all_inside = F.expr("bool_and(ring_no = 0 AND size(edges) = 0)")
+    cells = _ring_cells(wards.repartition("ward_id"), cell_deg).groupBy("ward_id", "zone_name", "_cell_x", "_cell_y")
+    return cells.agg(F.when(~all_inside, F.collect_list(ring)).alias("_rings"))
 
-    def spanned(rows: DataFrame, low: str, high: str, name: str) -> DataFrame:
-        span = f"sequence(array_min(transform(edges, e -> {low})), array_max(transform(edges, e -> {high})))"
-        return rows.withColumn("edges", edges_of("shape")).selectExpr("*", f"explode({span}) AS {name}")
 
-    strips = spanned(shapes, south, north, "_cell_y")
-    strips = strips.withColumn("shape", keep_edges("shape", f"{south} <= _cell_y AND _cell_y <= {north}"))
-    on_border = F.expr(f"exists(edges, e -> {west} <= _cell_x AND _cell_x <= {east})")
-    covers_centre = contains("shape", f"((_cell_x + 0.5D) * {cell_deg}D)", f"((_cell_y + 0.5D) * {cell_deg}D)")
-    border = F.when(on_border, keep_edges("shape", f"_cell_x <= {east}"))
+def _ring_cells(wards: DataFrame, cell_deg: float) -> DataFrame:
+    """One row per ring and cell that it passes through or encloses, with ``edges`` and ``odd_below``."""
+    west, east, south, north = (f"floor({end} / {cell_deg}D)" for end in ("least(x1, x2)", "greatest(x1, x2)", "y1", "y2"))
+    exit_y = f"CASE WHEN _cell_x = {east} THEN double('inf') WHEN x1 > x2 THEN y1 ELSE y2 END"
+    borders = (
+        ward_edges(wards)
+        .selectExpr("*", f"explode(sequence({west}, {east})) AS _cell_x")
+        .selectExpr("*", f"explode(sequence({south}, {north})) AS _cell_y")
+        .groupBy(*_RING, "_cell_x", "_cell_y")
+        .agg(
+            F.expr(f"collect_list(struct(x1, y1, x2, y2, {exit_y} AS exit_y)) AS edges"),
+            F.expr(f"count_if(_cell_x < {east} AND _cell_y = {north}) AS exits"),
+        )
+    )
+    northwards = Window.partitionBy(*_RING, "_cell_x").orderBy("_cell_y")
+    # After an odd number of exits, the cells up to the next border cell are enclosed.
     return (
-        spanned(strips, west, east, "_cell_x")
-        .where(on_border | covers_centre)
-        .select("_cell_x", "_cell_y", "ward_id", "zone_name", border.alias("_border"))
+        borders.select("*", F.sum("exits").over(northwards).alias("passed"), F.lead("_cell_y").over(northwards).alias("up"))
+        .selectExpr("*", "explode(sequence(0, IF(passed & 1 = 1, up - _cell_y - 1, 0))) AS step")
+        .selectExpr(
+            *_RING,
+            "_cell_x",
+            "_cell_y + step AS _cell_y",
+            "IF(step = 0, edges, array()) AS edges",
+            "step > 0 OR (passed - exits) & 1 = 1 AS odd_below",
+        )
     )

@@ -6,16 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.geometry import KM_PER_DEGREE, great_circle_km
-from airshed.functions.polygons import box_centre, edges_of, planar_area, shape_of
+from airshed.functions.polygons import box_centre, planar_area
 from airshed.operators.readings import having
 
 _VERTICES = "flatten(array_compact(flatten(array_compact(polygons))))"
 
 
 def ward_edges(wards: DataFrame) -> DataFrame:
-    """Every edge of every ring as ``ward_id, zone_name, x1, y1, x2, y2``."""
-    shapes = wards.select("ward_id", "zone_name", shape_of("polygons").alias("shape"))
-    return shapes.select("ward_id", "zone_name", F.inline(edges_of("shape")))
+    """Every edge of every ring as ``ward_id, zone_name, polygon_no, ring_no, x1, y1, x2, y2``.
+
+    Ring 0 of a polygon is its outline, and vertices without finite coordinates are skipped. Every edge points
+    north, or east if it is level. So ring direction stops mattering, and two neighbours hold their common
+    border as identical edges and agree on which side of it a point is.
+    """
+    ring = ["ward_id", "zone_name", "polygon_no", "ring_no"]
+    ends = ", ".join(f"named_struct('y', ring[{i}][1], 'x', ring[{i}][0])" for i in ("i", "pmod(i + 1, size(ring))"))
+    return (
+        wards.selectExpr("ward_id", "zone_name", "posexplode(polygons) AS (polygon_no, polygon)")
+        .selectExpr("*", "posexplode(polygon) AS (ring_no, ring)")
+        .selectExpr(*ring, "filter(ring, v -> abs(get(v, 0) + get(v, 1)) < double('inf')) AS ring")
+        .selectExpr("*", "posexplode_outer(ring) AS (i, vertex)")
+        .where("i IS NOT NULL")
+        .selectExpr(*ring, f"least({ends}) AS a", f"greatest({ends}) AS b")
+        .selectExpr(*ring, "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
+    )
 
 
 def ward_areas(wards: DataFrame) -> DataFrame:

@@ -24,20 +24,24 @@ def wind_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disperse(measurements: DataFrame, wards: DataFrame, mixing_hours: float = 0.25) -> DataFrame:
-    """One row per zone and day for which there is wind data, in the zone or next to it.
+    """One row per zone and day with wind data and with readings in the zone or next to it.
 
     ``usual_pm25`` is the zone's mean over all days, and ``dilution`` the factor by which the day's
     ``wind_speed`` changes it. Within ``mixing_hours`` the wind replaces ``exchanged_share`` of the zone's air
-    by its neighbours', which holds ``inflow_pm25``. The outcome is ``adjusted_pm25``, with its ``risk_score``
-    and ``level``; ``usual_level`` and ``measured_pm25`` are there to compare it with. A zone without figures
-    of its own gets the air that flows in.
+    by its neighbours', in which they measured ``inflow_pm25``. The usual level already holds the usual
+    exchange, so ``imported_pm25`` is only what the day brings beyond that, and may be negative.
+
+    The outcome is ``adjusted_pm25``, with its ``risk_score`` and ``level``; ``usual_level`` and
+    ``measured_pm25`` are there to compare it with. A zone without PM2.5 of its own gets the air that flows in.
     """
-    days = checkpoint(_diluted(checkpoint(_zone_days(measurements, zoned(wards)))))
-    mixed = days.join(_inflow(days, zoned(wards), mixing_hours), ["zone_name", "day"], "full")
-    adjusted = "coalesce(diluted_pm25 + exchanged_share * (inflow_pm25 - diluted_pm25), diluted_pm25, inflow_pm25)"
-    figures = mixed.selectExpr(
-        *("zone_name", "day", "wind_speed", "measured_pm25", "usual_pm25", "dilution"),
-        *("exchanged_share", "inflow_pm25", f"{adjusted} AS adjusted_pm25"),
+    days = _diluted(checkpoint(_zone_days(measurements, zoned(wards))))
+    gain = F.expr("coalesce(exchanged_share * (inflow_pm25 - usual_pm25 * dilution), 0)")
+    adjusted = "IF(usual_pm25 IS NULL, inflow_pm25, greatest(usual_pm25 * dilution + imported_pm25, 0))"
+    figures = (
+        days.join(_inflow(days, zoned(wards), mixing_hours), ["zone_name", "day"], "full")
+        .withColumn("imported_pm25", gain - F.avg(gain).over(Window.partitionBy("zone_name")))
+        .withColumn("adjusted_pm25", F.expr(adjusted))
+        .drop("own_wind", "usual_wind")
     )
     score = risk_score("adjusted_pm25")
     return figures.withColumns(
@@ -68,7 +72,7 @@ def _zone_days(measurements: DataFrame, wards: DataFrame) -> DataFrame:
 
 
 def _diluted(days: DataFrame) -> DataFrame:
-    """Add ``dilution`` and ``diluted_pm25``. Each extra m/s removes a fixed share, learned from all zones.
+    """Add ``dilution``. Each extra m/s removes a fixed share, learned from all zones.
 
     Every zone is compared with itself only, so a dirty zone that happens to be calm does not pass for an
     effect of wind. If the data show no clearing, wind dilutes nothing.
@@ -76,7 +80,7 @@ def _diluted(days: DataFrame) -> DataFrame:
     extra_wind = F.expr("wind_speed - usual_wind")
     slope = F.regr_slope(F.expr("ln(try_divide(measured_pm25, usual_pm25))"), extra_wind)
     rate = days.select(F.least(slope, F.lit(0.0))).scalar()
-    return days.withColumn("dilution", F.exp(rate * extra_wind)).selectExpr("*", "usual_pm25 * dilution AS diluted_pm25")
+    return days.withColumn("dilution", F.exp(rate * extra_wind))
 
 
 def _inflow(days: DataFrame, wards: DataFrame, mixing_hours: float) -> DataFrame:
@@ -85,13 +89,13 @@ def _inflow(days: DataFrame, wards: DataFrame, mixing_hours: float) -> DataFrame
     Averaged over all directions, wind of speed u carries air inwards across a border at u / pi.
     """
     areas = ward_areas(wards).groupBy("zone_name").agg(F.sum("area_km2").alias("area_km2"))
-    senders = having(days, "diluted_pm25").selectExpr("zone_name AS neighbour", "day", "wind_speed", "diluted_pm25")
+    senders = having(days, "measured_pm25").selectExpr("zone_name AS neighbour", "day", "wind_speed", "measured_pm25")
     return (
         senders.join(zone_borders(wards).join(areas, "zone_name"), "neighbour")
         .selectExpr("*", f"try_divide(wind_speed * {_KMH_PER_MS}D / pi() * border_km, area_km2) AS per_hour")
         .groupBy("zone_name", "day")
         .agg(
             F.expr(f"1 - exp(-sum(per_hour) * {mixing_hours}D) AS exchanged_share"),
-            F.expr("try_divide(sum(per_hour * diluted_pm25), sum(per_hour)) AS inflow_pm25"),
+            F.expr("try_divide(sum(per_hour * measured_pm25), sum(per_hour)) AS inflow_pm25"),
         )
     )

@@ -100,6 +100,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores)), *keys)
 
 
+def spread_if_narrow(df: DataFrame, *keys: str) -> DataFrame:
+    """``spread`` a scan that has fewer splits than the cluster has cores. A large one is left unshuffled."""
+    return spread(df, *keys) if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism else df
+
+
 def send_with_tasks(module_name: str) -> None:
     """Serialise a module's task functions by value, so executors need not have the package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

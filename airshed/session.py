@@ -10,6 +10,10 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs share many sub-plans, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Readings compress so well that a file of a few megabytes is already work for several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column takes longer than planning most jobs.

@@ -1,5 +1,7 @@
 """The few file-system calls that stored tables need, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,9 +16,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    files, location = _locate(spark, pattern)
+def literal(path: str) -> str:
+    """A path for Spark's readers, which would take brackets and the like for glob patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, path: str, pattern: str = "") -> list[str]:
+    """The full paths of what matches a glob ``pattern`` inside ``path``; without one, of ``path`` itself."""
+    files, location = _locate(spark, f"{literal(path)}/{pattern}")
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 

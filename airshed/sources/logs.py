@@ -32,7 +32,7 @@ class AppendLog(Table):
 
     def adopted(self) -> DataFrame:
         """The rows that the log started with. Columns that they lack are null."""
-        paths = [row.path for row in self._origin.latest().collect()]
+        paths = [folders.literal(row.path) for row in self._origin.latest().collect()]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.read([])
 
     def history(self) -> DataFrame:

@@ -45,7 +45,7 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table. A landed line that is not a record fails the read instead of getting lost."""
     path = table_path(spark, data_dir, name)
-    return spark.read.load(path, path.rpartition(".")[2], SCHEMAS[name], mode="FAILFAST")
+    return spark.read.load(folders.literal(path), path.rpartition(".")[2], SCHEMAS[name], mode="FAILFAST")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -58,5 +58,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     folder, _, file_name = table_path(spark, data_dir, name).rpartition("/")
     limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else _BATCH_LIMIT
     # Written as a glob, the path may name a single file as well as a folder.
-    pattern = f"{folder}/{{{file_name}}}"
+    pattern = f"{folders.literal(folder)}/{{{file_name}}}"
     return spark.readStream.load(pattern, file_name.rpartition(".")[2], SCHEMAS[name], mode="FAILFAST", **limit)

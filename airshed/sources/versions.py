@@ -27,7 +27,7 @@ class Table:
 
     def versions(self) -> list[int]:
         """The numbers of the finished versions, in rising order."""
-        return sorted(map(_version_of, folders.matching(self.spark, f"{self.path}/version=*")))
+        return sorted(map(_version_of, folders.matching(self.spark, self.path, "version=*")))
 
     def next_version(self) -> int:
         """The number after that of the newest version."""
@@ -66,7 +66,7 @@ class Table:
         return self._scan(self._partition_folders(names))
 
     def _partition_folders(self, names: set[str] | None) -> list[str]:
-        written = folders.matching(self.spark, f"{self.path}/version=*/{self.partition_by}=*")
+        written = folders.matching(self.spark, self.path, f"version=*/{self.partition_by}=*")
         return [path for path in sorted(written, key=_version_of) if names is None or path.rpartition("=")[2] in names]
 
     def _folder(self, version: int) -> str:
@@ -76,7 +76,7 @@ class Table:
         if not paths:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.parquet(*map(folders.literal, paths)).select(*self.schema.names)
 
 
 class MergedTable(Table):
@@ -118,7 +118,7 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None, gather:
 
 def latest_folder(spark: SparkSession, path: str) -> str:
     """The folder of the newest version of the table at ``path``."""
-    written = folders.matching(spark, f"{path}/version=*")
+    written = folders.matching(spark, path, "version=*")
     if not written:
         raise FileNotFoundError(f"Nothing has been published at {path}.")
     return max(written, key=_version_of)
@@ -126,7 +126,7 @@ def latest_folder(spark: SparkSession, path: str) -> str:
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The rows that were last published at ``path``."""
-    return spark.read.parquet(latest_folder(spark, path))
+    return spark.read.parquet(folders.literal(latest_folder(spark, path)))
 
 
 def _version_of(path: str) -> int:

@@ -44,7 +44,7 @@ def ingest_feed(responses: DataFrame, read_listings: Callable[[], DataFrame], ou
         if not set_aside.has(number):
             malformed = not_yet_in(set_aside, parsed.where("state = 'malformed'").select("response_id"))
             set_aside.commit(batch.join(malformed, "response_id").distinct(), number)
-        listings = parse_listings(read_listings().where(in_polls))
+        listings = checkpoint(parse_listings(read_listings().where(in_polls)))
         log.append(measurement_rows(listings, not_yet_in(log, parsed)), number)
 
     return Feed(responses, log, store, lambda: polled_rows(log))

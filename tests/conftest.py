@@ -19,7 +19,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "6g",
         # The tests plan much and compute little, which the quick compiler serves best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -1,10 +1,15 @@
 """Building input rows, and comparing results."""
 
+import contextlib
+import io
 import itertools
 import json
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -14,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.definitions import definition
 from airshed.runtime import small_table
+from airshed.sources import folders
 from airshed.sources.tables import SCHEMAS
 
 # Summer time began a day later in the time zone of the strained session.
@@ -143,6 +149,52 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def km_between(lon_a, lat_a, lon_b, lat_b) -> np.ndarray:
+    """Great-circle distances, by the chord and so independently of the library's formula."""
+
+    def on_sphere(lon, lat):
+        lon, lat = np.radians(lon), np.radians(lat)
+        return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1)
+
+    return 2 * 6371 * np.arcsin(np.linalg.norm(on_sphere(lon_a, lat_a) - on_sphere(lon_b, lat_b), axis=-1) / 2)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+class Stop(Exception):
+    """Stands for the job being killed."""
+
+
+@contextlib.contextmanager
+def stopping_at(table: str) -> Iterator[None]:
+    """Stop whichever job is about to make a version of ``table`` visible, after it has written the files."""
+    rename = folders.rename_new
+
+    def rename_or_stop(spark, source, target):
+        if f"/{table}/version=" in target:
+            raise Stop(target)
+        rename(spark, source, target)
+
+    with mock.patch.object(folders, "rename_new", rename_or_stop):
+        yield
+
+
+def side_by_side(request, prepare: Callable[..., Callable]) -> Iterator[dict[str, Future]]:
+    """For a fixture: start the work of all selected tests that use it, keyed by test name.
+
+    Small jobs spend most of their time on planning, so several at once finish much sooner.
+    """
+    pool = ThreadPoolExecutor(6)
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    yield {item.name: pool.submit(prepare(**item.callspec.params)) for item in users}
+    pool.shutdown(cancel_futures=True)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-8) -> None:
     """The same columns and rows in any order. Floating-point numbers may differ by ``tolerance``."""
     assert actual.column_names == expected.column_names

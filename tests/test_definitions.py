@@ -1,12 +1,10 @@
 """Every job against its brute-force SQL definition, on ordinary, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from airshed.definitions import definition_names
 from airshed.jobs import JOBS
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, side_by_side
 
 DEFINED_JOBS = [name for name in JOBS if name in definition_names()]
 
@@ -21,25 +19,16 @@ SCENARIOS = {
 
 @pytest.fixture(scope="module")
 def outcomes(request):
-    """Runs the selected cases side by side, since small jobs spend most of their time on planning."""
-
-    def run(name, session, data_dir):
-        return JOBS[name](session, data_dir).toArrow(), defined(data_dir, name)
+    def prepare(name, scenario):
+        session, data_dir = map(request.getfixturevalue, SCENARIOS[scenario])
+        return lambda: (JOBS[name](session, data_dir).toArrow(), defined(data_dir, name))
 
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["scenario"]): pool.submit(
-            run, case["name"], *map(request.getfixturevalue, SCENARIOS[case["scenario"]])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, prepare)
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 @pytest.mark.parametrize("scenario", SCENARIOS)
-def test_job_returns_what_its_definition_states(outcomes, name, scenario):
-    actual, expected = outcomes[name, scenario].result()
+def test_job_returns_what_its_definition_states(request, outcomes, name, scenario):
+    actual, expected = outcomes[request.node.name].result()
     assert_same_rows(actual, expected)
     assert actual.num_rows or scenario == "empty"
