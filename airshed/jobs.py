@@ -10,7 +10,7 @@ from airshed.plans.ingest.measurements import ingest_measurements
 from airshed.plans.ingest.stations import ingest_station_sample, upsert_station_registry
 from airshed.plans.maps.hotspots import hotspot_regions
 from airshed.plans.maps.layers import marker_clusters, pollution_map_markers, pollution_map_zones, risk_map
-from airshed.plans.maps.surfaces import pm25_surface, ward_pm25_fill
+from airshed.plans.maps.surfaces import pm25_surface, ward_daily_exposure, ward_pm25_fill
 from airshed.plans.models.dispersion import wind_dispersion
 from airshed.plans.models.faults import sensor_fault_scores
 from airshed.plans.models.forecasts import exceedance_forecast, pm25_forecast
@@ -18,7 +18,9 @@ from airshed.plans.models.profiles import station_profile_clusters
 from airshed.plans.models.weather_model import pm25_weather_model, weather_normalized_pm25
 from airshed.plans.network.coverage import monitor_placement, unmonitored_wards, unplaced_positions, ward_coverage
 from airshed.plans.network.identities import station_identities
+from airshed.plans.network.movements import station_movements
 from airshed.plans.refresh import refresh_all
+from airshed.plans.stations.air_quality_index import station_air_quality_index
 from airshed.plans.stations.health import neighbour_check, pm25_spikes, station_completeness, stuck_sensors
 from airshed.plans.stations.series import exceedance_episodes, hourly_gap_fill, rolling_24h_pm25, station_trends
 from airshed.plans.weather.alignment import nearest_time_weather
@@ -34,7 +36,7 @@ from airshed.plans.weather.reports import (
 from airshed.plans.weather.wind import scatter_sample, wind_cleansing_curve, wind_lag_correlation, wind_pm25_pairs
 from airshed.plans.zones.areas import approx_zone_percentiles, area_rollup, readings_by_ward, worst_stations
 from airshed.plans.zones.risk import current_zone_risk, daily_zone_risk, diurnal_profile, zone_compliance, zone_risk
-from airshed.plans.zones.sensitivity import repeat_bias, rezoning_impact
+from airshed.plans.zones.sensitivity import balanced_zone_risk, repeat_bias, rezoning_impact
 from airshed.streaming.ingest import stream_ingest
 from airshed.streaming.stations import (
     stream_distinct_readings,
@@ -69,6 +71,7 @@ JOBS = {
         marker_clusters,
         risk_map,
         pm25_surface,
+        ward_daily_exposure,
         ward_pm25_fill,
         hotspot_regions,
         zone_risk,
@@ -82,15 +85,18 @@ JOBS = {
         approx_zone_percentiles,
         rezoning_impact,
         repeat_bias,
+        balanced_zone_risk,
         unmonitored_wards,
         ward_coverage,
         unplaced_positions,
         monitor_placement,
         station_identities,
+        station_movements,
         rolling_24h_pm25,
         exceedance_episodes,
         station_trends,
         hourly_gap_fill,
+        station_air_quality_index,
         station_completeness,
         stuck_sensors,
         pm25_spikes,

@@ -1,10 +1,12 @@
 """Connected components of a graph held as a DataFrame of edges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from airshed.runtime import checkpoint, lookup_side
 
+_NODE_BYTES = 48
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``a, b``: each ``node`` with its ``component``, the lowest node it can reach.
@@ -14,27 +16,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chain (Kiveris and others, "Connected components in MapReduce and beyond", 2014).
     """
     links = checkpoint(_distinct(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")))
-    while not _only_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+    while (shape := _shape(links)).n_tangled:
+        size_bytes = shape.n_nodes * _NODE_BYTES
+        links = checkpoint(_small_star(_large_star(links, size_bytes), size_bytes))
     return links.withColumnRenamed("other", "component")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, size_bytes: int) -> DataFrame:
     """Link the higher neighbours of each node to the lowest node in its neighbourhood."""
-    lowest = lookup_side(links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("lowest")))
-    return _distinct(links.join(lowest, "other", "left").selectExpr("node", "coalesce(lowest, other) AS other"))
+    lowest = links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("lowest"))
+    joined = links.join(lookup_side(lowest, size_bytes), "other", "left")
+    return _distinct(joined.selectExpr("node", "coalesce(lowest, other) AS other"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, size_bytes: int) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    lowest = lookup_side(links.groupBy("node").agg(F.min("other").alias("lowest")))
-    return _distinct(links.join(lowest, "node").selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other"))
+    lowest = links.groupBy("node").agg(F.min("other").alias("lowest"))
+    joined = links.join(lookup_side(lowest, size_bytes), "node")
+    return _distinct(joined.selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other"))
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that links to a lower one has no other link."""
+def _shape(links: DataFrame) -> Row:
+    """``n_nodes``, and ``n_tangled``: those that link to a lower node and have another link, unlike in a star."""
     ends = links.selectExpr("stack(2, node, true, other, false) AS (node, is_higher)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_higher) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_higher) AND count(*) > 1 AS tangled"))
+    return nodes.selectExpr("count(*) AS n_nodes", "count_if(tangled) AS n_tangled").first()
 
 
 def _distinct(links: DataFrame) -> DataFrame:

@@ -21,11 +21,9 @@ def choropleth_classes(stats: DataFrame, column: str, bins: int = 6) -> DataFram
     all equal get the middle class, and a missing value gets none.
     """
     value = finite_or_null(column)
-    extremes = stats.select(F.struct(F.min(value).alias("low"), F.max(value).alias("high"))).scalar()
-    low, high = F.col("_extremes.low"), F.col("_extremes.high")
-    position = F.coalesce(F.floor(F.try_divide((value - low) * bins, high - low)), F.lit(bins // 2))
-    color_class = F.when(value.isNotNull(), F.least(position, F.lit(bins - 1)).cast("int"))
-    return stats.withColumn("_extremes", extremes).withColumn("color_class", color_class).drop("_extremes")
+    low, high = stats.agg(F.min(value), F.max(value)).first()
+    position = F.lit(bins // 2) if low == high else F.floor((value - low) * bins / (high - low))
+    return stats.withColumn("color_class", F.when(value.isNotNull(), F.least(position, F.lit(bins - 1)).cast("int")))
 
 
 def cluster_points(points: DataFrame, zooms: Sequence[int] = range(19), cell_px: int = 80) -> DataFrame:

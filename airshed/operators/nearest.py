@@ -6,6 +6,7 @@ nearest targets (Roussopoulos, Kelley and Vincent, "Nearest neighbor queries", 1
 cluster nor a remote query makes the candidates grow, and there is no search radius.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from airshed.functions.geometry import great_circle_km, unit_vector
 from airshed.operators.numbering import top_rows
 from airshed.operators.ordered import SO_FAR
-from airshed.runtime import broadcast_if_small, checkpoint, row_bytes, spread
+from airshed.runtime import checkpoint, lookup_side, row_bytes, spread
 
 # Each level splits a cell four by four, until no cell holds more than _LEAF_TARGETS.
 _LEVELS = 15
@@ -94,7 +95,7 @@ def nearest_candidates(
     axes = range(len(query_at))
     placed, target_bytes = _place(targets, extent)
     frontier = spread(queries, *query_id).withColumns(
-        {f"_at{axis}": query_at[axis] for axis in axes} | {"_x": F.lit(0), "_y": F.lit(0)}
+        {f"_at{axis}": query_at[axis] for axis in axes} | {"_x": F.lit(0), "_y": F.lit(0), "_reach": F.lit(math.inf)}
     )
     for level in _levels(placed, on):
         in_cells = placed.selectExpr("*", *_cell_at(str(level.number)))
@@ -103,12 +104,12 @@ def nearest_candidates(
             *(F.expr(f"min(_low{axis}) AS _low{axis}") for axis in axes),
             *(F.expr(f"max(_high{axis}) AS _high{axis}") for axis in axes),
         )
-        cells = broadcast_if_small(cells, target_bytes * level.n_cells / level.n_targets)
+        cells = lookup_side(cells, target_bytes * level.n_cells / level.n_targets)
         frontier = _prune(_children(frontier).join(cells, [*on, "_x", "_y"]), query_id, axes, k, slack)
         frontier = frontier.select(*queries.columns, *(f"_at{axis}" for axis in axes), "_x", "_y", "_reach")
-    candidates = frontier.join(broadcast_if_small(in_cells, target_bytes), [*on, "_x", "_y"])
+    candidates = frontier.join(lookup_side(in_cells, target_bytes), [*on, "_x", "_y"])
     columns = dict.fromkeys(queries.columns + targets.columns)
-    return candidates.where(f"_reach IS NULL OR {_nearest_corner(axes)} <= _reach").select(*columns)
+    return candidates.where(f"{_nearest_corner(axes)} <= _reach").select(*columns)
 
 
 def _place(targets: DataFrame, extent: Extent) -> tuple[DataFrame, int]:
@@ -160,9 +161,10 @@ def _prune(pairs: DataFrame, query_id: Sequence[str], axes: range, k: int, slack
     reach = F.expr(f"min(IF(_reached >= {k}, _farthest * {1 + _MARGIN}D + {slack + _MARGIN}D, NULL))")
     return (
         pairs.selectExpr("*", f"{_nearest_corner(axes)} AS _nearest", f"sqrt({farthest}) AS _farthest")
+        .where("_nearest <= _reach")
         .withColumn("_reached", F.sum("_targets").over(outward))
-        .withColumn("_reach", reach.over(outward))
-        .where("_reach IS NULL OR _nearest <= _reach")
+        .withColumn("_reach", F.least("_reach", reach.over(outward)))
+        .where("_nearest <= _reach")
     )
 
 

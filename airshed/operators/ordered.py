@@ -20,7 +20,8 @@ from airshed.runtime import BLOCK_ROWS, setting
 _MAX_CUTS = 100_000
 # A group that draws fewer cuts than this is small enough to stay whole.
 _MIN_CUTS = 3
-_BLOCK = "_block"
+
+BLOCK = "_block"
 
 
 class Frame(NamedTuple):
@@ -58,20 +59,20 @@ _COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max:
 
 def running(df: DataFrame, keys: Sequence[str], order: str, scans: dict[str, Scan]) -> DataFrame:
     """Add one column per scan, computed along ``order`` within each group of ``keys``."""
-    blocks = _split_large_groups(df, keys, order)
-    within = list(keys) if blocks is None else [*keys, _BLOCK]
+    cuts = Cuts(df, keys, order)
+    within = [*keys, BLOCK] if cuts else keys
     inside = {name: scan.function(scan.value).over(scan.frame.window(within, order)) for name, scan in scans.items()}
-    if blocks is None:
+    if not cuts:
         return df.withColumns(inside)
 
     def from_other_blocks(name: str, scan: Scan) -> Column:
         sides = [side for side, wanted in ((BEFORE, scan.frame.earlier), (AFTER, scan.frame.later)) if wanted]
-        parts = [scan.function(name).over(side.window(keys, _BLOCK)) for side in sides]
+        parts = [scan.function(name).over(side.window(keys, BLOCK)) for side in sides]
         return functools.reduce(_COMBINE[scan.function], parts).alias(f"_outside_{name}")
 
     piece = F.struct(*within).alias("_piece")
     outside = (
-        blocks.where(F.isnotnull(_BLOCK))
+        cuts.with_blocks(df.where(cuts.is_cut()))
         .groupBy(*within)
         .agg(*(scan.function(scan.value).alias(name) for name, scan in scans.items()))
         .select(piece, *(from_other_blocks(name, scan) for name, scan in scans.items()))
@@ -79,7 +80,7 @@ def running(df: DataFrame, keys: Sequence[str], order: str, scans: dict[str, Sca
     combined = [
         _COMBINE[scan.function](F.col(name), F.col(f"_outside_{name}")).alias(name) for name, scan in scans.items()
     ]
-    scanned = blocks.withColumns(inside).select("*", piece)
+    scanned = cuts.with_blocks(df).withColumns(inside).select("*", piece)
     return scanned.join(F.broadcast(outside), "_piece", "left").select(*df.columns, *combined)
 
 
@@ -88,61 +89,84 @@ def runs(df: DataFrame, keys: Sequence[str], order: str, value: str, min_rows: i
 
     Returns ``keys``, ``value``, the ``order`` of the run's ``first`` and ``last`` row, and ``n_rows``.
     """
-    blocks = _split_large_groups(df, keys, order)
-    rows = (df if blocks is None else blocks).selectExpr("*", f"{order} AS first", f"{order} AS last", "1L AS n_rows")
-    if blocks is None:
-        found = _join_up(rows, keys, value)
+    cuts = Cuts(df, keys, order)
+    if cuts:
+        found = _join_across_cuts(_runs_within(cuts.with_blocks(df), [*keys, BLOCK], order, value, min_rows), keys, value)
     else:
-        # Only the first and last run of a block can go on in another; each of the rest stands alone.
-        in_block = Window.partitionBy(*keys, _BLOCK).orderBy("first")
-        pieces = (
-            _join_up(rows, [*keys, _BLOCK], value)
-            .withColumn("_opens", F.lag("first").over(in_block).isNull())
-            .withColumn("_closes", F.lead("first").over(in_block).isNull())
-            .selectExpr("*", f"IF({_BLOCK} IS NOT NULL AND (_opens OR _closes), NULL, first) AS _alone")
-            .where(f"_alone IS NULL OR n_rows >= {min_rows}")
-        )
-        found = _join_up(pieces, [*keys, "_alone"], value, may_continue="_opens")
+        found = _runs_within(df, keys, order, value, min_rows)
     return found.where(f"n_rows >= {min_rows}").select(*keys, value, "first", "last", "n_rows")
 
 
-def _join_up(pieces: DataFrame, keys: Sequence[str], value: str, may_continue: str = "true") -> DataFrame:
-    """Merge each piece ``first, last, n_rows`` into the one before it if their values are the same."""
-    ordered = Window.partitionBy(*keys).orderBy("first")
-    continues = F.expr(may_continue) & F.col(value).eqNullSafe(F.lag(value).over(ordered))
+def _runs_within(df: DataFrame, keys: Sequence[str], order: str, value: str, min_rows: int) -> DataFrame:
+    """Each block's long runs, and its first and last one, which are marked as ``_opens`` and ``_closes``."""
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    opens, closes = F.lag(order).over(in_order).isNull(), F.lead(order).over(in_order).isNull()
+    marked = df.withColumns(
+        {
+            "_here": F.struct(F.row_number().over(in_order).alias("number"), F.col(order).alias("at")),
+            "_begins": opens | ~F.lag(value).over(in_order).eqNullSafe(F.col(value)),
+            "_ends": closes | ~F.lead(value).over(in_order).eqNullSafe(F.col(value)),
+            "_closes": closes,
+        }
+    )
+    # Only the two ends of a run are needed. Most runs are a single row, and are dropped at once if too short.
+    single_counts = f"{min_rows} <= 1 OR _here.number = 1 OR _closes"
+    return (
+        marked.where(f"_begins != _ends OR _begins AND ({single_counts})")
+        .withColumn("_start", F.when(F.col("_begins"), F.col("_here")).otherwise(F.lag("_here").over(in_order)))
+        .selectExpr("*", "_start.at AS first", "_here.at AS last", "_here.number - _start.number + 1L AS n_rows")
+        .selectExpr("*", "_start.number = 1 AS _opens")
+        .where(f"_ends AND (n_rows >= {min_rows} OR _opens OR _closes)")
+    )
+
+
+def _join_across_cuts(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Merge a block's first run into the last one of the block before if their values are the same."""
+    # A group brings two runs per block into one window; every other run gets a window to itself.
+    pieces = pieces.selectExpr("*", "IF(_opens OR _closes, NULL, first) AS _alone")
+    in_order = Window.partitionBy(*keys, "_alone").orderBy("first")
+    continues = F.col("_opens") & F.col(value).eqNullSafe(F.lag(value).over(in_order))
     return (
-        pieces.withColumn("_run", F.count_if(~continues).over(SO_FAR.window(keys, "first")))
-        .groupBy(*keys, "_run", value)
+        pieces.withColumn("_run", F.count_if(~continues).over(in_order))
+        .groupBy(*keys, "_alone", "_run", value)
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_rows").alias("n_rows"))
     )
 
 
-def _split_large_groups(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame | None:
-    """Number the blocks of each large group, leaving the others null; ``None`` if no group is large.
+class Cuts:
+    """The places at which the large groups of a DataFrame are cut. It is false if no group is large.
 
     A row becomes a cut if its hash falls in a narrow range, so cuts lie where the rows are, even in a
     burst. Spark pushes that test below an aggregation by the same columns, and finding the cuts then
     takes one scan of those columns. Where the cuts lie never changes a result.
     """
-    spark = df.sparkSession
-    group = F.xxhash64(*keys).alias("_group")
-    drawn = df.select(group, order, F.xxhash64(*keys, order).alias("_draw"))
-    found = (
-        drawn.where(f"_draw BETWEEN 0 AND {(2**64 - 1) // max(setting(spark, BLOCK_ROWS), 2)}")
-        .orderBy("_draw")
-        .limit(_MAX_CUTS)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list(order)).alias("_cuts"))
-        .where(f"size(_cuts) >= {_MIN_CUTS}")
-    )
-    cuts = found.toArrow()
-    if not cuts.num_rows:
-        return None
-
-    blocks = df.select("*", group).join(F.broadcast(spark.createDataFrame(cuts, found.schema)), "_group", "left")
-    blocks = blocks.selectExpr("*", f"IF(_cuts IS NULL, NULL, 0) AS {_BLOCK}")
-    # A binary search for the number of cuts up to the row, unrolled so that it stays in generated code.
-    for bit in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
-        passed = f"get(_cuts, {_BLOCK} + {2**bit - 1}) <= {order}"
-        blocks = blocks.withColumn(_BLOCK, F.expr(f"{_BLOCK} + IF({passed}, {2**bit}, 0)"))
-    return blocks.select(*df.columns, _BLOCK)
+
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: str):
+        self._group, self._order = f"xxhash64({', '.join(keys)})", order
+        found = (
+            df.selectExpr(f"{self._group} AS _group", order, f"xxhash64({self._group}, {order}) AS _draw")
+            .where(f"_draw BETWEEN 0 AND {(2**64 - 1) // max(setting(df.sparkSession, BLOCK_ROWS), 2)}")
+            .orderBy("_draw")
+            .limit(_MAX_CUTS)
+            .groupBy("_group")
+            .agg(F.sort_array(F.collect_list(order)).alias("_cuts"))
+            .where(f"size(_cuts) >= {_MIN_CUTS}")
+        )
+        self._table, self._schema = found.toArrow(), found.schema
+
+    def __bool__(self) -> bool:
+        return self._table.num_rows > 0
+
+    def is_cut(self) -> Column:
+        """Whether a row belongs to one of the large groups."""
+        return F.expr(f"{self._group} IN ({', '.join(map(str, self._table['_group'].to_pylist()))})")
+
+    def with_blocks(self, df: DataFrame) -> DataFrame:
+        """Add ``BLOCK``, the number of its group's cuts up to and including the row."""
+        cuts = F.broadcast(df.sparkSession.createDataFrame(self._table, self._schema))
+        blocks = df.selectExpr("*", f"{self._group} AS _group", f"0 AS {BLOCK}").join(cuts, "_group", "left")
+        # A binary search, unrolled so that it stays in generated code.
+        for bit in reversed(range(max(map(len, self._table["_cuts"])).bit_length())):
+            passed = f"get(_cuts, {BLOCK} + {2**bit - 1}) <= {self._order}"
+            blocks = blocks.withColumn(BLOCK, F.expr(f"{BLOCK} + IF({passed}, {2**bit}, 0)"))
+        return blocks.select(*df.columns, BLOCK)

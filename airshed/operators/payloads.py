@@ -75,7 +75,8 @@ def limit_locations(locations: DataFrame, n: int = 5) -> DataFrame:
 
 def attach_locations(responses: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
     """Give each response the ``loc_pos, station_name, lon, lat, sensors`` that its own poll listed."""
-    return responses.join(locations.drop("fetched_at"), ["poll_id", "location_id"], how)
+    # Spark would judge the locations by the size of their compressed JSON, and broadcast far too many.
+    return responses.join(locations.drop("fetched_at").hint("merge"), ["poll_id", "location_id"], how)
 
 
 def resolve_sensors(readings: DataFrame) -> DataFrame:
@@ -84,8 +85,8 @@ def resolve_sensors(readings: DataFrame) -> DataFrame:
     The lookup stays inside the row, so it is scoped to the location and needs no second join. If an id
     is listed twice the last entry counts, and a null id matches nothing.
     """
-    from_end = "int(nullif(array_position(reverse(sensors.sensor_id), sensor_id), 0))"
-    found = readings.selectExpr("*", f"element_at(sensors, -{from_end}) AS sensor")
+    last = "size(sensors) - int(array_position(reverse(sensors.sensor_id), sensor_id))"
+    found = readings.selectExpr("*", f"get(sensors, {last}) AS sensor")
     found = found.selectExpr("*", "sensor IS NOT NULL AS sensor_known", "sensor.pollutant", "sensor.unit")
     return found.drop("sensors", "sensor")
 

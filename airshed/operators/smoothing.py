@@ -1,11 +1,12 @@
 """Filling the gaps in a graph of values so that each filled node is the mean of its neighbours."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.numbering import assign_ids
 from airshed.runtime import BLOCK_ROWS, checkpoint, send_with_tasks, setting
 
 send_with_tasks(__name__)
@@ -24,16 +25,17 @@ def harmonic_fill(links: DataFrame, known: DataFrame) -> DataFrame:
     open_links = checkpoint(
         links.join(known, "node", "left_anti").join(known.toDF("neighbour", "given"), "neighbour", "left")
     )
-    nodes = assign_ids(open_links.select("node").distinct(), ["node"], start=0, name="serial")
-    blocks = nodes.selectExpr("node", f"serial DIV {setting(links.sparkSession, BLOCK_ROWS)} AS block")
-    placed = open_links.join(blocks, "node").join(blocks.toDF("neighbour", "neighbour_block"), "neighbour", "left")
+    n_blocks = math.ceil(open_links.count() / 2 / setting(links.sparkSession, BLOCK_ROWS))
 
     def sweep(rows: DataFrame) -> DataFrame:
         return rows.groupBy("block").applyInPandas(_solve_block, "node bigint, value double")
 
-    if blocks.where("block > 0").isEmpty():
+    placed = open_links.repartitionByRange(max(n_blocks, 1), "node").withColumn("block", F.spark_partition_id())
+    if n_blocks <= 1:
         return sweep(placed)
     placed = checkpoint(placed)
+    blocks = placed.selectExpr("node AS neighbour", "block AS neighbour_block").distinct()
+    placed = checkpoint(placed.join(blocks, "neighbour", "left"))
     values = checkpoint(sweep(placed))
     for _ in range(_MAX_SWEEPS):
         around = placed.join(values.toDF("neighbour", "estimate"), "neighbour", "left")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.values import is_finite
 from airshed.operators.wards import ward_edges
-from airshed.runtime import broadcast_if_small
+from airshed.runtime import lookup_side
 
 # The grid is the finest power of two, in degrees, that gives a ward about this many cells at most.
 _CELLS_PER_WARD = 200
@@ -51,7 +51,7 @@ def spatial_join(points: DataFrame, wards: DataFrame, cell_deg: float | None = N
     """Pair each row with every ward that strictly contains its ``lon, lat``, adding ``ward_id, zone_name``.
 
     Coordinates are planar. A point on an edge, in a hole or without finite coordinates matches nothing,
-    and a point in two wards gives two rows. The cell size never changes the result.
+    and a point in two wards gives two rows. ``ward_id`` must be unique. The cell size changes no result.
 
     The points are not shuffled unless the ward cells are too large to broadcast, and may be a stream.
     """
@@ -59,7 +59,7 @@ def spatial_join(points: DataFrame, wards: DataFrame, cell_deg: float | None = N
     return (
         points.where(is_finite("lon") & is_finite("lat"))
         .selectExpr("*", f"floor(lon / {cell_deg}D) AS _cell_x", f"floor(lat / {cell_deg}D) AS _cell_y")
-        .join(broadcast_if_small(_ward_cells(wards, cell_deg), size_bytes), ["_cell_x", "_cell_y"])
+        .join(lookup_side(_ward_cells(wards, cell_deg), size_bytes), ["_cell_x", "_cell_y"])
         .where(_CONTAINED)
         .select(*points.columns, "ward_id", "zone_name")
     )

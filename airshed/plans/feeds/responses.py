@@ -17,14 +17,14 @@ from airshed.operators.payloads import (
 )
 from airshed.operators.quantiles import exact_quantiles, value_counts
 from airshed.operators.readings import having
-from airshed.plans.ingest.measurements import read_polls
+from airshed.plans.ingest.measurements import parse_polls
 from airshed.runtime import checkpoint, lookup_side
-from airshed.sources.tables import read_table, read_tables
+from airshed.sources.tables import PAYLOAD_TABLES, read_table, read_tables
 
 
 def reading_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every fetched reading and say whether the ingest keeps it, or why not."""
-    return judge_readings(*read_polls(spark, data_dir))
+    return judge_readings(*parse_polls(*read_tables(spark, data_dir, *PAYLOAD_TABLES)))
 
 
 def judge_readings(listings: DataFrame, responses: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def judge_readings(listings: DataFrame, responses: DataFrame) -> DataFrame:
 
 def poll_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each poll's listing with its responses, to expose failures that the ingest passes over."""
-    listings, responses = read_tables(spark, data_dir, "location_payloads", "latest_payloads")
+    listings, responses = read_tables(spark, data_dir, *PAYLOAD_TABLES)
     return reconcile_polls(parse_listings(listings), parse_responses(responses))
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from airshed.operators.numbering import top_rows
 from airshed.operators.payloads import malformed_bodies
 from airshed.operators.readings import READING, having, with_day, with_position
-from airshed.plans.ingest.measurements import accepted_readings, read_polls
+from airshed.plans.ingest.measurements import accepted_readings, parse_polls
 from airshed.runtime import checkpoint, output_folder
-from airshed.sources.tables import read_table
+from airshed.sources.tables import PAYLOAD_TABLES, read_table, read_tables
 from airshed.sources.versions import MergedTable, publish
 
 _CONTENT = ("value", "unit", "lon", "lat")
@@ -62,7 +62,7 @@ def merge_measurements(spark: SparkSession, data_dir: str, out_dir: str | None =
         stored = _last_per_key(read_table(spark, data_dir, "measurements"), ["id"], f"{out_dir}/unkeyed/stored")
         table.commit(stored.selectExpr("*", "'kept' AS action", "0 AS merge_no"), version=0)
 
-    listings, responses = read_polls(spark, data_dir)
+    listings, responses = parse_polls(*read_tables(spark, data_dir, *PAYLOAD_TABLES))
     polled = checkpoint(accepted_readings(listings, responses, malformed_bodies(listings, responses)))
     source = _last_per_key(polled, ["poll_id", "response_id", "pos"], f"{out_dir}/unkeyed/polled")
     merge_no = table.next_version()

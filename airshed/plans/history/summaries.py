@@ -1,6 +1,6 @@
 """Stored daily summaries, from which later questions are answered without the history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.readings import READING, finite_readings, having, with_day
@@ -70,12 +70,17 @@ def period_counts(sketches: DataFrame) -> DataFrame:
         .groupBy("period", "period_start")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("n_stations"),
-            F.hll_sketch_estimate(F.hll_union_agg("readings")).alias("n_readings"),
+            _estimate(F.hll_union_agg("stations")).alias("n_stations"),
+            _estimate(F.hll_union_agg("readings")).alias("n_readings"),
         )
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its input too; merging it with itself ends that."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _daily_totals(measurements: DataFrame, wards: DataFrame, added: bool) -> DataFrame:
     readings = with_day(finite_readings(measurements, "pollutant", "measured_at"))
     return ward_totals(readings, zoned(wards), "day", "pollutant").selectExpr(

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.runtime import checkpoint, output_folder
-from airshed.sources import folders
-from airshed.sources.geojson import parse_features, read_boundary_files, unreadable_files, wards_of
+from airshed.sources.geojson import parse_features, unreadable_files, wards_of
 from airshed.sources.tables import read_table
 from airshed.sources.versions import publish
 
@@ -16,16 +15,9 @@ def load_ward_boundaries(spark: SparkSession, data_dir: str, out_dir: str | None
     features and features without usable geometry go to ``<out_dir>/rejected_boundaries`` with the reason.
     """
     out_dir = output_folder(spark, out_dir)
-    files = boundary_files(spark, data_dir)
+    files = read_table(spark, data_dir, "boundary_files")
     features = checkpoint(parse_features(files))
     unusable = features.where("status != 'ok'").selectExpr("file_id", "file_name", "feature_pos", "status AS reason")
     publish(unusable.unionByName(unreadable_files(files), allowMissingColumns=True), f"{out_dir}/rejected_boundaries")
     publish(wards_of(features), f"{out_dir}/wards")
     return features.select("file_id", "feature_pos", "zone_name", "zone_no", "geometry_type", "status", "polygons")
-
-
-def boundary_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files in the data folder's ``boundary_files/``, or else the rows of its table of that name."""
-    if folders.exists(spark, f"{data_dir}/boundary_files"):
-        return read_boundary_files(spark, f"{data_dir}/boundary_files")
-    return read_table(spark, data_dir, "boundary_files")

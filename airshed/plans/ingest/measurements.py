@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators.payloads import malformed_bodies, measurement_rows, parse_listings, parse_responses
 from airshed.operators.readings import with_position
-from airshed.runtime import checkpoint, output_folder
+from airshed.runtime import checkpoint, lookup_side, output_folder
 from airshed.sources.logs import AppendLog, measurement_log
-from airshed.sources.tables import read_table, table_path
-from airshed.sources.versions import publish
+from airshed.sources.tables import PAYLOAD_TABLES, read_tables, table_path
+from airshed.sources.versions import Table
 
 
 def ingest_measurements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -25,20 +25,32 @@ def append_polls(spark: SparkSession, data_dir: str, out_dir: str) -> AppendLog:
 
     The history itself records which responses it holds. So a rerun adds nothing, a stopped run leaves
     nothing behind, and a response that lands after the rest of its poll is added by the next run.
+    ``<out_dir>/seen_payloads`` only saves work: a poll in which nothing new has landed is not parsed again.
     """
     log = measurement_log(spark, out_dir)
     log.adopt(table_path(spark, data_dir, "measurements"))
-    listings, responses = read_polls(spark, data_dir)
-    rejected = publish(malformed_bodies(listings, responses), f"{out_dir}/rejected_polls")
-    log.append_new(accepted_readings(listings, responses, rejected), source="response_id")
+    version = log.next_version()
+    seen = Table(spark, f"{out_dir}/seen_payloads", "poll_id bigint, response_id bigint")
+
+    payloads = read_tables(spark, data_dir, *PAYLOAD_TABLES)
+    unseen = _payload_ids(*payloads).distinct()
+    if seen.versions():
+        unseen = checkpoint(unseen.subtract(seen.read()))
+        if unseen.isEmpty():
+            return log
+        open_polls = lookup_side(unseen.select("poll_id").distinct())
+        payloads = [rows.join(open_polls, "poll_id", "left_semi") for rows in payloads]
+
+    listings, responses = parse_polls(*payloads)
+    rejected = _set_aside(malformed_bodies(listings, responses), f"{out_dir}/rejected_polls")
+    log.append(accepted_readings(listings, log.unseen(responses, "response_id"), rejected), version)
+    seen.commit(unseen)
     return log
 
 
-def read_polls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def parse_polls(location_payloads: DataFrame, latest_payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The parsed listings and responses, checkpointed because parsing is the costly step."""
-    listings = parse_listings(read_table(spark, data_dir, "location_payloads"))
-    responses = parse_responses(read_table(spark, data_dir, "latest_payloads"))
-    return checkpoint(listings), checkpoint(responses)
+    return checkpoint(parse_listings(location_payloads)), checkpoint(parse_responses(latest_payloads))
 
 
 def accepted_readings(listings: DataFrame, responses: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -50,3 +62,16 @@ def polled_rows(log: AppendLog) -> DataFrame:
     """The appended part of a history, with the origin of each row and its position as ``lon, lat``."""
     reading = ["station_name", "pollutant", "value", "unit", "measured_at", "lon", "lat"]
     return with_position(log.read()).select("response_id", "pos", "poll_id", "id", *reading)
+
+
+def _payload_ids(location_payloads: DataFrame, latest_payloads: DataFrame) -> DataFrame:
+    """``poll_id, response_id`` of everything that has landed. A listing has no response id."""
+    responses = latest_payloads.select("poll_id", "response_id")
+    return responses.unionByName(location_payloads.select("poll_id"), allowMissingColumns=True)
+
+
+def _set_aside(malformed: DataFrame, path: str) -> DataFrame:
+    """Add the malformed bodies that the table at ``path`` does not list yet, and return all that it lists."""
+    table = Table(malformed.sparkSession, path, malformed.schema)
+    table.commit(malformed.subtract(table.read()))
+    return table.read()

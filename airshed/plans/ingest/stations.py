@@ -37,7 +37,8 @@ def ingest_station_sample(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     log = station_log(spark, out_dir)
     log.adopt(table_path(spark, data_dir, "stations"))
-    log.append_new(sample_stations(listings, n), source="poll_id")
+    version = log.next_version()
+    log.append(sample_stations(log.unseen(listings, "poll_id"), n), version)
     return log.read().select("poll_id", "loc_pos", "id", "station_name", "lat", "lon")
 
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.domain import CITY_BOX, Box
+from airshed.domain import CITY_BOX, PM25_LIMIT, Box
 from airshed.operators.nearest import nearest_points
 from airshed.operators.readings import filter_bbox, plausible_pm25, with_day, with_position
 from airshed.operators.smoothing import harmonic_fill
+from airshed.operators.spatial_join import spatial_join
+from airshed.operators.statistics import NOISE
 from airshed.operators.wards import ward_neighbours
-from airshed.operators.zones import pooled_mean, ward_totals
+from airshed.operators.zones import pooled_mean, ward_totals, with_risk
 from airshed.runtime import checkpoint
 from airshed.sources.tables import read_table, read_tables
 
@@ -18,11 +20,11 @@ _CLOSEST_KM = 0.01
 
 def pm25_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate a daily PM2.5 surface over the city box from the nearest measured positions."""
-    return daily_surface(read_table(spark, data_dir, "measurements"))
+    return daily_surface(read_table(spark, data_dir, "measurements")).drop("lon", "lat")
 
 
 def daily_surface(measurements: DataFrame, box: Box = CITY_BOX, step_deg: float = 0.01, k: int = 8) -> DataFrame:
-    """PM2.5 at the centre of each grid cell, for each day with a reading in the box.
+    """PM2.5 at the centre ``lon, lat`` of each grid cell, for each day with a reading in the box.
 
     A source is a position with its mean of the day. A cell takes the mean of its ``k`` nearest sources,
     however far they are, each weighted by the inverse square of its distance.
@@ -43,7 +45,7 @@ def daily_surface(measurements: DataFrame, box: Box = CITY_BOX, step_deg: float
     return (
         nearest_points(grid, sources, k, query_id=cell, on=["day"])
         .selectExpr("*", f"1 / pow(greatest(distance_km, {_CLOSEST_KM}D), 2) AS weight")
-        .groupBy(*cell)
+        .groupBy(*cell, "lon", "lat")
         .agg(
             F.expr("sum(weight * value) / sum(weight) AS pm25"),
             F.expr("int(count(*)) AS n_sources"),
@@ -52,6 +54,29 @@ def daily_surface(measurements: DataFrame, box: Box = CITY_BOX, step_deg: float
     )
 
 
+def ward_daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each ward day by day from the interpolated surface, which also covers wards without sensors."""
+    measurements, wards = read_tables(spark, data_dir, "measurements", "wards")
+    return surface_by_ward(daily_surface(measurements), wards)
+
+
+def surface_by_ward(surface: DataFrame, wards: DataFrame, limit: float = PM25_LIMIT) -> DataFrame:
+    """Per day and ward that contains a point of the ``daily_surface``: its mean, risk and share over the limit.
+
+    Points weigh by area and not by where sensors happen to be. ``nearest_km`` says how close the nearest
+    measurement was. Wards smaller than a cell need a finer surface.
+    """
+    days = spatial_join(surface, wards).groupBy("ward_id", "zone_name", "day")
+    return with_risk(
+        days.agg(
+            F.count("*").alias("n_points"),
+            F.avg("pm25").alias("avg_pm25"),
+            F.expr(f"count_if(pm25 > {limit + NOISE}D) / count(*) AS share_over"),
+            F.min("nearest_km").alias("nearest_km"),
+        )
+    )
+
+
 def ward_pm25_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate PM2.5 for the wards without sensors from their neighbours, so that the map has no blanks."""
     return fill_wards(*read_tables(spark, data_dir, "measurements", "wards"))

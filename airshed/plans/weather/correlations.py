@@ -10,7 +10,7 @@ from airshed.domain import PARAMETERS
 from airshed.operators.ordered import Scan, running
 from airshed.operators.readings import having, pivot_readings
 from airshed.operators.statistics import correlation
-from airshed.runtime import broadcast_if_small, checkpoint, size_in_bytes, small_table
+from airshed.runtime import checkpoint, lookup_side, size_in_bytes, small_table
 from airshed.sources.tables import read_table
 
 # Values are cut to this many decimals, so that noise in the last bits of a mean cannot break a tie.
@@ -35,7 +35,7 @@ def correlate_parameters(measurements: DataFrame, parameters: Sequence[str] = PA
     for name in parameters:
         columns = (f"rank_{other} AS {name}_rank_{other}" for other in parameters)
         lookup = ranks.where(f"parameter = '{name}'").selectExpr(f"value AS {name}", *columns)
-        moments = moments.join(broadcast_if_small(lookup, rank_bytes), name, "left")
+        moments = moments.join(lookup_side(lookup, rank_bytes), name, "left")
 
     pairs = list(itertools.combinations(sorted(parameters), 2))
     sides = ", ".join(f"{number}, {a}, {b}, {a}_rank_{b}, {b}_rank_{a}" for number, (a, b) in enumerate(pairs))

@@ -1,13 +1,12 @@
-"""How much the zone ratings depend on the boundaries and on repeated polling."""
+"""How much the zone ratings depend on the boundaries, on repeated polling and on a few busy stations."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.risk import risk_level, risk_score
 from airshed.operators.numbering import top_rows
-from airshed.operators.readings import MOMENT, finite_pm25
-from airshed.operators.zones import pooled_count, pooled_mean, ward_totals, zoned
-from airshed.plans.ingest.boundaries import boundary_files
+from airshed.operators.readings import MOMENT, finite_pm25, plausible_pm25, with_day
+from airshed.operators.zones import pooled_count, pooled_mean, ward_totals, with_risk, zoned
 from airshed.runtime import checkpoint
 from airshed.sources.geojson import parse_features
 from airshed.sources.tables import read_tables
@@ -15,8 +14,9 @@ from airshed.sources.tables import read_tables
 
 def rezoning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each zone's PM2.5 and risk level would change under the redrawn boundary files."""
-    redrawn = parse_features(boundary_files(spark, data_dir)).where("status = 'ok'")
-    return compare_zonings(*read_tables(spark, data_dir, "measurements", "wards"), redrawn)
+    measurements, wards, files = read_tables(spark, data_dir, "measurements", "wards", "boundary_files")
+    redrawn = parse_features(files).where("status = 'ok'").withColumn("ward_id", F.struct("file_id", "feature_pos"))
+    return compare_zonings(measurements, wards, redrawn)
 
 
 def compare_zonings(measurements: DataFrame, old_wards: DataFrame, new_wards: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def compare_zonings(measurements: DataFrame, old_wards: DataFrame, new_wards: Da
     The editions are laid over each other, so the history is read once.
     """
     old, new = (
-        zoned(wards).selectExpr(f"named_struct('edition', '{edition}') AS ward_id", "zone_name", "polygons")
+        zoned(wards).selectExpr(f"struct('{edition}' edition, string(ward_id) id) AS ward_id", "zone_name", "polygons")
         for edition, wards in (("old", old_wards), ("new", new_wards))
     )
     both = checkpoint(old.unionByName(new))
@@ -62,3 +62,29 @@ def compare_without_copies(measurements: DataFrame, wards: DataFrame) -> DataFra
         *(pooled_mean(f"basis = '{basis}'").alias(f"avg_{basis}") for basis in bases),
     )
     return figures.withColumns({f"level_{basis}": risk_level(risk_score(f"avg_{basis}")) for basis in bases})
+
+
+def balanced_zone_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each zone so that neither a busy station nor a busy day weighs more than the others."""
+    return rate_zones_evenly(*read_tables(spark, data_dir, "measurements", "wards"))
+
+
+def rate_zones_evenly(measurements: DataFrame, wards: DataFrame) -> DataFrame:
+    """Per zone: ``avg_pm25`` as the mean over days of the mean over stations, with its risk score and level.
+
+    ``pooled_pm25`` is the plain mean of the same plausible readings, and ``busiest_share`` the part of them
+    that one station sent. Where that share is large, the plain mean mostly describes that station.
+    """
+    totals = ward_totals(with_day(plausible_pm25(measurements, *MOMENT)), zoned(wards), "station_name", "day")
+    station_days = checkpoint(
+        totals.groupBy("zone_name", "station_name", "day").agg(pooled_count().alias("n"), pooled_mean().alias("mean"))
+    )
+    days = station_days.groupBy("zone_name", "day").agg(F.avg("mean").alias("mean"))
+    stations = station_days.groupBy("zone_name", "station_name").agg(F.expr("sum(n) n"), F.expr("sum(n * mean) total"))
+    balanced = days.groupBy("zone_name").agg(F.count("*").alias("n_days"), F.avg("mean").alias("avg_pm25"))
+    pooled = stations.groupBy("zone_name").agg(
+        F.count("*").alias("n_stations"),
+        F.expr("max(n) / sum(n) AS busiest_share"),
+        F.expr("sum(total) / sum(n) AS pooled_pm25"),
+    )
+    return with_risk(pooled.join(balanced, "zone_name"))

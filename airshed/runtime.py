@@ -70,24 +70,19 @@ def size_in_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(row_bytes(df))).first()[0] or 0
 
 
-def broadcast_if_small(df: DataFrame, size_bytes: float | None) -> DataFrame:
-    """Prepare a join side whose size is known: broadcast it if it is small, else shuffle it.
+def lookup_side(df: DataFrame, size_bytes: float | None = None) -> DataFrame:
+    """Prepare a derived table that a larger, possibly skewed one will be joined to.
 
-    The shuffle is a sort-merge join, whose hot keys adaptive execution splits.
+    It is broadcast only if it is small, by the caller's bound ``size_bytes`` or else by measurement. A large
+    one goes into a sort-merge join, whose hot keys adaptive execution splits. That does not work if a side
+    comes straight out of an aggregation on the join key, so it is checkpointed first.
     """
-    if (size_bytes or 0) <= setting(df.sparkSession, BROADCAST_BYTES):
-        return F.broadcast(df)
-    return df.hint("merge")
-
-
-def lookup_side(df: DataFrame) -> DataFrame:
-    """Compute and measure a derived table that a larger, possibly skewed one will be joined to.
-
-    Adaptive execution cannot split a hot key when the other side comes straight out of an
-    aggregation on that key, so the checkpoint matters even when the table is too large to broadcast.
-    """
-    stored = checkpoint(df)
-    return broadcast_if_small(stored, size_in_bytes(stored))
+    limit = setting(df.sparkSession, BROADCAST_BYTES)
+    if size_bytes is None or size_bytes > limit:
+        df = checkpoint(df)
+    if size_bytes is None:
+        size_bytes = size_in_bytes(df)
+    return F.broadcast(df) if size_bytes <= limit else df.hint("merge")
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

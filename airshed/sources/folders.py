@@ -1,6 +1,8 @@
 """The few file-system calls that stored tables need, on any file system that Spark can reach."""
 
+import contextlib
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -21,14 +23,36 @@ def literal(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def create(spark: SparkSession, path: str) -> None:
+    """Make a folder if there is none."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
 def matching(spark: SparkSession, path: str, pattern: str = "") -> list[str]:
     """The full paths of what matches a glob ``pattern`` inside ``path``; without one, of ``path`` itself."""
     files, location = _locate(spark, f"{literal(path)}/{pattern}")
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    files, location = _locate(spark, path)
+    with contextlib.closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. An existing one is not replaced."""
+    staging = f"{path}-{uuid.uuid4().hex}"
+    files, location = _locate(spark, staging)
+    with contextlib.closing(files.create(location)) as stream:
+        stream.write(text.encode())
+    rename_new(spark, staging, path)
+
+
 def rename_new(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that nobody else has taken, or raise ``FileExistsError``."""
+    """Give a file or folder a name that nobody else has taken, or raise ``FileExistsError``."""
     files, old = _locate(spark, source)
     _, new = _locate(spark, target)
     # If the target appears between the check and the rename, Hadoop moves the source inside it.

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from airshed.functions.json_text import parse_strict
 from airshed.functions.values import is_finite
 from airshed.operators.numbering import assign_ids
-from airshed.sources.tables import POLYGONS
+from airshed.sources import folders
+from airshed.sources.schemas import POLYGONS
 from airshed.sources.versions import Table
 
 # The feature properties that name and number a ward's zone.
@@ -33,7 +34,7 @@ def read_boundary_files(spark: SparkSession, path: str) -> DataFrame:
 
     Files in folders named ``file_id=<n>`` get that id, all others a hash of their path.
     """
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").load(folders.literal(path))
     file_id = F.col("file_id").cast("long") if "file_id" in files.columns else F.xxhash64("path")
     return files.select(file_id.alias("file_id"), "_metadata.file_name", F.col("content").cast("string").alias("body"))
 

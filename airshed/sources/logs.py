@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.numbering import assign_ids
-from airshed.runtime import small_table
 from airshed.sources import folders
-from airshed.sources.tables import SCHEMAS
+from airshed.sources.schemas import SCHEMAS
 from airshed.sources.versions import Table
 
 
@@ -22,38 +21,36 @@ class AppendLog(Table):
     def __init__(self, spark: SparkSession, path: str, schema: str, order_by: Sequence[str]):
         super().__init__(spark, path, schema)
         self.order_by = order_by
-        self._origin = Table(spark, f"{path}_origin", "path string")
+        self._origin = f"{path}/_origin"
 
     def adopt(self, dataset: str) -> None:
         """Make ``dataset`` the oldest rows of a new log. Does nothing if it is absent or the log has rows."""
         found = folders.matching(self.spark, dataset)
-        if found and not self._origin.versions() and not self.versions():
-            self._origin.commit(small_table(self.spark, [(path,) for path in found], "path string"), version=0)
+        if found and not folders.exists(self.spark, self._origin) and not self.versions():
+            folders.write_text(self.spark, self._origin, found[0])
 
     def adopted(self) -> DataFrame:
         """The rows that the log started with. Columns that they lack are null."""
-        paths = [folders.literal(row.path) for row in self._origin.latest().collect()]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.read([])
+        if not folders.exists(self.spark, self._origin):
+            return self.read([])
+        return self.spark.read.schema(self.schema).parquet(folders.literal(folders.read_text(self.spark, self._origin)))
 
     def history(self) -> DataFrame:
         """All rows, adopted and appended."""
         return self.adopted().select(*self.schema.names).unionByName(self.read())
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Number ``rows`` above all stored ids and commit them at once. No rows make no version."""
+        """Number ``rows`` above all stored ids and commit them at once. No rows make no version.
+
+        Choose ``version`` before looking at what the log holds. A competing run then makes this commit fail,
+        instead of both storing the same rows.
+        """
         newest = self.latest() if self.versions() else self.adopted()
         highest = newest.agg(F.max("id")).first()[0]
         numbered = assign_ids(rows, self.order_by, start=max(highest or 0, 0) + 1)
         if not numbered.isEmpty():
             self.commit(numbered, version)
 
-    def append_new(self, rows: DataFrame, source: str) -> None:
-        """Append the rows whose value of ``source``, such as a response id, is not in the log yet."""
-        stored = self.versions()
-        unseen = rows.join(self.read(stored).select(source).distinct(), source, "left_anti")
-        # If a competing run commits meanwhile, it takes this number and the commit here fails.
-        self.append(unseen, version=max(stored, default=-1) + 1)
-
 
 def measurement_log(spark: SparkSession, out_dir: str) -> AppendLog:
     """The measurement history in ``out_dir``. Appended rows also say which response they came from."""

@@ -1,51 +1,49 @@
-"""The input tables of a data folder, each read with a declared schema.
+"""The input tables of a data folder, each read with its declared schema.
 
-A table is ``<name>.parquet``, a file or a folder. The two payload tables may instead be ``<name>.json``,
-a folder in which the collector lands one JSON record per line.
+A table is ``<name>.parquet``, a file or a folder. The two payload tables may instead be ``<name>.json``, a
+folder in which the collector lands one JSON record per line, and the boundary files may be real files in
+``boundary_files/``. If the loading jobs write into the data folder itself, all other jobs see what they
+loaded: the measurements and stations that they appended, and the newest edition of the wards.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.sources import folders
-
-POLYGONS = "array<array<array<array<double>>>>"
-
-SCHEMAS = {
-    "measurements": (
-        "id bigint, station_name string, pollutant string, value double, unit string, "
-        "measured_at timestamp_ntz, geom struct<x: double, y: double, srid: int>"
-    ),
-    "location_payloads": "poll_id bigint, fetched_at timestamp_ntz, http_status int, body string",
-    "latest_payloads": (
-        "response_id bigint, poll_id bigint, location_id bigint, fetched_at timestamp_ntz, "
-        "http_status int, body string"
-    ),
-    "stations": "id bigint, station_name string, lat double, lon double",
-    "wards": (
-        "ward_id bigint, zone_name string, zone_no string, properties string, "
-        f"geometry_type string, polygons {POLYGONS}"
-    ),
-    "boundary_files": "file_id bigint, file_name string, body string",
-}
-
-_LANDED_TABLES = ("location_payloads", "latest_payloads")
-
+from airshed.sources.geojson import read_boundary_files
+from airshed.sources.logs import measurement_log, station_log
+from airshed.sources.schemas import SCHEMAS
+from airshed.sources.versions import Table
+
+PAYLOAD_TABLES = ("location_payloads", "latest_payloads")
+_LOGS = {"measurements": measurement_log, "stations": station_log}
+
+# A landed line that is not a record fails the read instead of getting lost.
+_READ_OPTIONS = {"mode": "FAILFAST"}
+# By default a stream would pass over a file that is a week older than the newest.
+_STREAM_OPTIONS = _READ_OPTIONS | {"maxFileAge": "36500d"}
 # How much of a backlog one micro-batch takes on.
 _BATCH_LIMIT = {"maxBytesPerTrigger": str(512 * 2**30)}
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table. The ending names its format."""
+    """Where a table is supplied in a data folder. The ending names its format."""
     stem = f"{str(data_dir).rstrip('/')}/{name}"
-    if name in _LANDED_TABLES and folders.exists(spark, f"{stem}.json"):
+    if name in PAYLOAD_TABLES and folders.exists(spark, f"{stem}.json"):
         return f"{stem}.json"
     return f"{stem}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table. A landed line that is not a record fails the read instead of getting lost."""
+    """One input table."""
+    folder = f"{data_dir}/{name}"
+    if folders.exists(spark, folder):
+        if name == "boundary_files":
+            return read_boundary_files(spark, folder)
+        loaded = Table(spark, folder, SCHEMAS[name])
+        if loaded.versions():
+            return _LOGS[name](spark, data_dir).history().to(loaded.schema) if name in _LOGS else loaded.latest()
     path = table_path(spark, data_dir, name)
-    return spark.read.load(folders.literal(path), path.rpartition(".")[2], SCHEMAS[name], mode="FAILFAST")
+    return spark.read.load(folders.literal(path), path.rpartition(".")[2], SCHEMAS[name], **_READ_OPTIONS)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -54,9 +52,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One input table as a stream of the files that land in it."""
-    folder, _, file_name = table_path(spark, data_dir, name).rpartition("/")
+    """A table that only grows, as a stream of the files that land in it or that the ingest appends to it."""
+    folder, _, supplied = table_path(spark, data_dir, name).rpartition("/")
     limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else _BATCH_LIMIT
-    # Written as a glob, the path may name a single file as well as a folder.
-    pattern = f"{folders.literal(folder)}/{{{file_name}}}"
-    return spark.readStream.load(pattern, file_name.rpartition(".")[2], SCHEMAS[name], mode="FAILFAST", **limit)
+    pattern = f"{folders.literal(folder)}/{{{supplied},{name}/version=*}}"
+    return spark.readStream.load(pattern, supplied.rpartition(".")[2], SCHEMAS[name], **_STREAM_OPTIONS, **limit)

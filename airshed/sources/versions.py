@@ -45,12 +45,7 @@ class Table:
         ``gather`` shuffles each partition into few files, but splits one that is too large for a task.
         """
         version = self.next_version() if version is None else version
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names)
-        if self.partition_by and gather:
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.save(staging, file_format, partitionBy=self.partition_by)
-        folders.rename_new(self.spark, staging, self._folder(version))
+        folders.rename_new(self.spark, self._stage(rows, file_format, gather), self._folder(version))
         return version
 
     def read(self, versions: Iterable[int] | None = None) -> DataFrame:
@@ -65,6 +60,24 @@ class Table:
         """The rows that all versions hold in the named partitions."""
         return self._scan(self._partition_folders(names))
 
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """Those of the checkpointed ``rows`` whose ``key`` is in no version yet.
+
+        Where keys rise with time, as request ids do, their range lets Parquet skip nearly all of the table.
+        """
+        if not self.versions():
+            return rows
+        known = self.read().where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
+        return rows.join(known.select(key).distinct(), key, "left_anti")
+
+    def _stage(self, rows: DataFrame, file_format: str = "parquet", gather: bool = True) -> str:
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        rows = rows.select(*self.schema.names)
+        if self.partition_by and gather:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.save(staging, file_format, partitionBy=self.partition_by)
+        return staging
+
     def _partition_folders(self, names: set[str] | None) -> list[str]:
         written = folders.matching(self.spark, self.path, f"version=*/{self.partition_by}=*")
         return [path for path in sorted(written, key=_version_of) if names is None or path.rpartition("=")[2] in names]
@@ -93,16 +106,24 @@ class MergedTable(Table):
         newest = {path.rpartition("=")[2]: path for path in self._partition_folders(names)}
         return self._scan(list(newest.values()))
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None
-    ) -> int:
+    def partition_names(self) -> set[str]:
+        """The partitions that any version has written."""
+        return {path.rpartition("=")[2] for path in self._partition_folders(None)}
+
+    def replace(self, names: set[str], rows: DataFrame, version: int) -> None:
+        """Commit ``rows`` as the new content of their partitions. Named ones that get no row become empty."""
+        staging = self._stage(rows)
+        for name in names:
+            folders.create(self.spark, f"{staging}/{self.partition_by}={name}")
+        folders.rename_new(self.spark, staging, self._folder(version))
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their present rows, changes)``."""
-        following = self.next_version()
         touched = set()
-        if following:
+        if self.versions():
             changes = checkpoint(changes)
             touched = partitions_of(changes, self.partition_by)
-        return self.commit(combine(self.current(touched), changes), following if version is None else version)
+        self.replace(touched, combine(self.current(touched), changes), version)
 
 
 def partitions_of(rows: DataFrame, column: str) -> set[str]:

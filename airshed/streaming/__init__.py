@@ -5,5 +5,5 @@ table. The function beside it returns a ``Feed``, which can also be started to r
 
 No row is ever too late, so there are no watermarks. State that is bounded, such as one row per zone or
 per sensor, lives in Spark's state store. State that grows with the history lives in the stored table,
-partitioned by day, and a batch reads only the days that it touches.
+partitioned by day or month, and a batch reads only the partitions that it touches.
 """

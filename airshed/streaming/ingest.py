@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from airshed.operators.payloads import measurement_rows, parse_listings, parse_responses
 from airshed.plans.ingest.measurements import polled_rows
-from airshed.runtime import checkpoint, output_folder
+from airshed.runtime import checkpoint, lookup_side, output_folder
 from airshed.sources.logs import measurement_log
-from airshed.sources.tables import SCHEMAS, read_table, stream_table
+from airshed.sources.schemas import SCHEMAS
+from airshed.sources.tables import read_table, stream_table
 from airshed.sources.versions import Table
 from airshed.streaming.feed import Feed
 
@@ -34,17 +35,12 @@ def ingest_feed(responses: DataFrame, read_listings: Callable[[], DataFrame], ou
 
     def store(batch: DataFrame, number: int) -> None:
         parsed = checkpoint(parse_responses(batch))
-        span = parsed.agg(*(edge(name) for name in ("poll_id", "response_id") for edge in (F.min, F.max))).first()
-        # Ids rise with time, so these ranges let Parquet skip nearly all old listings and stored rows.
-        in_polls, in_responses = F.col("poll_id").between(*span[:2]), F.col("response_id").between(*span[2:])
-
-        def not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
-            return rows.join(table.read().where(in_responses).select("response_id").distinct(), "response_id", "anti")
-
         if not set_aside.has(number):
-            malformed = not_yet_in(set_aside, parsed.where("state = 'malformed'").select("response_id"))
-            set_aside.commit(batch.join(malformed, "response_id").distinct(), number)
-        listings = checkpoint(parse_listings(read_listings().where(in_polls)))
-        log.append(measurement_rows(listings, not_yet_in(log, parsed)), number)
+            malformed = set_aside.unseen(parsed.where("state = 'malformed'").select("response_id"), "response_id")
+            set_aside.commit(batch.join(lookup_side(malformed), "response_id").distinct(), number)
+        # Poll ids rise with time, so their range spares the batch nearly all old listings.
+        in_range = F.col("poll_id").between(*parsed.agg(F.min("poll_id"), F.max("poll_id")).first())
+        listings = checkpoint(parse_listings(read_listings().where(in_range)))
+        log.append(measurement_rows(listings, log.unseen(parsed, "response_id")), number)
 
     return Feed(responses, log, store, lambda: polled_rows(log))

@@ -19,7 +19,7 @@ from airshed.sources.tables import stream_table
 from airshed.sources.versions import MergedTable, Table, partitions_of
 from airshed.streaming.feed import Feed
 
-_SESSIONS = "station_name string, first_at timestamp_ntz, last_at timestamp_ntz, n_readings bigint"
+_SESSIONS = "station_name string, first_at timestamp_ntz, last_at timestamp_ntz, n_readings bigint, month date"
 
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,9 +101,10 @@ def station_sessions_feed(measurements: DataFrame, out_dir: str, max_gap_hours:
     """Merge each batch into the stored sessions. A late reading can join two sessions into one.
 
     All readings in one slot of ``max_gap_hours`` share a session, so a batch is first reduced to one span per
-    slot. That leaves a station a few spans a day, however often it reports.
+    slot. That leaves a station a few spans a day, however often it reports. Sessions are stored by the month
+    in which they end, and the months that end before a batch begins are not touched.
     """
-    table = Table(measurements.sparkSession, f"{out_dir}/station_sessions", _SESSIONS)
+    table = MergedTable(measurements.sparkSession, f"{out_dir}/station_sessions", _SESSIONS, partition_by="month")
 
     def store(batch: DataFrame, number: int) -> None:
         slots = with_hour(batch).groupBy("station_name", F.floor(F.col("hour") / max_gap_hours).alias("slot"))
@@ -111,10 +112,15 @@ def station_sessions_feed(measurements: DataFrame, out_dir: str, max_gap_hours:
             F.min("measured_at").alias("first_at"),
             F.max("measured_at").alias("last_at"),
             F.count("*").alias("n_readings"),
-        )
-        table.commit(merge_spans(table.latest().unionByName(spans.drop("slot")), max_gap_hours), number)
-
-    return Feed(having(measurements, *MOMENT).select(*MOMENT), table, store, table.latest)
+        ).drop("slot")
+        if months := table.partition_names():
+            spans = checkpoint(spans)
+            (first,) = spans.selectExpr(f"trunc(date(min(first_at) - INTERVAL {max_gap_hours} HOURS), 'month')").first()
+            months = {month for month in months if first and month >= first.isoformat()}
+        sessions = merge_spans(table.current(months).drop("month").unionByName(spans), max_gap_hours)
+        table.replace(months, sessions.selectExpr("*", "trunc(date(last_at), 'month') AS month"), number)
+
+    return Feed(having(measurements, *MOMENT).select(*MOMENT), table, store, lambda: table.current().drop("month"))
 
 
 def merge_spans(spans: DataFrame, max_gap_hours: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import SparkSession
 from airshed.runtime import BLOCK_ROWS, BROADCAST_BYTES
 from airshed.session import build_session
 from tests.odd_city import odd_tables
-from tests.support import write_tables
+from tests.support import rename_unless_stopped, write_tables
+
+pytest_plugins = ["tests.side_by_side"]
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +28,8 @@ def spark(tmp_path_factory) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    yield session
+    with mock.patch("airshed.sources.folders.rename_new", rename_unless_stopped):
+        yield session
     session.stop()
 
 
@@ -56,3 +60,15 @@ def odd_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """All tables, without a single row."""
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_tables(), []))
+
+
+@pytest.fixture(params=["spark", "strained"])
+def session(request) -> SparkSession:
+    """Each of the two sessions."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["odd_dir", "sample_dir"])
+def data_dir(request) -> str:
+    """Each of the two data folders that have rows."""
+    return request.getfixturevalue(request.param)

@@ -145,7 +145,7 @@ def _polls() -> tuple[list[dict], list[dict]]:
         alder = location(1, "Alder" if poll not in (8, 9, 20) else "Alder II", spot(0.5, 0.5), everything)
         moving = location(2**35, "Van", spot(0.5 + poll // 2 / 16, 1.5), repeated)
         others = [location(3, None), location(4, "Far", (77.5, 13.0)), location(5, "Adrift", None), location(None)]
-        twice = [location(6, "First"), location(6, "Second", (80.35, 12.8)), {"id": 7}, None]
+        twice = [location(6, "12"), location(6, "Second", (80.35, 12.8)), {"id": 7}, None]
         listings.append(listing(poll, alder, moving, *others[poll % 3 :], *twice))
         now = at(poll // 2 * 6).isoformat()
         times = [f"{now}Z", f"{now}+05:30", f"{now}.250Z", "not set", None, "2025-03-08", "2025-02-30T00:00:00Z"]

@@ -1,15 +1,12 @@
 """Building input rows, and comparing results."""
 
 import contextlib
-import io
 import itertools
 import json
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import numpy as np
@@ -19,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.definitions import definition
 from airshed.runtime import small_table
-from airshed.sources import folders
-from airshed.sources.tables import SCHEMAS
+from airshed.sources.folders import rename_new
+from airshed.sources.schemas import SCHEMAS
 
 # Summer time began a day later in the time zone of the strained session.
 START = datetime(2025, 3, 8)
@@ -48,6 +45,7 @@ _COLUMNS = {
 UNITS = {"pm25": "µg/m³", "no2": "µg/m³", "temperature": "c", "humidity": "%", "wind_speed": "m/s", "pressure": "hpa"}
 
 _ids = itertools.count(1)
+_stops: set[str] = set()
 
 
 def at(hours: float = 0, **more: float) -> datetime:
@@ -161,9 +159,7 @@ def km_between(lon_a, lat_a, lon_b, lat_b) -> np.ndarray:
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 class Stop(Exception):
@@ -172,27 +168,19 @@ class Stop(Exception):
 
 @contextlib.contextmanager
 def stopping_at(table: str) -> Iterator[None]:
-    """Stop whichever job is about to make a version of ``table`` visible, after it has written the files."""
-    rename = folders.rename_new
-
-    def rename_or_stop(spark, source, target):
-        if f"/{table}/version=" in target:
-            raise Stop(target)
-        rename(spark, source, target)
-
-    with mock.patch.object(folders, "rename_new", rename_or_stop):
+    """Stop the job that is about to make a version of the table at this path visible, once it is written."""
+    _stops.add(table)
+    try:
         yield
+    finally:
+        _stops.remove(table)
 
 
-def side_by_side(request, prepare: Callable[..., Callable]) -> Iterator[dict[str, Future]]:
-    """For a fixture: start the work of all selected tests that use it, keyed by test name.
-
-    Small jobs spend most of their time on planning, so several at once finish much sooner.
-    """
-    pool = ThreadPoolExecutor(6)
-    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    yield {item.name: pool.submit(prepare(**item.callspec.params)) for item in users}
-    pool.shutdown(cancel_futures=True)
+def rename_unless_stopped(spark: SparkSession, source: str, target: str) -> None:
+    """Stands in for ``rename_new`` while the tests run."""
+    if target.rpartition("/version=")[0] in _stops:
+        raise Stop(target)
+    rename_new(spark, source, target)
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-8) -> None:

@@ -4,31 +4,16 @@ import pytest
 
 from airshed.definitions import definition_names
 from airshed.jobs import JOBS
-from tests.support import assert_same_rows, defined, side_by_side
-
-DEFINED_JOBS = [name for name in JOBS if name in definition_names()]
-
-# The session and the data folder of each scenario.
-SCENARIOS = {
-    "odd": ("spark", "odd_dir"),
-    "strained": ("strained", "odd_dir"),
-    "empty": ("spark", "empty_dir"),
-    "sample": ("spark", "sample_dir"),
-}
-
-
-@pytest.fixture(scope="module")
-def outcomes(request):
-    def prepare(name, scenario):
-        session, data_dir = map(request.getfixturevalue, SCENARIOS[scenario])
-        return lambda: (JOBS[name](session, data_dir).toArrow(), defined(data_dir, name))
-
-    yield from side_by_side(request, prepare)
-
-
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-@pytest.mark.parametrize("scenario", SCENARIOS)
-def test_job_returns_what_its_definition_states(request, outcomes, name, scenario):
-    actual, expected = outcomes[request.node.name].result()
-    assert_same_rows(actual, expected)
-    assert actual.num_rows or scenario == "empty"
+from tests.support import assert_same_rows, defined
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name in definition_names()])
+@pytest.mark.parametrize(
+    ("session", "data_dir"),
+    [("spark", "odd_dir"), ("strained", "odd_dir"), ("spark", "empty_dir"), ("spark", "sample_dir")],
+    indirect=True,
+)
+def test_job_returns_what_its_definition_states(session, data_dir, empty_dir, name):
+    actual = JOBS[name](session, data_dir).toArrow()
+    assert_same_rows(actual, defined(data_dir, name))
+    assert actual.num_rows or data_dir == empty_dir

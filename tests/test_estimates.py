@@ -20,11 +20,6 @@ from airshed.sources.versions import read_published
 from tests.support import assert_same_rows, defined, frame, km_between, rows_of, run_sql, square, ward
 
 
-@pytest.fixture(params=["odd_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     usable = "isfinite(value) AND pollutant IS NOT NULL AND zone_name IS NOT NULL"
     matches = run_sql(data_dir, f"FROM ({definition('ward_matches')}) WHERE {usable}").to_pandas()
@@ -91,7 +86,7 @@ def assert_minimises_huber_loss(fit, x, y):
     pull = np.clip(residuals, -30, 30)
     assert fit.n == len(x)
     assert abs(pull.mean()) < 1e-6 and abs((pull * (x - x.mean())).mean() / x.std()) < 1e-6
-    assert fit.mean_loss == pytest.approx(np.mean(pull * (residuals - pull / 2)), abs=1e-9)
+    assert fit.mean_loss == pytest.approx(np.mean(pull * (residuals - pull / 2)), rel=1e-12, abs=1e-9)
 
 
 def test_robust_lines_minimise_the_loss(spark, data_dir):

@@ -12,6 +12,7 @@ from airshed.plans.ingest.stations import ingest_station_sample, upsert_station_
 from airshed.sources.logs import measurement_log, station_log
 from airshed.sources.tables import read_table
 from airshed.sources.versions import read_published
+from airshed.streaming.stations import stream_distinct_readings
 from tests.support import (
     Stop,
     at,
@@ -45,19 +46,21 @@ def test_each_landed_response_is_appended_exactly_once(spark, tmp_path):
     # The last body is deliberately cut off.
     responses = [first, response(2, 1, result(value=-1.0)), response(2, 1, body='{"results":[')]
     land(data, location_payloads=[listing(poll, location(1)) for poll in (1, 2, 3)], latest_payloads=responses)
-    with stopping_at("measurements"), pytest.raises(Stop):
+    with stopping_at(f"{out}/measurements"), pytest.raises(Stop):
         ingest_measurements(spark, str(data), out)
     assert rows_of(measurement_log(spark, out).history(), "id") == [(70,)]
 
     assert rows_of(ingest_measurements(spark, str(data), out), "id", "value") == [(71, 2)]
     land(data, latest_payloads=[first, response(3, 1, result(value=4.0)), response(1, 1, result(value=3.0))])
+    with stopping_at(f"{out}/seen_payloads"), pytest.raises(Stop):
+        ingest_measurements(spark, str(data), out)
     ingest_measurements(spark, str(data), out)
     ingest_measurements(spark, str(data), out)
 
     log = measurement_log(spark, out)
     assert log.versions() == [0, 1]
     assert rows_of(log.history(), "id", "value", "geom") == [(70 + n, 1 + n, (80.2, 13, 4326)) for n in range(4)]
-    assert rows_of(read_published(spark, f"{out}/rejected_polls"), "poll_id", "reason") == [(2, "malformed_response")]
+    assert rows_of(spark.read.parquet(f"{out}/rejected_polls"), "poll_id", "reason") == [(2, "malformed_response")]
 
 
 def test_the_history_is_created_if_there_is_none(spark, tmp_path):
@@ -70,6 +73,15 @@ def test_the_history_is_created_if_there_is_none(spark, tmp_path):
     assert appended == [(1, "pm25", 42), (2, "pm25", None), (3, "humidity", 70)]
 
 
+def test_jobs_see_what_was_ingested_into_their_data_folder(spark, tmp_path):
+    polls = {"location_payloads": [listing(1, location(1))], "latest_payloads": [response(1, 1, result(value=2.0))]}
+    data = write_tables(tmp_path, measurements=[reading(value=1.0)], **polls)
+    assert rows_of(stream_distinct_readings(spark, data, data), "value") == [(1,)]
+    ingest_measurements(spark, data, data)
+    assert rows_of(read_table(spark, data, "measurements"), "value") == [(1,), (2,)]
+    assert rows_of(stream_distinct_readings(spark, data, data), "value") == [(1,), (2,)]
+
+
 def test_a_landed_line_that_is_no_record_fails_the_read(spark, tmp_path):
     land(tmp_path, location_payloads=[listing(1)])
     # A deliberately corrupted landing file.
@@ -106,7 +118,7 @@ def test_a_stopped_merge_can_be_rerun(spark, tmp_path):
         latest_payloads=[response(1, 1, *polled)],
     )
     out = f"{tmp_path}/out"
-    with stopping_at("polled"), pytest.raises(Stop):
+    with stopping_at(f"{out}/unkeyed/polled"), pytest.raises(Stop):
         merge_measurements(spark, data, out)
     merged = [rows_of(merge_measurements(spark, data, out), "value", "action") for _ in range(2)]
     assert merged[0] == [(2, "updated"), (3, "inserted"), (9, "kept")]
@@ -129,7 +141,7 @@ def test_summary_folds_in_new_polls_without_the_old_history(spark, tmp_path):
     old_history.write_text("Deliberately no longer Parquet, so that reading it would fail.")
     later = [first, response(2, 1, result(value=60.0))]
     write_tables(tmp_path, location_payloads=[listing(1, location(1)), listing(2, location(1))], latest_payloads=later)
-    with stopping_at("daily_summary"), pytest.raises(Stop):
+    with stopping_at(f"{out}/daily_summary"), pytest.raises(Stop):
         update_daily_summary(spark, data, out)
     assert rows_of(update_daily_summary(spark, data, out)) == [("Centre", at().date(), "pm25", 3, 2, 30, 10, 60)]
 

@@ -21,11 +21,6 @@ from airshed.sources.tables import read_table
 from tests.support import UNITS, assert_same_rows, at, defined, frame, reading, rows_of, square, ward, write_tables
 
 
-@pytest.fixture(params=["odd_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def four_fifths(periods: pd.Series):
     return periods.sort_values().iloc[math.ceil(len(periods) * 4 / 5) - 1]
 

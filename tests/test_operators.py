@@ -6,12 +6,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.operators import ordered
 from airshed.operators.components import connected_components
 from airshed.operators.layers import choropleth_classes
 from airshed.operators.nearest import Extent, nearest_candidates, nearest_points
 from airshed.operators.numbering import assign_ids
-from airshed.operators.ordered import AFTER, BEFORE, ONWARD, SO_FAR, WHOLE, Scan, running, runs
+from airshed.operators.ordered import AFTER, BEFORE, BLOCK, ONWARD, SO_FAR, WHOLE, Cuts, Scan, running, runs
 from airshed.operators.quantiles import exact_quantiles, value_counts
 from airshed.operators.readings import pivot_readings
 from airshed.operators.smoothing import harmonic_fill
@@ -21,11 +20,6 @@ from airshed.runtime import BLOCK_ROWS, small_table
 from tests.support import assert_same_rows, at, frame, km_between, reading, rows_of
 
 
-@pytest.fixture(params=["spark", "strained"])
-def session(request):
-    return request.getfixturevalue(request.param)
-
-
 def as_table(rows: pd.DataFrame) -> pa.Table:
     return pa.Table.from_pandas(rows, preserve_index=False)
 
@@ -70,8 +64,8 @@ def test_a_burst_in_a_hot_group_is_cut_into_even_blocks(spark):
     session = spark.newSession()
     session.conf.set(BLOCK_ROWS, 500)
     rows = session.range(150_000).selectExpr("IF(id < 50000, -1, id DIV 10) AS key", "IF(id < 10, -id * 1e9, id) AS t")
-    blocks = ordered._split_large_groups(rows, ["key"], "t")
-    assert blocks.groupBy("key", "_block").count().agg(F.max("count")).first()[0] < 10 * 500
+    blocks = Cuts(rows, ["key"], "t").with_blocks(rows)
+    assert blocks.groupBy("key", BLOCK).count().agg(F.max("count")).first()[0] < 10 * 500
 
 
 def test_quantiles_interpolate_like_numpy(session):

@@ -10,6 +10,7 @@ from airshed.plans.maps.layers import pollution_map_markers, pollution_map_zones
 from airshed.plans.refresh import StageFailed, refresh_all
 from airshed.plans.weather.reports import humidity_report, weather_report
 from airshed.sources.geojson import read_wards
+from airshed.sources.tables import read_table
 from airshed.sources.versions import read_published
 from tests.support import (
     at,
@@ -102,6 +103,7 @@ def test_boundary_files_become_wards_and_the_rest_is_set_aside(spark, tmp_path):
     assert json.loads(loaded.properties) == json.loads(usable)["properties"]
     rejected = rows_of(read_published(spark, f"{tmp_path}/out/rejected_boundaries"), "file_name", "reason")
     assert rejected == [("torn.geojson", "malformed"), ("whole.geojson", "no_geometry")]
+    assert read_table(spark, f"{tmp_path}/out", "wards").collect() == [loaded]
     assert rows_of(read_wards(spark, str(files / "whole.geojson"), name_key="area"), "zone_name") == [("Old Town",)]
 
 
@@ -114,7 +116,7 @@ def test_a_stopped_refresh_names_its_stage_and_resumes_there(spark, tmp_path):
         latest_payloads=[response(1, 1, result(value=90.0))],
     )
     out = tmp_path / "out"
-    with stopping_at("risk_zones"), pytest.raises(StageFailed, match="risk_map"):
+    with stopping_at(f"{out}/risk_zones"), pytest.raises(StageFailed, match="risk_map"):
         refresh_all(spark, data, str(out))
     assert not (out / "humidity_chart").exists()
 

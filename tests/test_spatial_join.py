@@ -67,10 +67,8 @@ def test_tangled_polygons_match_exact_arithmetic(spark, drawn, cell_deg):
     assert matches(spark, points, [ward(n, "A", *shape) for n, shape in enumerate(drawn)], cell_deg) == expected
 
 
-@pytest.mark.parametrize(("session", "join"), [("spark", "BroadcastHashJoin"), ("strained", "SortMergeJoin")])
-def test_cells_are_broadcast_only_while_they_are_small(request, session, join):
-    session = request.getfixturevalue(session)
+def test_cells_are_broadcast_only_while_they_are_small(session, strained):
     points = session.range(10).selectExpr("double(id) AS lon", "id / 2 AS lat")
     plan = plan_of(spatial_join(points, frame(session, [ward(1, "A", [square(0, 0, 4)])], "wards")))
-    assert join in plan
+    assert ("SortMergeJoin" if session is strained else "BroadcastHashJoin") in plan
     assert "NestedLoop" not in plan and "Python" not in plan

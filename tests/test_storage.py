@@ -12,7 +12,7 @@ from tests.support import Stop, rows_of, stopping_at
 
 def test_a_stopped_write_leaves_the_earlier_version_readable(spark, tmp_path):
     publish(spark.range(2), f"{tmp_path}/numbers")
-    with stopping_at("numbers"), pytest.raises(Stop):
+    with stopping_at(f"{tmp_path}/numbers"), pytest.raises(Stop):
         publish(spark.range(5), f"{tmp_path}/numbers")
     assert read_published(spark, f"{tmp_path}/numbers").count() == 2
     assert spark.read.parquet(f"{tmp_path}/numbers").count() == 2
@@ -33,10 +33,12 @@ def test_a_version_is_never_written_twice(spark, tmp_path):
 def test_a_merge_rewrites_only_the_days_it_touches(spark, tmp_path):
     schema, first, second = "n int, day date", date(2025, 1, 1), date(2025, 1, 2)
     table = MergedTable(spark, f"{tmp_path}/days", schema)
-    for rows in ([(1, first), (2, second)], [(3, second)]):
-        table.merge(small_table(spark, rows, schema), lambda stored, changes: stored.union(changes))
+    for version, rows in enumerate([[(1, first), (2, second)], [(3, second)]]):
+        table.merge(small_table(spark, rows, schema), lambda stored, changes: stored.union(changes), version)
     assert rows_of(table.current()) == [(1, first), (2, second), (3, second)]
     assert [folder.name for folder in (tmp_path / "days/version=1").glob("day=*")] == ["day=2025-01-02"]
+    table.replace({str(second)}, small_table(spark, [], schema), version=2)
+    assert rows_of(table.current()) == [(1, first)]
 
 
 def test_output_goes_to_the_shared_folder_unless_the_caller_names_one(spark):

@@ -1,6 +1,7 @@
 """Each stream ends with the same table whatever the order, the batches and the stops."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -20,41 +21,28 @@ from tests.support import (
     response,
     result,
     rows_of,
-    side_by_side,
     write_tables,
 )
 
 
-def run_in_three_parts(spark, name, folder):
-    """Land the rows shuffled in three parts. After the second, lose the record that its batch was finished."""
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_batches_and_restarts_change_nothing(spark, tmp_path, name):
+    """The rows land shuffled, in three parts. After the second, the record that its batch finished is lost."""
     tables = odd_tables()
     streamed = "latest_payloads" if name == "stream_ingest" else "measurements"
     rows = tables.pop(streamed)
     random.Random(3).shuffle(rows)
-    data = write_tables(folder / "data", **tables)
+    data = write_tables(tmp_path / "data", **tables)
     for part in range(3):
         write_tables(data, **{streamed: rows[part::3]})
-        final = JOBS[name](spark, data, str(folder / "out"))
+        final = JOBS[name](spark, data, str(tmp_path / "out"))
         if part == 1:
-            records = list(folder.glob("out/*_checkpoint/commits/*1*"))
+            records = list(tmp_path.glob("out/*_checkpoint/commits/*1*"))
             assert records
             for record in records:
                 record.unlink()
-    return final.toArrow(), defined(data, name)
-
-
-@pytest.fixture(scope="module")
-def final_tables(request, spark, tmp_path_factory):
-    def prepare(name):
-        folder = tmp_path_factory.mktemp(name)
-        return lambda: run_in_three_parts(spark, name, folder)
 
-    yield from side_by_side(request, prepare)
-
-
-@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
-def test_batches_and_restarts_change_nothing(request, final_tables, name):
-    actual, expected = final_tables[request.node.name].result()
+    actual, expected = final.toArrow(), defined(data, name)
     if name == "stream_ingest":
         assert len(actual["id"].unique()) == actual.num_rows
         actual, expected = actual.drop("id"), expected.drop("id")
@@ -72,18 +60,19 @@ def test_a_malformed_response_is_set_aside_once_and_spares_its_poll(spark, tmp_p
 
 
 def test_a_running_feed_joins_two_sessions_when_a_late_reading_bridges_them(spark, tmp_path):
-    data = write_tables(tmp_path, measurements=[reading(time=at(0)), reading(time=at(6))])
+    in_march, at_midnight, in_april = (at(hours, days=24) for hours in (-3, 0, 3))
+    data = write_tables(tmp_path, measurements=[reading(time=in_march), reading(time=in_april)])
     feed = station_sessions_feed(stream_table(spark, data, "measurements", files_per_batch=1), f"{data}/out")
     query = feed.start(every="100 milliseconds")
     try:
         query.processAllAvailable()
         assert feed.read().count() == 2
-        (late,) = (tmp_path / write_tables(tmp_path / "late", measurements=[reading(time=at(3))])).glob("*/*")
+        (late,) = Path(write_tables(tmp_path / "late", measurements=[reading(time=at_midnight)])).glob("*/*")
         late.rename(tmp_path / "measurements.parquet" / late.name)
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(feed.read()) == [("A", at(0), at(6), 3)]
+    assert rows_of(feed.read()) == [("A", in_march, in_april, 3)]
 
 
 def test_a_stream_refuses_a_table_that_it_did_not_write(spark, empty_dir, tmp_path):
