@@ -33,25 +33,25 @@ class Extent(NamedTuple):
     place: Sequence[Column]
 
 
-def neighbour_medians(stations: DataFrame, on: Sequence[str], value: str, k: int = 5) -> DataFrame:
+def neighbour_medians(stations: DataFrame, on: Sequence[str], values: Sequence[str], k: int) -> DataFrame:
     """Compare each station at ``lon, lat`` with the ``k`` nearest others that agree with it in ``on``.
 
-    Returns ``station_name``, ``on`` and ``value`` with ``n_neighbours, farthest_km`` and the
-    ``neighbour_median`` of their values. Equally near stations go by name.
+    Returns ``station_name``, ``on`` and ``values`` with ``n_neighbours``, ``farthest_km``, and for each value
+    the neighbours' median as ``near_<value>``. Equally near stations go by name.
     """
     station = ["station_name", *on]
-    others = stations.selectExpr(*on, "station_name neighbour", f"{value} theirs", "lon near_lon", "lat near_lat")
+    theirs = [f"{name} AS near_{name}" for name in ("station_name", "lon", "lat", *values)]
     # Of the stations that share a position, only the first few by name can be anybody's neighbour.
-    others = top_rows(others, [*on, "near_lon", "near_lat"], ["neighbour"], k + 1)
-    queries = stations.select(*station, value, "lon", "lat")
-    nearest = nearest_points(queries, others, k + 1, query_id=station, on=on, tie_break=["neighbour"])
+    others = top_rows(stations.selectExpr(*on, *theirs), [*on, "near_lon", "near_lat"], ["near_station_name"], k + 1)
+    nearest = nearest_points(stations, others, k + 1, query_id=station, on=on, tie_break=["near_station_name"])
+    nearest = nearest.selectExpr("*", "near_station_name = station_name AS is_self")
     return (
-        top_rows(nearest.selectExpr("*", "neighbour = station_name AS is_self"), station, ["is_self", "nearness"], k)
-        .groupBy(*station, value)
+        top_rows(nearest, station, ["is_self", "nearness"], k)
+        .groupBy(*station, *values)
         .agg(
             F.expr("int(count_if(NOT is_self)) AS n_neighbours"),
             F.expr("max(IF(is_self, NULL, distance_km)) AS farthest_km"),
-            F.expr("median(IF(is_self, NULL, theirs)) AS neighbour_median"),
+            *(F.expr(f"median(IF(is_self, NULL, near_{name})) AS near_{name}") for name in values),
         )
     )
 

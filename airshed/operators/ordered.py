@@ -91,7 +91,8 @@ def runs(df: DataFrame, keys: Sequence[str], order: str, value: str, min_rows: i
     """
     cuts = Cuts(df, keys, order)
     if cuts:
-        found = _join_across_cuts(_runs_within(cuts.with_blocks(df), [*keys, BLOCK], order, value, min_rows), keys, value)
+        pieces = _runs_within(cuts.with_blocks(df), [*keys, BLOCK], order, value, min_rows)
+        found = _join_across_cuts(pieces, keys, value)
     else:
         found = _runs_within(df, keys, order, value, min_rows)
     return found.where(f"n_rows >= {min_rows}").select(*keys, value, "first", "last", "n_rows")

@@ -16,7 +16,6 @@ from airshed.functions.json_text import parse_strict
 from airshed.functions.times import parse_utc
 from airshed.operators.numbering import top_rows
 from airshed.operators.readings import filter_bbox, filter_parameters, having
-from airshed.runtime import spread_if_narrow
 
 # The two bodies. Text is read as variant, because a string field would accept any JSON value.
 _LISTING = """struct<results: array<struct<
@@ -57,9 +56,14 @@ def flatten_readings(responses: DataFrame) -> DataFrame:
 
 
 def effective_locations(listings: DataFrame) -> DataFrame:
-    """The entry that counts for each location of each poll: the last one with its id."""
-    entries = having(flatten_locations(listings), "location_id")
-    return top_rows(entries, ["poll_id", "location_id"], [F.desc("loc_pos")])
+    """Of ``flatten_locations``, the entry that counts for each location of a poll: the last one with its id.
+
+    A listing is one row, so sorting its own entries finds them without a shuffle.
+    """
+    entry = "struct(e.location_id, i AS loc_pos, e.station_name, e.lon, e.lat, e.sensors)"
+    is_last = "e.location_id IS NOT NULL AND e.location_id IS DISTINCT FROM get(by_id, i + 1).location_id"
+    by_id = listings.selectExpr("*", f"sort_array(transform(entries, (e, i) -> {entry})) AS by_id")
+    return by_id.selectExpr("poll_id", "fetched_at", f"inline(filter(by_id, (e, i) -> {is_last}))")
 
 
 def effective_sensors(locations: DataFrame) -> DataFrame:
@@ -75,7 +79,7 @@ def limit_locations(locations: DataFrame, n: int = 5) -> DataFrame:
 
 def attach_locations(responses: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
     """Give each response the ``loc_pos, station_name, lon, lat, sensors`` that its own poll listed."""
-    # Spark would judge the locations by the size of their compressed JSON, and broadcast far too many.
+    # Spark would size the locations by their compressed JSON, and broadcast far too many.
     return responses.join(locations.drop("fetched_at").hint("merge"), ["poll_id", "location_id"], how)
 
 
@@ -125,11 +129,10 @@ def _parse(payloads: DataFrame, key: str, schema: str, well_typed: str, entry: s
     # Filters cannot be pushed through a generator, so no later step makes Spark parse a body twice.
     document = F.explode(F.array(parse_strict("body", schema)))
     return (
-        spread_if_narrow(payloads, key)
+        payloads.dropDuplicates([key])
         .select(*kept, document.alias("document"))
         .selectExpr("*", f"{state} AS state")
         .selectExpr(*kept, "state", f"IF(state = 'ok', transform(document.results, r -> {entry}), NULL) AS entries")
-        .dropDuplicates([key])
     )
 
 

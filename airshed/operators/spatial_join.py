@@ -78,18 +78,22 @@ def _choose_grid(wards: DataFrame, cell_deg: float | None) -> tuple[float, float
         .agg(
             F.expr("max(greatest(x1, x2)) - min(least(x1, x2)) AS w"),
             F.expr("max(y2) - min(y1) AS h"),
-            F.expr("array(sum(dx * dy), sum(dx + dy), count(*)) AS edge_terms"),
+            F.expr("sum(dx * dy) AS edge_areas"),
+            F.expr("sum(dx + dy) AS edge_lengths"),
+            F.expr("count(*) AS n_edges"),
         )
     )
     ring_bytes = f"({_RING_BYTES} + coalesce(octet_length(zone_name), 0))"
-    mean_area, *terms = rings.selectExpr(
-        "try_divide(sum(w * h), count(*))",
-        *(f"sum({ring_bytes} * {t} + {_EDGE_BYTES} * edge_terms[{i}])" for i, t in enumerate(["w * h", "(w + h)", "1"])),
+    mean_area, by_area, by_length, by_count = rings.selectExpr(
+        "avg(w * h)",
+        f"sum({ring_bytes} * w * h + {_EDGE_BYTES} * edge_areas)",
+        f"sum({ring_bytes} * (w + h) + {_EDGE_BYTES} * edge_lengths)",
+        f"sum({ring_bytes} + {_EDGE_BYTES} * n_edges)",
     ).first()
     if mean_area is None:
         return 1.0, 0
     cell_deg = cell_deg or 2.0 ** math.ceil(math.log2(max(math.sqrt(mean_area / _CELLS_PER_WARD), _FINEST_CELL)))
-    return cell_deg, terms[0] / cell_deg**2 + 2 * terms[1] / cell_deg + 4 * terms[2]
+    return cell_deg, by_area / cell_deg**2 + 2 * by_length / cell_deg + 4 * by_count
 
 
 def _ward_cells(wards: DataFrame, cell_deg: float) -> DataFrame:
@@ -105,7 +109,8 @@ def _ward_cells(wards: DataFrame, cell_deg: float) -> DataFrame:
 
 def _ring_cells(wards: DataFrame, cell_deg: float) -> DataFrame:
     """One row per ring and cell that it passes through or encloses, with ``edges`` and ``odd_below``."""
-    west, east, south, north = (f"floor({end} / {cell_deg}D)" for end in ("least(x1, x2)", "greatest(x1, x2)", "y1", "y2"))
+    ends = ("least(x1, x2)", "greatest(x1, x2)", "y1", "y2")
+    west, east, south, north = (f"floor({end} / {cell_deg}D)" for end in ends)
     exit_y = f"CASE WHEN _cell_x = {east} THEN double('inf') WHEN x1 > x2 THEN y1 ELSE y2 END"
     borders = (
         ward_edges(wards)
@@ -120,8 +125,8 @@ def _ring_cells(wards: DataFrame, cell_deg: float) -> DataFrame:
     northwards = Window.partitionBy(*_RING, "_cell_x").orderBy("_cell_y")
     # After an odd number of exits, the cells up to the next border cell are enclosed.
     return (
-        borders.select("*", F.sum("exits").over(northwards).alias("passed"), F.lead("_cell_y").over(northwards).alias("up"))
-        .selectExpr("*", "explode(sequence(0, IF(passed & 1 = 1, up - _cell_y - 1, 0))) AS step")
+        borders.withColumns({"passed": F.sum("exits").over(northwards), "next_y": F.lead("_cell_y").over(northwards)})
+        .selectExpr("*", "explode(sequence(0, IF(passed & 1 = 1, next_y - _cell_y - 1, 0))) AS step")
         .selectExpr(
             *_RING,
             "_cell_x",

@@ -50,7 +50,7 @@ def zone_borders(wards: DataFrame) -> DataFrame:
     """``zone_name, neighbour, border_km`` in both directions, for the zones that have edges in common."""
     shared = _meetings(ward_edges(wards), ["x1", "y1", "x2", "y2"], "zone_name")
     length = great_circle_km("x1", "y1", "x2", "y2")
-    return shared.groupBy("zone_name", "neighbour").agg(F.sum(length).alias("border_km"))
+    return shared.groupBy("zone_name", "neighbour").agg(F.sum(length).alias("border_km")).where("border_km > 0")
 
 
 def _meetings(rows: DataFrame, place: Sequence[str], area: str) -> DataFrame:

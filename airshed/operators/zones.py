@@ -55,11 +55,15 @@ def zone_mean(measurements: DataFrame, wards: DataFrame, pollutant: str = "pm25"
 
 
 def zone_conditional_means(measurements: DataFrame, wards: DataFrame) -> DataFrame:
-    """``zone_name, avg_pm25, avg_wind`` over all history, for the zones with a measurement of any kind."""
+    """``zone_name, avg_pm25, avg_wind`` over all history, for the zones with a measurement of any kind.
+
+    ``has_pm25`` tells a zone without PM2.5 measurements from one in which none has a finite value.
+    """
     zones = ward_totals(measurements, wards, "pollutant").groupBy("zone_name")
     return zones.agg(
         pooled_mean("pollutant = 'pm25'").alias("avg_pm25"),
         pooled_mean("pollutant = 'wind_speed'").alias("avg_wind"),
+        F.expr("bool_or(pollutant <=> 'pm25') AS has_pm25"),
     )
 
 

@@ -24,10 +24,10 @@ from airshed.sources.tables import PAYLOAD_TABLES, read_table, read_tables
 
 def reading_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every fetched reading and say whether the ingest keeps it, or why not."""
-    return judge_readings(*parse_polls(*read_tables(spark, data_dir, *PAYLOAD_TABLES)))
+    return trace_readings(*parse_polls(*read_tables(spark, data_dir, *PAYLOAD_TABLES)))
 
 
-def judge_readings(listings: DataFrame, responses: DataFrame) -> DataFrame:
+def trace_readings(listings: DataFrame, responses: DataFrame) -> DataFrame:
     """Each reading with its ``outcome``: the first test of the ingest that it fails, or ``kept``."""
     rejected = malformed_bodies(listings, responses).selectExpr("poll_id", "true AS rejected").distinct()
     flagged = responses.join(lookup_side(rejected), "poll_id", "left")

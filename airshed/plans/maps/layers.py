@@ -22,21 +22,21 @@ RISK_PROPERTIES = {"Risk": "risk_label", "PM25": "pm25_label", "Wind": "wind_lab
 
 def pollution_map_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the PM2.5 map's zone layer, and publish it as GeoJSON in ``<out_dir>/pollution_zones``."""
-    return write_pollution_layer(*read_tables(spark, data_dir, "measurements", "wards"), output_folder(spark, out_dir))
+    measurements, wards = read_tables(spark, data_dir, "measurements", "wards")
+    return write_pollution_layer(checkpoint(zone_mean(measurements, wards)), wards, output_folder(spark, out_dir))
 
 
-def pollution_layer(measurements: DataFrame, wards: DataFrame, flag_missing: bool = False) -> DataFrame:
-    """Every ward with its zone's all-history PM2.5 mean ``avg_value``, ``color_class`` and ``current_pm25``."""
-    means = checkpoint(zone_mean(measurements, wards))
-    if means.isEmpty():
-        logger.warning("No PM2.5 measurement lies in any ward; the zone layer has no data.")
+def pollution_layer(means: DataFrame, wards: DataFrame, flag_missing: bool = False) -> DataFrame:
+    """Every ward with the ``avg_value`` of its zone in ``zone_mean``, a ``color_class`` and ``current_pm25``."""
     layer = attach_zone_stats(wards, choropleth_classes(zoned(means), "avg_value"))
     return layer.withColumn("current_pm25", pm25_label("avg_value", "matched", flag_missing))
 
 
-def write_pollution_layer(measurements: DataFrame, wards: DataFrame, out_dir: str) -> DataFrame:
-    """Publish the ``pollution_layer`` and return it without its geometry."""
-    layer = pollution_layer(measurements, wards)
+def write_pollution_layer(means: DataFrame, wards: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the ``pollution_layer`` of checkpointed ``means``, and return it without its geometry."""
+    if means.isEmpty():
+        logger.warning("No PM2.5 measurement lies in any ward; the zone layer has no data.")
+    layer = pollution_layer(means, wards)
     write_ward_features(layer, f"{out_dir}/pollution_zones", {name: name for name in ("current_pm25", "color_class")})
     return layer.select("ward_id", "zone_name", "avg_value", "color_class", "current_pm25")
 
@@ -66,25 +66,26 @@ def marker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the health-risk layer, and publish it as GeoJSON in ``<out_dir>/risk_zones``."""
-    return write_risk_layer(*read_tables(spark, data_dir, "measurements", "wards"), output_folder(spark, out_dir))
+    measurements, wards = read_tables(spark, data_dir, "measurements", "wards")
+    means = checkpoint(zone_conditional_means(measurements, wards))
+    return write_risk_layer(means, wards, output_folder(spark, out_dir))
 
 
-def risk_layer(measurements: DataFrame, wards: DataFrame, flag_missing: bool = False) -> DataFrame:
-    """Every ward with its zone's means, risk score and level, a ``color_class`` and the four labels.
+def risk_layer(means: DataFrame, wards: DataFrame, flag_missing: bool = False) -> DataFrame:
+    """Every ward with its zone's ``zone_conditional_means``, risk score and level, ``color_class`` and labels.
 
     The level follows fixed limits, while the colour class only compares the zones with each other.
     """
-    means = checkpoint(zone_conditional_means(measurements, wards))
-    if means.isEmpty():
-        logger.warning("No measurement lies in any ward; the risk layer has no data.")
     layer = attach_zone_stats(wards, choropleth_classes(with_advice(zoned(means), flag_missing), "risk_score"))
     risk = F.struct("avg_pm25", "avg_wind", "risk_score", "level", "advice")
     return layer.withColumn("labels", risk_labels(risk, "matched", flag_missing)).select(*layer.columns, "labels.*")
 
 
-def write_risk_layer(measurements: DataFrame, wards: DataFrame, out_dir: str) -> DataFrame:
-    """Publish the ``risk_layer`` and return it without its geometry."""
-    layer = risk_layer(measurements, wards)
+def write_risk_layer(means: DataFrame, wards: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the ``risk_layer`` of checkpointed ``means``, and return it without its geometry."""
+    if means.isEmpty():
+        logger.warning("No measurement lies in any ward; the risk layer has no data.")
+    layer = risk_layer(means, wards)
     write_ward_features(layer, f"{out_dir}/risk_zones", RISK_PROPERTIES | {"color_class": "color_class"})
     figures = ["avg_pm25", "avg_wind", "risk_score", "level", "color_class"]
     return layer.select("ward_id", "zone_name", *figures, *RISK_PROPERTIES.values())

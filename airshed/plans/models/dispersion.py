@@ -32,25 +32,27 @@ def disperse(measurements: DataFrame, wards: DataFrame, mixing_hours: float = 0.
     exchange, so ``imported_pm25`` is only what the day brings beyond that, and may be negative.
 
     The outcome is ``adjusted_pm25``, with its ``risk_score`` and ``level``; ``usual_level`` and
-    ``measured_pm25`` are there to compare it with. A zone without PM2.5 of its own gets the air that flows in.
+    ``measured_pm25`` are there to compare it with. A zone that never measured PM2.5 gets the air that flows in.
     """
-    days = _diluted(checkpoint(_zone_days(measurements, zoned(wards))))
+    days = checkpoint(_zone_days(measurements, zoned(wards)))
+    zone = Window.partitionBy("zone_name")
+    usual_wind = F.expr("avg(IF(measured_pm25 IS NULL, NULL, wind_speed))").over(zone)
     gain = F.expr("coalesce(exchanged_share * (inflow_pm25 - usual_pm25 * dilution), 0)")
-    adjusted = "IF(usual_pm25 IS NULL, inflow_pm25, greatest(usual_pm25 * dilution + imported_pm25, 0))"
-    figures = (
+    adjusted = F.expr("IF(usual_pm25 IS NULL, inflow_pm25, greatest(usual_pm25 * dilution + imported_pm25, 0))")
+    return (
         days.join(_inflow(days, zoned(wards), mixing_hours), ["zone_name", "day"], "full")
-        .withColumn("imported_pm25", gain - F.avg(gain).over(Window.partitionBy("zone_name")))
-        .withColumn("adjusted_pm25", F.expr(adjusted))
-        .drop("own_wind", "usual_wind")
-    )
-    score = risk_score("adjusted_pm25")
-    return figures.withColumns(
-        {"risk_score": score, "level": risk_level(score), "usual_level": risk_level(risk_score("usual_pm25"))}
+        .withColumn("wind_speed", F.coalesce("wind_speed", "border_wind"))
+        .withColumn("usual_pm25", F.avg("measured_pm25").over(zone))
+        .withColumn("dilution", F.exp(-_clearing_rate(days) * (F.col("wind_speed") - usual_wind)))
+        .withColumn("imported_pm25", gain - F.avg(gain).over(zone))
+        .withColumns({"adjusted_pm25": adjusted, "risk_score": risk_score(adjusted)})
+        .withColumns({"level": risk_level("risk_score"), "usual_level": risk_level(risk_score("usual_pm25"))})
+        .drop("border_wind")
     )
 
 
 def _zone_days(measurements: DataFrame, wards: DataFrame) -> DataFrame:
-    """Each zone's daily and usual PM2.5 and wind. A zone without wind readings takes the mean of the others."""
+    """Each zone's daily PM2.5 and wind. A zone without wind readings takes the mean of the others."""
     readings = having(filter_parameters(measurements, ["pm25", "wind_speed"]), "measured_at")
     readings = readings.withColumn("value", standard_value("pollutant", "value", "unit")).where("value >= 0")
     days = (
@@ -58,29 +60,24 @@ def _zone_days(measurements: DataFrame, wards: DataFrame) -> DataFrame:
         .groupBy("zone_name", "day")
         .agg(
             pooled_mean("pollutant = 'pm25'").alias("measured_pm25"),
-            pooled_mean("pollutant = 'wind_speed'").alias("own_wind"),
+            pooled_mean("pollutant = 'wind_speed'").alias("wind_speed"),
         )
-        .withColumn("wind_speed", F.coalesce("own_wind", F.avg("own_wind").over(Window.partitionBy("day"))))
-    )
-    zone = Window.partitionBy("zone_name")
-    return having(days, "wind_speed").withColumns(
-        {
-            "usual_pm25": F.avg("measured_pm25").over(zone),
-            "usual_wind": F.expr("avg(IF(measured_pm25 IS NULL, NULL, wind_speed))").over(zone),
-        }
+        .withColumn("wind_speed", F.coalesce("wind_speed", F.avg("wind_speed").over(Window.partitionBy("day"))))
     )
+    return having(days, "wind_speed")
 
 
-def _diluted(days: DataFrame) -> DataFrame:
-    """Add ``dilution``. Each extra m/s removes a fixed share, learned from all zones.
+def _clearing_rate(days: DataFrame) -> float:
+    """By how much the logarithm of PM2.5 falls per m/s of wind; zero if the data show no clearing.
 
     Every zone is compared with itself only, so a dirty zone that happens to be calm does not pass for an
-    effect of wind. If the data show no clearing, wind dilutes nothing.
+    effect of wind.
     """
-    extra_wind = F.expr("wind_speed - usual_wind")
-    slope = F.regr_slope(F.expr("ln(try_divide(measured_pm25, usual_pm25))"), extra_wind)
-    rate = days.select(F.least(slope, F.lit(0.0))).scalar()
-    return days.withColumn("dilution", F.exp(rate * extra_wind))
+    zones = days.groupBy("zone_name").agg(
+        F.expr("regr_sxy(ln(measured_pm25), wind_speed) AS sxy"),
+        F.expr("regr_sxx(ln(measured_pm25), wind_speed) AS sxx"),
+    )
+    return zones.selectExpr("greatest(-try_divide(sum(sxy), sum(sxx)), 0D)").first()[0]
 
 
 def _inflow(days: DataFrame, wards: DataFrame, mixing_hours: float) -> DataFrame:
@@ -89,12 +86,13 @@ def _inflow(days: DataFrame, wards: DataFrame, mixing_hours: float) -> DataFrame
     Averaged over all directions, wind of speed u carries air inwards across a border at u / pi.
     """
     areas = ward_areas(wards).groupBy("zone_name").agg(F.sum("area_km2").alias("area_km2"))
-    senders = having(days, "measured_pm25").selectExpr("zone_name AS neighbour", "day", "wind_speed", "measured_pm25")
+    senders = having(days, "measured_pm25").withColumnRenamed("zone_name", "neighbour")
     return (
         senders.join(zone_borders(wards).join(areas, "zone_name"), "neighbour")
         .selectExpr("*", f"try_divide(wind_speed * {_KMH_PER_MS}D / pi() * border_km, area_km2) AS per_hour")
         .groupBy("zone_name", "day")
         .agg(
+            F.avg("wind_speed").alias("border_wind"),
             F.expr(f"1 - exp(-sum(per_hour) * {mixing_hours}D) AS exchanged_share"),
             F.expr("try_divide(sum(per_hour * measured_pm25), sum(per_hour)) AS inflow_pm25"),
         )

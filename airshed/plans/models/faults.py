@@ -7,7 +7,7 @@ expect. Real pollution moves the neighbours too, so what remains unexplained poi
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airshed.domain import WEATHER
+from airshed.domain import PARAMETERS, WEATHER
 from airshed.functions.geometry import in_box
 from airshed.functions.units import out_of_range, standard_value
 from airshed.functions.values import finite_or_null
@@ -19,7 +19,13 @@ from airshed.sources.tables import read_table
 
 # Parameters whose errors grow with their value, and which are therefore compared as logarithms.
 _MULTIPLICATIVE = ("pm25", "no2", "wind_speed")
+# The daily error that even a good sensor may have, in standard units or, for those above, as a share.
+_TOLERANCES = {"pm25": 0.05, "no2": 0.05, "temperature": 0.3, "humidity": 1.5, "wind_speed": 0.05, "pressure": 0.5}
+
 _SENSOR_DAY = [*SERIES, "day"]
+_STATION_DAY = ["station_name", "day"]
+_CONTEXT = ["neighbours", *WEATHER]
+_NEIGHBOURS = 8
 
 # A sensor's first days define its normal offset, and drift is judged over its last days.
 _CALIBRATION_DAYS = 10
@@ -96,17 +102,23 @@ def _with_context(days: DataFrame) -> DataFrame:
 
     The weather is the neighbours' too, so one broken sensor does not cast doubt on the station's others.
     """
-    nearby = neighbour_medians(having(days, "lon", "anomaly"), ["pollutant", "day"], "anomaly")
-    days = days.join(nearby.selectExpr(*_SENSOR_DAY, "neighbour_median AS neighbours"), _SENSOR_DAY, "left")
-    station_day = Window.partitionBy("station_name", "day")
-    weather = {name: F.expr(f"max(IF(pollutant = '{name}', neighbours, NULL))").over(station_day) for name in WEATHER}
-    return checkpoint(days.withColumns(weather).fillna(0, ["neighbours", *WEATHER]))
+    placed = having(days, "lon").groupBy(*_STATION_DAY)
+    stations = placed.agg(
+        F.max(F.struct("lon", "lat")).alias("place"),
+        *(F.expr(f"max(IF(pollutant = '{name}', anomaly, NULL)) AS {name}") for name in PARAMETERS),
+    )
+    stations = checkpoint(stations.select(*_STATION_DAY, "place.*", *PARAMETERS))
+    around = neighbour_medians(stations, ["day"], PARAMETERS, _NEIGHBOURS)
+    around = around.selectExpr(*_STATION_DAY, *(f"near_{name} AS {name}" for name in PARAMETERS))
+    own_parameter = F.coalesce(*(F.expr(f"IF(pollutant = '{name}', {name}, NULL)") for name in PARAMETERS))
+    in_context = days.join(around, _STATION_DAY, "left").withColumn("neighbours", own_parameter)
+    return checkpoint(in_context.select(*days.columns, *_CONTEXT).fillna(0, _CONTEXT))
 
 
 def _with_residual(days: DataFrame) -> DataFrame:
     """Learn per parameter how anomalies follow their context. Add the ``residual`` and the ``typical_error``."""
     fit = F.lit(None).cast("struct<expected: double, error: double>")
-    for name, model in least_squares_by(days, "pollutant", ["neighbours", *WEATHER], "anomaly", ridge=1).items():
+    for name, model in least_squares_by(days, "pollutant", _CONTEXT, "anomaly", ridge=1).items():
         own = F.struct(model.prediction().alias("expected"), F.lit(model.rmse).alias("error"))
         fit = F.when(F.col("pollutant") == name, own).otherwise(fit)
     return days.withColumns({"residual": F.col("anomaly") - fit["expected"], "typical_error": fit["error"]})
@@ -130,9 +142,10 @@ def _with_deviation(days: DataFrame) -> DataFrame:
         }
     )
     noise = f"(coalesce(own_noise, 0) * n_steps + typical_error * {_PRIOR_DAYS}) / (n_steps + {_PRIOR_DAYS})"
+    tolerances = ", ".join(f"'{name}', {tolerance}D" for name, tolerance in _TOLERANCES.items())
     recent = F.sort_array(F.collect_list("deviation").over(in_order.rowsBetween(1 - _DRIFT_DAYS, 0)))
     return (
-        normal.selectExpr("*", f"try_divide(residual - offset, {noise}) AS deviation")
+        normal.selectExpr("*", f"(residual - offset) / greatest({noise}, map({tolerances})[pollutant]) AS deviation")
         .withColumn("recent", recent)
         .selectExpr("*", f"IF(size(recent) * 2 > {_DRIFT_DAYS}, recent[size(recent) DIV 2], NULL) AS drift")
     )

@@ -101,7 +101,10 @@ def _hourly_examples(hourly: DataFrame, horizon: int) -> tuple[DataFrame, list[s
         }
     )
     levels = levels.selectExpr(
-        "*", "level - last_day AS above_now", "log1p(actual) - last_day AS above_then", "log1p(actual) - level AS change"
+        "*",
+        "level - last_day AS above_now",
+        "log1p(actual) - last_day AS above_then",
+        "log1p(actual) - level AS change",
     )
     features = {f"to_{span}": F.expr(f"{span} - level") for span in ("last_hours", "last_day", "lifetime")}
     features |= {"rhythm_now": usual("above_now"), "rhythm_then": usual("above_then")}

@@ -2,22 +2,32 @@
 
 import functools
 import logging
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.zones import zoned
+from airshed.operators.readings import pivot_readings
+from airshed.operators.zones import zone_conditional_means, zoned
 from airshed.plans.ingest.measurements import append_polls
 from airshed.plans.maps.layers import write_marker_layer, write_pollution_layer, write_risk_layer
-from airshed.plans.weather.reports import write_humidity_report, write_weather_report
-from airshed.runtime import output_folder
+from airshed.plans.weather.reports import REPORT_PARAMETERS, write_humidity_report, write_weather_report
+from airshed.runtime import checkpoint, output_folder
 from airshed.sources.logs import measurement_log
 from airshed.sources.tables import read_table
 from airshed.sources.versions import Table
 
 logger = logging.getLogger(__name__)
 
+STAGES = (
+    "ingest_measurements",
+    "pollution_map_zones",
+    "pollution_map_markers",
+    "risk_map",
+    "humidity_report",
+    "weather_report",
+)
+
 
 class StageFailed(RuntimeError):
     """A stage of the refresh failed, and the later ones did not run. The cause is chained."""
@@ -35,47 +45,68 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Returns one row per ``report`` and ``item``, with its ``value``.
     """
     out_dir = output_folder(spark, out_dir)
-    stages = _stages(spark, data_dir, out_dir)
-    figures = {name: Table(spark, f"{out_dir}/figures/{name}", "item string, value double") for name in stages}
-    refresh_no = list(figures.values())[-1].next_version()
-    for name, stage in stages.items():
+    refresh = _Refresh(spark, data_dir, out_dir)
+    figures = {name: Table(spark, f"{out_dir}/figures/{name}", "item string, value double") for name in STAGES}
+    refresh_no = figures[STAGES[-1]].next_version()
+    for name in STAGES:
         if figures[name].has(refresh_no):
             continue
         logger.info("Refresh %d: running %s.", refresh_no, name)
         try:
-            figures[name].commit(stage(), refresh_no)
+            figures[name].commit(getattr(refresh, name)(), refresh_no)
         except Exception as error:
             raise StageFailed(name) from error
     reports = (table.read([refresh_no]).select(F.lit(name).alias("report"), "*") for name, table in figures.items())
     return functools.reduce(DataFrame.unionByName, reports)
 
 
-def _stages(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, Callable[[], DataFrame]]:
-    """The stages in order. Each writes its output when called, and returns its figures."""
+@dataclass
+class _Refresh:
+    """The stages. Each writes its output and returns its figures.
+
+    What they share is computed when first needed, which is after the ingest has committed. So every report
+    sees the same refreshed history, both maps share one spatial join, and both weather reports one pivot.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    out_dir: str
+
+    def ingest_measurements(self) -> DataFrame:
+        append_polls(self.spark, self.data_dir, self.out_dir)
+        return _per_column(self._history.selectExpr("count(response_id) AS rows_added", "count(*) AS rows_total"))
+
+    def pollution_map_zones(self) -> DataFrame:
+        means = self._means.where("has_pm25").selectExpr("zone_name", "avg_pm25 AS avg_value")
+        return _per_zone(write_pollution_layer(means, self._wards, self.out_dir), "avg_value")
+
+    def pollution_map_markers(self) -> DataFrame:
+        return _per_column(write_marker_layer(self._history, self.out_dir).selectExpr("count(*) AS rows"))
+
+    def risk_map(self) -> DataFrame:
+        return _per_zone(write_risk_layer(self._means, self._wards, self.out_dir), "risk_score")
+
+    def humidity_report(self) -> DataFrame:
+        return _per_column(write_humidity_report(self._wide, self.out_dir))
 
-    # First called once the ingest has committed, so all reports see the same, refreshed history.
-    @functools.cache
-    def history() -> DataFrame:
-        return measurement_log(spark, out_dir).history()
+    def weather_report(self) -> DataFrame:
+        return _per_column(write_weather_report(self._wide, self.out_dir))
 
-    def wards() -> DataFrame:
-        return read_table(spark, data_dir, "wards")
+    @functools.cached_property
+    def _history(self) -> DataFrame:
+        return measurement_log(self.spark, self.out_dir).history()
 
-    def ingest() -> DataFrame:
-        append_polls(spark, data_dir, out_dir)
-        return _per_column(history().selectExpr("count(response_id) AS rows_added", "count(*) AS rows_total"))
+    @functools.cached_property
+    def _wards(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "wards")
 
-    def markers() -> DataFrame:
-        return _per_column(write_marker_layer(history(), out_dir).selectExpr("count(*) AS rows"))
+    @functools.cached_property
+    def _means(self) -> DataFrame:
+        return checkpoint(zone_conditional_means(self._history, self._wards))
 
-    return {
-        "ingest_measurements": ingest,
-        "pollution_map_zones": lambda: _per_zone(write_pollution_layer(history(), wards(), out_dir), "avg_value"),
-        "pollution_map_markers": markers,
-        "risk_map": lambda: _per_zone(write_risk_layer(history(), wards(), out_dir), "risk_score"),
-        "humidity_report": lambda: _per_column(write_humidity_report(history(), out_dir)),
-        "weather_report": lambda: _per_column(write_weather_report(history(), out_dir)),
-    }
+    @functools.cached_property
+    def _wide(self) -> DataFrame:
+        return checkpoint(pivot_readings(self._history, REPORT_PARAMETERS))
 
 
 def _per_column(row: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def pm25_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_spikes(measurements: DataFrame, min_score: float = 6, min_readings: int = 8) -> DataFrame:
     """The readings more than ``min_score`` median absolute deviations above their station's daily median.
 
-    Days with fewer than ``min_readings`` readings, or without any spread, are not judged.
+    Days with fewer than ``min_readings`` readings, or without any spread, are skipped.
     """
     readings = with_day(plausible_pm25(measurements, *MOMENT))
     counts = value_counts(readings, STATION_DAY, "value")
@@ -115,5 +115,6 @@ def compare_with_neighbours(measurements: DataFrame, k: int = 5) -> DataFrame:
     days = readings.groupBy(*STATION_DAY).agg(
         F.avg("value").alias("avg_pm25"), F.max_by("lon", "id").alias("lon"), F.max_by("lat", "id").alias("lat")
     )
-    compared = neighbour_medians(checkpoint(days), ["day"], "avg_pm25", k)
+    compared = neighbour_medians(checkpoint(days), ["day"], ["avg_pm25"], k)
+    compared = compared.withColumnRenamed("near_avg_pm25", "neighbour_median")
     return compared.withColumn("ratio", F.try_divide("avg_pm25", "neighbour_median"))

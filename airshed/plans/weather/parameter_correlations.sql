@@ -5,7 +5,8 @@ WITH parameters AS (
     FROM ${moment_values} AS a JOIN ${moment_values} AS b USING (station_name, measured_at)
     WHERE a.pollutant < b.pollutant
 ), ranked AS (
-    SELECT *, (rank() OVER by_x + count(*) OVER by_x) / 2 AS rank_x, (rank() OVER by_y + count(*) OVER by_y) / 2 AS rank_y
+    SELECT *, (rank() OVER by_x + count(*) OVER by_x) / 2 AS rank_x,
+           (rank() OVER by_y + count(*) OVER by_y) / 2 AS rank_y
     FROM paired
     WINDOW by_x AS (PARTITION BY parameter_a, parameter_b ORDER BY x),
            by_y AS (PARTITION BY parameter_a, parameter_b ORDER BY y)

@@ -29,6 +29,7 @@ _NEEDS = {
     "wind_scatter": ("pm25", "wind_speed"),
     "summary": SUMMARY_PARAMETERS,
 }
+REPORT_PARAMETERS = sorted({name for needed in _NEEDS.values() for name in needed})
 
 
 def wide_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +39,13 @@ def wide_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def humidity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Relate PM2.5 to humidity over all history with one fitted line."""
-    return write_humidity_report(read_table(spark, data_dir, "measurements"), output_folder(spark, out_dir))
+    wide = pivot_readings(read_table(spark, data_dir, "measurements"), _NEEDS["humidity_fit"])
+    return write_humidity_report(wide, output_folder(spark, out_dir))
 
 
-def write_humidity_report(measurements: DataFrame, out_dir: str) -> DataFrame:
+def write_humidity_report(wide: DataFrame, out_dir: str) -> DataFrame:
     """Publish ``humidity_chart/points`` and ``humidity_chart/line``, and return the line's one row."""
-    pairs = paired_series(pivot_readings(measurements, ["pm25", "humidity"]), "humidity")
-    points = publish(pairs, f"{out_dir}/humidity_chart/points")
+    points = publish(paired_series(wide, "humidity"), f"{out_dir}/humidity_chart/points")
     line = publish(linear_fit(points, "humidity"), f"{out_dir}/humidity_chart/line")
     if not line.first().n:
         logger.warning("No moment has both humidity and PM2.5; the humidity chart is empty.")
@@ -53,15 +54,15 @@ def write_humidity_report(measurements: DataFrame, out_dir: str) -> DataFrame:
 
 def weather_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Produce the temperature fit, the wind scatter, and the mean and maximum of four parameters."""
-    return write_weather_report(read_table(spark, data_dir, "measurements"), output_folder(spark, out_dir))
+    wide = checkpoint(pivot_readings(read_table(spark, data_dir, "measurements"), SUMMARY_PARAMETERS))
+    return write_weather_report(wide, output_folder(spark, out_dir))
 
 
-def write_weather_report(measurements: DataFrame, out_dir: str) -> DataFrame:
+def write_weather_report(wide: DataFrame, out_dir: str) -> DataFrame:
     """Publish ``temperature_chart``, ``wind_chart`` and ``weather_summary``, and return their headline row.
 
-    A chart is skipped if the history lacks one of its parameters.
+    ``wide`` is read several times, so checkpoint it. A chart is skipped if one of its parameters is absent.
     """
-    wide = checkpoint(pivot_readings(measurements, SUMMARY_PARAMETERS))
     line = line_columns("temperature", "pm25")
     overall = checkpoint(
         wide.agg(
@@ -73,7 +74,9 @@ def write_weather_report(measurements: DataFrame, out_dir: str) -> DataFrame:
     )
     figures = overall.first()
     missing = [name for name in SUMMARY_PARAMETERS if figures[f"max_{name}"] is None]
-    if missing:
+    if len(missing) == len(SUMMARY_PARAMETERS):
+        logger.warning("The history holds nothing to report on; the summary is empty and there are no charts.")
+    elif missing:
         logger.warning("The history has no readings of %s; charts that need them are skipped.", ", ".join(missing))
     if not {"pm25", "temperature"} & set(missing):
         publish(paired_series(wide, "temperature"), f"{out_dir}/temperature_chart/points")
@@ -95,7 +98,7 @@ def describe_parameters(measurements: DataFrame, parameters: tuple[str, ...] = S
     values = pivot_readings(measurements, parameters).unpivot(list(MOMENT), list(parameters), "pollutant", "value")
     counts = value_counts(values, ["pollutant"], "value")
     quantiles = exact_quantiles(counts, ["pollutant"], "value", {"min_value": 0.0, **QUARTILES, "max_value": 1.0})
-    # Deviations are summed around the median, which avoids the cancellation in a plain sum of squares.
+    # The quantiles are one row per parameter. Summing around their median keeps the squares from cancelling.
     squares = "sum(count * pow(value - p50, 2)) - pow(sum(count * (value - p50)), 2) / n"
     described = (
         counts.join(F.broadcast(quantiles), "pollutant")
@@ -128,7 +131,7 @@ def check_inputs(measurements: DataFrame, wards: DataFrame) -> DataFrame:
     )
     map_rows = maps.unpivot([], None, "report", "n_inputs").selectExpr("*", "n_inputs > 0 AS ready")
 
-    wide = pivot_readings(measurements, sorted({name for needed in _NEEDS.values() for name in needed}))
+    wide = pivot_readings(measurements, REPORT_PARAMETERS)
     states = [
         F.struct(
             F.lit(report).alias("report"),

@@ -30,7 +30,7 @@ def rate_zones(measurements: DataFrame, wards: DataFrame, flag_missing: bool = F
     Every stored finite value counts, also repeated and negative ones. Wind is reported but does not affect
     the level. A zone without PM2.5 is rated Low unless ``flag_missing`` is set, which makes it Unknown.
     """
-    return with_advice(zone_conditional_means(measurements, wards), flag_missing)
+    return with_advice(zone_conditional_means(measurements, wards).drop("has_pm25"), flag_missing)
 
 
 def current_zone_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,13 +91,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by their bytes and would put such rows into too few tasks.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return df.repartition(max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores)), *keys)
-
-
-def spread_if_narrow(df: DataFrame, *keys: str) -> DataFrame:
-    """``spread`` a scan that has fewer splits than the cluster has cores. A large one is left unshuffled."""
-    return spread(df, *keys) if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism else df
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(partitions, *keys)
 
 
 def send_with_tasks(module_name: str) -> None:

@@ -1,6 +1,6 @@
 """The Spark session that the command line uses. The jobs themselves run in any session."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -23,9 +23,10 @@ DEFAULTS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` win over ``spark-submit`` options, which win over ``DEFAULTS``."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    if master:
-        conf.setMaster(master)
+    chosen = list((settings or {}).items()) + ([("spark.master", master)] if master else [])
+    # A SparkConf only sees the options of spark-submit once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for name, value in DEFAULTS.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

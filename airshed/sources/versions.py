@@ -150,5 +150,11 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(folders.literal(latest_folder(spark, path)))
 
 
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The present rows of the ``MergedTable`` at ``path``."""
+    schema = spark.read.parquet(folders.literal(path)).drop("version").schema
+    return MergedTable(spark, path, schema, partition_by=schema.names[-1]).current()
+
+
 def _version_of(path: str) -> int:
     return int(path.rpartition("/version=")[2].partition("/")[0])

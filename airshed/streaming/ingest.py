@@ -10,15 +10,19 @@ from airshed.plans.ingest.measurements import polled_rows
 from airshed.runtime import checkpoint, lookup_side, output_folder
 from airshed.sources.logs import measurement_log
 from airshed.sources.schemas import SCHEMAS
-from airshed.sources.tables import read_table, stream_table
+from airshed.sources.tables import read_table, stream_table, table_path
 from airshed.sources.versions import Table
 from airshed.streaming.feed import Feed
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the readings of newly landed responses to ``<out_dir>/measurements``."""
-    responses = stream_table(spark, data_dir, "latest_payloads")
+    """Append the readings of newly landed responses to the history in ``<out_dir>/measurements``.
+
+    It is the same table that the batch ingest keeps, and the two can take turns. Returns the appended rows.
+    """
     out_dir = output_folder(spark, out_dir)
+    measurement_log(spark, out_dir).adopt(table_path(spark, data_dir, "measurements"))
+    responses = stream_table(spark, data_dir, "latest_payloads")
     return ingest_feed(responses, lambda: read_table(spark, data_dir, "location_payloads"), out_dir).catch_up()
 
 
@@ -27,20 +31,24 @@ def ingest_feed(responses: DataFrame, read_listings: Callable[[], DataFrame], ou
 
     ``read_listings`` is called for every batch, and a poll's listing must land before its responses. A stream
     cannot wait for a poll to be complete, so a malformed response is set aside alone, with its body, in
-    ``<out_dir>/malformed_responses``.
+    ``<out_dir>/malformed_responses``. That is a batch's last step; the append before it is safe to repeat.
     """
     spark = responses.sparkSession
     log = measurement_log(spark, out_dir)
     set_aside = Table(spark, f"{out_dir}/malformed_responses", SCHEMAS["latest_payloads"])
 
     def store(batch: DataFrame, number: int) -> None:
+        version = log.next_version()
         parsed = checkpoint(parse_responses(batch))
-        if not set_aside.has(number):
-            malformed = set_aside.unseen(parsed.where("state = 'malformed'").select("response_id"), "response_id")
-            set_aside.commit(batch.join(lookup_side(malformed), "response_id").distinct(), number)
-        # Poll ids rise with time, so their range spares the batch nearly all old listings.
-        in_range = F.col("poll_id").between(*parsed.agg(F.min("poll_id"), F.max("poll_id")).first())
-        listings = checkpoint(parse_listings(read_listings().where(in_range)))
-        log.append(measurement_rows(listings, log.unseen(parsed, "response_id")), number)
-
-    return Feed(responses, log, store, lambda: polled_rows(log))
+        listings = checkpoint(parse_listings(_of_same_polls(read_listings(), parsed)))
+        log.append(measurement_rows(listings, log.unseen(parsed, "response_id")), version)
+        malformed = set_aside.unseen(parsed.where("state = 'malformed'").select("response_id"), "response_id")
+        set_aside.commit(batch.join(lookup_side(malformed), "response_id").distinct(), number)
+
+    return Feed(responses, set_aside, store, lambda: polled_rows(log))
+
+
+def _of_same_polls(listings: DataFrame, responses: DataFrame) -> DataFrame:
+    """The listings of the responses' polls. Poll ids rise with time, so their range skips most old files."""
+    in_range = F.col("poll_id").between(*responses.agg(F.min("poll_id"), F.max("poll_id")).first())
+    return listings.where(in_range).join(responses.select("poll_id").distinct(), "poll_id", "left_semi")

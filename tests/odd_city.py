@@ -158,7 +158,7 @@ def _polls() -> tuple[list[dict], list[dict]]:
     broken = [None, "", "<html>", '{"results":[{"id":1', "[]", "null", '{"results":{}}', '{"results":[]} {}']
     listings += [listing(40 + n, body=body) for n, body in enumerate([*broken, '{"results":[{"name":5}]}'])]
     listings += [listing(60 + n, location(1)) for n in range(12)]
-    mistyped = ['{"results":[{"value":"7"}]}', '{"results":[{"sensorsId":1.5}]}', '{"results":[{"datetime":{"utc":1}}]}']
+    mistyped = [json.dumps({"results": [entry]}) for entry in (result(value="7"), result(1.5), result(utc=1))]
     responses += [response(60 + n, 1, body=body) for n, body in enumerate(broken + mistyped)]
     responses += [response(poll, 1, result()) for poll in (40, 48, 60, 67, 70, 71, 80, 81, 99)]
     listings += [listing(80, location(1), http_status=500), listing(81, body='{"detail":"slow down"}'), listing(82)]

@@ -1,10 +1,12 @@
 """Every job against its brute-force SQL definition, on ordinary, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from airshed.definitions import definition_names
 from airshed.jobs import JOBS
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, plan_of
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in definition_names()])
@@ -14,6 +16,8 @@ from tests.support import assert_same_rows, defined
     indirect=True,
 )
 def test_job_returns_what_its_definition_states(session, data_dir, empty_dir, name):
-    actual = JOBS[name](session, data_dir).toArrow()
+    result = JOBS[name](session, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    actual = result.toArrow()
     assert_same_rows(actual, defined(data_dir, name))
     assert actual.num_rows or data_dir == empty_dir

@@ -151,5 +151,6 @@ def test_each_pick_is_the_farthest_site(spark, data_dir):
 
 def test_without_monitors_the_lowest_ward_comes_first(spark):
     wards = [ward(1, "A"), *(ward(n, "A", [square(x, -0.5, 1)]) for n, x in ((2, 0), (3, 1), (4, 5)))]
-    picks = rows_of(choose_monitor_sites(frame(spark, []), frame(spark, wards, "wards")), "pick_no", "ward_id", "gap_km")
+    sites = choose_monitor_sites(frame(spark, []), frame(spark, wards, "wards"))
+    picks = rows_of(sites, "pick_no", "ward_id", "gap_km")
     assert picks == [(1, 2, None), (2, 4, pytest.approx(5 * 111.195)), (3, 3, pytest.approx(111.195))]

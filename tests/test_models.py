@@ -21,6 +21,10 @@ from airshed.sources.tables import read_table
 from tests.support import UNITS, assert_same_rows, at, defined, frame, reading, rows_of, square, ward, write_tables
 
 
+def station_means(data_dir: str, period: str) -> pd.DataFrame:
+    return defined(data_dir, "station_pm25").to_pandas().groupby(["station_name", period], as_index=False).value.mean()
+
+
 def four_fifths(periods: pd.Series):
     return periods.sort_values().iloc[math.ceil(len(periods) * 4 / 5) - 1]
 
@@ -28,13 +32,15 @@ def four_fifths(periods: pd.Series):
 def test_weather_model_matches_numpy_and_can_be_applied_later(spark, data_dir, tmp_path):
     rows = defined(data_dir, "series_readings").to_pandas()
     rows = rows[np.where(rows.pollutant == "pm25", rows.value >= 0, rows.unit == rows.pollutant.map(UNITS))]
-    examples = rows.pivot_table("value", ["station_name", "day", "measured_at"], "pollutant")[["pm25", *WEATHER]].dropna()
+    examples = rows.pivot_table("value", ["station_name", "day", "measured_at"], "pollutant")
+    examples = examples[["pm25", *WEATHER]].dropna()
     design = np.column_stack([np.ones(len(examples)), examples[list(WEATHER)]])
     weights = np.linalg.lstsq(design, examples.pm25)[0]
     predicted = design @ weights
     mse = np.mean((examples.pm25 - predicted) ** 2)
     quality = (math.sqrt(mse), 1 - mse / examples.pm25.var(ddof=0))
-    assert pm25_weather_model(spark, data_dir, str(tmp_path)).first() == pytest.approx((len(design), *weights, *quality))
+    model = pm25_weather_model(spark, data_dir, str(tmp_path)).first()
+    assert model == pytest.approx((len(design), *weights, *quality))
 
     normalized = weather_normalized_pm25(spark, data_dir).toArrow()
     expected = (examples.pm25 - predicted + predicted.mean()).groupby(["station_name", "day"]).mean()
@@ -53,7 +59,7 @@ def test_weather_model_is_null_if_the_features_depend_on_each_other(spark, tmp_p
 
 
 def test_hourly_forecast_beats_the_last_known_value(spark, data_dir):
-    hourly = defined(data_dir, "station_pm25").to_pandas().groupby(["station_name", "hour"], as_index=False).value.mean()
+    hourly = station_means(data_dir, "hour")
     origins = hourly[hourly.hour >= four_fifths(hourly.hour)].assign(hour=lambda rows: rows.hour + pd.Timedelta("6h"))
     expected = origins.merge(hourly, on=["station_name", "hour"])
     found = pm25_forecast(spark, data_dir).toPandas().sort_values(["station_name", "target_hour"])
@@ -64,7 +70,7 @@ def test_hourly_forecast_beats_the_last_known_value(spark, data_dir):
 
 
 def test_daily_forecast_beats_the_base_rate(spark, sample_dir):
-    daily = defined(sample_dir, "station_pm25").to_pandas().groupby(["station_name", "day"], as_index=False).value.mean()
+    daily = station_means(sample_dir, "day")
     cases = daily.assign(day=daily.day + pd.Timedelta("1D")).merge(daily, on=["station_name", "day"])
     tested = cases.day >= four_fifths(cases.day)
     found = exceedance_forecast(spark, sample_dir).toPandas().sort_values(["station_name", "day"])
@@ -86,7 +92,7 @@ def test_daily_forecast_beats_the_base_rate(spark, sample_dir):
 def test_forecasts_do_not_see_the_future(spark, odd_dir, backtest, future, made_before, forecast):
     history = read_table(spark, odd_dir, "measurements")
     altered = history.withColumn("value", F.expr(f"IF(measured_at >= '{future}', value * 7, value)"))
-    honest, tempted = (backtest(rows).where(made_before).select("station_name", forecast) for rows in (history, altered))
+    honest, tempted = (backtest(df).where(made_before).select("station_name", forecast) for df in (history, altered))
     assert not honest.isEmpty()
     assert_same_rows(tempted.toArrow(), honest.toArrow())
 

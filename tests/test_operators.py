@@ -94,12 +94,11 @@ def clustered_positions(n: int, seed: int) -> np.ndarray:
 
 def test_nearest_points_match_brute_force(session):
     targets, queries = clustered_positions(1500, 0), np.vstack([clustered_positions(30, 1), [(-100, -13), (0, 90)]])
-    found = nearest_points(
-        small_table(session, [(n, *place) for n, place in enumerate(queries)], "n int, lon double, lat double"),
-        small_table(session, [(n, *place) for n, place in enumerate(targets)], "m int, near_lon double, near_lat double"),
-        k=4,
-        query_id=["n"],
+    asking, offered = (
+        small_table(session, [(n, *place) for n, place in enumerate(places)], "n int, lon double, lat double")
+        for places in (queries, targets)
     )
+    found = nearest_points(asking, offered.toDF("m", "near_lon", "near_lat"), k=4, query_id=["n"])
     nearest = [np.argsort(km_between(*query, *targets.T))[:4] for query in queries]
     expected = [(n, place, m) for n, best in enumerate(nearest) for place, m in enumerate(best, start=1)]
     assert rows_of(found, "n", "nearness", "m") == expected

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from airshed.runtime import output_folder, shared_folder, small_table
-from airshed.sources.versions import MergedTable, Table, publish, read_published
+from airshed.sources.versions import MergedTable, Table, publish, read_merged, read_published
 from tests.support import Stop, rows_of, stopping_at
 
 
@@ -38,7 +38,7 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, tmp_path):
     assert rows_of(table.current()) == [(1, first), (2, second), (3, second)]
     assert [folder.name for folder in (tmp_path / "days/version=1").glob("day=*")] == ["day=2025-01-02"]
     table.replace({str(second)}, small_table(spark, [], schema), version=2)
-    assert rows_of(table.current()) == [(1, first)]
+    assert rows_of(read_merged(spark, table.path)) == [(1, first)]
 
 
 def test_output_goes_to_the_shared_folder_unless_the_caller_names_one(spark):
