@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from airshed.operators.readings import having_finite
 from airshed.runtime import checkpoint, small_table
 
 _MAX_PASSES = 500
@@ -24,16 +25,16 @@ def huber_fits(pairs: DataFrame, by: str, groups: Sequence[str], threshold: floa
     one aggregation over the distinct pairs and serves all groups. The loss is piecewise quadratic, so
     Newton's method lands on the exact minimum after a handful of passes.
     """
-    counted = checkpoint(pairs.where(F.col(by).isin(*groups)).groupBy(by, "x", "y").count())
+    counted = checkpoint(having_finite(pairs, "x", "y").where(F.col(by).isin(*groups)).groupBy(by, "x", "y").count())
     overview = counted.groupBy(by).agg(
         F.expr("sum(count) AS n"),
-        F.expr("sum(count * x) / sum(count) AS mean_x"),
+        F.expr("approx_percentile(x, 0.5, 100) AS mid_x"),
         F.expr("approx_percentile(y, 0.5, 100) AS mid_y"),
         F.expr("max(x) - min(x) AS span"),
     )
     found = {row[by]: row for row in overview.collect()}
     searches = {
-        group: _Search(row.mean_x, row.span, np.array([row.mid_y, 0.0])) for group, row in found.items() if row.span
+        group: _Search(row.mid_x, row.span, np.array([row.mid_y, 0.0])) for group, row in found.items() if row.span
     }
 
     unfinished = dict(searches)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from airshed.operators.readings import having
+from airshed.operators.readings import having_finite
 
 # Features count as dependent if their correlation matrix has an eigenvalue below this.
 _DEPENDENT_BELOW = 1e-12
@@ -40,14 +40,14 @@ class LinearModel:
 
 
 def least_squares(examples: DataFrame, features: Sequence[str], target: str, ridge: float = 0.0) -> LinearModel:
-    """Fit ``target`` on ``features`` with an intercept, over the rows that have them all.
+    """Fit ``target`` on ``features`` with an intercept, over the rows in which all are finite.
 
     Spark adds up the covariance matrix, which has one row per feature, and NumPy solves it. ``ridge``
     shrinks the standardised coefficients like that many examples without any effect. If several models fit
     equally well, the one with the smallest standardised coefficients is returned and is not ``is_unique``.
     """
     names = [*features, target]
-    return _solve(having(examples, *names).agg(*_moments(names)).first(), features, ridge)
+    return _solve(having_finite(examples, *names).agg(*_moments(names)).first(), features, ridge)
 
 
 def least_squares_by(
@@ -55,7 +55,7 @@ def least_squares_by(
 ) -> dict[str, LinearModel]:
     """A ``least_squares`` model for each of the few values of ``by``, all from the same pass."""
     names = [*features, target]
-    groups = having(examples, *names).groupBy(by).agg(*_moments(names))
+    groups = having_finite(examples, *names).groupBy(by).agg(*_moments(names))
     return {moments[by]: _solve(moments, features, ridge) for moments in groups.collect()}
 
 
@@ -72,7 +72,8 @@ def _moments(names: Sequence[str]) -> list[Column]:
 def _solve(moments: Row, features: Sequence[str], ridge: float) -> LinearModel:
     size = len(features) + 1
     means, covariance = np.zeros(size), np.zeros((size, size))
-    if moments.n:
+    # An absurdly large value overflows the sums, and then nothing can be learned.
+    if moments.n and np.isfinite(moments.means + moments.upper).all():
         means[:] = moments.means
         covariance[np.triu_indices(size)] = covariance.T[np.triu_indices(size)] = moments.upper
     constant = np.sqrt(np.diag(covariance)) <= _CONSTANT_BELOW * np.abs(means)

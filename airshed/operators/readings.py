@@ -1,5 +1,7 @@
 """The selections and reshapings of the measurement history with which most jobs begin."""
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -36,6 +38,11 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns) or "true")
 
 
+def having_finite(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which all ``columns`` are finite numbers."""
+    return rows.where(functools.reduce(operator.and_, map(is_finite, columns)))
+
+
 def filter_parameters(rows: DataFrame, names: Sequence[str] = PARAMETERS) -> DataFrame:
     """The rows whose ``pollutant`` is exactly one of ``names``."""
     return rows.where(F.col("pollutant").isin(*names))

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.values import is_finite
+from airshed.operators.readings import having_finite
 from airshed.operators.wards import ward_edges
 from airshed.runtime import lookup_side
 
@@ -57,7 +57,7 @@ def spatial_join(points: DataFrame, wards: DataFrame, cell_deg: float | None = N
     """
     cell_deg, size_bytes = _choose_grid(wards, cell_deg)
     return (
-        points.where(is_finite("lon") & is_finite("lat"))
+        having_finite(points, "lon", "lat")
         .selectExpr("*", f"floor(lon / {cell_deg}D) AS _cell_x", f"floor(lat / {cell_deg}D) AS _cell_y")
         .join(lookup_side(_ward_cells(wards, cell_deg), size_bytes), ["_cell_x", "_cell_y"])
         .where(_CONTAINED)

@@ -31,7 +31,7 @@ def daily_profiles(measurements: DataFrame) -> DataFrame:
         .groupBy("station_name")
         .agg(F.expr("sort_array(collect_list(struct(hour, mean))).mean AS means"))
         .selectExpr("*", "aggregate(means, 0D, (total, mean) -> total + mean) / size(means) AS level")
-        .where(f"size(means) = {len(_HOURS)} AND level > 0")
+        .where(f"size(means) = {len(_HOURS)} AND level > 0 AND level < double('inf')")
         .selectExpr("station_name", "transform(means, mean -> mean / level) AS profile")
     )
 
@@ -44,6 +44,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 4) -> DataFrame:
     members = _k_means(checkpoint(profiles), k)
     means = members.groupBy("cluster").agg(F.expr(f"array({', '.join(f'avg(profile[{h}])' for h in _HOURS)}) AS mean"))
     squares = "zip_with(profile, mean, (own, shared) -> pow(own - shared, 2))"
+    # There are only k means to broadcast.
     return members.join(F.broadcast(means), "cluster").selectExpr(
         "station_name",
         "int(array_position(profile, array_max(profile)) - 1) AS peak_hour",

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from airshed.functions.geometry import great_circle_km
 from airshed.functions.polygons import box_centre, distance_to_edge
 from airshed.functions.risk import INSTALL_MONITOR
-from airshed.functions.values import is_finite
 from airshed.operators.nearest import Extent, nearest_candidates, nearest_points
-from airshed.operators.readings import filter_bbox, finite_pm25, with_position
+from airshed.operators.readings import filter_bbox, finite_pm25, having_finite, with_position
 from airshed.operators.spatial_join import spatial_join
 from airshed.operators.wards import ward_areas, ward_edges
 from airshed.operators.zones import pooled_count, ward_totals
@@ -54,7 +53,7 @@ def unplaced_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positions_outside_wards(measurements: DataFrame, wards: DataFrame) -> DataFrame:
     """Each such position with its ``n_readings``, the ward with the nearest border, and the planar distance."""
-    placed = with_position(measurements).where(is_finite("lon") & is_finite("lat"))
+    placed = having_finite(with_position(measurements), "lon", "lat")
     positions = checkpoint(placed.groupBy("lon", "lat").agg(F.count("*").alias("n_readings")))
     outside = checkpoint(positions.join(spatial_join(positions, wards), ["lon", "lat"], "left_anti"))
     return outside.join(nearest_wards(outside.select("lon", "lat"), wards), ["lon", "lat"], "left")
@@ -92,8 +91,7 @@ def choose_monitor_sites(measurements: DataFrame, wards: DataFrame, n: int = 10)
     site's nearest PM2.5 monitor; after that a pick only looks at the sites.
     """
     lon, lat = box_centre("get(get(polygons, 0), 0)")
-    sites = wards.select("ward_id", "zone_name", lon.alias("lon"), lat.alias("lat"))
-    sites = sites.where(is_finite("lon") & is_finite("lat"))
+    sites = having_finite(wards.select("ward_id", "zone_name", lon.alias("lon"), lat.alias("lat")), "lon", "lat")
     monitors = filter_bbox(with_position(finite_pm25(measurements))).selectExpr("lon near_lon", "lat near_lat")
     gaps = nearest_points(sites, monitors.distinct(), k=1, query_id=["ward_id"])
     sites = checkpoint(sites.join(gaps.selectExpr("ward_id", "distance_km AS gap_km"), "ward_id", "left"))

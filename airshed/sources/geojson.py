@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.json_text import parse_strict
-from airshed.functions.values import is_finite
 from airshed.operators.numbering import assign_ids
+from airshed.operators.readings import having_finite
 from airshed.sources import folders
 from airshed.sources.schemas import POLYGONS
 from airshed.sources.versions import Table
@@ -116,5 +116,5 @@ def write_ward_features(wards: DataFrame, path: str, labels: dict[str, str]) ->
 def write_point_features(points: DataFrame, path: str, feature_id: str, properties: Column) -> None:
     """Publish the rows that have a finite ``lon`` and ``lat`` as points, with a struct of ``properties``."""
     geometry = F.expr("""concat('{"type":"Point","coordinates":[', string(lon), ',', string(lat), ']}')""")
-    placed = points.where(is_finite("lon") & is_finite("lat"))
+    placed = having_finite(points, "lon", "lat")
     write_features(placed, path, feature_id, geometry, F.to_json(properties, {"ignoreNullFields": "false"}))

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import sys
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,8 @@ from airshed.plans.models.weather_model import pm25_weather_model, weather_norma
 from airshed.sources.tables import read_table
 from tests.support import UNITS, assert_same_rows, at, defined, frame, reading, rows_of, square, ward, write_tables
 
+UNDEFINED_JOBS = [name for name in JOBS if name not in definition_names()]
+
 
 def station_means(data_dir: str, period: str) -> pd.DataFrame:
     return defined(data_dir, "station_pm25").to_pandas().groupby(["station_name", period], as_index=False).value.mean()
@@ -178,7 +181,15 @@ def test_every_station_day_gets_a_score(spark, odd_dir):
     assert all(0 <= score <= 1 for _, _, score in scores)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in definition_names()])
+@pytest.mark.parametrize("name", UNDEFINED_JOBS)
+def test_values_that_overflow_crash_no_job(spark, tmp_path, name):
+    rows = [reading(f"S{n}", what, 9.0 + n * h % 7, at(h)) for n in (1, 2) for what in UNITS for h in range(72)]
+    rows += [reading("S1", what, sys.float_info.max, at(hour)) for what in UNITS for hour in (3, 3, 30, 60, 60)]
+    data = write_tables(tmp_path, measurements=rows, wards=[ward(1, "Centre", [square(80, 12.5, 1)])])
+    assert JOBS[name](spark, data).collect()
+
+
+@pytest.mark.parametrize("name", UNDEFINED_JOBS)
 def test_jobs_without_a_definition_take_empty_tables(spark, empty_dir, name):
     expected = {
         "pm25_weather_model": [(0, *[None] * 6)],
