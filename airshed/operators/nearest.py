@@ -2,8 +2,8 @@
 
 The targets are sorted into ever finer grid cells, each with a count and a bounding box. A query
 descends these levels with one equi-join each, and keeps only the cells that can still hold one of its k
-nearest targets (Roussopoulos, Kelley and Vincent, "Nearest neighbor queries", 1995). Neither a dense
-cluster nor a remote query makes the candidates grow, and there is no search radius.
+nearest targets (Roussopoulos, Kelley and Vincent, "Nearest neighbor queries", 1995). So there is no
+search radius, and of a dense cluster a query meets only the near rim.
 """
 
 import math
@@ -97,19 +97,15 @@ def nearest_candidates(
     frontier = spread(queries, *query_id).withColumns(
         {f"_at{axis}": query_at[axis] for axis in axes} | {"_x": F.lit(0), "_y": F.lit(0), "_reach": F.lit(math.inf)}
     )
-    for level in _levels(placed, on):
-        in_cells = placed.selectExpr("*", *_cell_at(str(level.number)))
-        cells = in_cells.groupBy(*on, "_x", "_y").agg(
-            F.count("*").alias("_targets"),
-            *(F.expr(f"min(_low{axis}) AS _low{axis}") for axis in axes),
-            *(F.expr(f"max(_high{axis}) AS _high{axis}") for axis in axes),
-        )
-        cells = lookup_side(cells, target_bytes * level.n_cells / level.n_targets)
+    levels = _levels(placed, on)
+    for level in levels:
+        cells = lookup_side(_cells(placed, on, level.number, axes), target_bytes * level.n_cells / level.n_targets)
         frontier = _prune(_children(frontier).join(cells, [*on, "_x", "_y"]), query_id, axes, k, slack)
         frontier = frontier.select(*queries.columns, *(f"_at{axis}" for axis in axes), "_x", "_y", "_reach")
-    candidates = frontier.join(lookup_side(in_cells, target_bytes), [*on, "_x", "_y"])
+    leaves = placed.selectExpr("*", *_cell_at(levels[-1].number))
+    candidates = frontier.join(lookup_side(leaves, target_bytes), [*on, "_x", "_y"])
     columns = dict.fromkeys(queries.columns + targets.columns)
-    return candidates.where(f"{_nearest_corner(axes)} <= _reach").select(*columns)
+    return candidates.where(f"{_distance_to_box(axes)} <= _reach").select(*columns)
 
 
 def _place(targets: DataFrame, extent: Extent) -> tuple[DataFrame, int]:
@@ -127,7 +123,17 @@ def _place(targets: DataFrame, extent: Extent) -> tuple[DataFrame, int]:
     return boxed.withColumns(finest), size_bytes or 0
 
 
-def _cell_at(level: str) -> list[str]:
+def _cells(placed: DataFrame, on: Sequence[str], level: int, axes: range) -> DataFrame:
+    """The occupied cells of a level, each with its number of ``_targets`` and the box around them."""
+    return placed.groupBy(*on, *map(F.expr, _cell_at(level))).agg(
+        F.count("*").alias("_targets"),
+        *(F.expr(f"min(_low{axis}) AS _low{axis}") for axis in axes),
+        *(F.expr(f"max(_high{axis}) AS _high{axis}") for axis in axes),
+    )
+
+
+def _cell_at(level: int | str) -> list[str]:
+    """SQL for a target's cell ``_x, _y`` at a level, given as a number or as a column name."""
     return [f"shiftright(_u, 2 * ({_LEVELS} - {level})) AS _x", f"shiftright(_v, 2 * ({_LEVELS} - {level})) AS _y"]
 
 
@@ -160,7 +166,7 @@ def _prune(pairs: DataFrame, query_id: Sequence[str], axes: range, k: int, slack
     outward = SO_FAR.window(query_id, "_farthest")
     reach = F.expr(f"min(IF(_reached >= {k}, _farthest * {1 + _MARGIN}D + {slack + _MARGIN}D, NULL))")
     return (
-        pairs.selectExpr("*", f"{_nearest_corner(axes)} AS _nearest", f"sqrt({farthest}) AS _farthest")
+        pairs.selectExpr("*", f"{_distance_to_box(axes)} AS _nearest", f"sqrt({farthest}) AS _farthest")
         .where("_nearest <= _reach")
         .withColumn("_reached", F.sum("_targets").over(outward))
         .withColumn("_reach", F.least("_reach", reach.over(outward)))
@@ -168,7 +174,7 @@ def _prune(pairs: DataFrame, query_id: Sequence[str], axes: range, k: int, slack
     )
 
 
-def _nearest_corner(axes: range) -> str:
+def _distance_to_box(axes: range) -> str:
     """The distance from a query to the nearest point of a box."""
     gaps = " + ".join(f"pow(greatest(_low{axis} - _at{axis}, _at{axis} - _high{axis}, 0D), 2)" for axis in axes)
     return f"sqrt({gaps})"

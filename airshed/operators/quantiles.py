@@ -6,11 +6,11 @@ count each value first and then find the wanted ranks from running counts.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.operators.ordered import WHOLE, Scan, running
-from airshed.runtime import checkpoint
+from airshed.operators.ordered import WHOLE, Cuts, Scan, running
+from airshed.runtime import checkpoint, lookup_side
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -37,3 +37,33 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, quantile
         needed += [below, above]
         columns.append(F.expr(f"IF({low} = {high}, {low}, {low} * (1 - {share}) + {high} * {share}) AS {name}"))
     return ranked.where(" OR ".join(needed)).groupBy(*keys).agg(F.max("_n").alias("n"), *columns)
+
+
+def median_deviations(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group: its size ``n``, its ``median``, and the median ``mad`` and ``widest`` of the distances from that.
+
+    This is for very many groups, with non-null keys, of which few are large. The small ones, whose distinct
+    values are known to fit in a task, get both medians from one shuffle.
+    """
+    counts = df.where(F.isnotnull(value)).groupBy(*keys, value).count()
+    cuts = Cuts(counts, keys, value)
+    if not cuts:
+        return _deviations_of_small_groups(counts, keys, value)
+    large = _deviations_of_large_groups(checkpoint(counts.where(cuts.is_cut())), keys, value)
+    return _deviations_of_small_groups(counts.where(~cuts.is_cut()), keys, value).unionByName(large)
+
+
+def _deviations_of_small_groups(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    count = F.col("count")
+    centred = counts.withColumn("median", F.percentile(value, 0.5, count).over(Window.partitionBy(*keys)))
+    distance = F.abs(F.col(value) - F.col("median"))
+    return centred.groupBy(*keys, "median").agg(
+        F.sum(count).alias("n"), F.percentile(distance, 0.5, count).alias("mad"), F.max(distance).alias("widest")
+    )
+
+
+def _deviations_of_large_groups(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    medians = lookup_side(exact_quantiles(counts, keys, value, {"median": 0.5}))
+    distances = counts.join(medians, list(keys)).groupBy(*keys, "median", F.expr(f"abs({value} - median) AS distance"))
+    distances = checkpoint(distances.agg(F.sum("count").alias("count")))
+    return exact_quantiles(distances, [*keys, "median"], "distance", {"mad": 0.5, "widest": 1.0})

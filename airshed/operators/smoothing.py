@@ -11,6 +11,7 @@ from airshed.runtime import BLOCK_ROWS, checkpoint, send_with_tasks, setting
 
 send_with_tasks(__name__)
 
+_ROWS_PER_LINK = 2
 _MAX_SWEEPS = 10_000
 _TOLERANCE = 1e-10
 
@@ -25,7 +26,7 @@ def harmonic_fill(links: DataFrame, known: DataFrame) -> DataFrame:
     open_links = checkpoint(
         links.join(known, "node", "left_anti").join(known.toDF("neighbour", "given"), "neighbour", "left")
     )
-    n_blocks = math.ceil(open_links.count() / 2 / setting(links.sparkSession, BLOCK_ROWS))
+    n_blocks = math.ceil(open_links.count() / _ROWS_PER_LINK / setting(links.sparkSession, BLOCK_ROWS))
 
     def sweep(rows: DataFrame) -> DataFrame:
         return rows.groupBy("block").applyInPandas(_solve_block, "node bigint, value double")
@@ -56,6 +57,7 @@ def _solve_block(links: pd.DataFrame) -> pd.DataFrame:
     def per_node(chosen: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(source[chosen], weights, minlength=len(nodes)).astype(float)
 
+    # Nodes that no chain of links connects to a given value stay without one.
     reached = per_node(given) > 0
     while (newly := ~reached & (per_node(inner, reached[target]) > 0)).any():
         reached |= newly

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airshed.functions.times import hour_start
 from airshed.operators.nearest import neighbour_medians
 from airshed.operators.ordered import runs
-from airshed.operators.quantiles import exact_quantiles, value_counts
+from airshed.operators.quantiles import median_deviations
 from airshed.operators.readings import (
     MOMENT,
     READING,
@@ -83,16 +83,11 @@ def find_spikes(measurements: DataFrame, min_score: float = 6, min_readings: int
     Days with fewer than ``min_readings`` readings, or without any spread, are skipped.
     """
     readings = with_day(plausible_pm25(measurements, *MOMENT))
-    counts = value_counts(readings, STATION_DAY, "value")
-    medians = exact_quantiles(counts, STATION_DAY, "value", {"day_median": 0.5}).where(f"n >= {min_readings}")
-    keys = [*STATION_DAY, "day_median"]
-    deviations = (
-        counts.join(lookup_side(medians.select(*keys)), STATION_DAY)
-        .groupBy(*keys, F.expr("abs(value - day_median) AS deviation"))
-        .agg(F.sum("count").alias("count"))
+    suspect = (
+        median_deviations(readings, STATION_DAY, "value")
+        .where(f"n >= {min_readings} AND mad > 0 AND widest > {min_score} * mad")
+        .selectExpr(*STATION_DAY, "median AS day_median", "mad AS day_mad")
     )
-    days = exact_quantiles(checkpoint(deviations), keys, "deviation", {"day_mad": 0.5, "widest": 1.0})
-    suspect = days.where(f"day_mad > 0 AND widest > {min_score} * day_mad").select(*keys, "day_mad")
     return (
         readings.join(lookup_side(suspect), STATION_DAY)
         .where(f"value - day_median > {min_score} * day_mad")

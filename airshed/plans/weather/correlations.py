@@ -13,8 +13,9 @@ from airshed.operators.statistics import correlation
 from airshed.runtime import checkpoint, lookup_side, size_in_bytes, small_table
 from airshed.sources.tables import read_table
 
-# Values are cut to this many decimals, so that noise in the last bits of a mean cannot break a tie.
-_DECIMALS = 9
+# Values keep nine decimals, so that noise in the last bits of a mean cannot break a tie. Spark's own function
+# for that goes through BigDecimal, and would take longer than the pivot.
+_NINE_DECIMALS = "IF(abs({0}) < 1e15, rint({0} * 1e9) / 1e9, {0}) AS {0}"
 
 
 def parameter_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def correlate_parameters(measurements: DataFrame, parameters: Sequence[str] = PA
     sorted: ranks come from running counts over the distinct values, and are then looked up.
     """
     wide = pivot_readings(measurements, parameters)
-    moments = checkpoint(wide.select(*(F.round(name, _DECIMALS).alias(name) for name in parameters)))
+    moments = checkpoint(wide.selectExpr(*map(_NINE_DECIMALS.format, parameters)))
     ranks = checkpoint(_ranks(moments, parameters))
     rank_bytes = size_in_bytes(ranks)
     for name in parameters:

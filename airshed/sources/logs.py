@@ -15,7 +15,7 @@ class AppendLog(Table):
     """A table that only grows, and whose ``id`` rises in the order of insertion.
 
     It can adopt an existing Parquet dataset as its oldest rows. They stay where they are and are
-    never written to, so starting a log on a large history costs nothing.
+    never written to, so starting a log on a large history costs nothing. They must not change afterwards.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, order_by: Sequence[str]):

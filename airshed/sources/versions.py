@@ -137,17 +137,12 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None, gather:
     return table.read([table.commit(rows, gather=gather)])
 
 
-def latest_folder(spark: SparkSession, path: str) -> str:
-    """The folder of the newest version of the table at ``path``."""
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that were last published at ``path``."""
     written = folders.matching(spark, path, "version=*")
     if not written:
         raise FileNotFoundError(f"Nothing has been published at {path}.")
-    return max(written, key=_version_of)
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that were last published at ``path``."""
-    return spark.read.parquet(folders.literal(latest_folder(spark, path)))
+    return spark.read.parquet(folders.literal(max(written, key=_version_of)))
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:

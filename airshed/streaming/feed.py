@@ -1,14 +1,19 @@
 """Running a stream into a stored table so that every batch takes effect exactly once."""
 
-from collections.abc import Callable
+import contextlib
+import threading
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.sources import folders
 from airshed.sources.versions import Table
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -16,6 +21,8 @@ class Feed:
 
     ``store(batch, number)`` must commit at most one version of the table, with the batch's number, and do so
     last. After a stop Spark offers the unfinished batch again, and it is skipped if that version exists.
+
+    Every partition of the state writes files in every batch, so a small state sets ``max_state_partitions``.
     """
 
     stream: DataFrame
@@ -23,6 +30,7 @@ class Feed:
     store: Callable[[DataFrame, int], object]
     read: Callable[[], DataFrame]
     output_mode: str = "append"
+    max_state_partitions: int | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``, or without one stop when none is left."""
@@ -31,7 +39,8 @@ class Feed:
             raise FileExistsError(f"{self.table.path} holds versions that this stream did not write.")
         writer = self.stream.writeStream.outputMode(self.output_mode).option("checkpointLocation", progress)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(self._take).start()
+        with _at_most_partitions(self.stream.sparkSession, self.max_state_partitions):
+            return writer.foreachBatch(self._take).start()
 
     def catch_up(self) -> DataFrame:
         """Take in all that has landed, and return the table."""
@@ -44,3 +53,18 @@ class Feed:
         elif self.output_mode != "append":
             # The state store only records a batch whose rows were all computed.
             batch.write.format("noop").mode("append").save()
+
+
+@contextlib.contextmanager
+def _at_most_partitions(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """Lower the session's shuffle partitions while a stream starts, which takes its own copy of the settings."""
+    with _starting:
+        chosen, in_effect = spark.conf.get(_SHUFFLE_PARTITIONS, None), int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(in_effect, limit or in_effect))
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(_SHUFFLE_PARTITIONS)
+            else:
+                spark.conf.set(_SHUFFLE_PARTITIONS, chosen)

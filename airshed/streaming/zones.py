@@ -14,6 +14,9 @@ from airshed.sources.tables import read_table, stream_table
 from airshed.sources.versions import MergedTable, Table
 from airshed.streaming.feed import Feed
 
+# State by zone is tiny, however many readings there are.
+_STATE_PARTITIONS = 4
+
 _ALERTS = "zone_name string, hour_start timestamp_ntz, avg_pm25 double, level string, previous_level string"
 _WINDOWS = (
     "zone_name string, window_start timestamp_ntz, window_end timestamp_ntz, "
@@ -37,7 +40,7 @@ def zone_risk_feed(measurements: DataFrame, wards: DataFrame, out_dir: str) -> F
     )
     rated = with_advice(means).drop("color", "advice")
     table = Table(measurements.sparkSession, f"{out_dir}/live_zone_risk", rated.schema)
-    return Feed(rated, table, table.commit, table.latest, output_mode="complete")
+    return Feed(rated, table, table.commit, table.latest, "complete", _STATE_PARTITIONS)
 
 
 def stream_zone_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,7 +95,7 @@ def risk_alerts_feed(measurements: DataFrame, wards: DataFrame, out_dir: str) ->
     def store(hourly: DataFrame, number: int) -> None:
         table.commit(level_changes(hourly), number)
 
-    return Feed(hourly_zone_means(measurements, wards), table, store, table.latest, output_mode="complete")
+    return Feed(hourly_zone_means(measurements, wards), table, store, table.latest, "complete", _STATE_PARTITIONS)
 
 
 def level_changes(hourly: DataFrame) -> DataFrame:

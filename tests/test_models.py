@@ -73,10 +73,23 @@ def test_hourly_forecast_beats_the_last_known_value(spark, data_dir):
 
 
 def test_daily_forecast_beats_the_base_rate(spark, sample_dir):
-    daily = station_means(sample_dir, "day")
+    assert_daily_forecast_beats_the_base_rate(spark, sample_dir)
+
+
+def test_daily_forecast_follows_slow_swings_despite_gaps_and_junk(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    rows = [reading(None), reading(time=None), reading("S0", value=math.nan), reading("S1", value=-999.0, time=at(900))]
+    for n, day in itertools.product(range(12), range(40)):
+        level = 60 * math.exp(0.5 * math.sin(day / 5 + n) + chance.normal(0, 0.1))
+        rows += [reading(f"S{n}", value=level, time=at(24 * day + hour)) for hour in range(chance.integers(0, 9))]
+    assert_daily_forecast_beats_the_base_rate(spark, write_tables(tmp_path, measurements=rows))
+
+
+def assert_daily_forecast_beats_the_base_rate(spark, data_dir):
+    daily = station_means(data_dir, "day")
     cases = daily.assign(day=daily.day + pd.Timedelta("1D")).merge(daily, on=["station_name", "day"])
     tested = cases.day >= four_fifths(cases.day)
-    found = exceedance_forecast(spark, sample_dir).toPandas().sort_values(["station_name", "day"])
+    found = exceedance_forecast(spark, data_dir).toPandas().sort_values(["station_name", "day"])
     assert list(zip(found.station_name, found.day)) == list(zip(cases[tested].station_name, cases[tested].day))
     assert np.allclose(found.previous_mean, cases[tested].value_x)
     assert list(found.exceeded) == list(cases[tested].value_y > 60)
