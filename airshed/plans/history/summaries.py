@@ -13,7 +13,7 @@ from airshed.sources.versions import Table, publish
 _KEYS = ("zone_name", "day", "pollutant")
 _SUMMARY = (
     "zone_name string, day date, pollutant string, n_readings bigint, n_added bigint, "
-    "total double, min_value double, max_value double"
+    "avg_value double, min_value double, max_value double, total double"
 )
 
 # A sketch has 2 ** _SKETCH_BITS registers, at most 16 KB, and a standard error of 0.8%.
@@ -37,9 +37,8 @@ def update_daily_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     covered = summary.versions()[-1]
     if unseen := [version for version in log.versions() if version >= covered]:
         added = _daily_totals(log.read(unseen), wards, added=True)
-        summary.commit(_pool(summary.read([covered]).unionByName(added)), version=unseen[-1] + 1)
-    mean = "total / n_readings AS avg_value"
-    return summary.latest().selectExpr(*_KEYS, "n_readings", "n_added", mean, "min_value", "max_value")
+        summary.commit(_pool(summary.read([covered]).drop("avg_value").unionByName(added)), version=unseen[-1] + 1)
+    return summary.latest().drop("total")
 
 
 def approx_network_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,6 +95,7 @@ def _daily_totals(measurements: DataFrame, wards: DataFrame, added: bool) -> Dat
 def _pool(totals: DataFrame) -> DataFrame:
     return totals.groupBy(*_KEYS).agg(
         *(F.sum(name).alias(name) for name in ("n_readings", "n_added", "total")),
+        F.expr("sum(total) / sum(n_readings) AS avg_value"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
     )

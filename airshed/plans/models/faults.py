@@ -21,6 +21,8 @@ from airshed.sources.tables import read_table
 _MULTIPLICATIVE = ("pm25", "no2", "wind_speed")
 # The daily error that even a good sensor may have, in standard units or, for those above, as a share.
 _TOLERANCES = {"pm25": 0.05, "no2": 0.05, "temperature": 0.3, "humidity": 1.5, "wind_speed": 0.05, "pressure": 0.5}
+# A day that is off from its neighbours by this many tolerances is not used to learn what is normal.
+_GROSS_ERROR = 20
 
 _SENSOR_DAY = [*SERIES, "day"]
 _STATION_DAY = ["station_name", "day"]
@@ -117,8 +119,11 @@ def _with_context(days: DataFrame) -> DataFrame:
 
 def _with_residual(days: DataFrame) -> DataFrame:
     """Learn per parameter how anomalies follow their context. Add the ``residual`` and the ``typical_error``."""
+    tolerances = ", ".join(f"'{name}', {tolerance}D" for name, tolerance in _TOLERANCES.items())
+    days = days.selectExpr("*", f"map({tolerances})[pollutant] AS tolerance")
+    sound = days.where(f"abs(anomaly - neighbours) <= {_GROSS_ERROR} * tolerance")
     fit = F.lit(None).cast("struct<expected: double, error: double>")
-    for name, model in least_squares_by(days, "pollutant", _CONTEXT, "anomaly", ridge=1).items():
+    for name, model in least_squares_by(sound, "pollutant", _CONTEXT, "anomaly", ridge=1).items():
         own = F.struct(model.prediction().alias("expected"), F.lit(model.rmse).alias("error"))
         fit = F.when(F.col("pollutant") == name, own).otherwise(fit)
     return days.withColumns({"residual": F.col("anomaly") - fit["expected"], "typical_error": fit["error"]})
@@ -142,10 +147,9 @@ def _with_deviation(days: DataFrame) -> DataFrame:
         }
     )
     noise = f"(coalesce(own_noise, 0) * n_steps + typical_error * {_PRIOR_DAYS}) / (n_steps + {_PRIOR_DAYS})"
-    tolerances = ", ".join(f"'{name}', {tolerance}D" for name, tolerance in _TOLERANCES.items())
     recent = F.sort_array(F.collect_list("deviation").over(in_order.rowsBetween(1 - _DRIFT_DAYS, 0)))
     return (
-        normal.selectExpr("*", f"(residual - offset) / greatest({noise}, map({tolerances})[pollutant]) AS deviation")
+        normal.selectExpr("*", f"(residual - offset) / greatest({noise}, tolerance) AS deviation")
         .withColumn("recent", recent)
         .selectExpr("*", f"IF(size(recent) * 2 > {_DRIFT_DAYS}, recent[size(recent) DIV 2], NULL) AS drift")
     )

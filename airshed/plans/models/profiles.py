@@ -1,5 +1,7 @@
 """Groups of stations whose PM2.5 follows the same daily rhythm."""
 
+import itertools
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,9 @@ from airshed.sources.tables import read_table
 
 _HOURS = range(24)
 _PROFILES_PER_TASK = 100_000
-_ATTEMPTS = 20
+# One start of k-means can end in a poor grouping, so the best of a few is taken.
+_STARTS = 3
+_MAX_STARTS = 20
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +67,9 @@ def _k_means(profiles: DataFrame, k: int) -> DataFrame:
         return profiles.withColumn("cluster", F.lit(0))
     arranged = points.repartition(n_rows // _PROFILES_PER_TASK + 1, "station_name").sortWithinPartitions("station_name")
     points = checkpoint(arranged.withColumn("features", array_to_vector("point")))
-    for seed in range(_ATTEMPTS):
-        model = KMeans(k=k, seed=seed, tol=1e-6, maxIter=500, predictionCol="cluster").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            return model.transform(points).select(*profiles.columns, "cluster")
-    raise ArithmeticError(f"No attempt at k-means filled all {k} clusters.")
+    fits = (KMeans(k=k, seed=seed, tol=1e-6, maxIter=500).fit(points) for seed in range(_MAX_STARTS))
+    complete = list(itertools.islice((fit for fit in fits if sum(map(bool, fit.summary.clusterSizes)) == k), _STARTS))
+    if not complete:
+        raise ArithmeticError(f"No start of k-means filled all {k} clusters.")
+    best = min(complete, key=lambda fit: round(fit.summary.trainingCost / n_rows, 9))
+    return best.setPredictionCol("cluster").transform(points).select(*profiles.columns, "cluster")

@@ -67,7 +67,7 @@ def stream_humidity_pairs(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def humidity_pairs_feed(measurements: DataFrame, out_dir: str) -> Feed:
-    """Upsert the count and total of both parameters per moment. The pairs are the moments that have both.
+    """Upsert the count, total and mean of both parameters per moment. The pairs are the moments that have both.
 
     A reading waits in the table for its partner, for any number of batches and across restarts.
     """
@@ -78,16 +78,15 @@ def humidity_pairs_feed(measurements: DataFrame, out_dir: str) -> Feed:
         *(f"IF(pollutant = '{name}', value, 0D) AS total_{name}" for name in names),
         "day",
     )
-    table = MergedTable(measurements.sparkSession, f"{out_dir}/humidity_moments", parts.schema)
+    means = {name: F.try_divide(f"total_{name}", f"n_{name}") for name in names}
+    table = MergedTable(measurements.sparkSession, f"{out_dir}/humidity_moments", parts.withColumns(means).schema)
 
     def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
         sums = (F.sum(f"{kind}_{name}").alias(f"{kind}_{name}") for kind in ("n", "total") for name in names)
-        return stored.unionByName(changes).groupBy(*MOMENT, "day").agg(*sums)
+        return stored.drop(*means).unionByName(changes).groupBy(*MOMENT, "day").agg(*sums).withColumns(means)
 
     def read() -> DataFrame:
-        pairs = table.current().where("n_humidity > 0 AND n_pm25 > 0")
-        means = (f"total_{name} / n_{name} AS {name}" for name in names)
-        return pairs.selectExpr(*MOMENT, *means, "n_humidity", "n_pm25")
+        return having(table.current(), *names).select(*MOMENT, *names, "n_humidity", "n_pm25")
 
     return Feed(parts, table, lambda batch, number: table.merge(batch, add, number), read)
 

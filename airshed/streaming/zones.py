@@ -20,7 +20,7 @@ _STATE_PARTITIONS = 4
 _ALERTS = "zone_name string, hour_start timestamp_ntz, avg_pm25 double, level string, previous_level string"
 _WINDOWS = (
     "zone_name string, window_start timestamp_ntz, window_end timestamp_ntz, "
-    "n_readings bigint, total double, max_pm25 double, month date"
+    "n_readings bigint, avg_pm25 double, max_pm25 double, risk_score double, total double, month date"
 )
 
 
@@ -57,7 +57,13 @@ def zone_windows_feed(measurements: DataFrame, wards: DataFrame, out_dir: str, h
     sums = [F.sum("n_readings").alias("n_readings"), F.sum("total").alias("total"), F.max("max_pm25").alias("max_pm25")]
 
     def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.unionByName(changes).groupBy("zone_name", "window_start", "window_end", "month").agg(*sums)
+        return (
+            stored.select(*changes.columns)
+            .unionByName(changes)
+            .groupBy("zone_name", "window_start", "window_end", "month")
+            .agg(*sums, F.expr("sum(total) / sum(n_readings) AS avg_pm25"))
+            .withColumn("risk_score", risk_score("avg_pm25"))
+        )
 
     def store(batch: DataFrame, number: int) -> None:
         changes = (
@@ -69,15 +75,9 @@ def zone_windows_feed(measurements: DataFrame, wards: DataFrame, out_dir: str, h
         )
         table.merge(changes.drop("hour", "first"), add, number)
 
-    def read() -> DataFrame:
-        windows = table.current().selectExpr(
-            "zone_name", "window_start", "window_end", "n_readings", "total / n_readings AS avg_pm25", "max_pm25"
-        )
-        return windows.withColumn("risk_score", risk_score("avg_pm25"))
-
     readings = tag_with_wards(with_hour(plausible_pm25(measurements, "measured_at")), zoned(wards))
     parts = readings.selectExpr("zone_name", "hour", "1L AS n_readings", "value AS total", "value AS max_pm25")
-    return Feed(parts, table, store, read)
+    return Feed(parts, table, store, lambda: table.current().drop("total", "month"))
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

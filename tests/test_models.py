@@ -178,6 +178,8 @@ def test_planted_faults_are_found_and_a_citywide_smog_is_not(spark):
         for day, hour in itertools.product(range(30), range(0, 24, 4)):
             value = fault(day, city[day] * (0.9 + n / 10) * chance.lognormal(0, 0.1))
             rows.append(reading(name, "pm25", value, at(24 * day + hour), place))
+    # One absurd day must not dull the model for everybody else.
+    rows += [reading("absurd", value=1e30 if day == 5 else city[day], time=at(24 * day)) for day in range(30)]
     scores = score_stations(score_sensors(frame(spark, rows))).toPandas()
 
     late = scores[scores.day == at(24 * 27).date()].set_index("station_name")
