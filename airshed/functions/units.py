@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airshed.functions.values import ColumnOrName, as_column, finite_or_null
+from airshed.functions.values import ColumnOrName, as_column, finite_or_null, lookup
 
 STANDARD_UNITS = {
     "pm25": "µg/m³",
@@ -39,8 +39,7 @@ def out_of_range(pollutant: ColumnOrName, value: ColumnOrName) -> Column:
 
 def standard_unit(pollutant: ColumnOrName) -> Column:
     """The unit in which a parameter is reported; null for an unknown parameter."""
-    entries = ", ".join(f"'{name}', '{unit}'" for name, unit in STANDARD_UNITS.items())
-    return F.try_element_at(F.expr(f"map({entries})"), pollutant)
+    return lookup(pollutant, STANDARD_UNITS)
 
 
 def standard_value(pollutant: ColumnOrName, value: ColumnOrName, unit: ColumnOrName) -> Column:
@@ -49,10 +48,7 @@ def standard_value(pollutant: ColumnOrName, value: ColumnOrName, unit: ColumnOrN
     Units compare without regard to ASCII case and surrounding spaces.
     """
     rules = dict.fromkeys(STANDARD_UNITS.items(), (0, 1, 1)) | CONVERSIONS
-    entries = ", ".join(
-        f"'{name}|{known}', array({offset}D, {factor}D, {divisor}D)"
-        for (name, known), (offset, factor, divisor) in rules.items()
-    )
+    by_text = {"|".join(key): list(rule) for key, rule in rules.items()}
     spelling = F.translate(F.trim(unit), string.ascii_uppercase, string.ascii_lowercase)
-    rule = F.try_element_at(F.expr(f"map({entries})"), F.concat(as_column(pollutant), F.lit("|"), spelling))
+    rule = lookup(F.concat(pollutant, F.lit("|"), spelling), by_text)
     return (finite_or_null(value) + rule[0]) * rule[1] / rule[2]

@@ -1,4 +1,6 @@
-"""Checks on plain numbers."""
+"""Checks and lookups on plain values."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +21,8 @@ def is_finite(value: ColumnOrName) -> Column:
 def finite_or_null(value: ColumnOrName) -> Column:
     """The value if it is finite, else null, which aggregates skip."""
     return F.when(is_finite(value), as_column(value))
+
+
+def lookup(key: ColumnOrName, table: Mapping) -> Column:
+    """The entry for ``key`` in a small table of constants; null if there is none."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from airshed.functions.values import lookup
 from airshed.operators.readings import having_finite
 from airshed.runtime import checkpoint, small_table
 
@@ -100,13 +101,10 @@ class _Search:
 
 def _loss_sums(counted: DataFrame, by: str, searches: dict[str, _Search], threshold: float) -> list[Row]:
     """Per group: the loss of its line, the pull of the residuals, and the curvature inside and outside."""
-    entries = ", ".join(
-        f"'{group}', array({search.centre}D, {search.span}D, {search.line[0]}D, {search.line[1]}D)"
-        for group, search in searches.items()
-    )
+    lines = {group: [search.centre, search.span, *search.line.tolist()] for group, search in searches.items()}
     residuals = (
         counted.where(F.col(by).isin(*searches))
-        .selectExpr("*", f"map({entries})[{by}] AS line")
+        .withColumn("line", lookup(by, lines))
         .selectExpr("*", "(x - line[0]) / line[1] AS u")
         .selectExpr("*", "y - line[2] - line[3] * u AS residual")
         .selectExpr("*", f"greatest(least(residual, {threshold}D), -{threshold}D) AS pull")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airshed.domain import PARAMETERS, WEATHER
 from airshed.functions.geometry import in_box
 from airshed.functions.units import out_of_range, standard_value
-from airshed.functions.values import finite_or_null
+from airshed.functions.values import finite_or_null, lookup
 from airshed.operators.linear_model import least_squares_by
 from airshed.operators.nearest import neighbour_medians
 from airshed.operators.readings import MOMENT, SERIES, filter_parameters, having, with_day, with_position
@@ -119,8 +119,7 @@ def _with_context(days: DataFrame) -> DataFrame:
 
 def _with_residual(days: DataFrame) -> DataFrame:
     """Learn per parameter how anomalies follow their context. Add the ``residual`` and the ``typical_error``."""
-    tolerances = ", ".join(f"'{name}', {tolerance}D" for name, tolerance in _TOLERANCES.items())
-    days = days.selectExpr("*", f"map({tolerances})[pollutant] AS tolerance")
+    days = days.withColumn("tolerance", lookup("pollutant", _TOLERANCES))
     sound = days.where(f"abs(anomaly - neighbours) <= {_GROSS_ERROR} * tolerance")
     fit = F.lit(None).cast("struct<expected: double, error: double>")
     for name, model in least_squares_by(sound, "pollutant", _CONTEXT, "anomaly", ridge=1).items():

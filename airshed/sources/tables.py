@@ -54,6 +54,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table that only grows, as a stream of the files that land in it or that the ingest appends to it."""
     folder, _, supplied = table_path(spark, data_dir, name).rpartition("/")
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"There is no data folder {folder}.")
     limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else _BATCH_LIMIT
     pattern = f"{folders.literal(folder)}/{{{supplied},{name}/version=*}}"
     return spark.readStream.load(pattern, supplied.rpartition(".")[2], SCHEMAS[name], **_STREAM_OPTIONS, **limit)

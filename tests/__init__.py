@@ -1,3 +1,5 @@
+"""Tests of the airshed package."""
+
 import pytest
 
 pytest.register_assert_rewrite("tests.support")

@@ -8,7 +8,7 @@ import pytest
 
 from airshed.definitions import definition
 from airshed.operators.huber import huber_fits
-from airshed.plans.history.summaries import approx_network_counts, period_counts
+from airshed.plans.history.summaries import approx_network_counts, daily_sketches, period_counts
 from airshed.plans.maps.surfaces import ward_pm25_fill
 from airshed.plans.network.coverage import choose_monitor_sites, monitor_placement
 from airshed.plans.weather.fits import fit_confidence_band, robust_weather_fits
@@ -52,6 +52,14 @@ def test_counts_are_within_five_percent_and_come_from_the_stored_sketches(spark,
     assert rows_of(period_counts(read_published(spark, f"{tmp_path}/daily_sketches"))) == estimates
 
 
+def test_copies_and_row_order_change_no_estimate(spark):
+    rows = spark.range(30_000, numPartitions=1).selectExpr(
+        "string(id) AS station_name", "'pm25' AS pollutant", "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS measured_at"
+    )
+    once, twice = (period_counts(daily_sketches(df)).drop("n_rows") for df in (rows, rows.union(rows).repartition(3)))
+    assert rows_of(once) == rows_of(twice)
+
+
 def test_sample_holds_every_station_evenly_and_ignores_row_order(spark, data_dir):
     sample = scatter_sample(spark, data_dir).toArrow()
     pairs = defined(data_dir, "wind_pm25_pairs").to_pandas()

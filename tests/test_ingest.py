@@ -63,6 +63,13 @@ def test_each_landed_response_is_appended_exactly_once(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{out}/rejected_polls"), "poll_id", "reason") == [(2, "malformed_response")]
 
 
+def test_responses_wait_for_a_listing_that_lands_after_them(spark, tmp_path):
+    data = land(tmp_path, location_payloads=[], latest_payloads=[response(1, 1, result())])
+    assert ingest_measurements(spark, data, data).isEmpty()
+    land(tmp_path, location_payloads=[listing(1, location(1))])
+    assert rows_of(ingest_measurements(spark, data, data), "id", "value") == [(1, 42)]
+
+
 def test_the_history_is_created_if_there_is_none(spark, tmp_path):
     sensors = [(10, "pm25"), (11, "so2"), (12, "no2"), (12, "humidity")]
     locations = [location(1, sensors=sensors), location(2, sensors=[]), location(3, place=(77.5, 13.0))]

@@ -4,7 +4,9 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
+from airshed.operators.numbering import assign_ids
 from airshed.runtime import output_folder, shared_folder, small_table
 from airshed.sources.versions import MergedTable, Table, publish, read_merged, read_published
 from tests.support import Stop, rows_of, stopping_at
@@ -20,6 +22,18 @@ def test_a_stopped_write_leaves_the_earlier_version_readable(spark, tmp_path):
     assert read_published(spark, f"{tmp_path}/numbers").count() == 3
 
 
+def test_retried_tasks_neither_lose_nor_repeat_a_row_or_an_id(spark, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("A failure made up for the test, after the task has produced its rows.")
+
+    rows = spark.range(500, numPartitions=2).selectExpr("-id AS place")
+    numbered = assign_ids(rows.mapInArrow(fail_at_first, rows.schema), ["place"])
+    stored = publish(numbered.mapInArrow(fail_at_first, numbered.schema), f"{tmp_path}/numbered")
+    assert rows_of(stored) == [(n - 500, n) for n in range(1, 501)]
+
+
 def test_a_version_is_never_written_twice(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/odd [name] {{1}}", "id bigint")
     for version in (9, 10):

@@ -93,6 +93,11 @@ def test_batch_and_stream_can_take_turns_on_one_history(spark, tmp_path):
     assert rows_of(read_table(spark, data, "measurements"), "id", "value") == [(10 + n, n) for n in range(4)]
 
 
+def test_a_mistyped_data_folder_is_not_taken_for_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_station_sessions(spark, f"{tmp_path}/nowhere")
+
+
 def test_a_stream_refuses_a_table_that_it_did_not_write(spark, empty_dir, tmp_path):
     publish(spark.range(1), f"{tmp_path}/station_sessions")
     with pytest.raises(FileExistsError):
