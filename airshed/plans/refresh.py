@@ -42,7 +42,9 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Each stage ends by storing its figures in ``<out_dir>/figures/<stage>`` under the number of the refresh.
     If a stage fails, ``StageFailed`` names it, and the next call takes up the same refresh at that stage.
-    Returns one row per ``report`` and ``item``, with its ``value``.
+
+    Returns one row per ``report`` and ``item``, with its ``value``: the rows that polls have added and the rows
+    in all, the number of markers, each zone's PM2.5 mean and risk score, and every column of the two reports.
     """
     out_dir = output_folder(spark, out_dir)
     refresh = _Refresh(spark, data_dir, out_dir)

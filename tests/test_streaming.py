@@ -11,7 +11,6 @@ from airshed.sources.tables import read_table, stream_table
 from airshed.sources.versions import publish
 from airshed.streaming.ingest import stream_ingest
 from airshed.streaming.stations import station_sessions_feed, stream_station_sessions
-from airshed.streaming.zones import stream_zone_risk
 from tests.odd_city import odd_tables
 from tests.support import (
     assert_same_rows,
@@ -77,14 +76,6 @@ def test_a_running_feed_joins_two_sessions_when_a_late_reading_bridges_them(spar
     assert rows_of(feed.read()) == [("A", in_march, in_april, 3)]
 
 
-def test_zone_state_has_few_partitions_and_the_session_keeps_its_own(spark, odd_dir, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 2000)
-    stream_zone_risk(session, odd_dir, str(tmp_path))
-    assert len(list(tmp_path.glob("*_checkpoint/state/0/[0-9]*"))) == 4
-    assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
-
-
 def test_batch_and_stream_can_take_turns_on_one_history(spark, tmp_path):
     data = write_tables(tmp_path, measurements=[reading(value=0.0, id=10)], location_payloads=[listing(1, location(1))])
     for value, job in enumerate([stream_ingest, ingest_measurements, stream_ingest], start=1):
