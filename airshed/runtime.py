@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 # Session settings that tune the library. None of them changes a result.
 BROADCAST_BYTES = "spark.airshed.broadcastBytes"
@@ -59,10 +59,24 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
 
 
 def row_bytes(df: DataFrame) -> Column:
-    """The size in memory of one row of ``df``, whose columns are numbers, times and strings."""
-    strings = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-    terms = [f"{16 * (len(df.columns) + 1)}L"] + [f"coalesce(octet_length(`{name}`), 0)" for name in strings]
-    return F.expr(" + ".join(terms))
+    """The size in memory of one row of ``df``, whose columns may nest arrays and structs but no maps."""
+    return F.expr(_struct_bytes("", df.schema))
+
+
+def _struct_bytes(prefix: str, schema: StructType) -> str:
+    varying = [_varying_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema]
+    return " + ".join([f"{16 * (len(schema) + 1)}L", *filter(None, varying)])
+
+
+def _varying_bytes(value: str, kind: DataType) -> str | None:
+    if isinstance(kind, StringType | BinaryType):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return _struct_bytes(f"{value}.", kind)
+    if isinstance(kind, ArrayType):
+        each = _varying_bytes("item", kind.elementType) or "0"
+        return f"coalesce(aggregate({value}, 0L, (total, item) -> total + 8 + {each}), 0)"
+    return None
 
 
 def size_in_bytes(df: DataFrame) -> int:
