@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITESPACE = b" \t\n\v\f\r"
+# Every ASCII character but the letters and digits.
+ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Tasks work on so much text at a time, which bounds their temporary arrays.
 SLICE_BYTES = 2**21
 
@@ -72,6 +74,18 @@ def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     return (batch[part] for batch in batches for part in text_slices(batch["text"], limit))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that never part neighbours with the same ``key``."""
+    rest = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*rest, batch])
+        last_group = run_offsets(batch[key].to_numpy())[-2]
+        if last_group:
+            yield batch[:last_group]
+        rest = [batch[last_group:]]
+    yield from rest
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the offset of each. A null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -136,3 +150,26 @@ def split_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Words:
     starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
     padded = np.frombuffer(lowered + bytes(8), np.uint8)
     return Words(padded, inside, starts, lasts - starts + 1, np.searchsorted(starts, offsets))
+
+
+def shingle_sets(words: Words, width: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct hashes of each text's runs of ``width`` words, and the offset of each text's set.
+
+    Fewer words make one shingle, and no words none. ``hashes`` are those of the words, if they are at hand.
+    """
+    hashes = words.hashes() if hashes is None else hashes
+    sizes = np.diff(words.offsets)
+    counts = np.maximum(sizes - width + 1, sizes > 0)
+    starts, ends = ranges(words.offsets[:-1], counts), words.offsets[1:].repeat(counts)
+    keys = np.zeros(len(starts), np.uint64)
+    for step in range(width):
+        keys = mix(keys + hashes.take(starts + step, mode="clip") * (starts + step < ends))
+    return distinct_per_run(keys, offsets_of(counts))
+
+
+def distinct_per_run(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort each run in place, and return its distinct values with their new offsets."""
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    fresh = np.flatnonzero(run_starts(values, owners_of(offsets)))
+    return values[fresh], np.searchsorted(fresh, offsets)

@@ -13,12 +13,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.arrays import list_array, mix, offsets_of, ranges, split_words
+from airshed.llm.arrays import ASCII_SEPARATORS, list_array, mix, offsets_of, ranges, split_words
 from airshed.llm.frames import spare_name, with_text_columns
 from airshed.runtime import checkpoint
 
-# Every ASCII character but the letters and digits.
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _BLOCK_WORDS = 2
 # One cursor scans each stripe of so many words, and all cursors step together.
 _STRIPE_WORDS = 256
@@ -121,7 +119,7 @@ class BenchmarkIndex:
     def __init__(self, items: pa.Table, window_words: int):
         self.item_ids = pc.unique(items["item_id"]).drop_null().sort()
         item_numbers = pc.index_in(items["item_id"], self.item_ids).fill_null(-1).to_numpy()
-        words = split_words(items["text"].combine_chunks(), _SEPARATORS)
+        words = split_words(items["text"].combine_chunks(), ASCII_SEPARATORS)
         encoded = words.strings().dictionary_encode()
         self.vocabulary, symbols = encoded.dictionary, encoded.indices.to_numpy()
         sizes = np.diff(words.offsets)
@@ -138,7 +136,7 @@ class BenchmarkIndex:
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
         """For each text: its number of words, the positions of those that are hit, and the items that hit them."""
-        words = split_words(texts, _SEPARATORS)
+        words = split_words(texts, ASCII_SEPARATORS)
         symbols = pc.index_in(words.strings(), self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
         hit = np.zeros(len(symbols), bool)
         met = [np.empty((2, 0), np.int64)]
