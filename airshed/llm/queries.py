@@ -1,24 +1,66 @@
 """The corpus operators as jobs over the whole tables of a data folder, with one line of findings per input row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.decontamination import find_contamination
 from airshed.llm.frames import read_corpus_table
+from airshed.llm.jaccard import jaccard_components
+from airshed.llm.personal_data import BASE_KINDS, find_personal_data
 from airshed.llm.pieces import PieceCodec, encode_texts
+from airshed.llm.quality_classifier import fit_quality_model, score_quality
+from airshed.llm.quality_rules import judge_quality
+from airshed.llm.repeats import remove_repeats
+from airshed.llm.shingles import Similarity
+from airshed.llm.toxicity import fit_chain, score_toxicity
 from airshed.llm.warc import read_warc, write_warc
 from airshed.runtime import output_folder
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-
-
 def sentencepiece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The token ids of each document, and whether decoding them gives its text back."""
     return encode_texts(_texts(spark, data_dir), PieceCodec(model_path), round_trip=True).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of each kind of toxicity. The labels of the ``held_out`` fifth are not used."""
+    texts = _texts(spark, data_dir)
+    chain = fit_chain(texts, read_corpus_table(spark, data_dir, "labels").where(~_held_out()))
+    scored = score_toxicity(texts, chain)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "toxic", "category_scores")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where texts are linked if 85% of their four-word shingles are in both."""
+    return jaccard_components(_texts(spark, data_dir), Similarity(shingle_words=4, percent=85))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How surely each document is good. Nothing is learned from the ``held_out`` fifth."""
+    texts = _texts(spark, data_dir)
+    trusted = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
+    scored = score_quality(texts, fit_quality_model(texts.where(~_held_out()), trusted))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, its distances from what is usual for its language, and whether it is kept."""
+    return judge_quality(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur again, and the digest of the rest."""
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    return remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive all pages, and describe each page's record as it is read back from the files."""
     folder = output_folder(spark, out_dir)
@@ -27,6 +69,23 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return read_warc(spark, folder).select("page_id", "payload_bytes", digest, "record_type", "refers_to", "file")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with the counts and a digest of the four basic kinds."""
+
+    def of_kinds(*kinds):
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans):
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    return find_personal_data(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a run of ten words from the benchmark, and from which items."""
     found = find_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -38,3 +97,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _held_out() -> Column:
+    """Marks a fixed fifth of the ids, on which a classifier can be measured. A null id is not among them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
