@@ -1,6 +1,6 @@
 """The Theil-Sen slope of daily series: the median of the slopes between any two days."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -11,8 +11,9 @@ from airshed.runtime import send_with_tasks
 
 send_with_tasks(__name__)
 
-# Up to this many days, holding a series' slopes in one array (1 MB) is quicker than searching.
-_SHORT_SERIES = 512
+_SLOPES_AT_ONCE = 2**18
+_DIGIT_BITS = 16
+_SIGN = np.uint64(2**63)
 
 
 def median_slopes(daily: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -34,12 +35,9 @@ def median_slope(x: np.ndarray, y: np.ndarray) -> float | None:
     """The median slope between points with rising ``x``; ``None`` for a single point."""
     if len(x) < 2:
         return None
-    if len(x) <= _SHORT_SERIES:
-        earlier, later = np.triu_indices(len(x), 1)
-        return float(np.median((y[later] - y[earlier]) / (x[later] - x[earlier])))
     n_slopes = len(x) * (len(x) - 1) // 2
     middle = {(n_slopes - 1) // 2, n_slopes // 2}
-    return float(np.mean([_slope_of_rank(x - x[0], y, rank) for rank in middle]))
+    return float(np.mean([_slope_of_rank(x, y, rank) for rank in middle]))
 
 
 def _slopes(xs: pd.Series, ys: pd.Series) -> pd.Series:
@@ -47,21 +45,23 @@ def _slopes(xs: pd.Series, ys: pd.Series) -> pd.Series:
 
 
 def _slope_of_rank(x: np.ndarray, y: np.ndarray, rank: int) -> float:
-    """Bisect for a slope. As many slopes lie below t as ``y - t * x`` has pairs out of order."""
-    steps = np.diff(y) / np.diff(x)
-    low, high = steps.min(), steps.max()
-    for _ in range(100):
-        middle = (low + high) / 2
-        if middle in (low, high):
-            break
-        low, high = (middle, high) if _inversions(y - middle * x) <= rank else (low, middle)
-    return low
-
-
-def _inversions(values: np.ndarray) -> int:
-    """The number of pairs whose earlier value is the greater, counted as in a merge sort."""
-    if len(values) <= 64:
-        return int(np.triu(values[:, None] > values).sum())
-    earlier, later = np.array_split(values, 2)
-    across = len(earlier) * len(later) - np.searchsorted(np.sort(earlier), later, side="right").sum()
-    return int(across) + _inversions(earlier) + _inversions(later)
+    """Find the slope digit by digit, counting those that begin alike. That takes four passes whatever the values."""
+    found = 0
+    for shift in range(64 - _DIGIT_BITS, -1, -_DIGIT_BITS):
+        counts = np.zeros(2**_DIGIT_BITS, np.int64)
+        for keys in _slope_keys(x, y):
+            digits = (keys >> shift) - np.uint64(found << _DIGIT_BITS)
+            np.add.at(counts, digits[digits < len(counts)], 1)
+        digit = int(np.searchsorted(counts.cumsum(), rank, side="right"))
+        found, rank = found << _DIGIT_BITS | digit, rank - counts[:digit].sum()
+    key = np.uint64(found)
+    return (key ^ _SIGN if key >= _SIGN else ~key).view(np.float64)
+
+
+def _slope_keys(x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
+    """All slopes, some at a time, as integers that sort like them."""
+    days_at_once = max(1, _SLOPES_AT_ONCE // len(x))
+    for first in range(0, len(x), days_at_once):
+        runs, rises = (values[first:] - values[first : first + days_at_once, None] for values in (x, y))
+        bits = (rises[runs > 0] / runs[runs > 0]).view(np.uint64)
+        yield np.where(bits >= _SIGN, ~bits, bits | _SIGN)
