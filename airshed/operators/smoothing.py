@@ -1,67 +1,42 @@
 """Filling the gaps in a graph of values so that each filled node is the mean of its neighbours."""
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.runtime import BLOCK_ROWS, checkpoint, send_with_tasks, setting
+from airshed.operators.components import connected_components
+from airshed.runtime import checkpoint, send_with_tasks
 
 send_with_tasks(__name__)
 
-_ROWS_PER_LINK = 2
-_MAX_SWEEPS = 10_000
-_TOLERANCE = 1e-10
-
 
 def harmonic_fill(links: DataFrame, known: DataFrame) -> DataFrame:
     """``node, value`` for the nodes without a ``known`` value that links connect to a node with one.
 
-    ``links`` holds ``node, neighbour`` in both directions, and ``known`` holds ``node, value``. The open
-    nodes are dealt into blocks of bounded size. A sweep solves every block exactly, given the values
-    around it, and sweeps repeat until no value moves (block Jacobi). One block needs one sweep.
+    ``links`` holds ``node, neighbour`` in both directions, and ``known`` holds ``node, value``. Known
+    nodes cut the graph into gaps that do not affect each other, and each gap is solved by itself.
     """
     open_links = checkpoint(
         links.join(known, "node", "left_anti").join(known.toDF("neighbour", "given"), "neighbour", "left")
     )
-    n_blocks = math.ceil(open_links.count() / _ROWS_PER_LINK / setting(links.sparkSession, BLOCK_ROWS))
-
-    def sweep(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("block").applyInPandas(_solve_block, "node bigint, value double")
+    gaps = connected_components(open_links.where("given IS NULL").selectExpr("node AS a", "neighbour AS b"))
+    placed = open_links.join(gaps, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return placed.groupBy("component").applyInPandas(_solve_gap, "node bigint, value double")
 
-    placed = open_links.repartitionByRange(max(n_blocks, 1), "node").withColumn("block", F.spark_partition_id())
-    if n_blocks <= 1:
-        return sweep(placed)
-    placed = checkpoint(placed)
-    blocks = placed.selectExpr("node AS neighbour", "block AS neighbour_block").distinct()
-    placed = checkpoint(placed.join(blocks, "neighbour", "left"))
-    values = checkpoint(sweep(placed))
-    for _ in range(_MAX_SWEEPS):
-        around = placed.join(values.toDF("neighbour", "estimate"), "neighbour", "left")
-        previous = values.toDF("node", "previous")
-        values = checkpoint(sweep(around.withColumn("given", F.expr("IF(neighbour_block != block, estimate, given)"))))
-        moved = f"previous IS NULL OR abs(value - previous) > {_TOLERANCE}D * (1 + abs(value))"
-        if values.join(previous, "node", "left").where(moved).isEmpty():
-            return values
-    raise ArithmeticError("Filling the graph did not converge.")
 
-
-def _solve_block(links: pd.DataFrame) -> pd.DataFrame:
-    """Solve one block's equations by conjugate gradients. A link with a ``given`` value leaves the block."""
+def _solve_gap(links: pd.DataFrame) -> pd.DataFrame:
+    """Solve one gap's equations by conjugate gradients, until the residual is down to rounding error."""
     nodes, source = np.unique(links["node"], return_inverse=True)
-    given, inner = links["given"].notna().to_numpy(), links["neighbour"].isin(nodes).to_numpy()
+    given = links["given"].notna().to_numpy()
+    if not given.any():
+        return pd.DataFrame()
+    inner = ~given
     target = np.searchsorted(nodes, links["neighbour"][inner])
 
     def per_node(chosen: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(source[chosen], weights, minlength=len(nodes)).astype(float)
 
-    # Nodes that no chain of links connects to a given value stay without one.
-    reached = per_node(given) > 0
-    while (newly := ~reached & (per_node(inner, reached[target]) > 0)).any():
-        reached |= newly
-
     degree, values = per_node(given | inner), np.zeros(len(nodes))
     direction = residual = per_node(given, links["given"][given])
     error = residual @ residual
@@ -72,4 +47,4 @@ def _solve_block(links: pd.DataFrame) -> pd.DataFrame:
         values, residual = values + step * direction, residual - step * change
         error, previous = residual @ residual, error
         direction = residual + error / previous * direction
-    return pd.DataFrame({"node": nodes[reached], "value": values[reached]})
+    return pd.DataFrame({"node": nodes, "value": values})

@@ -124,15 +124,19 @@ def test_a_path_between_known_values_is_filled_linearly(session):
     links = small_table(session, pairs + [pair[::-1] for pair in pairs], "node bigint, neighbour bigint")
     known = small_table(session, [(0, 0.0), (6, 60.0)], "node bigint, value double")
     assert rows_of(harmonic_fill(links, known)) == [(n, pytest.approx(10 * n)) for n in range(1, 6)]
+    cut_in_two = known.union(small_table(session, [(2, 100.0)], known.schema))
+    assert dict(rows_of(harmonic_fill(links, cut_in_two))) == pytest.approx({1: 50, 3: 90, 4: 80, 5: 70})
 
 
-@pytest.mark.parametrize("n_days", [2, 5, 513, 514])
-def test_median_slope_of_long_series_matches_all_pairs(n_days):
+@pytest.mark.parametrize("spike", [0, 1e30])
+@pytest.mark.parametrize(("n_days", "trend"), [(2, 1), (5, 0), (513, 0.01), (514, 0), (2000, -0.01)])
+def test_median_slope_of_long_series_matches_all_pairs(n_days, trend, spike):
     chance = np.random.default_rng(n_days)
     x = np.cumsum(chance.integers(1, 4, n_days)).astype(float) + 20_000
-    y = np.round(chance.lognormal(3, 1, n_days) + 0.01 * x)
-    slopes = [(y[j] - y[i]) / (x[j] - x[i]) for j in range(n_days) for i in range(j)]
-    assert median_slope(x, y) == pytest.approx(np.median(slopes), abs=1e-12)
+    y = np.round(chance.lognormal(3, 1, n_days) + trend * x)
+    y[n_days // 3] += spike
+    earlier, later = np.triu_indices(n_days, 1)
+    assert median_slope(x, y) == np.median((y[later] - y[earlier]) / (x[later] - x[earlier]))
 
 
 @pytest.mark.parametrize(
