@@ -29,8 +29,6 @@ _STATION_DAY = ["station_name", "day"]
 _CONTEXT = ["neighbours", *WEATHER]
 _NEIGHBOURS = 8
 
-# A sensor's first days define its normal offset, and drift is judged over its last days.
-_CALIBRATION_DAYS = 10
 _DRIFT_DAYS = 7
 # The weight, in days, of the network-wide error in a sensor's own noise.
 _PRIOR_DAYS = 5
@@ -39,7 +37,7 @@ _PRIOR_DAYS = 5
 _SYMPTOMS = {
     "invalid_values": "invalid_share / 0.25",
     "stuck": "flat_hours / 6",
-    "drift": "abs(drift) / 3",
+    "drift": "IF(deviation * signum(drift) >= abs(drift) / 2, abs(drift) / 3, 0)",
     "outlier": "abs(deviation) / 5",
 }
 
@@ -64,8 +62,9 @@ def score_sensors(measurements: DataFrame) -> DataFrame:
     """Per station, parameter and day: a ``fault_score`` from 0 to 1, where 0.5 or more is a fault.
 
     ``diagnosis`` is then the strongest symptom, and otherwise ``ok``. The evidence is ``deviation``, the day's
-    unexplained level in units of the sensor's usual noise; ``drift``, the median of that over the last week;
-    ``flat_hours``, if the value never changed all day; and ``invalid_share``.
+    unexplained level in units of the sensor's usual noise; ``drift``, the median of that over the last week,
+    which stops counting once a day is back to normal; ``flat_hours``, if the value never changed all day; and
+    ``invalid_share``. Normal is what a sensor does on most of its days, wherever in its life they lie.
     """
     evidence = _with_deviation(_with_residual(_with_context(_sensor_days(measurements))))
     symptoms = (f"named_struct('size', coalesce({size}, 0D), 'name', '{name}')" for name, size in _SYMPTOMS.items())
@@ -132,15 +131,10 @@ def _with_deviation(days: DataFrame) -> DataFrame:
     """Add ``deviation`` and ``drift``. Noise is taken from day-to-day steps, which slow drift hardly inflates."""
     sensor = Window.partitionBy(*SERIES)
     in_order = sensor.orderBy("day")
-    steps = days.withColumns(
-        {
-            "day_no": F.count("residual").over(in_order),
-            "step": F.abs(F.col("residual") - F.lag("residual").over(in_order)),
-        }
-    )
+    steps = days.withColumn("step", F.abs(F.col("residual") - F.lag("residual").over(in_order)))
     normal = steps.withColumns(
         {
-            "offset": F.expr(f"median(IF(day_no <= {_CALIBRATION_DAYS}, residual, NULL))").over(sensor),
+            "offset": F.median("residual").over(sensor),
             "own_noise": F.median("step").over(sensor),
             "n_steps": F.count("step").over(sensor),
         }
