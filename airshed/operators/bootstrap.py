@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.operators.statistics import really_differ
 from airshed.runtime import spread
 
 # Pairs are dealt into 2 ** _LOT_BITS lots per group. The band's width is then off by about 1%.
@@ -77,9 +78,10 @@ def _resampled_lines(lots: DataFrame, by: str, n_boot: int, seed: int) -> DataFr
         .groupBy(by, "centre", "x_min", "x_max", "resample")
         .agg(
             *(F.expr(f"sum(weight * {name}) AS {name}") for name in ("n", "sx", "sy", "sxx", "sxy")),
-            F.expr("max(IF(weight > 0, high, NULL)) > min(IF(weight > 0, low, NULL)) AS x_varies"),
+            F.expr("min(IF(weight > 0, low, NULL)) AS low"),
+            F.expr("max(IF(weight > 0, high, NULL)) AS high"),
         )
-        .where("x_varies")
+        .where(really_differ("low", "high"))
         .selectExpr(
             "*",
             "centre + sx / n AS mean_x",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.values import lookup
 from airshed.operators.readings import having_finite
+from airshed.operators.statistics import really_differ
 from airshed.runtime import checkpoint, small_table
 
 _MAX_PASSES = 500
@@ -31,7 +32,7 @@ def huber_fits(pairs: DataFrame, by: str, groups: Sequence[str], threshold: floa
         F.expr("sum(count) AS n"),
         F.expr("approx_percentile(x, 0.5, 100) AS mid_x"),
         F.expr("approx_percentile(y, 0.5, 100) AS mid_y"),
-        F.expr("max(x) - min(x) AS span"),
+        F.expr(f"IF({really_differ('min(x)', 'max(x)')}, max(x) - min(x), 0) AS span"),
     )
     found = {row[by]: row for row in overview.collect()}
     searches = {

@@ -9,6 +9,8 @@ from airshed.domain import SUMMARY_PARAMETERS
 
 # Means of equal values can differ in their last bits. A span below this is such noise.
 NOISE = 1e-9
+# So is a span below this share of the values themselves.
+_RELATIVE_NOISE = 1e-11
 
 _STATISTICS = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
 
@@ -35,7 +37,7 @@ def line_columns(x: str, y: str, min_span: float = 0.0) -> dict[str, Column]:
     """The aggregates ``n, slope, intercept, r2, x_min, x_max`` of the least-squares line of ``y`` on ``x``.
 
     Only rows with both values count. The line is null if x is constant, and ``r2`` also if y is;
-    values that span less than ``min_span`` count as constant.
+    values that differ only by rounding, or that span less than ``min_span``, count as constant.
     """
     x_varies, y_varies = _varies(x, y, min_span), _varies(y, x, min_span)
     formulas = {
@@ -60,10 +62,15 @@ def correlation(x: str, y: str, min_span: float = 0.0) -> Column:
     return F.expr(f"IF({_varies(x, y, min_span)} AND {_varies(y, x, min_span)}, {pearson}, NULL)")
 
 
+def really_differ(low: str, high: str) -> str:
+    """SQL for whether a least and a greatest value differ by more than the means of copies of one value can."""
+    return f"{high} - {low} > {_RELATIVE_NOISE}D * least(abs({low}), abs({high}))"
+
+
 def _paired(value: str, partner: str) -> str:
     return f"IF({partner} IS NULL, NULL, {value})"
 
 
 def _varies(value: str, partner: str, min_span: float) -> str:
-    span = f"max({_paired(value, partner)}) - min({_paired(value, partner)})"
-    return f"{span} >= {min_span}D" if min_span else f"{span} > 0"
+    low, high = f"min({_paired(value, partner)})", f"max({_paired(value, partner)})"
+    return f"({really_differ(low, high)} AND {high} - {low} >= {min_span}D)"
