@@ -1,5 +1,7 @@
 """Strict parsing of JSON held in a string column."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,16 +14,18 @@ def parse_strict(text: ColumnOrName, schema: str) -> Column:
     """The text as a value of the DDL type ``schema``; null unless it is exactly one such JSON value.
 
     ``from_json`` alone stops reading after the first value and returns what it could salvage from a
-    mistyped one. Inside an envelope, trailing text and mistyped fields both spoil the envelope.
+    mistyped one. Inside an envelope, trailing text and mistyped fields both spoil the envelope. Its last
+    field has a name that no text can guess, so a text cannot close the envelope itself.
     """
+    closed = f"closed_{uuid.uuid4().hex}"
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<{schema}>, closed boolean, error string",
+        F.concat(F.lit('{"items":['), text, F.lit(f'],"{closed}":true}}')),
+        f"items array<{schema}>, {closed} boolean, error string",
         _STRICT,
     )
 
     def only_item(parsed: Column) -> Column:
-        intact = parsed["error"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
+        intact = parsed["error"].isNull() & parsed[closed] & (F.size(parsed["items"]) == 1)
         return F.when(intact, F.get(parsed["items"], 0))
 
     # As a lambda's argument the envelope is parsed once, and with its whole schema.
