@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from airshed.domain import PARAMETERS
 from airshed.operators.ordered import Scan, running
-from airshed.operators.readings import having, pivot_readings
+from airshed.operators.readings import MOMENT, having, pivot_readings
 from airshed.operators.statistics import correlation
-from airshed.runtime import checkpoint, lookup_side, size_in_bytes, small_table
+from airshed.runtime import checkpoint, lookup_side, row_bytes, small_table
 from airshed.sources.tables import read_table
 
 # Values keep nine decimals, so that noise in the last bits of a mean cannot break a tie. Spark's own function
@@ -30,13 +30,17 @@ def correlate_parameters(measurements: DataFrame, parameters: Sequence[str] = PA
     sorted: ranks come from running counts over the distinct values, and are then looked up.
     """
     wide = pivot_readings(measurements, parameters)
-    moments = checkpoint(wide.selectExpr(*map(_NINE_DECIMALS.format, parameters)))
+    draw = F.xxhash64(*MOMENT).alias("draw")
+    moments = checkpoint(wide.select(*(F.expr(_NINE_DECIMALS.format(name)) for name in parameters), draw))
     ranks = checkpoint(_ranks(moments, parameters))
-    rank_bytes = size_in_bytes(ranks)
+    rank_bytes = dict(ranks.groupBy("parameter").agg(F.sum(row_bytes(ranks))).collect())
     for name in parameters:
         columns = (f"rank_{other} AS {name}_rank_{other}" for other in parameters)
-        lookup = ranks.where(f"parameter = '{name}'").selectExpr(f"value AS {name}", *columns)
-        moments = moments.join(lookup_side(lookup, rank_bytes), name, "left")
+        lookup = ranks.where(f"parameter = '{name}'").selectExpr("value", "0L AS salt", *columns)
+        # A missing value gets a key of its own, which matches nothing. As nulls they would all go to one task.
+        keyed = moments.selectExpr("*", f"coalesce({name}, 0D) AS value", f"IF({name} IS NULL, draw | 1, 0L) AS salt")
+        moments = keyed.join(lookup_side(lookup, rank_bytes.get(name, 0)), ["value", "salt"], "left")
+        moments = moments.drop("value", "salt")
 
     pairs = list(itertools.combinations(sorted(parameters), 2))
     sides = ", ".join(f"{number}, {a}, {b}, {a}_rank_{b}, {b}_rank_{a}" for number, (a, b) in enumerate(pairs))
