@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.numbering import top_rows
-from airshed.operators.payloads import malformed_bodies
 from airshed.operators.readings import READING, having, with_day, with_position
-from airshed.plans.ingest.measurements import accepted_readings, parse_polls
-from airshed.runtime import checkpoint, output_folder
-from airshed.sources.tables import PAYLOAD_TABLES, read_table, read_tables
-from airshed.sources.versions import MergedTable, publish
+from airshed.plans.ingest.measurements import append_polls
+from airshed.runtime import checkpoint, lookup_side, output_folder
+from airshed.sources.merged import MergedTable, partitions_of
+from airshed.sources.tables import read_table
+from airshed.sources.versions import Table, publish
 
 _CONTENT = ("value", "unit", "lon", "lat")
 _KEY_INCOMPLETE = " OR ".join(f"{name} IS NULL" for name in READING)
+_ORIGIN = "struct<poll_id: bigint, response_id: bigint, pos: int>"
 _MERGED = (
     "station_name string, pollutant string, measured_at timestamp_ntz, value double, unit string, "
-    "lon double, lat double, action string, merge_no int, day date"
+    f"lon double, lat double, origin {_ORIGIN}, action string, merge_no int, day date"
 )
 
 
@@ -51,39 +52,59 @@ def last_revisions(measurements: DataFrame) -> DataFrame:
 def merge_measurements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert newly polled readings into a history that has one row per reading.
 
-    The table is ``<out_dir>/readings`` and starts with the last copy of each stored measurement. A merge
-    rewrites only the days that it touches, all at once. Rows that lack part of the key are set aside under
-    ``<out_dir>/unkeyed``. Returns the whole table, where ``action`` says what this merge did to a row:
-    ``inserted``, ``updated``, ``unchanged``, or ``kept`` if it was not polled.
+    The table is ``<out_dir>/readings`` and starts with the last copy of each stored measurement. A merge ingests the
+    new polls, and rewrites only the days that they add to or withdraw from, all at once. Rows that lack part of the
+    key are set aside under ``<out_dir>/unkeyed``. Returns the whole table, where ``action`` says what this merge did
+    to a row: ``inserted``, ``updated``, ``unchanged``, or ``kept`` if it was never polled.
     """
     out_dir = output_folder(spark, out_dir)
     table = MergedTable(spark, f"{out_dir}/readings", _MERGED)
-    if not table.versions():
-        stored = _last_per_key(read_table(spark, data_dir, "measurements"), ["id"], f"{out_dir}/unkeyed/stored")
-        table.commit(stored.selectExpr("*", "'kept' AS action", "0 AS merge_no"), version=0)
-
-    listings, responses = parse_polls(*read_tables(spark, data_dir, *PAYLOAD_TABLES))
-    polled = checkpoint(accepted_readings(listings, responses, malformed_bodies(listings, responses)))
-    source = _last_per_key(polled, ["poll_id", "response_id", "pos"], f"{out_dir}/unkeyed/polled")
-    merge_no = table.next_version()
-    table.merge(source, lambda target, changes: upsert_readings(target, changes, merge_no), merge_no)
-    return table.current().selectExpr(*READING, *_CONTENT, f"IF(merge_no = {merge_no}, action, 'kept') AS action")
+    if not table.has(0):
+        stored = read_table(spark, data_dir, "measurements")
+        publish(stored.where(_KEY_INCOMPLETE), f"{out_dir}/unkeyed/stored")
+        table.replace(set(), _last_stored(stored), version=0)
+
+    log = append_polls(spark, data_dir, out_dir)
+    merge_no, progress = table.next_version(), log.progress()
+    appends, withdrawals = log.changes(table.notes(merge_no - 1), progress)
+    if appends or withdrawals:
+        polled, withdrawn = log.read(appends), log.withdrawn.read(withdrawals)
+        unkeyed = Table(spark, f"{out_dir}/unkeyed/polled", polled.schema)
+        unkeyed.commit(unkeyed.latest().union(polled.where(_KEY_INCOMPLETE)).subtract(withdrawn))
+        days = partitions_of(with_day(having(polled.union(withdrawn), *READING)), "day")
+        target = table.before(merge_no, days)
+        if withdrawals:
+            # These readings start again from the stored history, and meet all that polls still say about them.
+            keys = lookup_side(having(withdrawn, *READING).select(*READING).distinct())
+            stored = _last_stored(read_table(spark, data_dir, "measurements").join(keys, list(READING), "left_semi"))
+            target = target.join(keys, list(READING), "left_anti").unionByName(stored)
+            polled = polled.unionByName(log.read().join(keys, list(READING), "left_semi"))
+        source = _last_per_key(polled.withColumn("origin", F.struct("poll_id", "response_id", "pos")), "origin")
+        table.replace(days, upsert_readings(target, source, merge_no), merge_no, progress)
+    action = f"CASE WHEN merge_no = {merge_no} THEN action WHEN origin IS NULL THEN 'kept' ELSE 'unchanged' END"
+    return table.current().selectExpr(*READING, *_CONTENT, f"{action} AS action")
 
 
 def upsert_readings(target: DataFrame, source: DataFrame, merge_no: int) -> DataFrame:
-    """Both sides' readings, with the source's content where it has the key, even if that is null."""
-    old = target.select(*READING, F.struct(*_CONTENT).alias("old"))
-    new = source.select(*READING, F.struct(*_CONTENT).alias("new"))
+    """Both sides' readings. Where both have a key, the content of the later ``origin`` wins, even if it is null."""
+    old, new = (
+        rows.select(*READING, F.struct("origin", F.struct(*_CONTENT).alias("content")).alias(name))
+        for name, rows in (("old", target), ("new", source))
+    )
     action = """
         CASE WHEN old IS NULL THEN 'inserted'
-             WHEN new IS NULL THEN 'kept'
-             WHEN old = new THEN 'unchanged'
+             WHEN winner.origin IS NULL THEN 'kept'
+             WHEN old.content = winner.content THEN 'unchanged'
              ELSE 'updated' END AS action"""
-    merged = old.join(new, list(READING), "full").withColumn("content", F.coalesce("new", "old"))
-    return with_day(merged.selectExpr(*READING, "content.*", action, f"{merge_no} AS merge_no"))
+    merged = old.join(new, list(READING), "full").withColumn("winner", F.greatest("old", "new"))
+    return with_day(merged.selectExpr(*READING, "winner.content.*", "winner.origin", action, f"{merge_no} AS merge_no"))
+
+
+def _last_stored(measurements: DataFrame) -> DataFrame:
+    last = _last_per_key(measurements.withColumn("origin", F.lit(None).cast(_ORIGIN)), "id")
+    return last.selectExpr("*", "'kept' AS action", "0 AS merge_no")
 
 
-def _last_per_key(measurements: DataFrame, order: list[str], unkeyed_path: str) -> DataFrame:
-    publish(measurements.where(_KEY_INCOMPLETE), unkeyed_path)
-    last = top_rows(with_position(having(measurements, *READING)), READING, [F.desc(name) for name in order])
-    return with_day(last.select(*READING, *_CONTENT))
+def _last_per_key(measurements: DataFrame, order: str) -> DataFrame:
+    last = top_rows(with_position(having(measurements, *READING)), READING, [F.desc(order)])
+    return with_day(last.select(*READING, *_CONTENT, "origin"))

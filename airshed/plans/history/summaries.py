@@ -7,6 +7,7 @@ from airshed.operators.readings import READING, finite_readings, having, with_da
 from airshed.operators.zones import ward_totals, zoned
 from airshed.plans.ingest.measurements import append_polls
 from airshed.runtime import output_folder
+from airshed.sources.merged import partitions_of
 from airshed.sources.tables import read_table
 from airshed.sources.versions import Table, publish
 
@@ -23,9 +24,10 @@ _SKETCH_BITS = 14
 def update_daily_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest new polls and fold their readings, also those for past days, into a daily summary by zone.
 
-    Version 0 of ``<out_dir>/daily_summary`` summarises the history as it was before any poll, and version n
-    also the first n appends. So an update reads only the appends that it has not seen, and since the ingest
-    takes no response twice, none is counted twice. ``n_added`` counts the readings that polls brought.
+    Version 0 of ``<out_dir>/daily_summary`` summarises the history as it was before any poll, and each later one
+    notes how many appends it covers. So an update reads only the appends that it has not seen, and since the ingest
+    takes no response twice, none is counted twice. The days of withdrawn readings are made anew from version 0 and
+    the remaining appended rows. ``n_added`` counts the readings that polls brought.
     """
     out_dir = output_folder(spark, out_dir)
     wards = read_table(spark, data_dir, "wards")
@@ -34,10 +36,19 @@ def update_daily_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     if not summary.versions():
         summary.commit(_pool(_daily_totals(log.adopted(), wards, added=False)), version=0)
 
-    covered = summary.versions()[-1]
-    if unseen := [version for version in log.versions() if version >= covered]:
-        added = _daily_totals(log.read(unseen), wards, added=True)
-        summary.commit(_pool(summary.read([covered]).drop("avg_value").unionByName(added)), version=unseen[-1] + 1)
+    version, progress = summary.next_version(), log.progress()
+    appends, withdrawals = log.changes(summary.notes(version - 1) if version > 1 else {}, progress)
+    if appends or withdrawals:
+
+        def updated(base: int, readings: DataFrame) -> DataFrame:
+            return summary.read([base]).drop("avg_value").unionByName(_daily_totals(readings, wards, added=True))
+
+        totals = updated(version - 1, log.read(appends))
+        if withdrawals:
+            days = partitions_of(with_day(having(log.withdrawn.read(withdrawals), "measured_at")), "day")
+            redone = F.col("day").cast("string").isin(list(days))
+            totals = totals.where(~redone).unionByName(updated(0, log.read()).where(redone))
+        summary.commit(_pool(totals), version, notes=progress)
     return summary.latest().drop("total")
 
 

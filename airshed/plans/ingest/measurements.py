@@ -1,10 +1,12 @@
 """Appending polled readings to the measurement history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.operators.payloads import malformed_bodies, measurement_rows, parse_listings, parse_responses
 from airshed.operators.readings import with_position
 from airshed.runtime import checkpoint, lookup_side, output_folder
+from airshed.sources.inbox import Inbox
 from airshed.sources.logs import AppendLog, measurement_log
 from airshed.sources.tables import PAYLOAD_TABLES, read_tables, table_path
 from airshed.sources.versions import Table
@@ -24,27 +26,24 @@ def append_polls(spark: SparkSession, data_dir: str, out_dir: str) -> AppendLog:
     """Commit, all at once, the readings of the responses that the history does not hold yet.
 
     The history itself records which responses it holds. So a rerun adds nothing, a stopped run leaves
-    nothing behind, and a response that lands after the rest of its poll is added by the next run.
-    ``<out_dir>/seen_payloads`` only saves work: a poll in which nothing new has landed is not parsed again.
+    nothing behind, and a response that lands after the rest of its poll is added by the next run. If that one is
+    malformed, the rows that this job took from the poll earlier are withdrawn, so it makes no difference how the
+    landings were split over runs. A poll in which nothing new has landed is not parsed again.
     """
     log = measurement_log(spark, out_dir)
     log.adopt(table_path(spark, data_dir, "measurements"))
     version = log.next_version()
-    seen = Table(spark, f"{out_dir}/seen_payloads", "poll_id bigint, response_id bigint")
-
-    payloads = read_tables(spark, data_dir, *PAYLOAD_TABLES)
-    unseen = _payload_ids(*payloads).distinct()
-    if seen.versions():
-        unseen = checkpoint(unseen.subtract(seen.read()))
-        if unseen.isEmpty():
-            return log
-        open_polls = lookup_side(unseen.select("poll_id").distinct())
-        payloads = [rows.join(open_polls, "poll_id", "left_semi") for rows in payloads]
-
-    listings, responses = parse_polls(*payloads)
-    rejected = _set_aside(malformed_bodies(listings, responses), f"{out_dir}/rejected_polls")
-    log.append(accepted_readings(listings, log.unseen(responses, "response_id"), rejected), version)
-    seen.commit(unseen)
+    inbox = Inbox(f"{out_dir}/seen_payloads", *read_tables(spark, data_dir, *PAYLOAD_TABLES))
+    if not inbox.has_news:
+        return log
+
+    listings, responses = parse_polls(*inbox.payloads)
+    rejected = _set_aside(malformed_bodies(listings, responses), f"{out_dir}/rejected_polls").select("poll_id")
+    if version:
+        _withdraw(log, checkpoint(responses.join(rejected, "poll_id", "left_semi").select("response_id")))
+    accepted = measurement_rows(listings.join(rejected, "poll_id", "left_anti"), log.unseen(responses))
+    log.append(accepted.withColumn("whole_poll", F.lit(True)), version)
+    inbox.tick_off()
     return log
 
 
@@ -53,21 +52,17 @@ def parse_polls(location_payloads: DataFrame, latest_payloads: DataFrame) -> tup
     return checkpoint(parse_listings(location_payloads)), checkpoint(parse_responses(latest_payloads))
 
 
-def accepted_readings(listings: DataFrame, responses: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The measurement rows of the polls that are not in ``rejected``."""
-    return measurement_rows(listings.join(rejected.select("poll_id").distinct(), "poll_id", "left_anti"), responses)
-
-
 def polled_rows(log: AppendLog) -> DataFrame:
     """The appended part of a history, with the origin of each row and its position as ``lon, lat``."""
     reading = ["station_name", "pollutant", "value", "unit", "measured_at", "lon", "lat"]
     return with_position(log.read()).select("response_id", "pos", "poll_id", "id", *reading)
 
 
-def _payload_ids(location_payloads: DataFrame, latest_payloads: DataFrame) -> DataFrame:
-    """``poll_id, response_id`` of everything that has landed. A listing has no response id."""
-    responses = latest_payloads.select("poll_id", "response_id")
-    return responses.unionByName(location_payloads.select("poll_id"), allowMissingColumns=True)
+def _withdraw(log: AppendLog, responses: DataFrame) -> None:
+    """Take back what this job appended from the responses. What the stream took from them stays."""
+    taken = checkpoint(log.near(responses).where("whole_poll").join(lookup_side(responses), "response_id", "left_semi"))
+    if not taken.isEmpty():
+        log.withdrawn.commit(taken)
 
 
 def _set_aside(malformed: DataFrame, path: str) -> DataFrame:

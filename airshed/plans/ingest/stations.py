@@ -9,9 +9,10 @@ from airshed.operators.numbering import top_rows
 from airshed.operators.payloads import flatten_locations, limit_locations, parse_listings
 from airshed.operators.readings import filter_bbox, having
 from airshed.runtime import checkpoint, output_folder
+from airshed.sources.inbox import Inbox
 from airshed.sources.logs import station_log
 from airshed.sources.tables import read_table, table_path
-from airshed.sources.versions import Table, publish
+from airshed.sources.versions import Table
 
 logger = logging.getLogger(__name__)
 
@@ -30,15 +31,15 @@ def ingest_station_sample(spark: SparkSession, data_dir: str, out_dir: str | Non
     polls have added to the log.
     """
     out_dir = output_folder(spark, out_dir)
-    listings = checkpoint(parse_listings(read_table(spark, data_dir, "location_payloads")))
-    failed = publish(listings.where(f"NOT ({_SUCCEEDED})").drop("entries"), f"{out_dir}/failed_listings")
-    if n_failed := failed.count():
-        logger.warning("%d listings failed; see %s/failed_listings.", n_failed, out_dir)
-
     log = station_log(spark, out_dir)
     log.adopt(table_path(spark, data_dir, "stations"))
     version = log.next_version()
-    log.append(sample_stations(log.unseen(listings, "poll_id"), n), version)
+    inbox = Inbox(f"{out_dir}/sampled_listings", read_table(spark, data_dir, "location_payloads"))
+    if inbox.has_news:
+        listings = checkpoint(parse_listings(*inbox.payloads))
+        _report_failures(listings.where(f"NOT ({_SUCCEEDED})").drop("entries"), f"{out_dir}/failed_listings")
+        log.append(sample_stations(log.unseen(listings), n), version)
+        inbox.tick_off()
     return log.read().select("poll_id", "loc_pos", "id", "station_name", "lat", "lon")
 
 
@@ -51,16 +52,21 @@ def upsert_station_registry(spark: SparkSession, data_dir: str, out_dir: str | N
     """Keep one current position per station name by merging the listings into a stored registry.
 
     The registry is ``<out_dir>/station_registry`` and starts with each name's newest row in ``stations``.
-    ``action`` says what this run did to a name: ``inserted``, ``moved``, ``unchanged`` or ``unlisted``.
+    ``action`` says what this run did to a name: ``inserted``, ``moved``, ``unchanged``, or ``unlisted`` if no
+    listing has ever named it. Only new listings are parsed.
     """
     registry = Table(spark, f"{output_folder(spark, out_dir)}/station_registry", _REGISTRY)
     if not registry.versions():
         logged = having(read_table(spark, data_dir, "stations"), "station_name")
         newest = top_rows(logged, ["station_name"], [F.desc("id")])
         registry.commit(newest.withColumn("action", F.lit("unlisted")).to(registry.schema), version=0)
-    listings = parse_listings(read_table(spark, data_dir, "location_payloads"))
     version = registry.next_version()
-    registry.commit(apply_listings(registry.read([version - 1]), listings), version)
+    inbox = Inbox(f"{registry.path}_listings", read_table(spark, data_dir, "location_payloads"))
+    if not inbox.has_news:
+        action = F.expr("IF(listed IS NULL, 'unlisted', 'unchanged')")
+        return registry.read([version - 1]).withColumn("action", action).drop("listed")
+    registry.commit(apply_listings(registry.read([version - 1]), parse_listings(*inbox.payloads)), version)
+    inbox.tick_off()
     return registry.read([version]).drop("listed")
 
 
@@ -74,7 +80,7 @@ def apply_listings(registry: DataFrame, listings: DataFrame) -> DataFrame:
     stored = registry.select("station_name", F.struct("listed", "lat", "lon").alias("stored"))
     action = """
         CASE WHEN stored IS NULL THEN 'inserted'
-             WHEN offer IS NULL THEN 'unlisted'
+             WHEN winner.listed IS NULL THEN 'unlisted'
              WHEN stored.lat = winner.lat AND stored.lon = winner.lon THEN 'unchanged'
              ELSE 'moved' END AS action"""
     return (
@@ -82,3 +88,10 @@ def apply_listings(registry: DataFrame, listings: DataFrame) -> DataFrame:
         .withColumn("winner", F.greatest("stored", "offer"))
         .selectExpr("station_name", "winner.lat", "winner.lon", action, "winner.listed")
     )
+
+
+def _report_failures(failed: DataFrame, path: str) -> None:
+    report = Table(failed.sparkSession, path, failed.schema)
+    report.commit(report.latest().unionByName(failed).distinct())
+    if n_failed := failed.count():
+        logger.warning("%d listings failed; see %s.", n_failed, path)

@@ -1,32 +1,36 @@
 """The two append-only tables: the measurement history and the station log."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.numbering import assign_ids
+from airshed.runtime import checkpoint, lookup_side
 from airshed.sources import folders
 from airshed.sources.schemas import SCHEMAS
-from airshed.sources.versions import Table
+from airshed.sources.versions import Journal, KeyedJournal
 
 
-class AppendLog(Table):
+class AppendLog(KeyedJournal):
     """A table that only grows, and whose ``id`` rises in the order of insertion.
 
     It can adopt an existing Parquet dataset as its oldest rows. They stay where they are and are
-    never written to, so starting a log on a large history costs nothing. They must not change afterwards.
+    never written to, so starting a log on a large history costs nothing. Files may be added to them later.
+    Appended rows are taken back by listing them in the table ``withdrawn``, which all reads here leave out.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, order_by: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, order_by: Sequence[str]):
+        super().__init__(spark, path, schema, key)
+        self.withdrawn = Journal(spark, f"{path}_withdrawn", self.schema)
         self.order_by = order_by
         self._origin = f"{path}/_origin"
 
     def adopt(self, dataset: str) -> None:
         """Make ``dataset`` the oldest rows of a new log. Does nothing if it is absent or the log has rows."""
         found = folders.matching(self.spark, dataset)
-        if found and not folders.exists(self.spark, self._origin) and not self.versions():
+        if found and not folders.exists(self.spark, self._origin) and not self.has(0):
             folders.write_text(self.spark, self._origin, found[0])
 
     def adopted(self) -> DataFrame:
@@ -35,6 +39,21 @@ class AppendLog(Table):
             return self.read([])
         return self.spark.read.schema(self.schema).parquet(folders.literal(folders.read_text(self.spark, self._origin)))
 
+    def read(self, versions: Iterable[int] | None = None) -> DataFrame:
+        """The rows that the given versions, by default all, appended and that still stand."""
+        rows = super().read(versions)
+        if self.withdrawn.has(0):
+            rows = rows.join(lookup_side(self.withdrawn.read().select("id")), "id", "left_anti")
+        return rows
+
+    def progress(self) -> dict[str, int]:
+        """How far the log has come. A job that follows it notes this beside its own result."""
+        return {"appends": self.next_version(), "withdrawals": self.withdrawn.next_version()}
+
+    def changes(self, since: dict, until: dict) -> tuple[range, range]:
+        """The versions of the log and of ``withdrawn`` that lie between two states of ``progress``."""
+        return tuple(range(since.get(name, 0), until[name]) for name in ("appends", "withdrawals"))
+
     def history(self) -> DataFrame:
         """All rows, adopted and appended."""
         return self.adopted().select(*self.schema.names).unionByName(self.read())
@@ -45,20 +64,27 @@ class AppendLog(Table):
         Choose ``version`` before looking at what the log holds. A competing run then makes this commit fail,
         instead of both storing the same rows.
         """
-        newest = self.latest() if self.versions() else self.adopted()
-        highest = newest.agg(F.max("id")).first()[0]
-        numbered = assign_ids(rows, self.order_by, start=max(highest or 0, 0) + 1)
-        if not numbered.isEmpty():
-            self.commit(numbered, version)
+        before, adopted = self.notes(version - 1), self.adopted()
+        files = hashlib.sha256("\n".join(sorted(adopted.inputFiles())).encode()).hexdigest()
+        highest = before.get("highest_id", 0)
+        if files != before.get("adopted_files"):
+            highest = max(highest, adopted.agg(F.max("id")).first()[0] or 0)
+        # Sorting looks at its input twice.
+        numbered = assign_ids(checkpoint(rows), self.order_by, start=highest + 1)
+        if added := numbered.count():
+            self.add(numbered, version, {"highest_id": highest + added, "adopted_files": files})
 
 
 def measurement_log(spark: SparkSession, out_dir: str) -> AppendLog:
-    """The measurement history in ``out_dir``. Appended rows also say which response they came from."""
-    schema = f"{SCHEMAS['measurements']}, poll_id bigint, response_id bigint, pos int"
-    return AppendLog(spark, f"{out_dir}/measurements", schema, order_by=("poll_id", "response_id", "pos"))
+    """The measurement history in ``out_dir``. Appended rows also say which response they came from.
+
+    ``whole_poll`` marks the rows that stand only as long as their poll has no malformed body.
+    """
+    schema = f"{SCHEMAS['measurements']}, poll_id bigint, response_id bigint, pos int, whole_poll boolean"
+    return AppendLog(spark, f"{out_dir}/measurements", schema, "response_id", ("poll_id", "response_id", "pos"))
 
 
 def station_log(spark: SparkSession, out_dir: str) -> AppendLog:
     """The station log in ``out_dir``. Appended rows also say which listing entry they came from."""
     schema = f"{SCHEMAS['stations']}, poll_id bigint, loc_pos int"
-    return AppendLog(spark, f"{out_dir}/stations", schema, order_by=("poll_id", "loc_pos"))
+    return AppendLog(spark, f"{out_dir}/stations", schema, "poll_id", ("poll_id", "loc_pos"))

@@ -7,6 +7,7 @@ loaded: the measurements and stations that they appended, and the newest edition
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airshed.sources import folders
 from airshed.sources.geojson import read_boundary_files
@@ -39,9 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if folders.exists(spark, folder):
         if name == "boundary_files":
             return read_boundary_files(spark, folder)
-        loaded = Table(spark, folder, SCHEMAS[name])
-        if loaded.versions():
-            return _LOGS[name](spark, data_dir).history().to(loaded.schema) if name in _LOGS else loaded.latest()
+        if name in _LOGS:
+            if (log := _LOGS[name](spark, data_dir)).has(0):
+                return log.history().to(StructType.fromDDL(SCHEMAS[name]))
+        elif (loaded := Table(spark, folder, SCHEMAS[name])).versions():
+            return loaded.latest()
     path = table_path(spark, data_dir, name)
     return spark.read.load(folders.literal(path), path.rpartition(".")[2], SCHEMAS[name], **_READ_OPTIONS)
 

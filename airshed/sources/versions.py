@@ -5,14 +5,16 @@ a version whole or not at all, and nothing is ever overwritten or deleted. Like
 Structured Streaming, this needs a file system on which renaming is atomic.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Iterable
+from bisect import bisect_left
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airshed.runtime import checkpoint, small_table
+from airshed.runtime import small_table
 from airshed.sources import folders
 
 
@@ -38,97 +40,100 @@ class Table:
         return folders.exists(self.spark, self._folder(version))
 
     def commit(
-        self, rows: DataFrame, version: int | None = None, file_format: str = "parquet", gather: bool = True
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        file_format: str = "parquet",
+        gather: bool = True,
+        notes: dict | None = None,
     ) -> int:
         """Store ``rows`` as a new version and return its number. Of two runs after one number, one fails.
 
         ``gather`` shuffles each partition into few files, but splits one that is too large for a task.
+        ``notes`` are a few facts in JSON, which become visible together with the rows.
         """
         version = self.next_version() if version is None else version
-        folders.rename_new(self.spark, self._stage(rows, file_format, gather), self._folder(version))
+        self._finish(self._stage(rows, file_format, gather), version, notes)
         return version
 
+    def notes(self, version: int) -> dict:
+        """The notes of a version. Before the first there are none."""
+        return json.loads(folders.read_text(self.spark, f"{self._folder(version)}/_notes.json")) if version >= 0 else {}
+
     def read(self, versions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given versions together, by default of all."""
         return self._scan([self._folder(number) for number in (self.versions() if versions is None else versions)])
 
     def latest(self) -> DataFrame:
         """The rows of the newest version."""
-        return self.read(self.versions()[-1:])
-
-    def partitions(self, names: set[str]) -> DataFrame:
-        """The rows that all versions hold in the named partitions."""
-        return self._scan(self._partition_folders(names))
-
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """Those of the checkpointed ``rows`` whose ``key`` is in no version yet.
-
-        Where keys rise with time, as request ids do, their range lets Parquet skip nearly all of the table.
-        """
-        if not self.versions():
-            return rows
-        known = self.read().where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
-        return rows.join(known.select(key).distinct(), key, "left_anti")
+        return self.read(range(self.next_version())[-1:])
 
     def _stage(self, rows: DataFrame, file_format: str = "parquet", gather: bool = True) -> str:
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(*(f"`{name}`" for name in self.schema.names))
         if self.partition_by and gather:
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.save(staging, file_format, partitionBy=self.partition_by)
         return staging
 
-    def _partition_folders(self, names: set[str] | None) -> list[str]:
-        written = folders.matching(self.spark, self.path, f"version=*/{self.partition_by}=*")
-        return [path for path in sorted(written, key=_version_of) if names is None or path.rpartition("=")[2] in names]
+    def _finish(self, staging: str, version: int, notes: dict | None) -> None:
+        if notes:
+            folders.write_text(self.spark, f"{staging}/_notes.json", json.dumps(notes))
+        folders.rename_new(self.spark, staging, self._folder(version))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _scan(self, paths: list[str], *more: str) -> DataFrame:
         if not paths:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(folders.literal, paths)).select(*self.schema.names)
+        return reader.parquet(*map(folders.literal, paths)).select(*(f"`{name}`" for name in self.schema.names), *more)
 
 
-class MergedTable(Table):
-    """A partitioned table in which a version replaces only the partitions that it holds.
+class Journal(Table):
+    """A table whose versions count from 0 without a gap, so that the newest is found without listing them all."""
 
-    A merge therefore costs as much as the days or months it touches, however long the history is.
-    """
+    def next_version(self) -> int:
+        """The number after that of the newest version, by doubling and halving."""
+        limit = 1
+        while self.has(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2, limit - 1, key=lambda version: not self.has(version))
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str = "day"):
-        super().__init__(spark, path, schema, partition_by)
+    def versions(self) -> list[int]:
+        """The numbers of the finished versions, in rising order."""
+        return list(range(self.next_version()))
 
-    def current(self, names: set[str] | None = None) -> DataFrame:
-        """The present rows of the named partitions, by default of all."""
-        newest = {path.rpartition("=")[2]: path for path in self._partition_folders(names)}
-        return self._scan(list(newest.values()))
 
-    def partition_names(self) -> set[str]:
-        """The partitions that any version has written."""
-        return {path.rpartition("=")[2] for path in self._partition_folders(None)}
+class KeyedJournal(Journal):
+    """Versions that add up, in which rows are looked up by a number ``key`` that mostly rises, as request ids do.
 
-    def replace(self, names: set[str], rows: DataFrame, version: int) -> None:
-        """Commit ``rows`` as the new content of their partitions. Named ones that get no row become empty."""
-        staging = self._stage(rows)
-        for name in names:
-            folders.create(self.spark, f"{staging}/{self.partition_by}={name}")
-        folders.rename_new(self.spark, staging, self._folder(version))
+    Each version notes the highest key so far. A lookup opens only the versions since its lowest key was reached.
+    """
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(their present rows, changes)``."""
-        touched = set()
-        if self.versions():
-            changes = checkpoint(changes)
-            touched = partitions_of(changes, self.partition_by)
-        self.replace(touched, combine(self.current(touched), changes), version)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str):
+        super().__init__(spark, path, schema)
+        self.key = key
 
+    def add(self, rows: DataFrame, version: int | None = None, notes: dict | None = None) -> None:
+        """Commit the checkpointed ``rows``."""
+        version = self.next_version() if version is None else version
+        keys = rows.agg(F.max(self.key)).first()[0], self.notes(version - 1).get("highest_key", -(2**63))
+        self.commit(rows, version, notes={"highest_key": max(key for key in keys if key is not None), **(notes or {})})
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key lies between the lowest and the highest of the checkpointed ``rows``."""
+        versions = range(self.next_version())
+        low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
+        if low is None:
+            return self.read([])
+        first = bisect_left(versions, low, key=lambda version: self.notes(version)["highest_key"])
+        return self.read(versions[first:]).where(F.col(self.key).between(low, high))
 
-def partitions_of(rows: DataFrame, column: str) -> set[str]:
-    """The distinct days or months in ``column``, spelled as in folder names."""
-    return {row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of the checkpointed ``rows`` whose key is in no version yet."""
+        return rows.join(self.near(rows).select(self.key).distinct(), self.key, "left_anti") if self.has(0) else rows
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None, gather: bool = True) -> DataFrame:
@@ -145,11 +150,5 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(folders.literal(max(written, key=_version_of)))
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The present rows of the ``MergedTable`` at ``path``."""
-    schema = spark.read.parquet(folders.literal(path)).drop("version").schema
-    return MergedTable(spark, path, schema, partition_by=schema.names[-1]).current()
-
-
 def _version_of(path: str) -> int:
     return int(path.rpartition("/version=")[2].partition("/")[0])

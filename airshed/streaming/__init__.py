@@ -3,7 +3,7 @@
 A job ``stream_*(spark, data_dir, out_dir)`` takes in what has landed since its last run and returns its
 table. The function beside it returns a ``Feed``, which can also be started to run without end.
 
-No row is ever too late, so there are no watermarks. State that is bounded, such as one row per zone or
-per sensor, lives in Spark's state store. State that grows with the history lives in the stored table,
-partitioned by day or month, and a batch reads only the partitions that it touches.
+No row is ever too late, so there are no watermarks. State lives in the stored table itself, partitioned by day or
+month. A batch reads only the partitions that it touches and writes only the rows that it changes, so it costs no
+more after a million batches than after a thousand.
 """

@@ -14,7 +14,7 @@ from airshed.sources.versions import Table
 class Feed:
     """A stream, the table that it keeps current, and how to ``store`` a batch and to ``read`` the result.
 
-    ``store(batch, number)`` must commit at most one version of the table, with the batch's number, and do so
+    ``store(batch, number)`` must commit exactly one version of the table, with the batch's number, and do so
     last. After a stop Spark offers the unfinished batch again, and it is skipped if that version exists.
     """
 
@@ -27,7 +27,7 @@ class Feed:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``, or without one stop when none is left."""
         progress = f"{self.table.path}_checkpoint"
-        if self.table.versions() and not folders.exists(self.table.spark, progress):
+        if self.table.has(0) and not folders.exists(self.table.spark, progress):
             raise FileExistsError(f"{self.table.path} holds versions that this stream did not write.")
         writer = self.stream.writeStream.outputMode(self.output_mode).option("checkpointLocation", progress)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

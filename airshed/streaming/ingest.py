@@ -1,7 +1,5 @@
 """Ingesting responses as they land."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +8,8 @@ from airshed.plans.ingest.measurements import polled_rows
 from airshed.runtime import checkpoint, lookup_side, output_folder
 from airshed.sources.logs import measurement_log
 from airshed.sources.schemas import SCHEMAS
-from airshed.sources.tables import read_table, stream_table, table_path
-from airshed.sources.versions import Table
+from airshed.sources.tables import PAYLOAD_TABLES, stream_table, table_path
+from airshed.sources.versions import KeyedJournal
 from airshed.streaming.feed import Feed
 
 
@@ -22,33 +20,38 @@ def stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out_dir = output_folder(spark, out_dir)
     measurement_log(spark, out_dir).adopt(table_path(spark, data_dir, "measurements"))
-    responses = stream_table(spark, data_dir, "latest_payloads")
-    return ingest_feed(responses, lambda: read_table(spark, data_dir, "location_payloads"), out_dir).catch_up()
+    return ingest_feed(*(stream_table(spark, data_dir, name) for name in PAYLOAD_TABLES), out_dir).catch_up()
 
 
-def ingest_feed(responses: DataFrame, read_listings: Callable[[], DataFrame], out_dir: str) -> Feed:
-    """Turn a stream of raw responses into measurements, taking each response once however often it lands.
+def ingest_feed(listings: DataFrame, responses: DataFrame, out_dir: str) -> Feed:
+    """Turn two streams of raw payloads into measurements, taking each response once however often it lands.
 
-    ``read_listings`` is called for every batch, and a poll's listing must land before its responses. A stream
+    A poll's listing must land before its responses, and each batch begins by taking in the new ones. A stream
     cannot wait for a poll to be complete, so a malformed response is set aside alone, with its body, in
     ``<out_dir>/malformed_responses``. That is a batch's last step; the append before it is safe to repeat.
     """
     spark = responses.sparkSession
-    log = measurement_log(spark, out_dir)
-    set_aside = Table(spark, f"{out_dir}/malformed_responses", SCHEMAS["latest_payloads"])
+    log, listed = measurement_log(spark, out_dir), _listings_feed(listings, out_dir)
+    set_aside = KeyedJournal(spark, f"{out_dir}/malformed_responses", SCHEMAS["latest_payloads"], "response_id")
 
     def store(batch: DataFrame, number: int) -> None:
+        listed.start().awaitTermination()
         version = log.next_version()
         parsed = checkpoint(parse_responses(batch))
-        listings = checkpoint(parse_listings(_of_same_polls(read_listings(), parsed)))
-        log.append(measurement_rows(listings, log.unseen(parsed, "response_id")), version)
-        malformed = set_aside.unseen(parsed.where("state = 'malformed'").select("response_id"), "response_id")
-        set_aside.commit(batch.join(lookup_side(malformed), "response_id").distinct(), number)
+        rows = measurement_rows(listed.table.near(parsed), log.unseen(parsed))
+        log.append(rows.withColumn("whole_poll", F.lit(False)), version)
+        malformed = set_aside.unseen(parsed.where("state = 'malformed'").select("response_id"))
+        set_aside.add(checkpoint(batch.join(lookup_side(malformed), "response_id").distinct()), number)
 
     return Feed(responses, set_aside, store, lambda: polled_rows(log))
 
 
-def _of_same_polls(listings: DataFrame, responses: DataFrame) -> DataFrame:
-    """The listings of the responses' polls. Poll ids rise with time, so their range skips most old files."""
-    in_range = F.col("poll_id").between(*responses.agg(F.min("poll_id"), F.max("poll_id")).first())
-    return listings.where(in_range).join(responses.select("poll_id").distinct(), "poll_id", "left_semi")
+def _listings_feed(listings: DataFrame, out_dir: str) -> Feed:
+    """Parse each listing once, into a table in which a batch finds those of its polls without reading the rest."""
+    spark = listings.sparkSession
+    table = KeyedJournal(spark, f"{out_dir}/parsed_listings", parse_listings(listings).schema, "poll_id")
+
+    def store(batch: DataFrame, number: int) -> None:
+        table.add(checkpoint(parse_listings(table.unseen(batch))), number)
+
+    return Feed(listings, table, store, table.read)

@@ -15,11 +15,12 @@ from airshed.operators.readings import (
     with_position,
 )
 from airshed.runtime import checkpoint, output_folder
+from airshed.sources.merged import MergedTable
 from airshed.sources.tables import stream_table
-from airshed.sources.versions import MergedTable, Table, partitions_of
 from airshed.streaming.feed import Feed
 
 _SESSIONS = "station_name string, first_at timestamp_ntz, last_at timestamp_ntz, n_readings bigint, month date"
+_STATION_BUCKETS = 4
 
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,16 +34,12 @@ def distinct_readings_feed(measurements: DataFrame, out_dir: str) -> Feed:
     The table is its own memory, so a copy is recognised however long after the first it arrives.
     """
     readings = with_day(having(measurements, *READING).select(*READING, "value", "unit"))
-    table = Table(measurements.sparkSession, f"{out_dir}/distinct_readings", readings.schema, partition_by="day")
+    table = MergedTable(measurements.sparkSession, f"{out_dir}/distinct_readings", readings.schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        unseen = batch.distinct()
-        if table.versions():
-            unseen = checkpoint(unseen)
-            unseen = unseen.subtract(table.partitions(partitions_of(unseen, "day")))
-        table.commit(unseen, number)
+        table.merge(batch.distinct(), lambda stored, landed: landed.subtract(stored), number)
 
-    return Feed(readings, table, store, lambda: table.read().drop("day"))
+    return Feed(readings, table, store, lambda: table.current().drop("day"))
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,14 +48,14 @@ def stream_latest_readings(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def latest_readings_feed(measurements: DataFrame, out_dir: str) -> Feed:
-    """Upsert the series that a batch touched. An older reading that arrives late replaces nothing."""
-    newest = _newest(with_position(finite_readings(measurements, *READING)))
-    table = Table(measurements.sparkSession, f"{out_dir}/latest_readings", newest.schema)
+    """Upsert the series that a batch touched. An older reading that arrives late replaces nothing.
 
-    def store(changed: DataFrame, number: int) -> None:
-        table.commit(_newest(table.latest().unionByName(changed)), number)
-
-    return Feed(newest, table, store, table.latest, output_mode="update")
+    Spark's state store knows each series' newest reading, so a batch does not have to read the table.
+    """
+    bucket = F.pmod(F.hash("station_name"), F.lit(_STATION_BUCKETS))
+    newest = _newest(with_position(finite_readings(measurements, *READING))).withColumn("bucket", bucket)
+    table = MergedTable(measurements.sparkSession, f"{out_dir}/latest_readings", newest.schema, "bucket", SERIES)
+    return Feed(newest, table, table.upsert, lambda: table.current().drop("bucket"), output_mode="update")
 
 
 def stream_humidity_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,16 +76,17 @@ def humidity_pairs_feed(measurements: DataFrame, out_dir: str) -> Feed:
         "day",
     )
     means = {name: F.try_divide(f"total_{name}", f"n_{name}") for name in names}
-    table = MergedTable(measurements.sparkSession, f"{out_dir}/humidity_moments", parts.withColumns(means).schema)
+    schema, paired = parts.withColumns(means).schema, "n_humidity > 0 AND n_pm25 > 0"
+    table = MergedTable(measurements.sparkSession, f"{out_dir}/humidity_moments", schema, "day", MOMENT, paired)
+    sums = [F.sum(f"{kind}_{name}").alias(f"{kind}_{name}") for kind in ("n", "total") for name in names]
 
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = (F.sum(f"{kind}_{name}").alias(f"{kind}_{name}") for kind in ("n", "total") for name in names)
-        return stored.drop(*means).unionByName(changes).groupBy(*MOMENT, "day").agg(*sums).withColumns(means)
+    def by_moment(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*MOMENT, "day").agg(*sums).withColumns(means)
 
-    def read() -> DataFrame:
-        return having(table.current(), *names).select(*MOMENT, *names, "n_humidity", "n_pm25")
+    def store(batch: DataFrame, number: int) -> None:
+        table.merge(by_moment(batch), lambda stored, changes: by_moment(stored.unionByName(changes)), number)
 
-    return Feed(parts, table, lambda batch, number: table.merge(batch, add, number), read)
+    return Feed(parts, table, store, lambda: table.current().select(*MOMENT, *names, "n_humidity", "n_pm25"))
 
 
 def stream_station_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -112,11 +110,11 @@ def station_sessions_feed(measurements: DataFrame, out_dir: str, max_gap_hours:
             F.max("measured_at").alias("last_at"),
             F.count("*").alias("n_readings"),
         ).drop("slot")
-        if months := table.partition_names():
+        if months := table.partition_names(number):
             spans = checkpoint(spans)
             (first,) = spans.selectExpr(f"trunc(date(min(first_at) - INTERVAL {max_gap_hours} HOURS), 'month')").first()
             months = {month for month in months if first and month >= first.isoformat()}
-        sessions = merge_spans(table.current(months).drop("month").unionByName(spans), max_gap_hours)
+        sessions = merge_spans(table.before(number, months).drop("month").unionByName(spans), max_gap_hours)
         table.replace(months, sessions.selectExpr("*", "trunc(date(last_at), 'month') AS month"), number)
 
     return Feed(having(measurements, *MOMENT).select(*MOMENT), table, store, lambda: table.current().drop("month"))

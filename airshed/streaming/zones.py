@@ -5,16 +5,25 @@ from pyspark.sql import functions as F
 
 from airshed.functions.risk import risk_score
 from airshed.functions.times import hour_start
-from airshed.functions.values import finite_or_null
+from airshed.operators.ordered import WHOLE
 from airshed.operators.readings import plausible_pm25, with_hour
-from airshed.operators.zones import tag_with_wards, with_advice, with_risk, zoned
-from airshed.plans.zones.risk import hourly_zone_means
-from airshed.runtime import output_folder
+from airshed.operators.zones import pooled_count, ward_totals, with_advice, with_risk, zoned
+from airshed.runtime import checkpoint, output_folder
+from airshed.sources.merged import MergedTable
 from airshed.sources.tables import read_table, stream_table
-from airshed.sources.versions import MergedTable, Table
+from airshed.sources.versions import Table
 from airshed.streaming.feed import Feed
 
-_ALERTS = "zone_name string, hour_start timestamp_ntz, avg_pm25 double, level string, previous_level string"
+_ZONE_RISK = (
+    "zone_name string, n_readings bigint, avg_pm25 double, avg_wind double, risk_score double, level string, "
+    "n_pm25 bigint, total_pm25 double, n_wind bigint, total_wind double"
+)
+_ZONE_HOURS = (
+    "zone_name string, hour_start timestamp_ntz, avg_pm25 double, level string, previous_level string, "
+    "hour bigint, n_readings bigint, total double, month date"
+)
+# The first hour of the year 9999. Each zone has an empty row there, whose previous level is the zone's newest.
+_END_OF_TIME = 70_380_768
 _WINDOWS = (
     "zone_name string, window_start timestamp_ntz, window_end timestamp_ntz, "
     "n_readings bigint, avg_pm25 double, max_pm25 double, risk_score double, total double, month date"
@@ -27,17 +36,23 @@ def stream_zone_risk(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def zone_risk_feed(measurements: DataFrame, wards: DataFrame, out_dir: str) -> Feed:
-    """Running means per zone. The state is one row per zone, and each batch stores all of them."""
-    value = finite_or_null("value")
-    zones = tag_with_wards(measurements, wards).groupBy("zone_name")
-    means = zones.agg(
-        F.count("*").alias("n_readings"),
-        F.avg(F.when(F.expr("pollutant = 'pm25'"), value)).alias("avg_pm25"),
-        F.avg(F.when(F.expr("pollutant = 'wind_speed'"), value)).alias("avg_wind"),
-    )
-    rated = with_advice(means).drop("color", "advice")
-    table = Table(measurements.sparkSession, f"{out_dir}/live_zone_risk", rated.schema)
-    return Feed(rated, table, table.commit, table.latest, output_mode="complete")
+    """Running means per zone. The table is one row per zone, with its counts and totals, and each batch stores all."""
+    table = Table(measurements.sparkSession, f"{out_dir}/live_zone_risk", _ZONE_RISK)
+    sums, means = {"n_readings": F.sum("n_rows")}, {}
+    for name, pollutant in (("pm25", "pm25"), ("wind", "wind_speed")):
+        sums[f"n_{name}"] = pooled_count(f"pollutant = '{pollutant}'")
+        sums[f"total_{name}"] = F.expr(f"sum(IF(pollutant = '{pollutant}', total, NULL))")
+        means[f"avg_{name}"] = F.try_divide(f"total_{name}", f"n_{name}")
+
+    def store(batch: DataFrame, number: int) -> None:
+        zones = ward_totals(batch, wards, "pollutant").groupBy("zone_name")
+        totals = zones.agg(*(total.alias(name) for name, total in sums.items()))
+        if number:
+            zones = totals.union(table.read([number - 1]).select(*totals.columns)).groupBy("zone_name")
+            totals = zones.agg(*(F.sum(name).alias(name) for name in sums))
+        table.commit(with_advice(totals.withColumns(means)), number)
+
+    return Feed(measurements, table, store, lambda: table.latest().drop(*list(sums)[1:]))
 
 
 def stream_zone_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,7 +65,8 @@ def zone_windows_feed(measurements: DataFrame, wards: DataFrame, out_dir: str, h
 
     A batch is added up by hour before it is spread over the windows, so no reading is copied 24 times.
     """
-    table = MergedTable(measurements.sparkSession, f"{out_dir}/zone_windows", _WINDOWS, partition_by="month")
+    keys = ("zone_name", "window_start")
+    table = MergedTable(measurements.sparkSession, f"{out_dir}/zone_windows", _WINDOWS, "month", keys)
     sums = [F.sum("n_readings").alias("n_readings"), F.sum("total").alias("total"), F.max("max_pm25").alias("max_pm25")]
 
     def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -64,17 +80,14 @@ def zone_windows_feed(measurements: DataFrame, wards: DataFrame, out_dir: str, h
 
     def store(batch: DataFrame, number: int) -> None:
         changes = (
-            batch.groupBy("zone_name", "hour")
-            .agg(*sums)
+            _zone_hours(batch, wards)
             .selectExpr("*", f"explode(sequence(hour - {hours - 1}, hour)) AS first")
             .withColumns({"window_start": hour_start("first"), "window_end": hour_start(F.col("first") + hours)})
             .selectExpr("*", "trunc(date(window_start), 'month') AS month")
         )
         table.merge(changes.drop("hour", "first"), add, number)
 
-    readings = tag_with_wards(with_hour(plausible_pm25(measurements, "measured_at")), zoned(wards))
-    parts = readings.selectExpr("zone_name", "hour", "1L AS n_readings", "value AS total", "value AS max_pm25")
-    return Feed(parts, table, store, lambda: table.current().drop("total", "month"))
+    return Feed(measurements, table, store, lambda: table.current().drop("total", "month"))
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,23 +96,48 @@ def stream_risk_alerts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def risk_alerts_feed(measurements: DataFrame, wards: DataFrame, out_dir: str) -> Feed:
-    """The state is one mean per zone and hour, which grows with the calendar and not with the readings.
+    """The table holds every zone and hour with the level before it, and shows those in which the level changed.
 
-    Each batch derives the alerts from it afresh, so a late reading can add, change or withdraw one.
+    A batch goes over a zone's hours from the earliest that it touches, so a late reading can add, change or withdraw
+    an alert. The first stored row from there on knows the level that came before, however long ago that was.
     """
-    table = Table(measurements.sparkSession, f"{out_dir}/risk_alerts", _ALERTS)
-
-    def store(hourly: DataFrame, number: int) -> None:
-        table.commit(level_changes(hourly), number)
+    alert, keys = "n_readings > 0 AND level IS DISTINCT FROM previous_level", ["zone_name", "hour"]
+    table = MergedTable(measurements.sparkSession, f"{out_dir}/risk_alerts", _ZONE_HOURS, "month", keys, alert)
 
-    return Feed(hourly_zone_means(measurements, wards), table, store, table.latest, output_mode="complete")
+    def store(batch: DataFrame, number: int) -> None:
+        changes = checkpoint(_zone_hours(batch, wards).drop("max_pm25"))
+        earliest = changes.groupBy("zone_name").agg(F.min("hour").alias("earliest"))
+        if months := table.partition_names(number):
+            (first,) = changes.select(F.trunc(hour_start(F.min("hour")).cast("date"), "month")).first()
+            months = {month for month in months if first and month >= first.isoformat()}
+        stored = table.before(number, months).join(earliest, "zone_name").where("hour >= earliest")
+        ends = earliest.selectExpr("zone_name", f"{_END_OF_TIME}L AS hour", "0L AS n_readings", "0D AS total")
+        table.upsert(_revised_hours(stored, changes.unionByName(ends)), number)
+
+    return Feed(measurements, table, store, lambda: table.current().drop("hour", "n_readings", "total", "month"))
+
+
+def _zone_hours(measurements: DataFrame, wards: DataFrame) -> DataFrame:
+    totals = ward_totals(with_hour(plausible_pm25(measurements, "measured_at")), zoned(wards), "hour")
+    return totals.groupBy("zone_name", "hour").agg(
+        pooled_count().alias("n_readings"), F.sum("total").alias("total"), F.max("high").alias("max_pm25")
+    )
 
 
-def level_changes(hourly: DataFrame) -> DataFrame:
-    """The ``hourly_zone_means`` whose level differs from that of the zone's last hour with data."""
-    previous = F.lag("level").over(Window.partitionBy("zone_name").orderBy("hour"))
-    changes = with_risk(hourly).withColumn("previous_level", previous).where("level IS DISTINCT FROM previous_level")
-    return changes.select("zone_name", hour_start("hour").alias("hour_start"), "avg_pm25", "level", "previous_level")
+def _revised_hours(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The hours that gain readings or another previous level. ``stored`` starts at each zone's earliest change."""
+    old = stored.select(*changes.columns, F.struct("n_readings", "previous_level").alias("old"))
+    hours = old.unionByName(changes, allowMissingColumns=True).groupBy("zone_name", "hour")
+    summed = hours.agg(*(F.sum(name).alias(name) for name in ("n_readings", "total")), F.max("old").alias("old"))
+    in_order = Window.partitionBy("zone_name").orderBy("hour")
+    first_old = F.first("old", ignorenulls=True).over(WHOLE.window(["zone_name"], "hour"))
+    return (
+        with_risk(summed.withColumn("avg_pm25", F.try_divide("total", "n_readings")))
+        .withColumn("previous_level", F.coalesce(F.lag("level").over(in_order), first_old["previous_level"]))
+        .where("struct(n_readings, previous_level) IS DISTINCT FROM old")
+        .withColumn("hour_start", hour_start("hour"))
+        .selectExpr("*", "trunc(date(hour_start), 'month') AS month")
+    )
 
 
 def _inputs(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame, str]:

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from airshed.operators.payloads import parse_responses
 from airshed.plans.history.cleaning import validate_measurements
 from airshed.plans.history.revisions import compact_history, merge_measurements
 from airshed.plans.history.summaries import update_daily_summary
@@ -12,10 +13,12 @@ from airshed.plans.ingest.stations import ingest_station_sample, upsert_station_
 from airshed.sources.logs import measurement_log, station_log
 from airshed.sources.tables import read_table
 from airshed.sources.versions import read_published
+from airshed.streaming.ingest import stream_ingest
 from airshed.streaming.stations import stream_distinct_readings
 from tests.support import (
     Stop,
     at,
+    frame,
     listing,
     location,
     reading,
@@ -63,6 +66,60 @@ def test_each_landed_response_is_appended_exactly_once(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{out}/rejected_polls"), "poll_id", "reason") == [(2, "malformed_response")]
 
 
+@pytest.mark.parametrize("job", [ingest_measurements, update_daily_summary, merge_measurements])
+def test_a_late_malformed_body_leaves_what_a_single_run_would(spark, tmp_path, job):
+    def results(value, *days):
+        return (result(value=value, utc=day and f"2025-03-{day:02}T00:00:00Z") for day in days)
+
+    overtaken = response(1, 1, *results(10.0, 9))
+    data = write_tables(
+        tmp_path,
+        measurements=[reading(value=50.0)],
+        wards=[ward(1, "Centre", [square(80, 12.5, 1)])],
+        location_payloads=[listing(poll, location(1)) for poll in (1, 2, 3)],
+        latest_payloads=[response(2, 1, *results(20.0, 9)), response(3, 1, *results(2.0, 8, 9, 10, None))],
+    )
+    before = rows_of(job(spark, data, f"{data}/out").drop("id", "action"))
+    # The last body is deliberately cut off.
+    write_tables(tmp_path, latest_payloads=[overtaken, response(3, 1, body='{"results":[')])
+    with stopping_at(f"{data}/out/measurements_withdrawn"), pytest.raises(Stop):
+        job(spark, data, f"{data}/out")
+    after, at_once = (rows_of(job(spark, data, f"{data}/{out}").drop("id", "action")) for out in ("out", "fresh"))
+    assert before != after == at_once
+
+
+def test_what_the_stream_took_from_a_poll_is_not_withdrawn(spark, tmp_path):
+    # The last body is deliberately cut off.
+    responses = [response(1, 1, result()), response(1, 1, body="{")]
+    data = write_tables(tmp_path, location_payloads=[listing(1, location(1))], latest_payloads=responses)
+    stream_ingest(spark, data, data)
+    assert rows_of(ingest_measurements(spark, data, data), "value") == [(42,)]
+
+
+def test_ids_stay_unique_when_a_file_lands_in_the_adopted_table(spark, tmp_path):
+    data = write_tables(tmp_path, location_payloads=[listing(1, location(1))])
+    for ids in ([70], [72, 500]):
+        write_tables(tmp_path, measurements=[reading(id=n) for n in ids], latest_payloads=[response(1, 1, result())])
+        ingest_measurements(spark, data, data)
+    assert rows_of(read_table(spark, data, "measurements"), "id") == [(70,), (71,), (72,), (500,), (501,)]
+
+
+@pytest.mark.parametrize("job", [merge_measurements, ingest_station_sample, upsert_station_registry])
+def test_a_rerun_with_nothing_new_writes_nothing(spark, tmp_path, job):
+    polls = {"location_payloads": [listing(1, location(1))], "latest_payloads": [response(1, 1, result())]}
+    data, out = write_tables(tmp_path, measurements=[reading()], stations=[], **polls), tmp_path / "out"
+    first = rows_of(job(spark, data, str(out)).drop("action"))
+    written = set(out.rglob("*"))
+    assert first and rows_of(job(spark, data, str(out)).drop("action")) == first
+    assert set(out.rglob("*")) == written
+
+
+def test_a_body_cannot_pass_by_closing_the_envelope_itself(spark):
+    # A deliberately crafted body.
+    crafted = response(1, 1, body='{"results":[]}],"closed":true} <html>')
+    assert rows_of(parse_responses(frame(spark, [crafted], "latest_payloads")), "state") == [("malformed",)]
+
+
 def test_responses_wait_for_a_listing_that_lands_after_them(spark, tmp_path):
     data = land(tmp_path, location_payloads=[], latest_payloads=[response(1, 1, result())])
     assert ingest_measurements(spark, data, data).isEmpty()

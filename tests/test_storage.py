@@ -5,10 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql.types import StructType
 
 from airshed.operators.numbering import assign_ids
 from airshed.runtime import output_folder, shared_folder, small_table
-from airshed.sources.versions import MergedTable, Table, publish, read_merged, read_published
+from airshed.sources.merged import MergedTable, open_merged, read_merged
+from airshed.sources.versions import Journal, KeyedJournal, Table, publish, read_published
 from tests.support import Stop, rows_of, stopping_at
 
 
@@ -48,13 +50,43 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, tmp_path):
     schema, first, second = "n int, day date", date(2025, 1, 1), date(2025, 1, 2)
     table = MergedTable(spark, f"{tmp_path}/days", schema)
     for version, rows in enumerate([[(1, first), (2, second)], [(3, second)]]):
-        table.merge(small_table(spark, rows, schema), lambda stored, changes: stored.union(changes), version)
+        table.merge(small_table(spark, rows, schema), lambda stored, changes: changes.subtract(stored), version)
     assert rows_of(table.current()) == [(1, first), (2, second), (3, second)]
     assert [folder.name for folder in (tmp_path / "days/version=1").glob("day=*")] == ["day=2025-01-02"]
     table.replace({str(second)}, small_table(spark, [], schema), version=2)
     assert rows_of(read_merged(spark, table.path)) == [(1, first)]
 
 
+def test_upserts_write_what_changed_and_keep_the_layers_few(spark, tmp_path):
+    schema, first, second = "key int, value int, day date", date(2025, 1, 1), date(2025, 1, 2)
+    table = MergedTable(spark, f"{tmp_path}/rows", schema, keys=["key"])
+    table.upsert(small_table(spark, [(key, 0, first) for key in range(100, 200)], schema), 0)
+    for version in range(1, 19):
+        table.upsert(small_table(spark, [(version % 3, version, second)], schema), version)
+        assert table.read([version]).count() == (1 if version % 8 else 3)
+    assert table.notes(18)["layers"] == {str(first): [[0, 1]], str(second): [[8, 8], [16, 8], [17, 1], [18, 1]]}
+    unused = open_merged(spark, table.path).superseded()
+    present = read_merged(spark, table.path)
+    assert len(unused) == 14 and not any(folder in file for folder in unused for file in present.inputFiles())
+    assert rows_of(present, "key", "value") == [(0, 18), (1, 16), (2, 17), *((key, 0) for key in range(100, 200))]
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 1024, 5000])
+def test_the_newest_version_is_found_in_a_few_probes(count):
+    journal, probes = Journal(None, "anywhere", StructType()), []
+    journal.has = lambda version: probes.append(version) or version < count
+    assert journal.next_version() == count
+    assert len(probes) <= 2 * count.bit_length() + 1
+
+
+def test_a_lookup_opens_only_the_versions_since_its_lowest_key(spark, tmp_path):
+    journal = KeyedJournal(spark, f"{tmp_path}/ids", "id bigint", "id")
+    for keys in ([1, 2], [3], [], [10, 12], [4], [20]):
+        journal.add(small_table(spark, [(key,) for key in keys], "id bigint"))
+    assert rows_of(journal.unseen(spark.range(4, 11))) == [(key,) for key in range(5, 10)]
+    assert all("version=5" in file for file in journal.near(spark.range(13, 30)).inputFiles())
+
+
 def test_output_goes_to_the_shared_folder_unless_the_caller_names_one(spark):
     assert output_folder(spark, "/somewhere/") == "/somewhere"
     assert output_folder(spark, None).startswith(shared_folder(spark))

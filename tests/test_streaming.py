@@ -22,6 +22,8 @@ from tests.support import (
     response,
     result,
     rows_of,
+    square,
+    ward,
     write_tables,
 )
 
@@ -50,6 +52,33 @@ def test_batches_and_restarts_change_nothing(spark, tmp_path, name):
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "rows_written"),
+    [
+        ("stream_risk_alerts", "risk_alerts", 2),
+        ("stream_zone_windows", "zone_windows", 24),
+        ("stream_latest_readings", "latest_readings", 1),
+        ("stream_humidity_pairs", "humidity_moments", 1),
+        ("stream_distinct_readings", "distinct_readings", 1),
+    ],
+)
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, tmp_path, name, table, rows_written):
+    earlier = [reading(f"S{n % 40}", value=20.0 + 25 * (n % 2), time=at(-n)) for n in range(300)]
+    data = write_tables(tmp_path, measurements=earlier, wards=[ward(1, "Centre", [square(80, 12.5, 1)])])
+    JOBS[name](spark, data, f"{data}/out")
+    write_tables(tmp_path, measurements=[reading("S1", value=90.0, time=at(1))])
+    assert_same_rows(JOBS[name](spark, data, f"{data}/out").toArrow(), defined(data, name))
+    assert spark.read.parquet(f"{data}/out/{table}/version=1").count() == rows_written
+
+
+def test_alerts_look_across_gaps_of_months_and_are_withdrawn(spark, tmp_path):
+    data = write_tables(tmp_path, wards=[ward(1, "Centre", [square(80, 12.5, 1)])])
+    for days, value in [(0, 20.0), (200, 90.0), (100, 80.0), (-100, 10.0)]:
+        write_tables(tmp_path, measurements=[reading(value=value, time=at(days=days))])
+        alerts = JOBS["stream_risk_alerts"](spark, data, f"{data}/out")
+    assert rows_of(alerts, "avg_pm25", "level", "previous_level") == [(10, "Low", None), (80, "High", "Low")]
+
+
 def test_a_malformed_response_is_set_aside_once_and_spares_its_poll(spark, tmp_path):
     # An error page made up for the test.
     broken = response(1, 1, body="<html>502</html>")
