@@ -3,7 +3,8 @@
 Each ward is laid over a grid. A cell wholly inside it matches without any geometry, a cell wholly outside
 is left out, and a cell on its border keeps the few edges that pass through it. A point has exactly one
 cell, so it needs one hash lookup however detailed the boundaries are (Patel and DeWitt, "Partition based
-spatial-merge join", 1996).
+spatial-merge join", 1996). Wards of very different sizes get grids of their own, and the outermost cells of
+every grid reach to infinity. So a stray vertex far away affects no other ward, and its own only a little.
 
 A point is inside a ring if a ray going east crosses the ring an odd number of times (Hormann and Agathos,
 "The point in polygon problem for arbitrary polygons", 2001). The ray need not be followed beyond the point's
@@ -13,23 +14,27 @@ point. For the edges in lower cells that number is counted in advance.
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.domain import Box
 from airshed.operators.readings import having_finite
-from airshed.operators.wards import ward_edges
+from airshed.operators.wards import ward_edges, with_coordinates
 from airshed.runtime import lookup_side
 
-# The grid is the finest power of two, in degrees, that gives a ward about this many cells at most.
-_CELLS_PER_WARD = 200
+# A ward is about this many cells across. Grids differ by powers of _GRID_RATIO, so that few are in use.
+_CELLS_ACROSS = 12
+_GRID_RATIO = 8
 _FINEST_CELL = 2.0**-20
 
 # The bytes that a ring takes in each of its cells, besides the zone's name, and that an edge takes.
 _RING_BYTES = 144
 _EDGE_BYTES = 56
 
-_RING = ["ward_id", "zone_name", "polygon_no", "ring_no"]
+_RING = ["ward_id", "zone_name", "_cell_deg", "polygon_no", "ring_no"]
+_CELL = ["_cell_deg", "_cell_x", "_cell_y"]
 
 # Whether the ray crosses edge e; null if the point lies on the edge.
 _CROSSES = """
@@ -53,67 +58,95 @@ def spatial_join(points: DataFrame, wards: DataFrame, cell_deg: float | None = N
     Coordinates are planar. A point on an edge, in a hole or without finite coordinates matches nothing,
     and a point in two wards gives two rows. ``ward_id`` must be unique. The cell size changes no result.
 
-    The points are not shuffled unless the ward cells are too large to broadcast, and may be a stream.
+    The points are not shuffled unless the ward cells are too large to broadcast. Every row is tested, so reduce
+    readings to their positions first.
     """
-    cell_deg, size_bytes = _choose_grid(wards, cell_deg)
+    return candidate_cells(points, wards, cell_deg).where(_CONTAINED).select(*points.columns, "ward_id", "zone_name")
+
+
+def candidate_cells(points: DataFrame, wards: DataFrame, cell_deg: float | None = None) -> DataFrame:
+    """Each point with the wards that reach into its cell, and the ``_rings`` that it must be tested against."""
+    grids = _choose_grids(wards, cell_deg)
+    wards = with_coordinates(wards).withColumn("_cell_deg", F.expr(grids.cell_deg))
+    sizes, size_bytes = _measure_cells(wards, grids)
     return (
         having_finite(points, "lon", "lat")
-        .selectExpr("*", f"floor(lon / {cell_deg}D) AS _cell_x", f"floor(lat / {cell_deg}D) AS _cell_y")
-        .join(lookup_side(_ward_cells(wards, cell_deg), size_bytes), ["_cell_x", "_cell_y"])
-        .where(_CONTAINED)
-        .select(*points.columns, "ward_id", "zone_name")
+        .withColumn("_cell_deg", F.explode(F.lit(sizes or [1.0])))
+        .selectExpr("*", f"{grids.column('lon')} AS _cell_x", f"{grids.row('lat')} AS _cell_y")
+        .join(lookup_side(_ward_cells(wards, grids), size_bytes or 0), _CELL)
     )
 
 
-def _choose_grid(wards: DataFrame, cell_deg: float | None) -> tuple[float, float]:
-    """The cell size, and an upper bound on the bytes that ``_ward_cells`` takes with it.
+class _Grids(NamedTuple):
+    """The ``extent`` that is divided into cells, and SQL for the size of a ward's cells."""
 
-    A box of w by h touches at most (w / c + 2) * (h / c + 2) cells of size c. The three terms of that product
-    are added up over the boxes of all rings and edges, which needs only one pass although c is still open.
-    """
-    rings = (
-        ward_edges(wards)
-        .selectExpr("*", "abs(x2 - x1) AS dx", "y2 - y1 AS dy")
-        .groupBy(*_RING)
-        .agg(
-            F.expr("max(greatest(x1, x2)) - min(least(x1, x2)) AS w"),
-            F.expr("max(y2) - min(y1) AS h"),
-            F.expr("sum(dx * dy) AS edge_areas"),
-            F.expr("sum(dx + dy) AS edge_lengths"),
-            F.expr("count(*) AS n_edges"),
-        )
+    extent: Box
+    cell_deg: str = "1D"
+
+    def x(self, lon: str) -> str:
+        return f"least(greatest({lon}, {self.extent.west}D), {self.extent.east}D)"
+
+    def y(self, lat: str) -> str:
+        return f"least(greatest({lat}, {self.extent.south}D), {self.extent.north}D)"
+
+    def column(self, lon: str) -> str:
+        return f"floor({self.x(lon)} / _cell_deg)"
+
+    def row(self, lat: str) -> str:
+        return f"floor({self.y(lat)} / _cell_deg)"
+
+    def edge_cells(self) -> tuple[str, str, str, str]:
+        """The first and last column, and the first and last row, of an edge."""
+        return self.column("least(x1, x2)"), self.column("greatest(x1, x2)"), self.row("y1"), self.row("y2")
+
+
+def _choose_grids(wards: DataFrame, cell_deg: float | None) -> _Grids:
+    """The extent comes from each ward's median vertex and the scale from the median ward, which no outlier moves."""
+    lon, lat = (f"sort_array({axis})[size({axis}) DIV 2]" for axis in ("lons", "lats"))
+    side = "greatest(array_max(lons) - array_min(lons), array_max(lats) - array_min(lats))"
+    figures = [f"min({lon})", f"min({lat})", f"max({lon})", f"max({lat})", f"approx_percentile({side}, 0.5)"]
+    west, south, east, north, usual = with_coordinates(wards).where("size(lons) > 0").selectExpr(*figures).first()
+    if usual is None:
+        return _Grids(Box(0, 0, 0, 0))
+    grids = _Grids(Box(west - usual, south - usual, east + usual, north + usual))
+    if cell_deg:
+        return grids._replace(cell_deg=f"{cell_deg}D")
+    usual_cell = 2.0 ** round(math.log2(max(usual / _CELLS_ACROSS, _FINEST_CELL)))
+    width = f"{grids.x('array_max(lons)')} - {grids.x('array_min(lons)')}"
+    height = f"{grids.y('array_max(lats)')} - {grids.y('array_min(lats)')}"
+    wanted = f"greatest(greatest({width}, {height}) / {_CELLS_ACROSS}, {_FINEST_CELL}D) / {usual_cell}D"
+    return grids._replace(cell_deg=f"{usual_cell}D * pow({_GRID_RATIO}, rint(log({_GRID_RATIO}, {wanted})))")
+
+
+def _measure_cells(wards: DataFrame, grids: _Grids) -> tuple[list[float], int | None]:
+    """The cell sizes in use, and an upper bound on the bytes that ``_ward_cells`` takes."""
+    west, east, south, north = grids.edge_cells()
+    rings = ward_edges(wards, "_cell_deg").groupBy(*_RING)
+    counted = rings.agg(
+        F.expr(f"(max({east}) - min({west}) + 1) * (max({north}) - min({south}) + 1) AS ring_cells"),
+        F.expr(f"sum(({east} - {west} + 1) * ({north} - {south} + 1)) AS edge_cells"),
     )
-    ring_bytes = f"({_RING_BYTES} + coalesce(octet_length(zone_name), 0))"
-    mean_area, by_area, by_length, by_count = rings.selectExpr(
-        "avg(w * h)",
-        f"sum({ring_bytes} * w * h + {_EDGE_BYTES} * edge_areas)",
-        f"sum({ring_bytes} * (w + h) + {_EDGE_BYTES} * edge_lengths)",
-        f"sum({ring_bytes} + {_EDGE_BYTES} * n_edges)",
-    ).first()
-    if mean_area is None:
-        return 1.0, 0
-    cell_deg = cell_deg or 2.0 ** math.ceil(math.log2(max(math.sqrt(mean_area / _CELLS_PER_WARD), _FINEST_CELL)))
-    return cell_deg, by_area / cell_deg**2 + 2 * by_length / cell_deg + 4 * by_count
-
-
-def _ward_cells(wards: DataFrame, cell_deg: float) -> DataFrame:
+    size = f"sum(({_RING_BYTES} + coalesce(octet_length(zone_name), 0)) * ring_cells + {_EDGE_BYTES} * edge_cells)"
+    return counted.selectExpr("collect_set(_cell_deg)", size).first()
+
+
+def _ward_cells(wards: DataFrame, grids: _Grids) -> DataFrame:
     """One row per ward and cell that it reaches, with the ``_rings`` that matter there; null if it is all inside.
 
     A ring's ``mark`` is the number of its polygon from 1, negated for a hole.
     """
     ring = F.struct(F.expr("IF(ring_no = 0, 1, -1) * (polygon_no + 1) AS mark"), "odd_below", "edges")
     all_inside = F.expr("bool_and(ring_no = 0 AND size(edges) = 0)")
-    cells = _ring_cells(wards.repartition("ward_id"), cell_deg).groupBy("ward_id", "zone_name", "_cell_x", "_cell_y")
+    cells = _ring_cells(wards.repartition("ward_id"), grids).groupBy("ward_id", "zone_name", *_CELL)
     return cells.agg(F.when(~all_inside, F.collect_list(ring)).alias("_rings"))
 
 
-def _ring_cells(wards: DataFrame, cell_deg: float) -> DataFrame:
+def _ring_cells(wards: DataFrame, grids: _Grids) -> DataFrame:
     """One row per ring and cell that it passes through or encloses, with ``edges`` and ``odd_below``."""
-    ends = ("least(x1, x2)", "greatest(x1, x2)", "y1", "y2")
-    west, east, south, north = (f"floor({end} / {cell_deg}D)" for end in ends)
+    west, east, south, north = grids.edge_cells()
     exit_y = f"CASE WHEN _cell_x = {east} THEN double('inf') WHEN x1 > x2 THEN y1 ELSE y2 END"
     borders = (
-        ward_edges(wards)
+        ward_edges(wards, "_cell_deg")
         .selectExpr("*", f"explode(sequence({west}, {east})) AS _cell_x")
         .selectExpr("*", f"explode(sequence({south}, {north})) AS _cell_y")
         .groupBy(*_RING, "_cell_x", "_cell_y")

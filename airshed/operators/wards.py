@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.geometry import KM_PER_DEGREE, great_circle_km
@@ -10,21 +10,28 @@ from airshed.functions.polygons import box_centre, planar_area
 from airshed.operators.readings import having
 
 _VERTICES = "flatten(array_compact(flatten(array_compact(polygons))))"
+_USABLE = "v -> abs(get(v, 0) + get(v, 1)) < double('inf')"
 
 
-def ward_edges(wards: DataFrame) -> DataFrame:
-    """Every edge of every ring as ``ward_id, zone_name, polygon_no, ring_no, x1, y1, x2, y2``.
+def with_coordinates(wards: DataFrame) -> DataFrame:
+    """Add the arrays ``lons`` and ``lats`` of all vertices that have finite coordinates."""
+    axes = "named_struct('lons', transform(vertices, v -> v[0]), 'lats', transform(vertices, v -> v[1]))"
+    return wards.selectExpr("*", f"inline(transform(array(filter({_VERTICES}, {_USABLE})), vertices -> {axes}))")
+
+
+def ward_edges(wards: DataFrame, *kept: str) -> DataFrame:
+    """Every edge of every ring as ``ward_id, zone_name, polygon_no, ring_no, x1, y1, x2, y2`` and the ``kept``.
 
     Ring 0 of a polygon is its outline, and vertices without finite coordinates are skipped. Every edge points
     north, or east if it is level. So ring direction stops mattering, and two neighbours hold their common
     border as identical edges and agree on which side of it a point is.
     """
-    ring = ["ward_id", "zone_name", "polygon_no", "ring_no"]
+    ring = ["ward_id", "zone_name", *kept, "polygon_no", "ring_no"]
     ends = ", ".join(f"named_struct('y', ring[{i}][1], 'x', ring[{i}][0])" for i in ("i", "pmod(i + 1, size(ring))"))
     return (
-        wards.selectExpr("ward_id", "zone_name", "posexplode(polygons) AS (polygon_no, polygon)")
+        wards.selectExpr("ward_id", "zone_name", *kept, "posexplode(polygons) AS (polygon_no, polygon)")
         .selectExpr("*", "posexplode(polygon) AS (ring_no, ring)")
-        .selectExpr(*ring, "filter(ring, v -> abs(get(v, 0) + get(v, 1)) < double('inf')) AS ring")
+        .selectExpr(*ring, f"filter(ring, {_USABLE}) AS ring")
         .selectExpr("*", "posexplode_outer(ring) AS (i, vertex)")
         .where("i IS NOT NULL")
         .selectExpr(*ring, f"least({ends}) AS a", f"greatest({ends}) AS b")
@@ -39,6 +46,30 @@ def ward_areas(wards: DataFrame) -> DataFrame:
     return wards.select("ward_id", "zone_name", area.alias("area_km2"))
 
 
+def ward_samples(wards: DataFrame, lines: int = 16, points: int = 8) -> DataFrame:
+    """Points ``ward_id, lon, lat`` inside each ward, each with the ``area`` in square degrees that it stands for.
+
+    Every polygon is crossed by ``lines`` evenly spaced parallels, and each stretch of one that lies inside gets
+    ``points``. So the spacing follows the size of the polygon, and even a sliver has points.
+    """
+    edges = ward_edges(wards)
+    polygon = Window.partitionBy("ward_id", "polygon_no")
+    south, north = F.min("y1").over(polygon), F.max("y2").over(polygon)
+    return (
+        edges.withColumns({"south": south, "spacing": (north - south) / lines})
+        .selectExpr("*", f"explode(sequence(0, {lines - 1})) AS line")
+        .selectExpr("*", "south + (line + 0.5D) * spacing AS lat")
+        .where("y1 <= lat AND lat < y2")
+        .groupBy("ward_id", "polygon_no", "lat", "spacing")
+        .agg(F.expr("sort_array(collect_list(x1 + (x2 - x1) * (lat - y1) / (y2 - y1))) AS crossings"))
+        .selectExpr("*", "posexplode(crossings) AS (i, west)")
+        .selectExpr("*", f"(get(crossings, i + 1) - west) / {points} AS step")
+        .where("i & 1 = 0 AND step > 0")
+        .selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
+        .selectExpr("ward_id", "west + (point + 0.5D) * step AS lon", "lat", "step * spacing AS area")
+    )
+
+
 def ward_neighbours(wards: DataFrame) -> DataFrame:
     """``ward_id, neighbour`` in both directions, for the wards that have a vertex in common."""
     vertices = wards.selectExpr("ward_id", f"explode({_VERTICES}) AS vertex")

@@ -7,6 +7,7 @@ from airshed.functions.risk import risk_class, risk_level, risk_score
 from airshed.functions.values import finite_or_null
 from airshed.operators.readings import filter_parameters, having, with_position
 from airshed.operators.spatial_join import spatial_join
+from airshed.runtime import lookup_side
 
 
 def zoned(wards: DataFrame) -> DataFrame:
@@ -15,8 +16,13 @@ def zoned(wards: DataFrame) -> DataFrame:
 
 
 def tag_with_wards(measurements: DataFrame, wards: DataFrame) -> DataFrame:
-    """One row per measurement and ward that contains it, with ``lon, lat, ward_id, zone_name`` added."""
-    return spatial_join(with_position(measurements), wards)
+    """One row per measurement and ward that contains it, with ``lon, lat, ward_id, zone_name`` added.
+
+    Each distinct position is tested once, and the readings look their wards up.
+    """
+    readings = with_position(measurements)
+    places = spatial_join(readings.select("lon", "lat").distinct(), wards)
+    return readings.join(lookup_side(places), ["lon", "lat"])
 
 
 def ward_totals(measurements: DataFrame, wards: DataFrame, *keys: str) -> DataFrame:

@@ -100,9 +100,9 @@ def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_zone_means(measurements: DataFrame, wards: DataFrame) -> DataFrame:
-    """``zone_name, hour, avg_pm25`` for each zone and clock hour with plausible PM2.5. Also takes a stream."""
-    readings = tag_with_wards(with_hour(plausible_pm25(measurements, "measured_at")), zoned(wards))
-    return readings.groupBy("zone_name", "hour").agg(F.avg("value").alias("avg_pm25"))
+    """``zone_name, hour, avg_pm25`` for each zone and clock hour with plausible PM2.5."""
+    totals = ward_totals(with_hour(plausible_pm25(measurements, "measured_at")), zoned(wards), "hour")
+    return totals.groupBy("zone_name", "hour").agg(pooled_mean().alias("avg_pm25"))
 
 
 def profile_hours(hourly: DataFrame, limit: float = PM25_LIMIT) -> DataFrame:

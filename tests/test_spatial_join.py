@@ -8,7 +8,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from airshed.operators.spatial_join import spatial_join
+from airshed.operators.spatial_join import candidate_cells, spatial_join
 from airshed.runtime import small_table
 from tests.support import frame, plan_of, rows_of, square, ward
 
@@ -49,11 +49,29 @@ def test_unusable_parts_of_a_geometry_are_skipped(spark):
     assert matches(spark, [(1, 1), (5, 1)], wards) == [(1, 1, 1)]
 
 
-def test_a_stray_vertex_far_away_coarsens_the_grid_instead_of_flooding_it(spark):
+def test_wards_of_vastly_different_sizes_do_not_flood_the_grid(spark):
     wards = [ward(1, "A", [square(80, 13, 0.001)]), ward(2, "A", [[[81, 13], [81, 14], [-1e6, -1e6], [81, 13]]])]
     assert matches(spark, [(80.0005, 13.0009), (80.9, 13.5)], wards) == [(80.0005, 13.0009, 1), (80.9, 13.5, 2)]
 
 
+def test_a_stray_vertex_leaves_each_point_few_wards_and_edges_to_meet(spark):
+    def disc(x, y):
+        ring = [[x + 0.01 * math.cos(n * math.tau / 400), y + 0.01 * math.sin(n * math.tau / 400)] for n in range(400)]
+        return [*ring, ring[0]]
+
+    rings = [disc(80.11 + 0.02 * (n % 8), 12.91 + 0.02 * (n // 8)) for n in range(64)]
+    rings[45][250] = [0, 0]
+    wards = [ward(n, "A", [ring]) for n, ring in enumerate(rings)]
+    points = [(80.1 + x / 400, 12.9 + y / 400) for x in range(64) for y in range(64)]
+    cells = candidate_cells(small_table(spark, points, "lon double, lat double"), frame(spark, wards, "wards"))
+    by_point = cells.selectExpr("*", "size(flatten(_rings.edges)) AS edges").groupBy("lon", "lat")
+    met = by_point.agg({"*": "count", "edges": "sum"})
+    assert met.where("`count(1)` > 5 OR `sum(edges)` > 300").isEmpty()
+    assert met.where("`sum(edges)` > 80").count() < len(points) / 20
+    stray = [(x, y) for x, y, number in matches(spark, points[::9], wards) if number == 45]
+    assert stray and stray == [point for point in points[::9] if contains_exactly([[rings[45]]], *point)]
+
+
 vertices = st.lists(st.integers(-6, 6), min_size=2, max_size=2)
 rings = st.lists(vertices, min_size=3, max_size=8, unique_by=tuple).map(lambda ring: [*ring, ring[0]])
 shapes = st.lists(st.lists(rings, min_size=1, max_size=3), min_size=1, max_size=2)
