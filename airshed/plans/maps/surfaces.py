@@ -7,15 +7,15 @@ from airshed.domain import CITY_BOX, PM25_LIMIT, Box
 from airshed.operators.nearest import nearest_points
 from airshed.operators.readings import filter_bbox, plausible_pm25, with_day, with_position
 from airshed.operators.smoothing import harmonic_fill
-from airshed.operators.spatial_join import spatial_join
 from airshed.operators.statistics import NOISE
-from airshed.operators.wards import ward_neighbours
+from airshed.operators.wards import ward_neighbours, ward_samples
 from airshed.operators.zones import pooled_mean, ward_totals, with_risk
 from airshed.runtime import checkpoint
 from airshed.sources.tables import read_table, read_tables
 
 # A source nearer than this weighs as much as one at this distance.
 _CLOSEST_KM = 0.01
+_STEP_DEG = 0.01
 
 
 def pm25_surface(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def pm25_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_surface(read_table(spark, data_dir, "measurements")).drop("lon", "lat")
 
 
-def daily_surface(measurements: DataFrame, box: Box = CITY_BOX, step_deg: float = 0.01, k: int = 8) -> DataFrame:
+def daily_surface(measurements: DataFrame, box: Box = CITY_BOX, step_deg: float = _STEP_DEG, k: int = 8) -> DataFrame:
     """PM2.5 at the centre ``lon, lat`` of each grid cell, for each day with a reading in the box.
 
     A source is a position with its mean of the day. A cell takes the mean of its ``k`` nearest sources,
@@ -32,7 +32,7 @@ def daily_surface(measurements: DataFrame, box: Box = CITY_BOX, step_deg: float
     readings = filter_bbox(with_position(with_day(plausible_pm25(measurements, "measured_at"))), box)
     positions = readings.groupBy("day", F.col("lon").alias("near_lon"), F.col("lat").alias("near_lat"))
     sources = checkpoint(positions.agg(F.avg("value").alias("value")))
-    columns, rows = (round(extent / step_deg) for extent in (box.east - box.west, box.north - box.south))
+    columns, rows = _grid_shape(box, step_deg)
     first_lon, first_lat = (round(corner + step_deg / 2, 12) for corner in (box.west, box.south))
     grid = (
         sources.select("day")
@@ -60,21 +60,45 @@ def ward_daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return surface_by_ward(daily_surface(measurements), wards)
 
 
-def surface_by_ward(surface: DataFrame, wards: DataFrame, limit: float = PM25_LIMIT) -> DataFrame:
-    """Per day and ward that contains a point of the ``daily_surface``: its mean, risk and share over the limit.
+def surface_by_ward(
+    surface: DataFrame, wards: DataFrame, limit: float = PM25_LIMIT, box: Box = CITY_BOX, step_deg: float = _STEP_DEG
+) -> DataFrame:
+    """For every ward and every day of a ``daily_surface``: its mean, risk and share of area over the limit.
 
-    Points weigh by area and not by where sensors happen to be. ``nearest_km`` says how close the nearest
-    measurement was. Wards smaller than a cell need a finer surface.
+    The surface is read at points all over the ward, between the four grid points around each and level beyond the
+    outermost. So places weigh by area and not by where sensors happen to be. ``nearest_km`` says how close a
+    measurement came to those grid points. A ward without an area has no points and null figures.
     """
-    days = spatial_join(surface, wards).groupBy("ward_id", "zone_name", "day")
-    return with_risk(
-        days.agg(
-            F.count("*").alias("n_points"),
-            F.avg("pm25").alias("avg_pm25"),
-            F.expr(f"count_if(pm25 > {limit + NOISE}D) / count(*) AS share_over"),
+    columns, rows = _grid_shape(box, step_deg)
+    samples = wards.select("ward_id", "zone_name").join(ward_samples(wards), "ward_id", "left")
+    for axis, degrees, origin, count in (("x", "lon", box.west, columns), ("y", "lat", box.south, rows)):
+        place = f"least(greatest(({degrees} - {origin}D) / {step_deg}D - 0.5D, 0), {count - 1})"
+        samples = samples.selectExpr("*", f"least(int({place}), {count - 2}) AS patch_{axis}")
+        samples = samples.selectExpr("*", f"{place} - patch_{axis} AS {axis}")
+    corners = {"sw": (0, 0), "se": (1, 0), "nw": (0, 1), "ne": (1, 1)}
+    patches = (
+        surface.selectExpr("*", f"inline(array{tuple(corners.values())}) AS (east, north)")
+        .groupBy("day", F.expr("grid_x - east AS patch_x"), F.expr("grid_y - north AS patch_y"))
+        .agg(
+            *(F.expr(f"max(IF(east = {x} AND north = {y}, pm25, NULL)) AS {name}") for name, (x, y) in corners.items()),
             F.min("nearest_km").alias("nearest_km"),
         )
     )
+    read = samples.join(patches, ["patch_x", "patch_y"]).selectExpr(
+        "*", "(1 - y) * ((1 - x) * sw + x * se) + y * ((1 - x) * nw + x * ne) AS pm25"
+    )
+    return with_risk(
+        read.groupBy("ward_id", "zone_name", "day").agg(
+            F.count("area").alias("n_points"),
+            F.expr("round(sum(area * pm25) / sum(area), 9) AS avg_pm25"),
+            F.expr(f"sum(IF(pm25 > {limit + NOISE}D, area, 0)) / sum(area) AS share_over"),
+            F.expr("min(IF(area IS NULL, NULL, nearest_km)) AS nearest_km"),
+        )
+    )
+
+
+def _grid_shape(box: Box, step_deg: float) -> tuple[int, int]:
+    return round((box.east - box.west) / step_deg), round((box.north - box.south) / step_deg)
 
 
 def ward_pm25_fill(spark: SparkSession, data_dir: str) -> DataFrame:
