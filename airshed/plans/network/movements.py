@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airshed.functions.geometry import great_circle_km
 from airshed.operators.ordered import BEFORE, Scan, running
 from airshed.operators.readings import MOMENT, filter_bbox, having, with_day, with_position
+from airshed.runtime import checkpoint
 from airshed.sources.tables import read_table
 
 
@@ -20,21 +21,37 @@ def daily_movements(measurements: DataFrame, wobble_km: float = 0.05) -> DataFra
     A fix is the position in the city box that was last stored for a moment. A step from one fix to the next
     counts for the day on which it ends, and is a move if it is longer than ``wobble_km``. ``movement`` is
     ``fixed``, ``wobbling`` without a move, ``moved`` with one, or ``mobile`` with more.
+
+    Stations that share a name report from several places over the same period. Either the day's moves keep going
+    back and forth between a few places, or two of its moments were each reported from places apart. Such a day is
+    ``shared_name`` and has no distance.
     """
     placed = filter_bbox(with_position(having(measurements, *MOMENT)))
-    fixes = placed.groupBy(*MOMENT).agg(F.max_by("lon", "id").alias("lon"), F.max_by("lat", "id").alias("lat"))
+    spread_km = great_circle_km(F.min("lon"), F.min("lat"), F.max("lon"), F.max("lat"))
+    fixes = placed.groupBy(*MOMENT).agg(
+        F.max_by("lon", "id").alias("lon"), F.max_by("lat", "id").alias("lat"), (spread_km > wobble_km).alias("split")
+    )
     previous = Scan(F.max, F.struct("measured_at", "lon", "lat"), BEFORE)
-    movement = """
-        CASE WHEN n_moves > 1 THEN 'mobile' WHEN n_moves = 1 THEN 'moved'
-             WHEN distance_km > 0 THEN 'wobbling' ELSE 'fixed' END AS movement"""
-    return (
-        with_day(running(fixes, ["station_name"], "measured_at", {"previous": previous}))
+    steps = (
+        with_day(running(checkpoint(fixes), ["station_name"], "measured_at", {"previous": previous}))
         .withColumn("step_km", great_circle_km("previous.lon", "previous.lat", "lon", "lat"))
-        .groupBy("station_name", "day")
-        .agg(
-            F.count("*").alias("n_fixes"),
-            F.expr("coalesce(sum(step_km), 0) AS distance_km"),
-            F.expr(f"count_if(step_km > {wobble_km}D) AS n_moves"),
-        )
-        .selectExpr("*", movement)
+        .selectExpr("*", f"step_km > {wobble_km}D AS is_move")
+    )
+    # Places are cells of about 100 m, of which the city box has 100,000.
+    arrivals, departures = (
+        f"collect_set(IF(is_move, floor({end}lon * 1000) * 1000000 + floor({end}lat * 1000), NULL))"
+        for end in ("", "previous.")
+    )
+    days = steps.groupBy("station_name", "day").agg(
+        F.count("*").alias("n_fixes"),
+        F.expr("coalesce(sum(step_km), 0) AS km"),
+        F.count_if("is_move").alias("n_moves"),
+        F.count_if("split").alias("n_split"),
+        F.expr(f"size(array_union({arrivals}, {departures})) AS n_places"),
     )
+    shared = "n_split > 1 OR n_moves > 1 AND n_places <= greatest(2, n_moves / 2)"
+    movement = f"""
+        CASE WHEN {shared} THEN 'shared_name' WHEN n_moves > 1 THEN 'mobile' WHEN n_moves = 1 THEN 'moved'
+             WHEN km > 0 THEN 'wobbling' ELSE 'fixed' END AS movement"""
+    distance = f"IF({shared}, NULL, km) AS distance_km"
+    return days.selectExpr("station_name", "day", "n_fixes", distance, "n_moves", movement)
