@@ -1,7 +1,5 @@
 """Contiguous polluted areas, found on a grid and so regardless of ward borders."""
 
-import itertools
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,18 +44,16 @@ def find_hotspots(measurements: DataFrame, limit: float = PM25_LIMIT) -> DataFra
 
 
 def _lowest_cells(xs: pd.Series, ys: pd.Series) -> pd.Series:
-    return pd.Series([_flood(x, y) for x, y in zip(xs, ys)])
+    return pd.Series([_first_of_region(x, y) for x, y in zip(xs, ys)])
 
 
-def _flood(x: np.ndarray, y: np.ndarray) -> list[int]:
+def _first_of_region(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """For each of one day's sorted cells, the index of the first cell of its region."""
-    cells = list(zip(x.tolist(), y.tolist()))
-    region = dict.fromkeys(cells)
-    for first, start in enumerate(cells):
-        waiting = [start]
-        while waiting:
-            cell = waiting.pop()
-            if cell in region and region[cell] is None:
-                region[cell] = first
-                waiting += itertools.product(*((index - 1, index, index + 1) for index in cell))
-    return list(region.values())
+    x, y, first = x - x.min() + 1, y - y.min() + 1, np.arange(len(x))
+    grid = np.full((x.max() + 2, y.max() + 2), -1)
+    grid[x, y] = first
+    around = np.stack([grid[x + east, y + north] for east in (-1, 0, 1) for north in (-1, 0, 1)])
+    around = np.where(around < 0, first, around)
+    while not np.array_equal(lower := first[first[around].min(axis=0)], first):
+        first = lower
+    return first

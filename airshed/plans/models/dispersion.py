@@ -1,7 +1,7 @@
 """How each day's wind moves a zone's risk away from its usual level.
 
-Wind thins out the pollution inside a zone, and it swaps air between zones. The sensors report wind speed
-but no direction, so air is taken to cross a border equally often from every side.
+Wind thins out the pollution inside a zone, and it swaps air between zones. Only wind speeds are used,
+so air is taken to cross a border equally often from every side.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,21 +24,25 @@ def wind_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disperse(measurements: DataFrame, wards: DataFrame, mixing_hours: float = 0.25) -> DataFrame:
-    """One row per zone and day with wind data and with readings in the zone or next to it.
+    """One row per zone and day with readings in the zone or next to it.
 
     ``usual_pm25`` is the zone's mean over all days, and ``dilution`` the factor by which the day's
     ``wind_speed`` changes it. Within ``mixing_hours`` the wind replaces ``exchanged_share`` of the zone's air
     by its neighbours', in which they measured ``inflow_pm25``. The usual level already holds the usual
     exchange, so ``imported_pm25`` is only what the day brings beyond that, and may be negative.
 
-    The outcome is ``adjusted_pm25``, with its ``risk_score`` and ``level``; ``usual_level`` and
-    ``measured_pm25`` are there to compare it with. A zone that never measured PM2.5 gets the air that flows in.
+    The outcome is ``adjusted_pm25``, with its ``risk_score`` and ``level``: what wind alone would make of
+    the usual level. It is no observation, so ``usual_level`` and the day's ``measured_pm25`` and ``measured_level``
+    stand beside it. A zone that never measured PM2.5 gets the air that flows in. On a day without any wind
+    reading the adjustments are null.
     """
     days = checkpoint(_zone_days(measurements, zoned(wards)))
     zone = Window.partitionBy("zone_name")
     usual_wind = F.expr("avg(IF(measured_pm25 IS NULL, NULL, wind_speed))").over(zone)
-    gain = F.expr("coalesce(exchanged_share * (inflow_pm25 - usual_pm25 * dilution), 0)")
-    adjusted = F.expr("IF(usual_pm25 IS NULL, inflow_pm25, greatest(usual_pm25 * dilution + imported_pm25, 0))")
+    gain = F.expr("coalesce(exchanged_share * (inflow_pm25 - usual_pm25 * dilution), 0 * wind_speed)")
+    adjusted = F.expr("""
+        CASE WHEN usual_pm25 IS NULL THEN inflow_pm25
+             WHEN dilution IS NOT NULL THEN greatest(usual_pm25 * dilution + imported_pm25, 0) END""")
     return (
         days.join(_inflow(days, zoned(wards), mixing_hours), ["zone_name", "day"], "full")
         .withColumn("wind_speed", F.coalesce("wind_speed", "border_wind"))
@@ -47,6 +51,7 @@ def disperse(measurements: DataFrame, wards: DataFrame, mixing_hours: float = 0.
         .withColumn("imported_pm25", gain - F.avg(gain).over(zone))
         .withColumns({"adjusted_pm25": adjusted, "risk_score": risk_score(adjusted)})
         .withColumns({"level": risk_level("risk_score"), "usual_level": risk_level(risk_score("usual_pm25"))})
+        .withColumn("measured_level", risk_level(risk_score("measured_pm25")))
         .drop("border_wind")
     )
 
@@ -55,7 +60,7 @@ def _zone_days(measurements: DataFrame, wards: DataFrame) -> DataFrame:
     """Each zone's daily PM2.5 and wind. A zone without wind readings takes the mean of the others."""
     readings = having(filter_parameters(measurements, ["pm25", "wind_speed"]), "measured_at")
     readings = readings.withColumn("value", standard_value("pollutant", "value", "unit")).where("value >= 0")
-    days = (
+    return (
         ward_totals(with_day(readings), wards, "day", "pollutant")
         .groupBy("zone_name", "day")
         .agg(
@@ -64,7 +69,6 @@ def _zone_days(measurements: DataFrame, wards: DataFrame) -> DataFrame:
         )
         .withColumn("wind_speed", F.coalesce("wind_speed", F.avg("wind_speed").over(Window.partitionBy("day"))))
     )
-    return having(days, "wind_speed")
 
 
 def _clearing_rate(days: DataFrame) -> float:

@@ -16,6 +16,7 @@ _PROFILES_PER_TASK = 100_000
 # One start of k-means can end in a poor grouping, so the best of a few is taken.
 _STARTS = 3
 _MAX_STARTS = 20
+_MAX_STEPS = 500
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +68,11 @@ def _k_means(profiles: DataFrame, k: int) -> DataFrame:
         return profiles.withColumn("cluster", F.lit(0))
     arranged = points.repartition(n_rows // _PROFILES_PER_TASK + 1, "station_name").sortWithinPartitions("station_name")
     points = checkpoint(arranged.withColumn("features", array_to_vector("point")))
-    fits = (KMeans(k=k, seed=seed, tol=1e-6, maxIter=500).fit(points) for seed in range(_MAX_STARTS))
+    fits = (KMeans(k=k, seed=seed, tol=1e-6, maxIter=_MAX_STEPS).fit(points) for seed in range(_MAX_STARTS))
     complete = list(itertools.islice((fit for fit in fits if sum(map(bool, fit.summary.clusterSizes)) == k), _STARTS))
     if not complete:
         raise ArithmeticError(f"No start of k-means filled all {k} clusters.")
     best = min(complete, key=lambda fit: round(fit.summary.trainingCost / n_rows, 9))
+    if best.summary.numIter >= _MAX_STEPS:
+        raise ArithmeticError(f"k-means did not settle in {_MAX_STEPS} steps.")
     return best.setPredictionCol("cluster").transform(points).select(*profiles.columns, "cluster")

@@ -33,7 +33,7 @@ def wind_pairs(measurements: DataFrame) -> DataFrame:
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin the wind chart to a random sample that can be drawn and in which every station appears."""
-    return sample_per_station(wind_pairs(read_table(spark, data_dir, "measurements")))
+    return sample_per_station(checkpoint(wind_pairs(read_table(spark, data_dir, "measurements"))))
 
 
 def sample_per_station(pairs: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
