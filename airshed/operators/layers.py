@@ -26,6 +26,30 @@ def choropleth_classes(stats: DataFrame, column: str, bins: int = 6) -> DataFram
     return stats.withColumn("color_class", F.when(value.isNotNull(), F.least(position, F.lit(bins - 1)).cast("int")))
 
 
+def choropleth_legend(layer: DataFrame, column: str, bins: int = 6) -> DataFrame:
+    """Each ``color_class`` of a ward layer with its edges and its numbers of wards and zones, even if it is empty.
+
+    Equal values get a scale of one unit around them. A layer without a value has no legend.
+    """
+    counts = [
+        f"named_struct('n_wards', count_if(color_class = {n}), "
+        f"'n_zones', bigint(size(collect_set(IF(color_class = {n}, zone_name, NULL)))))"
+        for n in range(bins)
+    ]
+    scale = layer.where("color_class IS NOT NULL").selectExpr(
+        f"min({column}) - IF(min({column}) = max({column}), 0.5D, 0) AS low",
+        f"max({column}) + IF(min({column}) = max({column}), 0.5D, 0) AS high",
+        f"array({', '.join(counts)}) AS classes",
+    )
+    classes = scale.where("low IS NOT NULL").selectExpr("*", "posexplode(classes) AS (color_class, counts)")
+    return classes.selectExpr(
+        "color_class",
+        f"low + color_class * (high - low) / {bins} AS lower_edge",
+        f"IF(color_class = {bins - 1}, high, low + (color_class + 1) * (high - low) / {bins}) AS upper_edge",
+        "counts.*",
+    )
+
+
 def cluster_points(points: DataFrame, zooms: Sequence[int] = range(19), cell_px: int = 80) -> DataFrame:
     """Count the points in square screen cells: ``zoom, cell_x, cell_y, n_markers`` and the mean ``lat, lon``.
 

@@ -99,5 +99,10 @@ def paired_series(wide: DataFrame, x: str = "wind_speed", y: str = "pm25") -> Da
 
 def predictor_pairs(measurements: DataFrame, predictors: Sequence[str], y: str = "pm25") -> DataFrame:
     """The pairs of several predictors with ``y``, as ``station_name, measured_at, predictor, x, y``."""
-    wide = having(pivot_readings(measurements, [y, *predictors]), y).withColumnRenamed(y, "y")
-    return having(wide.unpivot([*MOMENT, "y"], list(predictors), "predictor", "x"), "x")
+    return stacked_pairs(pivot_readings(measurements, [y, *predictors]), predictors, y)
+
+
+def stacked_pairs(wide: DataFrame, predictors: Sequence[str], y: str = "pm25") -> DataFrame:
+    """The ``predictor_pairs`` of moments that are pivoted already."""
+    moments = having(wide, y).withColumnRenamed(y, "y")
+    return having(moments.unpivot([*MOMENT, "y"], list(predictors), "predictor", "x"), "x")

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from airshed.functions.labels import pm25_label, risk_labels, station_label
 from airshed.functions.values import finite_or_null
-from airshed.operators.layers import choropleth_classes, cluster_points
+from airshed.operators.layers import choropleth_classes, choropleth_legend, cluster_points
 from airshed.operators.readings import sensor_points
 from airshed.operators.zones import attach_zone_stats, with_advice, zone_conditional_means, zone_mean, zoned
 from airshed.runtime import checkpoint, output_folder
 from airshed.sources.geojson import write_point_features, write_ward_features
 from airshed.sources.tables import read_table, read_tables
+from airshed.sources.versions import publish
 
 logger = logging.getLogger(__name__)
 
 # The GeoJSON properties of the risk map, and the columns that fill them.
 RISK_PROPERTIES = {"Risk": "risk_label", "PM25": "pm25_label", "Wind": "wind_label", "Action": "action"}
+# The captions of the two legends, by the column that they explain.
+_CAPTIONS = {"avg_value": "Average PM2.5 (µg/m³)", "risk_score": "Health Risk Score (Based on Indian AQI Standards)"}
 
 
 def pollution_map_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,11 +36,12 @@ def pollution_layer(means: DataFrame, wards: DataFrame, flag_missing: bool = Fal
 
 
 def write_pollution_layer(means: DataFrame, wards: DataFrame, out_dir: str) -> DataFrame:
-    """Publish the ``pollution_layer`` of checkpointed ``means``, and return it without its geometry."""
+    """Publish the ``pollution_layer`` of checkpointed ``means`` with its legend, and return it without its geometry."""
     if means.isEmpty():
         logger.warning("No PM2.5 measurement lies in any ward; the zone layer has no data.")
     layer = pollution_layer(means, wards)
     write_ward_features(layer, f"{out_dir}/pollution_zones", {name: name for name in ("current_pm25", "color_class")})
+    _write_legend(layer, "avg_value", f"{out_dir}/pollution_legend")
     return layer.select("ward_id", "zone_name", "avg_value", "color_class", "current_pm25")
 
 
@@ -64,6 +68,11 @@ def marker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_points(sensor_points(read_table(spark, data_dir, "measurements")))
 
 
+def write_marker_clusters(measurements: DataFrame, out_dir: str) -> None:
+    """Publish the clusters of the marker layer, in a folder for each zoom level."""
+    publish(cluster_points(sensor_points(measurements)), f"{out_dir}/marker_clusters", partition_by="zoom")
+
+
 def risk_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the health-risk layer, and publish it as GeoJSON in ``<out_dir>/risk_zones``."""
     measurements, wards = read_tables(spark, data_dir, "measurements", "wards")
@@ -82,10 +91,16 @@ def risk_layer(means: DataFrame, wards: DataFrame, flag_missing: bool = False) -
 
 
 def write_risk_layer(means: DataFrame, wards: DataFrame, out_dir: str) -> DataFrame:
-    """Publish the ``risk_layer`` of checkpointed ``means``, and return it without its geometry."""
+    """Publish the ``risk_layer`` of checkpointed ``means`` with its legend, and return it without its geometry."""
     if means.isEmpty():
         logger.warning("No measurement lies in any ward; the risk layer has no data.")
     layer = risk_layer(means, wards)
     write_ward_features(layer, f"{out_dir}/risk_zones", RISK_PROPERTIES | {"color_class": "color_class"})
+    _write_legend(layer, "risk_score", f"{out_dir}/risk_legend")
     figures = ["avg_pm25", "avg_wind", "risk_score", "level", "color_class"]
     return layer.select("ward_id", "zone_name", *figures, *RISK_PROPERTIES.values())
+
+
+def _write_legend(layer: DataFrame, column: str, path: str) -> None:
+    legend = choropleth_legend(layer, column)
+    publish(legend.select("color_class", F.lit(_CAPTIONS[column]).alias("caption"), *legend.columns[1:]), path)

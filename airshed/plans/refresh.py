@@ -2,6 +2,7 @@
 
 import functools
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from airshed.operators.readings import pivot_readings
 from airshed.operators.zones import zone_conditional_means, zoned
 from airshed.plans.ingest.measurements import append_polls
-from airshed.plans.maps.layers import write_marker_layer, write_pollution_layer, write_risk_layer
+from airshed.plans.maps.layers import write_marker_clusters, write_marker_layer, write_pollution_layer, write_risk_layer
+from airshed.plans.weather.fits import write_bands
 from airshed.plans.weather.reports import REPORT_PARAMETERS, write_humidity_report, write_weather_report
 from airshed.runtime import checkpoint, output_folder
 from airshed.sources.logs import measurement_log
 from airshed.sources.tables import read_table
-from airshed.sources.versions import Table
+from airshed.sources.versions import Table, read_published
 
 logger = logging.getLogger(__name__)
 
@@ -37,17 +39,18 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
-def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None, overlays: bool = True) -> DataFrame:
     """Ingest the new polls, rebuild both maps and both weather reports, and return their headline figures.
 
     Each stage ends by storing its figures in ``<out_dir>/figures/<stage>`` under the number of the refresh.
     If a stage fails, ``StageFailed`` names it, and the next call takes up the same refresh at that stage.
+    Without ``overlays``, the marker clusters and the charts' confidence bands are left out.
 
     Returns one row per ``report`` and ``item``, with its ``value``: the rows that polls have added and the rows
     in all, the number of markers, each zone's PM2.5 mean and risk score, and every column of the two reports.
     """
     out_dir = output_folder(spark, out_dir)
-    refresh = _Refresh(spark, data_dir, out_dir)
+    refresh = _Refresh(spark, data_dir, out_dir, measurement_log(spark, out_dir).history, overlays)
     figures = {name: Table(spark, f"{out_dir}/figures/{name}", "item string, value double") for name in STAGES}
     refresh_no = figures[STAGES[-1]].next_version()
     for name in STAGES:
@@ -62,6 +65,22 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return functools.reduce(DataFrame.unionByName, reports)
 
 
+def publish_overlays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the maps and charts of the stored history with their legends, marker clusters and confidence bands.
+
+    Nothing is ingested, and everything comes from one reading of the history. Returns the legends by ``layer``.
+    """
+    out_dir = output_folder(spark, out_dir)
+    refresh = _Refresh(spark, data_dir, out_dir, lambda: read_table(spark, data_dir, "measurements"), overlays=True)
+    for name in STAGES[1:]:
+        getattr(refresh, name)()
+    pollution, risk = (
+        read_published(spark, f"{out_dir}/{legend}").select(F.lit(layer).alias("layer"), "*")
+        for layer, legend in (("pollution_map_zones", "pollution_legend"), ("risk_map", "risk_legend"))
+    )
+    return pollution.union(risk)
+
+
 @dataclass
 class _Refresh:
     """The stages. Each writes its output and returns its figures.
@@ -73,6 +92,8 @@ class _Refresh:
     spark: SparkSession
     data_dir: str
     out_dir: str
+    read_history: Callable[[], DataFrame]
+    overlays: bool
 
     def ingest_measurements(self) -> DataFrame:
         append_polls(self.spark, self.data_dir, self.out_dir)
@@ -83,6 +104,8 @@ class _Refresh:
         return _per_zone(write_pollution_layer(means, self._wards, self.out_dir), "avg_value")
 
     def pollution_map_markers(self) -> DataFrame:
+        if self.overlays:
+            write_marker_clusters(self._history, self.out_dir)
         return _per_column(write_marker_layer(self._history, self.out_dir).selectExpr("count(*) AS rows"))
 
     def risk_map(self) -> DataFrame:
@@ -92,11 +115,13 @@ class _Refresh:
         return _per_column(write_humidity_report(self._wide, self.out_dir))
 
     def weather_report(self) -> DataFrame:
+        if self.overlays:
+            write_bands(self._wide, self.out_dir)
         return _per_column(write_weather_report(self._wide, self.out_dir))
 
     @functools.cached_property
     def _history(self) -> DataFrame:
-        return measurement_log(self.spark, self.out_dir).history()
+        return self.read_history()
 
     @functools.cached_property
     def _wards(self) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.domain import WEATHER
 from airshed.operators.bootstrap import fit_band
 from airshed.operators.huber import huber_fits
-from airshed.operators.readings import MOMENT, predictor_pairs
+from airshed.operators.readings import MOMENT, predictor_pairs, stacked_pairs
 from airshed.operators.statistics import NOISE, linear_fit
+from airshed.runtime import checkpoint
 from airshed.sources.tables import read_table
+from airshed.sources.versions import publish
 
 # The predictors whose charts show a fitted line.
 CHARTED = ("humidity", "temperature")
@@ -27,6 +29,13 @@ def fit_confidence_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_band(predictor_pairs(read_table(spark, data_dir, "measurements"), CHARTED), "predictor", MOMENT)
 
 
+def write_bands(wide: DataFrame, out_dir: str) -> None:
+    """Publish the band of each chart beside its line, as ``<predictor>_chart/band``."""
+    bands = checkpoint(fit_band(stacked_pairs(wide, CHARTED), "predictor", MOMENT))
+    for name in CHARTED:
+        publish(bands.where(f"predictor = '{name}'").drop("predictor"), f"{out_dir}/{name}_chart/band")
+
+
 def robust_weather_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit PM2.5 against humidity and temperature so that spikes and error codes do not pull the lines."""
     pairs = predictor_pairs(read_table(spark, data_dir, "measurements"), CHARTED)

@@ -16,7 +16,7 @@ from airshed.operators.statistics import line_columns, linear_fit, summary_colum
 from airshed.operators.zones import ward_totals
 from airshed.runtime import checkpoint, output_folder, small_table
 from airshed.sources.tables import read_table, read_tables
-from airshed.sources.versions import publish
+from airshed.sources.versions import Table, publish
 
 logger = logging.getLogger(__name__)
 
@@ -61,7 +61,8 @@ def weather_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def write_weather_report(wide: DataFrame, out_dir: str) -> DataFrame:
     """Publish ``temperature_chart``, ``wind_chart`` and ``weather_summary``, and return their headline row.
 
-    ``wide`` is read several times, so checkpoint it. A chart is skipped if one of its parameters is absent.
+    ``wide`` is read several times, so checkpoint it. A chart is skipped if one of its parameters is absent,
+    unless an older version of it would then pass for current; that is replaced by an empty one.
     """
     line = line_columns("temperature", "pm25")
     overall = checkpoint(
@@ -78,11 +79,14 @@ def write_weather_report(wide: DataFrame, out_dir: str) -> DataFrame:
         logger.warning("The history holds nothing to report on; the summary is empty and there are no charts.")
     elif missing:
         logger.warning("The history has no readings of %s; charts that need them are skipped.", ", ".join(missing))
-    if not {"pm25", "temperature"} & set(missing):
-        publish(paired_series(wide, "temperature"), f"{out_dir}/temperature_chart/points")
-        publish(overall.select(*line), f"{out_dir}/temperature_chart/line")
-    if not {"pm25", "wind_speed"} & set(missing):
-        publish(paired_series(wide, "wind_speed"), f"{out_dir}/wind_chart/points")
+    for name, predictor, rows in (
+        ("temperature_chart/points", "temperature", paired_series(wide, "temperature")),
+        ("temperature_chart/line", "temperature", overall.select(*line)),
+        ("wind_chart/points", "wind_speed", paired_series(wide, "wind_speed")),
+    ):
+        chart = Table(wide.sparkSession, f"{out_dir}/{name}", rows.schema)
+        if not {"pm25", predictor} & set(missing) or chart.versions():
+            chart.commit(rows)
     publish(summary_rows(overall, SUMMARY_PARAMETERS, _SUMMARY_STATS), f"{out_dir}/weather_summary")
     names = {"n": "temp_pairs", "slope": "temp_slope", "intercept": "temp_intercept", "r2": "temp_r2"}
     return overall.drop("x_min", "x_max").withColumnsRenamed(names)

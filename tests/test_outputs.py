@@ -6,13 +6,15 @@ import math
 import pytest
 
 from airshed.plans.ingest.boundaries import load_ward_boundaries
-from airshed.plans.maps.layers import pollution_map_markers, pollution_map_zones, risk_map
-from airshed.plans.refresh import StageFailed, refresh_all
+from airshed.plans.maps.layers import marker_clusters, pollution_map_markers, pollution_map_zones, risk_map
+from airshed.plans.refresh import StageFailed, publish_overlays, refresh_all
+from airshed.plans.weather.fits import fit_confidence_band
 from airshed.plans.weather.reports import humidity_report, weather_report
 from airshed.sources.geojson import read_wards
 from airshed.sources.tables import read_table
 from airshed.sources.versions import read_published
 from tests.support import (
+    assert_same_rows,
     at,
     listing,
     location,
@@ -86,6 +88,18 @@ def test_a_chart_without_its_parameter_is_skipped(spark, tmp_path):
     summary = rows_of(read_published(spark, f"{tmp_path}/weather_summary"))
     assert summary == [("max", 60, None, 20, None), ("mean", 45, None, 15, None)]
     assert not (tmp_path / "wind_chart").exists()
+    weather_report(spark, write_tables(tmp_path / "later", measurements=[reading()]), str(tmp_path))
+    assert read_published(spark, f"{chart}/points").isEmpty()
+
+
+def test_overlays_equal_the_clusters_and_bands_of_their_own_jobs(spark, odd_dir, tmp_path):
+    publish_overlays(spark, odd_dir, str(tmp_path))
+    clusters, bands = marker_clusters(spark, odd_dir), fit_confidence_band(spark, odd_dir)
+    published = read_published(spark, f"{tmp_path}/marker_clusters").select(*clusters.columns)
+    assert_same_rows(published.toArrow(), clusters.toArrow())
+    for name in ("humidity", "temperature"):
+        expected = bands.where(f"predictor = '{name}'").drop("predictor").toArrow()
+        assert_same_rows(read_published(spark, f"{tmp_path}/{name}_chart/band").toArrow(), expected)
 
 
 def test_boundary_files_become_wards_and_the_rest_is_set_aside(spark, tmp_path):
@@ -124,6 +138,7 @@ def test_a_stopped_refresh_names_its_stage_and_resumes_there(spark, tmp_path):
     assert {("ingest_measurements", "rows_total", 4), ("risk_map", "Centre", 100)} <= set(resumed)
     outputs = ["measurements", "pollution_zones", "pollution_markers", "risk_zones", "weather_summary"]
     outputs += ["humidity_chart/line", "temperature_chart/line", "wind_chart/points"]
+    outputs += ["pollution_legend", "risk_legend", "marker_clusters", "humidity_chart/band", "temperature_chart/band"]
     assert all([folder.name for folder in (out / name).glob("version=*")] == ["version=0"] for name in outputs)
 
     assert rows_of(refresh_all(spark, data, str(out))) == resumed
