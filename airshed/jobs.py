@@ -19,12 +19,13 @@ from airshed.plans.models.weather_model import pm25_weather_model, weather_norma
 from airshed.plans.network.coverage import monitor_placement, unmonitored_wards, unplaced_positions, ward_coverage
 from airshed.plans.network.identities import station_identities
 from airshed.plans.network.movements import station_movements
-from airshed.plans.refresh import refresh_all
+from airshed.plans.refresh import publish_overlays, refresh_all
 from airshed.plans.stations.air_quality_index import station_air_quality_index
 from airshed.plans.stations.health import neighbour_check, pm25_spikes, station_completeness, stuck_sensors
 from airshed.plans.stations.series import exceedance_episodes, hourly_gap_fill, rolling_24h_pm25, station_trends
 from airshed.plans.weather.alignment import nearest_time_weather
 from airshed.plans.weather.correlations import parameter_correlations
+from airshed.plans.weather.directions import pollution_rose, pollution_source_map
 from airshed.plans.weather.fits import fit_confidence_band, robust_weather_fits, station_weather_fits
 from airshed.plans.weather.reports import (
     data_availability,
@@ -54,6 +55,7 @@ JOBS = {
         upsert_station_registry,
         load_ward_boundaries,
         refresh_all,
+        publish_overlays,
         listed_locations,
         sensor_catalog,
         location_history,
@@ -115,6 +117,8 @@ JOBS = {
         scatter_sample,
         wind_cleansing_curve,
         wind_lag_correlation,
+        pollution_rose,
+        pollution_source_map,
         pm25_weather_model,
         weather_normalized_pm25,
         pm25_forecast,

@@ -19,4 +19,5 @@ SCHEMAS = {
         f"geometry_type string, polygons {POLYGONS}"
     ),
     "boundary_files": "file_id bigint, file_name string, body string",
+    "wind_directions": "measurement_id bigint, direction_deg double",
 }

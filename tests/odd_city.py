@@ -14,16 +14,25 @@ STEP = 1 / 32
 def odd_tables() -> dict[str, list[dict]]:
     """The rows of all input tables."""
     listings, responses = _polls()
+    measurements = _regular_series() + _hot_station() + _special_readings()
     return {
-        "measurements": _regular_series() + _hot_station() + _special_readings(),
+        "measurements": measurements,
         "location_payloads": listings,
         "latest_payloads": responses,
         "stations": _stations(),
         "wards": _wards(),
         "boundary_files": _boundary_files(),
+        "wind_directions": _wind_directions(measurements),
     }
 
 
+def _wind_directions(measurements: list[dict]) -> list[dict]:
+    """Most measurements get one, also those that are no wind speeds."""
+    degrees = [0.0, 360.0, 11.25, 348.75, 90.0, 200.5, 33.0, None, math.nan, -999.0, 990.0]
+    vaned = (row for number, row in enumerate(measurements) if number % 13)
+    return [{"measurement_id": row["id"], "direction_deg": degrees[n % len(degrees)]} for n, row in enumerate(vaned)]
+
+
 def spot(x: float, y: float) -> tuple[float, float]:
     """A position in ward widths from the south-west corner of the wards."""
     return 80.125 + x * STEP, 12.875 + y * STEP

@@ -41,6 +41,7 @@ _COLUMNS = {
         polygons=pa.list_(pa.list_(pa.list_(pa.list_(_NUMBER)))),
     ),
     "boundary_files": dict(file_id=_ID, file_name=_TEXT, body=_TEXT),
+    "wind_directions": dict(measurement_id=_ID, direction_deg=_NUMBER),
 }
 UNITS = {"pm25": "µg/m³", "no2": "µg/m³", "temperature": "c", "humidity": "%", "wind_speed": "m/s", "pressure": "hpa"}
 
