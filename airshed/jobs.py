@@ -16,6 +16,7 @@ from airshed.plans.models.faults import sensor_fault_scores
 from airshed.plans.models.forecasts import exceedance_forecast, pm25_forecast
 from airshed.plans.models.profiles import station_profile_clusters
 from airshed.plans.models.weather_model import pm25_weather_model, weather_normalized_pm25
+from airshed.plans.network.calibration import sensor_calibration
 from airshed.plans.network.coverage import monitor_placement, unmonitored_wards, unplaced_positions, ward_coverage
 from airshed.plans.network.identities import station_identities
 from airshed.plans.network.movements import station_movements
@@ -94,6 +95,7 @@ JOBS = {
         monitor_placement,
         station_identities,
         station_movements,
+        sensor_calibration,
         rolling_24h_pm25,
         exceedance_episodes,
         station_trends,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.components import connected_components
+from airshed.operators.graph_equations import solve_in_memory
 from airshed.runtime import checkpoint, send_with_tasks
 
 send_with_tasks(__name__)
@@ -31,20 +32,7 @@ def _solve_gap(links: pd.DataFrame) -> pd.DataFrame:
     given = links["given"].notna().to_numpy()
     if not given.any():
         return pd.DataFrame()
-    inner = ~given
-    target = np.searchsorted(nodes, links["neighbour"][inner])
-
-    def per_node(chosen: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(source[chosen], weights, minlength=len(nodes)).astype(float)
-
-    degree, values = per_node(given | inner), np.zeros(len(nodes))
-    direction = residual = per_node(given, links["given"][given])
-    error = residual @ residual
-    enough = error * 1e-28
-    while error > enough:
-        change = degree * direction - per_node(inner, direction[target])
-        step = error / (direction @ change)
-        values, residual = values + step * direction, residual - step * change
-        error, previous = residual @ residual, error
-        direction = residual + error / previous * direction
+    target = np.searchsorted(nodes, links["neighbour"][~given])
+    known_sums = np.bincount(source[given], links["given"][given], len(nodes))
+    values = solve_in_memory(np.bincount(source), source[~given], target, 1.0, known_sums)
     return pd.DataFrame({"node": nodes, "value": values})
