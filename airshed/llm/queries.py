@@ -38,7 +38,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How surely each document is good. Nothing is learned from the ``held_out`` fifth."""
     texts = _texts(spark, data_dir)
-    trusted = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
+    trusted = read_corpus_table(spark, data_dir, "labels").where(~_held_out()).where("quality = 1")
     scored = score_quality(texts, fit_quality_model(texts.where(~_held_out()), trusted))
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)

@@ -44,11 +44,11 @@ def write_warc(
 ) -> DataFrame:
     """Archive the pages ``page_id, url, html`` in ``out_dir`` as captured at ``date``, and return the manifest.
 
-    Records are sorted by URL and id over all files. Each of about ``shards`` ranges is one task, which starts a new
-    file where the next record would take the compressed size over ``file_bytes``; a larger record gets a file to
-    itself. By default there are 32 shards, or one for every ``file_bytes`` of pages if that is more. A file is
-    written under a hidden name and renamed after its digest. It is part of the archive once a manifest lists it,
-    and the manifest appears by one rename, after all files.
+    Records are sorted over all files by URL, of which 96 bytes count, and then by id. Each of about ``shards`` ranges
+    is one task, which starts a new file where the next record would take the compressed size over ``file_bytes``; a
+    larger record gets a file to itself. By default there are 32 shards, or one for every ``file_bytes`` of pages if
+    that is more. A file is written under a hidden name and renamed after its digest. It is part of the archive once a
+    manifest lists it, and the manifest appears by one rename, after all files.
 
     Among pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is the response
     and the others revisit it. Every row makes a record, and rows that tie for the smallest id are all responses.
