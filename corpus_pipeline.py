@@ -35,9 +35,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring ``n_chars`` up to date."""
-    masked = mask_personal_data(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
+    """Replace personal data by tags. ``n_chars`` changes by as much as the text does."""
+    if "n_chars" not in docs.columns:
+        return mask_personal_data(docs)
+    length = F.zeroifnull(F.length("text"))
+    masked = mask_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,6 +66,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = f"{folder}/{name}"
-        finished = folders.matching(spark, path, "version=*")
-        docs = read_published(spark, path) if finished else publish(stage(spark, docs, sf_dir), path)
+        if not folders.matching(spark, path, "version=*"):
+            publish(stage(spark, docs, sf_dir), path)
+        docs = read_published(spark, path)
     return docs
