@@ -33,6 +33,7 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path):
     result = run(spark, data, out)
     assert bag(result, "doc_id", "text") == Counter([*clean, (500, "Write to [EMAIL] today.")])
     assert result.where("NOT round_trip OR n_chars IS DISTINCT FROM length(text)").isEmpty()
+    assert set(bag(result, "`a.b`", "version", "count", "row", "spans", "toxic")) == {("extra",) * 6}
     stored = [read_published(spark, f"{out}/{name}") for name, _ in STAGES[:-1]]
     assert [rows.count() - len(clean) for rows in stored] == [5, 2, 1, 1]
     assert all(rows.columns == docs.columns for rows in stored)
