@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.arrays import ASCII_SEPARATORS, list_array, mix, offsets_of, ranges, split_words
-from airshed.llm.frames import spare_name, with_text_columns
+from airshed.llm.frames import share, spare_name, with_text_columns
 from airshed.runtime import checkpoint
 
 _BLOCK_WORDS = 2
@@ -56,7 +56,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 
 def _search(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
-    index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(items.toArrow(), window_words))
+    index = share(docs.sparkSession, BenchmarkIndex(items.toArrow(), window_words))
     schema = "n_words long, hit_words array<int>, item_ids array<string>"
     return with_text_columns(docs, lambda texts: index.value.search(texts), schema)
 

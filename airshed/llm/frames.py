@@ -1,9 +1,11 @@
 """DataFrame steps that several corpus operators share."""
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,6 +21,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(folders.literal(f"{str(data_dir).rstrip('/')}/{name}.parquet"))
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, which executors then need not have installed."""
+
+    class WithCode:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from airshed.llm.arrays import flat_lists, list_array, offsets_of, portions, text_slices
-from airshed.llm.frames import with_text_columns
+from airshed.llm.frames import share, with_text_columns
 from airshed.llm.piece_model import CONTROL, MARKER, UNKNOWN, build_tokenizer, parse_model
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -85,7 +85,7 @@ def encode_texts(docs: DataFrame, codec: PieceCodec, round_trip: bool = False) -
     ``round_trip`` says whether that gave the text back. It does not where the model normalises the text, or where
     the text holds the marker that stands for a space. For a null text it is true.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = share(docs.sparkSession, codec)
 
     def encode(texts):
         id_lists = shared.value.encode(texts)
@@ -104,7 +104,7 @@ def decode_ids(rows: DataFrame, codec: PieceCodec) -> DataFrame:
     Control ids spell nothing. A null id or one outside the vocabulary counts as the unknown piece, and each of a
     run of byte pieces that is not valid UTF-8 becomes U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(codec)
+    shared = share(rows.sparkSession, codec)
 
     def decode(id_lists: pa.Array) -> pa.Array:
         return shared.value.decode(id_lists)
@@ -114,7 +114,7 @@ def decode_ids(rows: DataFrame, codec: PieceCodec) -> DataFrame:
 
 def check_parity(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     """Add ``parity``: whether SentencePiece itself gives the whole text the same ids. True for a null text."""
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = share(docs.sparkSession, codec)
 
     def compare(texts):
         return [shared.value.agrees(texts, shared.value.encode(texts))]

@@ -27,7 +27,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = _texts(spark, data_dir)
     chain = fit_chain(texts, read_corpus_table(spark, data_dir, "labels").where(~_held_out()))
     scored = score_toxicity(texts, chain)
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", "toxic", "category_scores")
+    return scored.select("doc_id", "toxic", "score", "category_scores", _held_out().alias("held_out"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
