@@ -38,8 +38,9 @@ def remove_repeats(docs: DataFrame, window_bytes: int = 400, max_pieces: int = 6
     places = _shared_places(texts, window_bytes)
     found = lookup_side(_repeats_by_piece(texts, places, window_bytes, max_pieces))
     covered = places.join(found, "piece").select("row", F.col("start").alias("origin"), F.inline("repeats"))
-    marked = attach(docs, _merged(covered.selectExpr("row", "origin + start AS start", "origin + end AS end")))
-    marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
+    # Repeated rows share a key, and would otherwise pile up in one window.
+    spans = covered.selectExpr("row", "origin + start AS start", "origin + end AS end").distinct()
+    marked = attach(docs, _merged(spans)).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
 
     def remainder(content):
         starts = F.array_prepend(F.col("removed_spans.end"), 0)
