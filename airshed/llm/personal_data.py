@@ -29,6 +29,7 @@ _FORMATS = {
     "context": rf"(?<![{_TOKEN}])(?=[A-Za-z./+-]*+[0-9_@])[{_TOKEN}]{{5,}}[A-Za-z0-9]",
 }
 _CUE_CHARACTERS = 64
+_SIEVE_ROWS = 2**19
 
 
 class Bootstrap(NamedTuple):
@@ -197,13 +198,8 @@ def _graph(docs: DataFrame, mentions: DataFrame, seeds: DataFrame | None, rules:
     edges = mentions.select(F.explode("patterns").alias("pattern"), "entity", "kind").groupBy("pattern", "entity")
     edges = checkpoint(edges.agg(F.count("*").alias("filled"), F.bool_or(F.col("kind") != "context").alias("is_seed")))
     frequent = edges.groupBy("pattern").agg(F.sum("filled").alias("filled"), F.count("*").alias("entities"))
-    frequent = lookup_side(frequent.where(F.col("entities") >= rules.min_support).drop("entities"))
-
-    def all_patterns(words):
-        return F.flatten(F.transform(words, lambda word, at: _patterns(F.get(words, at - 1), word)))
-
-    slots = docs.select(F.explode_outer(let(_words(F.col("text")), all_patterns)).alias("pattern"))
-    uses = slots.join(frequent, "pattern").groupBy("pattern", "filled").count()
+    frequent = frequent.where(F.col("entities") >= rules.min_support)
+    uses = frequent.join(_count_uses(docs, frequent), "pattern")
     telling = uses.where(F.col("filled") >= rules.min_slot_share * F.col("count")).select("pattern")
     graph = edges.join(lookup_side(telling), "pattern")
     if seeds is not None:
@@ -212,6 +208,23 @@ def _graph(docs: DataFrame, mentions: DataFrame, seeds: DataFrame | None, rules:
     return checkpoint(graph.select("pattern", "entity", "is_seed"))
 
 
+def _count_uses(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often each of the ``patterns``, and a few others, occurs in the corpus.
+
+    A sieve of 64 bits a row keeps most other words out of the shuffle. Its size is fixed, so it can be broadcast.
+    """
+
+    def all_patterns(words):
+        return F.flatten(F.transform(words, lambda word, at: _patterns(F.get(words, at - 1), word)))
+
+    cell = F.pmod(F.xxhash64("pattern"), F.lit(_SIEVE_ROWS)).alias("cell")
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(xxhash64(pattern), 58)))")
+    sieve = patterns.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
+    slots = docs.select(F.explode_outer(let(_words(F.col("text")), all_patterns)).alias("pattern"))
+    sifted = slots.select("pattern", cell).join(F.broadcast(sieve), "cell").where(F.col("bits").bitwiseAND(bit) != 0)
+    return sifted.groupBy("pattern").count()
+
+
 def _masked(text: Column, spans: Column) -> Column:
     def rebuilt(characters, ordered, reaches):
         def between(start, end):
