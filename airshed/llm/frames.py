@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airshed.llm.arrays import text_slices
-from airshed.runtime import lookup_side
+from airshed.runtime import checkpoint, lookup_side
 from airshed.sources import folders
 
 
@@ -84,6 +84,14 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return with_fields(docs.join(side, row_key() == F.col(key), "left"), F.col(found), names).drop(key, found)
 
 
+def large_side(rows: DataFrame) -> DataFrame:
+    """Prepare a derived table with many rows per document for a join. It is never broadcast.
+
+    As in ``lookup_side``, the checkpoint lets adaptive execution split the other side's hot keys.
+    """
+    return checkpoint(rows).hint("merge")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, not once per element of an array that it is used in."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.arrays import flat_lists, list_array, run_starts, whole_groups
 from airshed.llm.count_tree import GROUPS, CountTree, Points, count_vectors
-from airshed.llm.frames import attach, map_batches, row_key, spare_name
+from airshed.llm.frames import attach, large_side, map_batches, row_key, spare_name
 from airshed.llm.shingles import Similarity, profile_texts
 from airshed.operators.components import connected_components
 from airshed.runtime import checkpoint, lookup_side
@@ -115,7 +115,7 @@ def _points(sets: DataFrame) -> DataFrame:
     members = sets.select("set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
     holders = members.groupBy("key").count().where("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "key")))["key"].alias("shared")
-    ranked = members.join(lookup_side(holders), "key").groupBy("set_id", "size").agg(by_rarity)
+    ranked = members.join(large_side(holders), "key").groupBy("set_id", "size").agg(by_rarity)
 
     def vectors(shared: pa.Array) -> pa.Array:
         return list_array(count_vectors(*flat_lists(shared)).ravel(), GROUPS * np.arange(len(shared) + 1))
