@@ -24,6 +24,7 @@ from airshed.runtime import checkpoint, lookup_side
 # One task counts the shingles of about so much text at a time.
 _TEXT_BYTES_PER_BUCKET = 2**24
 _SEVERAL_OWNERS = 0
+_PARCELS = "bucket long, keys array<long>, values array<long>"
 
 
 class Similarity(NamedTuple):
@@ -74,18 +75,32 @@ def _private_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             chosen = np.flatnonzero(keys >> 32 < share * 2**32)
             owners = batch["owner"].to_numpy()[owners_of(offsets)[chosen]]
             keys, owners = _owner_by_key(keys[chosen].view(np.int64), owners)
-            order = np.lexsort((owners, keys % buckets))
-            keys, owners = keys[order], owners[order]
-            cuts = run_offsets(keys % buckets)
-            yield keys[cuts[:-1]] % buckets, list_array(keys, cuts), list_array(owners, cuts)
+            yield _parcels(keys, owners, buckets).columns
 
     def count_private(bucket: pa.Table) -> pa.Table:
-        _, owners = _owner_by_key(*(flat_lists(bucket[name].combine_chunks())[0] for name in ("keys", "owners")))
-        return pa.table(list(np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)), ["owner", "private"])
+        _, owners = _owner_by_key(*_unpacked(bucket))
+        return pa.table(_parcels(*np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True), buckets))
 
-    dealt = map_batches(texts.drop("row"), deal_shingles, "bucket int, keys array<long>, owners array<long>")
-    counts = dealt.groupBy("bucket").applyInArrow(count_private, "owner long, private long")
-    return counts.groupBy("owner").agg(F.sum("private").alias("private"))
+    def add_up(bucket: pa.Table) -> pa.Table:
+        sums = pa.table(_unpacked(bucket), ["owner", "count"]).group_by("owner", False).aggregate([("count", "sum")])
+        return sums.rename_columns({"count_sum": "private"})
+
+    by_shingle = map_batches(texts.drop("row"), deal_shingles, _PARCELS).groupBy("bucket")
+    by_owner = by_shingle.applyInArrow(count_private, _PARCELS).groupBy("bucket")
+    return by_owner.applyInArrow(add_up, "owner long, private long")
+
+
+def _parcels(keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Pairs as one row of two arrays for each bucket of keys. Equal values lie together, where they compress well."""
+    order = np.lexsort((values, keys % buckets))
+    keys, values = keys[order], values[order]
+    cuts = run_offsets(keys % buckets)
+    columns = [keys[cuts[:-1]] % buckets, list_array(keys, cuts), list_array(values, cuts)]
+    return pa.record_batch(columns, ["bucket", "keys", "values"])
+
+
+def _unpacked(parcels: pa.Table) -> list[np.ndarray]:
+    return [flat_lists(parcels[name].combine_chunks())[0] for name in ("keys", "values")]
 
 
 def _owner_by_key(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
