@@ -99,9 +99,11 @@ def station_sessions_feed(measurements: DataFrame, out_dir: str, max_gap_hours:
 
     All readings in one slot of ``max_gap_hours`` share a session, so a batch is first reduced to one span per
     slot. That leaves a station a few spans a day, however often it reports. Sessions are stored by the month
-    in which they end, and the months that end before a batch begins are not touched.
+    in which they end, and the months that end before a batch begins are not read. A session that is joined to an
+    earlier one, or that grows into the next month, leaves a hidden row without readings.
     """
-    table = MergedTable(measurements.sparkSession, f"{out_dir}/station_sessions", _SESSIONS, partition_by="month")
+    keys, path = ["station_name", "first_at", "month"], f"{out_dir}/station_sessions"
+    table = MergedTable(measurements.sparkSession, path, _SESSIONS, "month", keys, visible="n_readings > 0")
 
     def store(batch: DataFrame, number: int) -> None:
         slots = with_hour(batch).groupBy("station_name", F.floor(F.col("hour") / max_gap_hours).alias("slot"))
@@ -114,8 +116,13 @@ def station_sessions_feed(measurements: DataFrame, out_dir: str, max_gap_hours:
             spans = checkpoint(spans)
             (first,) = spans.selectExpr(f"trunc(date(min(first_at) - INTERVAL {max_gap_hours} HOURS), 'month')").first()
             months = {month for month in months if first and month >= first.isoformat()}
-        sessions = merge_spans(table.before(number, months).drop("month").unionByName(spans), max_gap_hours)
-        table.replace(months, sessions.selectExpr("*", "trunc(date(last_at), 'month') AS month"), number)
+        stored = table.before(number, months).where(table.visible).join(spans, "station_name", "left_semi")
+        sessions = merge_spans(stored.drop("month").unionByName(spans), max_gap_hours)
+        sessions = sessions.selectExpr("*", "trunc(date(last_at), 'month') AS month")
+        if months:
+            gone = stored.join(sessions, keys, "left_anti").withColumn("n_readings", F.lit(0))
+            sessions = sessions.subtract(stored).unionByName(gone)
+        table.upsert(sessions, number)
 
     return Feed(having(measurements, *MOMENT).select(*MOMENT), table, store, lambda: table.current().drop("month"))
 

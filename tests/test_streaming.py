@@ -60,6 +60,7 @@ def test_batches_and_restarts_change_nothing(spark, tmp_path, name):
         ("stream_latest_readings", "latest_readings", 1),
         ("stream_humidity_pairs", "humidity_moments", 1),
         ("stream_distinct_readings", "distinct_readings", 1),
+        ("stream_station_sessions", "station_sessions", 1),
     ],
 )
 def test_a_batch_writes_only_the_rows_that_it_changes(spark, tmp_path, name, table, rows_written):
