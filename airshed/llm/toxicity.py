@@ -23,7 +23,7 @@ from airshed.runtime import checkpoint
 CATEGORY_HINTS = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "vile", "worthless"),
-    "threat": ("beat", "destroy", "die", "hurt", "kill", "shoot", "stab", "strangle"),
+    "threat": ("beat", "destroy", "hurt", "kill", "murder", "shoot", "stab", "strangle"),
 }
 # Besides whole words, beginnings of so many bytes are features, which carries over to unseen inflections.
 _STEM_BYTES = (3, 4, 5, 6, 7, 8)
@@ -31,6 +31,8 @@ _STEM_BYTES = (3, 4, 5, 6, 7, 8)
 _LEVELS = ((1, 0.0), (2, 0.004), (2, 0.01), (4, 0.02))
 # The G statistic that an unrelated feature exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# A feature must be so many times as common among positives. That leaves out words that merely mark a language.
+_MIN_LIFT = 4
 
 
 class ChainTraining(NamedTuple):
@@ -196,7 +198,7 @@ def _telling_features(texts: _Features, targets: np.ndarray, limit: int) -> pa.A
     lengths, present = np.diff(texts.offsets), np.zeros((2, len(texts.names)), np.int64)
     for counts, target in zip(present, (1, 0)):
         np.add.at(counts, texts.columns[(targets == target).repeat(lengths)], 1)
-    hopeful = np.flatnonzero((present[0] > 1) & (present[0] * sizes[1] > present[1] * sizes[0]))
+    hopeful = np.flatnonzero((present[0] > 1) & (present[0] * sizes[1] > _MIN_LIFT * present[1] * sizes[0]))
     observed = np.stack([present[:, hopeful], sizes[:, None] - present[:, hopeful]])
     expected = observed.sum(axis=1, keepdims=True) * (sizes / sizes.sum())[:, None]
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=(0, 1))
