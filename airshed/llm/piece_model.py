@@ -38,6 +38,10 @@ class PieceModel(NamedTuple):
     leading_marker: bool
     squeeze_spaces: bool
 
+    def words_are_independent(self) -> bool:
+        """Whether a text may be cut at a space between two words, and the parts encoded alone, with the same ids."""
+        return self.leading_marker and not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
+
 
 def parse_model(content: bytes) -> PieceModel:
     """Parse a unigram or BPE model. Raises ``ValueError`` if it is damaged or could not be rebuilt faithfully."""

@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import re
+from collections.abc import Iterator
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from airshed.llm.arrays import flat_lists, list_array, offsets_of, portions, text_slices
+from airshed.llm.arrays import flat_lists, list_array, offsets_of, portions
 from airshed.llm.frames import share, with_text_columns
 from airshed.llm.piece_model import CONTROL, MARKER, UNKNOWN, build_tokenizer, parse_model
 
@@ -20,7 +22,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # The codec is broadcast. The largest public vocabularies take a few megabytes.
 _MAX_MODEL_BYTES = 2**26
 # The library holds a few hundred bytes for each byte of a batch that it works on.
-_BATCH_BYTES = 2**17
+_BATCH_BYTES, _PASSAGE_CHARACTERS = 2**17, 2**10
+_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 _AWKWARD_TEXTS = ["", "tab\tand\r\nbreaks\n", "<s></s><unk><0x41>", "naïve Ｚ ﬁ 中文 ไทย 𝄞 🙂", f"a{MARKER}b", "3.14159"]
 
 
@@ -40,7 +43,7 @@ class PieceCodec:
         self.content, self.threads = path.read_bytes(), threads
         self.version = f"{path.stem}@{hashlib.sha256(self.content).hexdigest()[:8]}"
         model = parse_model(self.content)
-        self.tokenizer = build_tokenizer(model)
+        self.tokenizer, self.may_cut = build_tokenizer(model), model.words_are_independent()
         self.kinds = np.array([piece.kind for piece in model.pieces], np.int8)
         spaced = [f"{' ' * run}a{' ' * run}b{' ' * run}" for run in range(1, 40)]
         probes = pa.array([*_AWKWARD_TEXTS, *spaced, *(piece.text.replace(MARKER, " ") for piece in model.pieces)])
@@ -50,13 +53,13 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         os.environ.setdefault("RAYON_NUM_THREADS", str(self.threads))
-        ids, lengths = [np.empty(0, np.int32)], []
-        for part in text_slices(texts, _BATCH_BYTES):
-            batch = self.tokenizer.encode_batch_fast(texts[part].fill_null("").to_pylist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in batch]
+        cut = [list(self._passages(text)) for text in texts.fill_null("").to_pylist()]
+        passages, ids, lengths = list(chain.from_iterable(cut)), [np.empty(0, np.int32)], []
+        for part in portions(list(map(len, passages)), _BATCH_BYTES):
+            lists = [found.ids for found in self.tokenizer.encode_batch_fast(passages[part], add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
             lengths += map(len, lists)
-        return list_array(np.concatenate(ids), offsets_of(lengths), texts.is_null())
+        return list_array(np.concatenate(ids), offsets_of(lengths)[offsets_of(list(map(len, cut)))], texts.is_null())
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -77,6 +80,14 @@ class PieceCodec:
         expected = original.encode(texts.fill_null("").to_pylist())
         return pa.array([a == b for a, b in zip(expected, _python_lists(*flat_lists(id_lists)))], pa.bool_())
 
+    def _passages(self, text: str) -> Iterator[str]:
+        """Parts with the same ids as the whole, so that a long text takes little memory and keeps all threads busy."""
+        start = 0
+        while self.may_cut and (space := _BETWEEN_WORDS.search(text, start + _PASSAGE_CHARACTERS)):
+            yield text[start : space.start()]
+            start = space.end()
+        yield text[start:]
+
 
 def encode_texts(docs: DataFrame, codec: PieceCodec, round_trip: bool = False) -> DataFrame:
     """Add ``token_ids`` for each whole text, without begin and end ids, and ``n_tokens``.
