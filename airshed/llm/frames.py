@@ -1,6 +1,8 @@
 """DataFrame steps that several corpus operators share."""
 
+import ctypes
 import pickle
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
@@ -15,6 +17,8 @@ from airshed.llm.arrays import text_slices
 from airshed.runtime import checkpoint, lookup_side
 from airshed.sources import folders
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels``, ``benchmark`` or ``pages`` of a data folder."""
@@ -51,7 +55,9 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Sequence],
         for texts in batches:
             for part in text_slices(texts):
                 yield _batch(compute(texts[part]), arrow_schema).to_struct_array()
+        release_memory()
 
+    _keep_batches_small(docs.sparkSession)
     # The optimiser would copy a deterministic function into each filter on its result, and so run it twice.
     return with_fields(docs, F.arrow_udf(measure, columns).asNondeterministic()("text"), columns.names)
 
@@ -61,8 +67,10 @@ def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iter
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches):
-        return (_batch(columns, arrow_schema) for columns in task(batches))
+        yield from (_batch(columns, arrow_schema) for columns in task(batches))
+        release_memory()
 
+    _keep_batches_small(rows.sparkSession)
     typed.__name__ = task.__name__
     return rows.mapInArrow(typed, schema)
 
@@ -71,6 +79,19 @@ def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns), names=schema.names).cast(schema)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python 4 MB at a time. Each batch is held in several buffers at once."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python process would keep whatever its largest task needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def row_key() -> Column:
     """Tells documents apart even where ``doc_id`` is null or repeated. Rows equal in id and text share a key."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.arrays import ASCII_SEPARATORS, list_array, mix, offsets_of, owners_of, split_words
-from airshed.llm.frames import with_text_columns
+from airshed.llm.frames import release_memory, with_text_columns
 from airshed.llm.training import descend, draw_texts, lottery_number, sigmoid
 from airshed.runtime import checkpoint
 
@@ -93,22 +93,8 @@ def fit_chain(
     sample = _within_bytes(sample, how.max_bytes)
     if not categories:
         sample, categories = categorise(sample), [*CATEGORY_HINTS, "toxic"]
-    sample = sample.select(lottery_number().alias("lot"), "text", F.array(*categories).alias("marks"))
-    sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(how.folds)))
-    sample = with_text_columns(sample, lambda texts: [_feature_lists(texts)], "features array<int>")
-    table = sample.drop("text").toArrow().sort_by("lot")
-
-    texts, folds = _matrix(table["features"].combine_chunks()), table["fold"].to_numpy()
-    marks = table["marks"].combine_chunks().flatten().fill_null(-1).to_numpy().reshape(-1, len(categories))
-    chain, earlier = {}, np.empty((len(folds), 0))
-    for name, targets in zip(categories, marks.T):
-        chain[name] = _fit_link(texts, earlier, targets, how)
-        if name != categories[-1]:
-            unseen = np.zeros(len(folds))
-            for fold in range(how.folds):
-                link = _fit_link(texts, earlier, np.where(folds == fold, -1, targets), how)
-                unseen[folds == fold] = link.predict(texts, earlier)[folds == fold]
-            earlier = np.column_stack([earlier, unseen])
+    chain = _fit_links(*_collect(sample, categories, how.folds), categories, how)
+    release_memory()
     return chain
 
 
@@ -145,6 +131,31 @@ def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
     return sample.where(lottery_number() < int(beyond[0])) if len(beyond) else sample
 
 
+def _collect(sample: DataFrame, categories: Sequence[str], folds: int) -> tuple[_Features, np.ndarray, np.ndarray]:
+    """The sample's features, its labels with -1 for null, and its folds. Copies of a text share a fold."""
+    fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
+    rows = sample.orderBy(lottery_number()).select("text", fold, F.array(*categories).alias("marks"))
+    table = with_text_columns(rows, lambda texts: [_feature_lists(texts)], "features array<int>").drop("text").toArrow()
+    marks = pc.list_flatten(table["marks"]).fill_null(-1).to_numpy().reshape(-1, len(categories))
+    return _matrix(table["features"].combine_chunks()), marks, table["fold"].to_numpy()
+
+
+def _fit_links(
+    texts: _Features, marks: np.ndarray, folds: np.ndarray, categories: Sequence[str], how: ChainTraining
+) -> dict[str, Link]:
+    release_memory()
+    chain, earlier = {}, np.empty((len(folds), 0))
+    for name, targets in zip(categories, marks.T):
+        chain[name] = _fit_link(texts, earlier, targets, how)
+        if name != categories[-1]:
+            unseen = np.zeros(len(folds))
+            for fold in range(how.folds):
+                link = _fit_link(texts, earlier, np.where(folds == fold, -1, targets), how)
+                unseen[folds == fold] = link.predict(texts, earlier)[folds == fold]
+            earlier = np.column_stack([earlier, unseen])
+    return chain
+
+
 def _feature_lists(texts: pa.Array, known: pa.Array | None = None) -> pa.Array:
     """The distinct features of each text, or at least all that are ``known``: a hash, and a level in its last bits."""
     words = split_words(texts, ASCII_SEPARATORS)
