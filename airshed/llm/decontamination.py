@@ -35,6 +35,7 @@ def find_contamination(
     A null or empty text has no words, on either side. Long texts are searched whole. Items that share an id are
     listed once, and an item without an id marks words but is not listed. The corpus is read once for about every
     ``shard_bytes`` of benchmark text, which bounds the tables in memory and does not change the result.
+    Repeated rows get equal results, other columns pass through unless a new one has their name, and no rows give none.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
     shards = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes))

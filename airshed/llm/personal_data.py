@@ -56,6 +56,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, rules: B
 
     A null or empty text has no spans, and long texts are searched whole. Copies of an identifier support a pattern
     only once. ``doc_id`` may be null or repeated.
+
+    Repeated rows get equal results, other columns pass through unless a new one has their name, and no rows give none.
     """
     mentions = _mentions(docs)
     trusted = lookup_side(_trusted_patterns(docs, mentions, seeds, rules).select("pattern"))

@@ -95,6 +95,8 @@ def encode_texts(docs: DataFrame, codec: PieceCodec, round_trip: bool = False) -
     An empty text has no ids. A null text has null ids and 0 tokens. On request the ids are also decoded, and
     ``round_trip`` says whether that gave the text back. It does not where the model normalises the text, or where
     the text holds the marker that stands for a space. For a null text it is true.
+
+    Repeated rows get equal results, other columns pass through unless a new one has their name, and no rows give none.
     """
     shared = share(docs.sparkSession, codec)
 

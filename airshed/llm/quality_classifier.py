@@ -56,7 +56,10 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1, which depends on the whole text and nothing else. A null text counts as empty."""
+    """Add ``score``, from 0 to 1, which depends on the whole text and nothing else. A null text counts as empty.
+
+    Repeated rows get equal results, other columns pass through unless a new one has their name, and no rows give none.
+    """
     return with_text_columns(docs, lambda texts: [model.score(texts)], "score double")
 
 

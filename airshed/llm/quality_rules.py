@@ -37,9 +37,10 @@ class Rules(NamedTuple):
 
 
 def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Measure and judge every row of ``doc_id, text, lang``. Other columns are ignored.
+    """Measure and judge every row ``doc_id, text, lang``, repeated or not.
 
-    Words lie between ASCII white space. Besides ``doc_id`` and ``lang``, the result has
+    Other columns are ignored, and no rows give none. Words lie between ASCII white space.
+    Besides ``doc_id`` and ``lang``, the result has
 
     - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier line) and
       ``n_repeat_words`` (words in a window that the text holds twice or more),

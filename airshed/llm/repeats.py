@@ -32,7 +32,8 @@ def remove_repeats(docs: DataFrame, window_bytes: int = 400, max_pieces: int = 6
 
     A null text is empty. Repeated rows repeat each other, and ``doc_id`` may be null or repeated. A suffix array
     holds at most ``max_pieces``; the windows of an anchor with more are matched by their 128-bit digests, across the
-    cluster, so that this limit changes no result.
+    cluster, so that this limit changes no result. Other columns pass through unless a new one has their name, and no
+    rows give none.
     """
     texts = docs.select(row_key().alias("row"), F.col("text").cast("binary").alias("text"))
     places = _shared_places(texts, window_bytes)

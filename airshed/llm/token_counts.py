@@ -21,6 +21,7 @@ def count_tokens(docs: DataFrame, *codecs: PieceCodec) -> DataFrame:
     """``doc_id``, the ``KEYS``, ``n_tokens`` and ``n_bytes`` for every row of ``docs`` and every tokenizer.
 
     Splitting at white space always counts as one of the tokenizers. A null or empty text has 0 tokens and bytes.
+    Long texts are counted whole and repeated rows each time. Other columns are ignored, and no rows give none.
     """
     counted = docs.select("doc_id", "source", "lang", "text")
     counts = {WHITESPACE_VERSION: F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))}

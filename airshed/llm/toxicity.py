@@ -102,6 +102,7 @@ def score_toxicity(docs: DataFrame, chain: Mapping[str, Link], threshold: float
     """Add ``category_scores`` with a field for each link, ``score``, that of the last, and ``toxic``.
 
     A text is toxic from a score of ``threshold``. Texts are scored whole, and a null text like an empty one.
+    Repeated rows get equal results, other columns pass through unless a new one has their name, and no rows give none.
     """
     known = pc.unique(pa.concat_arrays([link.features for link in chain.values()]))
 
