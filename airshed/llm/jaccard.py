@@ -21,7 +21,7 @@ from airshed.llm.shingles import Similarity, profile_texts
 from airshed.operators.components import connected_components
 from airshed.runtime import checkpoint, lookup_side
 
-_TILE_SETS = 512
+_TILE_SETS = 256
 # In the first pass, a set looks for a partner in so many blocks.
 _FIRST_PASS_BLOCKS = 3
 
@@ -105,9 +105,9 @@ def _with_components(sets: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """A set's id is the first half of its digest."""
-    sets = profiles.where(F.size("shingles") > 0).select("digest", "shingles").dropDuplicates(["digest"])
-    return checkpoint(sets.withColumn("set_id", F.expr("bigint(conv(hex(substr(digest, 1, 8)), 16, -10))")))
+    """The first row of each set stands for it and lends it its number. Choosing it moves no shingles."""
+    sets = profiles.where(F.size("shingles") > 0).selectExpr("number AS set_id", "digest", "shingles")
+    return sets.join(lookup_side(sets.groupBy("digest").agg(F.min("set_id").alias("set_id")).drop("digest")), "set_id")
 
 
 def _points(sets: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from airshed.runtime import checkpoint, lookup_side
 # One task counts the shingles of about so much text at a time.
 _TEXT_BYTES_PER_BUCKET = 2**24
 _SEVERAL_OWNERS = 0
-_PARCELS = "bucket long, keys array<long>, values array<long>"
+_PARCELS = "bucket int, keys array<long>, values array<long>"
 
 
 class Similarity(NamedTuple):
@@ -35,7 +35,7 @@ class Similarity(NamedTuple):
 
 
 def profile_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row: its ``row`` key, ``n_shingles``, a ``digest`` of its set unless that is empty, and ``shingles``.
+    """Per row: its ``row`` key, a unique ``number``, ``n_shingles``, a ``digest`` of them if any, and ``shingles``.
 
     The last, 64-bit hashes, are left empty if so many of them occur in no other text that it can be similar only to
     its own copies. Most texts are of that kind, and their sets are never stored.
@@ -55,7 +55,7 @@ def profile_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     counted = texts.join(lookup_side(_private_shingles(texts, similarity)), "owner", "left")
     schema = f"row {dict(texts.dtypes)['row']}, n_shingles long, digest binary, shingles array<long>"
-    return checkpoint(map_batches(counted, profile, schema))
+    return checkpoint(map_batches(counted, profile, schema).withColumn("number", F.monotonically_increasing_id()))
 
 
 def _private_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -85,9 +85,11 @@ def _private_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         sums = pa.table(_unpacked(bucket), ["owner", "count"]).group_by("owner", False).aggregate([("count", "sum")])
         return sums.rename_columns({"count_sum": "private"})
 
-    by_shingle = map_batches(texts.drop("row"), deal_shingles, _PARCELS).groupBy("bucket")
-    by_owner = by_shingle.applyInArrow(count_private, _PARCELS).groupBy("bucket")
-    return by_owner.applyInArrow(add_up, "owner long, private long")
+    def by_bucket(parcels: DataFrame):
+        return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+
+    counts = by_bucket(map_batches(texts.drop("row"), deal_shingles, _PARCELS)).applyInArrow(count_private, _PARCELS)
+    return by_bucket(counts).applyInArrow(add_up, "owner long, private long")
 
 
 def _parcels(keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -95,7 +97,7 @@ def _parcels(keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBat
     order = np.lexsort((values, keys % buckets))
     keys, values = keys[order], values[order]
     cuts = run_offsets(keys % buckets)
-    columns = [keys[cuts[:-1]] % buckets, list_array(keys, cuts), list_array(values, cuts)]
+    columns = [np.int32(keys[cuts[:-1]] % buckets), list_array(keys, cuts), list_array(values, cuts)]
     return pa.record_batch(columns, ["bucket", "keys", "values"])
 
 
