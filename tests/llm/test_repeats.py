@@ -43,7 +43,7 @@ def test_removal_equals_brute_force(session, max_pieces):
     passage, base, accents = prose(1, 200), prose(2, 900), "é" * 150 + prose(3, 30)
     texts = [*ODD_TEXTS, base, edited(base, 1, 6), edited(base, 2, 9), prose(4, 20_000), "ab" * 200, "ab " * 140]
     texts += [f"{prose(10 + n, 40)} {passage} {prose(40 + n, 40)}" for n in range(20)]
-    texts += [f"<{prose(5, 99)[:399]}>", f"[{prose(5, 99)[:399]}]", f"<{prose(6, 99)[:400]}>", f"[{prose(6, 99)[:400]}]"]
+    texts += [f"{mark}{prose(seed, 99)[:size]}{mark}" for seed, size in ((5, 399), (6, 400)) for mark in "<["]
     texts += [prose(7, 90) + " | " + prose(7, 90), prose(8, 99)[:250], prose(8, 99)[250:], prose(8, 99)]
     texts += [accents + "ä", accents + "ö", prose(9, 100), prose(9, 100)]
     ids = [None, None, *range(len(texts) - 5), 7, 99, 99]
