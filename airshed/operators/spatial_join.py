@@ -3,7 +3,7 @@
 Each ward is laid over a grid. A cell wholly inside it matches without any geometry, a cell wholly outside
 is left out, and a cell on its border keeps the few edges that pass through it. A point has exactly one
 cell, so it needs one hash lookup however detailed the boundaries are (Patel and DeWitt, "Partition based
-spatial-merge join", 1996). Wards of very different sizes get grids of their own, and the outermost cells of
+spatial-merge join", 1996). Wards much larger than the rest get coarser grids, and the outermost cells of
 every grid reach to infinity. So a stray vertex far away affects no other ward, and its own only a little.
 
 A point is inside a ring if a ray going east crosses the ring an odd number of times (Hormann and Agathos,
@@ -24,9 +24,9 @@ from airshed.operators.readings import having_finite
 from airshed.operators.wards import ward_edges, with_coordinates
 from airshed.runtime import lookup_side
 
-# A ward is about this many cells across. Grids differ by powers of _GRID_RATIO, so that few are in use.
+# The usual ward is about this many cells across. Grids differ by powers of _GRID_RATIO, so that few are in use.
 _CELLS_ACROSS = 12
-_GRID_RATIO = 8
+_GRID_RATIO = 4
 _FINEST_CELL = 2.0**-20
 
 # The bytes that a ring takes in each of its cells, besides the zone's name, and that an edge takes.
@@ -66,8 +66,7 @@ def spatial_join(points: DataFrame, wards: DataFrame, cell_deg: float | None = N
 
 def candidate_cells(points: DataFrame, wards: DataFrame, cell_deg: float | None = None) -> DataFrame:
     """Each point with the wards that reach into its cell, and the ``_rings`` that it must be tested against."""
-    grids = _choose_grids(wards, cell_deg)
-    wards = with_coordinates(wards).withColumn("_cell_deg", F.expr(grids.cell_deg))
+    grids, wards = _choose_grids(wards, cell_deg)
     sizes, size_bytes = _measure_cells(wards, grids)
     return (
         having_finite(points, "lon", "lat")
@@ -78,10 +77,9 @@ def candidate_cells(points: DataFrame, wards: DataFrame, cell_deg: float | None
 
 
 class _Grids(NamedTuple):
-    """The ``extent`` that is divided into cells, and SQL for the size of a ward's cells."""
+    """SQL for the cells of size ``_cell_deg`` into which the ``extent`` is divided."""
 
     extent: Box
-    cell_deg: str = "1D"
 
     def x(self, lon: str) -> str:
         return f"least(greatest({lon}, {self.extent.west}D), {self.extent.east}D)"
@@ -100,22 +98,26 @@ class _Grids(NamedTuple):
         return self.column("least(x1, x2)"), self.column("greatest(x1, x2)"), self.row("y1"), self.row("y2")
 
 
-def _choose_grids(wards: DataFrame, cell_deg: float | None) -> _Grids:
-    """The extent comes from each ward's median vertex and the scale from the median ward, which no outlier moves."""
+def _choose_grids(wards: DataFrame, cell_deg: float | None) -> tuple[_Grids, DataFrame]:
+    """The grids, and the wards with the ``_cell_deg`` of each.
+
+    The extent comes from each ward's median vertex and the scale from the median ward, which no outlier moves.
+    """
     lon, lat = (f"sort_array({axis})[size({axis}) DIV 2]" for axis in ("lons", "lats"))
     side = "greatest(array_max(lons) - array_min(lons), array_max(lats) - array_min(lats))"
-    figures = [f"min({lon})", f"min({lat})", f"max({lon})", f"max({lat})", f"approx_percentile({side}, 0.5)"]
-    west, south, east, north, usual = with_coordinates(wards).where("size(lons) > 0").selectExpr(*figures).first()
+    figures = [f"min({lon})", f"min({lat})", f"max({lon})", f"max({lat})", "approx_percentile(side, 0.5)", "max(side)"]
+    sized = with_coordinates(wards).where("size(lons) > 0").selectExpr("*", f"{side} AS side")
+    west, south, east, north, usual, largest = sized.selectExpr(*figures).first()
     if usual is None:
-        return _Grids(Box(0, 0, 0, 0))
+        return _Grids(Box(0, 0, 0, 0)), wards.withColumn("_cell_deg", F.lit(1.0))
     grids = _Grids(Box(west - usual, south - usual, east + usual, north + usual))
-    if cell_deg:
-        return grids._replace(cell_deg=f"{cell_deg}D")
     usual_cell = 2.0 ** round(math.log2(max(usual / _CELLS_ACROSS, _FINEST_CELL)))
+    if cell_deg or largest < _GRID_RATIO * _CELLS_ACROSS * usual_cell:
+        return grids, wards.withColumn("_cell_deg", F.lit(cell_deg or usual_cell))
     width = f"{grids.x('array_max(lons)')} - {grids.x('array_min(lons)')}"
     height = f"{grids.y('array_max(lats)')} - {grids.y('array_min(lats)')}"
-    wanted = f"greatest(greatest({width}, {height}) / {_CELLS_ACROSS}, {_FINEST_CELL}D) / {usual_cell}D"
-    return grids._replace(cell_deg=f"{usual_cell}D * pow({_GRID_RATIO}, rint(log({_GRID_RATIO}, {wanted})))")
+    level = f"floor(log({_GRID_RATIO}, greatest(greatest({width}, {height}) / {_CELLS_ACROSS * usual_cell}D, 1)))"
+    return grids, with_coordinates(wards).selectExpr("*", f"{usual_cell}D * pow({_GRID_RATIO}, {level}) AS _cell_deg")
 
 
 def _measure_cells(wards: DataFrame, grids: _Grids) -> tuple[list[float], int | None]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airshed.operators.numbering import top_rows
 from airshed.operators.readings import READING, having, with_day, with_position
 from airshed.plans.ingest.measurements import append_polls
-from airshed.runtime import checkpoint, lookup_side, output_folder
+from airshed.runtime import lookup_side, output_folder
 from airshed.sources.merged import MergedTable, partitions_of
 from airshed.sources.tables import read_table
 from airshed.sources.versions import Table, publish
