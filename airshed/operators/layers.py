@@ -14,16 +14,20 @@ from airshed.operators.readings import filter_bbox
 _MAP_BOX = Box(-180.0, -85.0, 180.0, 85.0)
 
 
-def choropleth_classes(stats: DataFrame, column: str, bins: int = 6) -> DataFrame:
+def choropleth_classes(stats: DataFrame, column: str, bins: int = 6, with_edges: bool = False) -> DataFrame:
     """Add ``color_class``: the place of ``column`` among equal-width classes that span its values.
 
     Classes count from 0 and include their lower end; the last also includes the maximum. Values that are
-    all equal get the middle class, and a missing value gets none.
+    all equal get the middle class, of a scale of one unit around them, and a missing value gets none. On request,
+    ``class_edges`` gives both ends of the row's class.
     """
     value = finite_or_null(column)
     low, high = stats.agg(F.min(value), F.max(value)).first()
     position = F.lit(bins // 2) if low == high else F.floor((value - low) * bins / (high - low))
-    return stats.withColumn("color_class", F.when(value.isNotNull(), F.least(position, F.lit(bins - 1)).cast("int")))
+    number = F.when(value.isNotNull(), F.least(position, F.lit(bins - 1)).cast("int"))
+    start, span = ((low or 0) - 0.5, 1) if low == high else (low, high - low)
+    edges = F.when(value.isNotNull(), F.array(*(start + (number + end) * span / bins for end in (0, 1))))
+    return stats.withColumns({"color_class": number} | ({"class_edges": edges} if with_edges else {}))
 
 
 def choropleth_legend(layer: DataFrame, column: str, bins: int = 6) -> DataFrame:

@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 
 # The GeoJSON properties of the risk map, and the columns that fill them.
 RISK_PROPERTIES = {"Risk": "risk_label", "PM25": "pm25_label", "Wind": "wind_label", "Action": "action"}
+_CLASS_PROPERTIES = {name: name for name in ("color_class", "class_edges")}
 # The captions of the two legends, by the column that they explain.
 _CAPTIONS = {"avg_value": "Average PM2.5 (µg/m³)", "risk_score": "Health Risk Score (Based on Indian AQI Standards)"}
 
@@ -31,17 +32,16 @@ def pollution_map_zones(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def pollution_layer(means: DataFrame, wards: DataFrame, flag_missing: bool = False) -> DataFrame:
     """Every ward with the ``avg_value`` of its zone in ``zone_mean``, a ``color_class`` and ``current_pm25``."""
-    layer = attach_zone_stats(wards, choropleth_classes(zoned(means), "avg_value"))
+    layer = attach_zone_stats(wards, choropleth_classes(zoned(means), "avg_value", with_edges=True))
     return layer.withColumn("current_pm25", pm25_label("avg_value", "matched", flag_missing))
 
 
 def write_pollution_layer(means: DataFrame, wards: DataFrame, out_dir: str) -> DataFrame:
-    """Publish the ``pollution_layer`` of checkpointed ``means`` with its legend, and return it without its geometry."""
+    """Publish the ``pollution_layer`` of checkpointed ``means``, and return it without its geometry."""
     if means.isEmpty():
         logger.warning("No PM2.5 measurement lies in any ward; the zone layer has no data.")
     layer = pollution_layer(means, wards)
-    write_ward_features(layer, f"{out_dir}/pollution_zones", {name: name for name in ("current_pm25", "color_class")})
-    _write_legend(layer, "avg_value", f"{out_dir}/pollution_legend")
+    write_ward_features(layer, f"{out_dir}/pollution_zones", {"current_pm25": "current_pm25"} | _CLASS_PROPERTIES)
     return layer.select("ward_id", "zone_name", "avg_value", "color_class", "current_pm25")
 
 
@@ -85,22 +85,23 @@ def risk_layer(means: DataFrame, wards: DataFrame, flag_missing: bool = False) -
 
     The level follows fixed limits, while the colour class only compares the zones with each other.
     """
-    layer = attach_zone_stats(wards, choropleth_classes(with_advice(zoned(means), flag_missing), "risk_score"))
+    rated = with_advice(zoned(means), flag_missing)
+    layer = attach_zone_stats(wards, choropleth_classes(rated, "risk_score", with_edges=True))
     risk = F.struct("avg_pm25", "avg_wind", "risk_score", "level", "advice")
     return layer.withColumn("labels", risk_labels(risk, "matched", flag_missing)).select(*layer.columns, "labels.*")
 
 
 def write_risk_layer(means: DataFrame, wards: DataFrame, out_dir: str) -> DataFrame:
-    """Publish the ``risk_layer`` of checkpointed ``means`` with its legend, and return it without its geometry."""
+    """Publish the ``risk_layer`` of checkpointed ``means``, and return it without its geometry."""
     if means.isEmpty():
         logger.warning("No measurement lies in any ward; the risk layer has no data.")
     layer = risk_layer(means, wards)
-    write_ward_features(layer, f"{out_dir}/risk_zones", RISK_PROPERTIES | {"color_class": "color_class"})
-    _write_legend(layer, "risk_score", f"{out_dir}/risk_legend")
+    write_ward_features(layer, f"{out_dir}/risk_zones", RISK_PROPERTIES | _CLASS_PROPERTIES)
     figures = ["avg_pm25", "avg_wind", "risk_score", "level", "color_class"]
     return layer.select("ward_id", "zone_name", *figures, *RISK_PROPERTIES.values())
 
 
-def _write_legend(layer: DataFrame, column: str, path: str) -> None:
+def write_legend(layer: DataFrame, column: str, path: str) -> None:
+    """Publish all colour classes of a zone layer that shows ``column``, with a caption."""
     legend = choropleth_legend(layer, column)
     publish(legend.select("color_class", F.lit(_CAPTIONS[column]).alias("caption"), *legend.columns[1:]), path)

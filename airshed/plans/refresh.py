@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from airshed.operators.readings import pivot_readings
 from airshed.operators.zones import zone_conditional_means, zoned
 from airshed.plans.ingest.measurements import append_polls
-from airshed.plans.maps.layers import write_marker_clusters, write_marker_layer, write_pollution_layer, write_risk_layer
+from airshed.plans.maps.layers import (
+    write_legend,
+    write_marker_clusters,
+    write_marker_layer,
+    write_pollution_layer,
+    write_risk_layer,
+)
 from airshed.plans.weather.fits import write_bands
 from airshed.plans.weather.reports import REPORT_PARAMETERS, write_humidity_report, write_weather_report
 from airshed.runtime import checkpoint, output_folder
@@ -44,7 +50,7 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     Each stage ends by storing its figures in ``<out_dir>/figures/<stage>`` under the number of the refresh.
     If a stage fails, ``StageFailed`` names it, and the next call takes up the same refresh at that stage.
-    Without ``overlays``, the marker clusters and the charts' confidence bands are left out.
+    Without ``overlays``, the legends, the marker clusters and the charts' confidence bands are left out.
 
     Returns one row per ``report`` and ``item``, with its ``value``: the rows that polls have added and the rows
     in all, the number of markers, each zone's PM2.5 mean and risk score, and every column of the two reports.
@@ -101,7 +107,10 @@ class _Refresh:
 
     def pollution_map_zones(self) -> DataFrame:
         means = self._means.where("has_pm25").selectExpr("zone_name", "avg_pm25 AS avg_value")
-        return _per_zone(write_pollution_layer(means, self._wards, self.out_dir), "avg_value")
+        layer = write_pollution_layer(means, self._wards, self.out_dir)
+        if self.overlays:
+            write_legend(layer, "avg_value", f"{self.out_dir}/pollution_legend")
+        return _per_zone(layer, "avg_value")
 
     def pollution_map_markers(self) -> DataFrame:
         if self.overlays:
@@ -109,7 +118,10 @@ class _Refresh:
         return _per_column(write_marker_layer(self._history, self.out_dir).selectExpr("count(*) AS rows"))
 
     def risk_map(self) -> DataFrame:
-        return _per_zone(write_risk_layer(self._means, self._wards, self.out_dir), "risk_score")
+        layer = write_risk_layer(self._means, self._wards, self.out_dir)
+        if self.overlays:
+            write_legend(layer, "risk_score", f"{self.out_dir}/risk_legend")
+        return _per_zone(layer, "risk_score")
 
     def humidity_report(self) -> DataFrame:
         return _per_column(write_humidity_report(self._wide, self.out_dir))

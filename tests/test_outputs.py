@@ -60,6 +60,7 @@ def test_ward_features_keep_geometry_and_properties_and_gain_labels(spark, tmp_p
         "Wind": "2.5 m/s",
         "Action": "Wear N95 masks; limit outdoor exercise.",
         "color_class": 3,
+        "class_edges": pytest.approx([125, 125 + 1 / 6]),
     }
     assert (risk[2]["properties"]["Risk"], risk[2]["properties"]["area"]) == ("Unknown (No Sensors)", 1.25)
     assert [pollution[n]["properties"]["current_pm25"] for n in (1, 2, 3)] == ["75.00 µg/m³", "No Data", "75.00 µg/m³"]
