@@ -14,10 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airshed.llm.arrays import text_slices
-from airshed.runtime import checkpoint, lookup_side
+from airshed.runtime import BROADCAST_BYTES, checkpoint, setting, size_in_bytes
 from airshed.sources import folders
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SIEVE_WORDS = 2**19
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,9 +101,48 @@ def row_key() -> Column:
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``row`` key. Other documents get nulls."""
     names = [name for name in findings.columns if name != "row"]
-    key, found = spare_name(), spare_name()
-    side = lookup_side(findings).select(F.col("row").alias(key), F.struct(*names).alias(found))
-    return with_fields(docs.join(side, row_key() == F.col(key), "left"), F.col(found), names).drop(key, found)
+    found = spare_name()
+    joined = sparse_join(docs, row_key(), findings.select("row", F.struct(*names).alias(found)), "left")
+    return with_fields(joined, F.col(found), names).drop(found)
+
+
+def sparse_join(rows: DataFrame, key: Column, table: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner or left join of wide ``rows`` to a derived ``table`` whose first column has the ``key`` of a few.
+
+    That column is dropped. A table that measures small is broadcast. For a larger one, only the rows that pass a
+    sieve of its keys are shuffled, and adaptive execution splits their hot keys. The others stay where they are.
+    """
+    known, passes = spare_name(), spare_name()
+    table = checkpoint(table.toDF(known, *table.columns[1:]))
+    if size_in_bytes(table) <= setting(rows.sparkSession, BROADCAST_BYTES):
+        return rows.join(F.broadcast(table), key == F.col(known), how).drop(known)
+    sifted = sift(rows, key, table.select(known), passes)
+    joined = sifted.where(passes).join(table.hint("merge"), key == F.col(known), how).drop(known)
+    if how == "left":
+        joined = joined.unionByName(sifted.where(f"NOT {passes}"), allowMissingColumns=True)
+    return joined.drop(passes)
+
+
+def sift(rows: DataFrame, key: Column, members: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``, which is false only if ``key`` is not in the one column of ``members``.
+
+    Both must have the same type. The sieve is a Bloom filter in which a key sets three bits of one 64-bit word. Its
+    size is fixed, so it can be broadcast. Past some ten million members it lets ever more other keys through.
+    """
+    word, bits = spare_name(), spare_name()
+
+    def place(value: Column) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(value), F.lit(1).cast("long")
+        shifts = ((F.shiftrightunsigned(hashed, at) % 64).cast("int") for at in (46, 52, 58))
+        first, second, third = (F.call_function("shiftleft", one, shift) for shift in shifts)
+        return F.pmod(hashed, F.lit(_SIEVE_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+
+    member_word, member_bits = place(F.col(members.columns[0]))
+    sieve = members.groupBy(member_word.alias(word)).agg(F.bit_or(member_bits).alias(bits))
+    own_word, own_bits = place(key)
+    looked_up = rows.join(F.broadcast(sieve), own_word == F.col(word), "left")
+    all_set = F.coalesce(F.col(bits).bitwiseAND(own_bits) == own_bits, F.lit(False))
+    return looked_up.withColumn(name, all_set).drop(word, bits)
 
 
 def large_side(rows: DataFrame) -> DataFrame:

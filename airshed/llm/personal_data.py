@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.frames import attach, let, row_key
+from airshed.llm.frames import attach, let, row_key, sift
 from airshed.runtime import checkpoint, lookup_side
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -29,7 +29,6 @@ _FORMATS = {
     "context": rf"(?<![{_TOKEN}])(?=[A-Za-z./+-]*+[0-9_@])[{_TOKEN}]{{5,}}[A-Za-z0-9]",
 }
 _CUE_CHARACTERS = 64
-_SIEVE_ROWS = 2**19
 
 
 class Bootstrap(NamedTuple):
@@ -211,19 +210,13 @@ def _graph(docs: DataFrame, mentions: DataFrame, seeds: DataFrame | None, rules:
 
 
 def _count_uses(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often each of the ``patterns``, and a few others, occurs in the corpus.
-
-    A sieve of 64 bits a row keeps most other words out of the shuffle. Its size is fixed, so it can be broadcast.
-    """
+    """How often each of the ``patterns`` occurs in the corpus. A sieve keeps most other words out of the shuffle."""
 
     def all_patterns(words):
         return F.flatten(F.transform(words, lambda word, at: _patterns(F.get(words, at - 1), word)))
 
-    cell = F.pmod(F.xxhash64("pattern"), F.lit(_SIEVE_ROWS)).alias("cell")
-    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(xxhash64(pattern), 58)))")
-    sieve = patterns.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
     slots = docs.select(F.explode_outer(let(_words(F.col("text")), all_patterns)).alias("pattern"))
-    sifted = slots.select("pattern", cell).join(F.broadcast(sieve), "cell").where(F.col("bits").bitwiseAND(bit) != 0)
+    sifted = sift(slots, F.col("pattern"), patterns.select("pattern"), "passes").where("passes")
     return sifted.groupBy("pattern").count()
 
 

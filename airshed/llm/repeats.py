@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from airshed.llm.arrays import mix, offsets_of, owners_of, portions, ranges, run_offsets, sliced, utf8, whole_groups
-from airshed.llm.frames import attach, let, map_batches, row_key
+from airshed.llm.frames import attach, let, map_batches, row_key, sparse_join
 from airshed.llm.suffix_array import suffix_arrays
 from airshed.runtime import checkpoint, lookup_side, spread
 
@@ -125,7 +125,7 @@ def _repeats_by_piece(texts: DataFrame, places: DataFrame, window: int, max_piec
 def _contents(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     """Cut the pieces out of their texts. A text travels at most once, and only if a piece of it is wanted."""
     wanted = checkpoint(pieces.groupBy("row").agg(F.collect_list(F.struct(*pieces.drop("row").columns)).alias("cuts")))
-    sources = texts.join(lookup_side(wanted.select("row")), "row").dropDuplicates(["row"])
+    sources = sparse_join(texts, F.col("row"), wanted.select("row")).dropDuplicates(["row"])
     cut = sources.join(wanted.hint("merge"), "row").select("text", F.inline("cuts"))
     return cut.selectExpr("anchor", "piece", "n_pieces", "substr(text, start + 1, length) AS text")
 

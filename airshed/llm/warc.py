@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airshed.llm.frames import sparse_join
 from airshed.llm.warc_format import info_record, page_record, parse_page, parse_records
-from airshed.runtime import lookup_side, spread
+from airshed.runtime import spread
 from airshed.sources import folders
 from airshed.sources.versions import publish, read_published
 
@@ -108,7 +109,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     eligible = pages.where(F.length("payload") >= min_revisit_bytes)
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
     copied = eligible.groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    joined = pages.join(lookup_side(copied.drop("copies")), "digest", "left")
+    joined = sparse_join(pages, F.col("digest"), copied.drop("copies"), "left")
     return joined.selectExpr("page_id", "url", "payload", "IF(first.page_id <=> page_id, NULL, first) AS original")
 
 
