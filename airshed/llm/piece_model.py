@@ -55,8 +55,10 @@ def parse_model(content: bytes) -> PieceModel:
     kinds = {piece.kind for piece in pieces}
     if UNKNOWN not in kinds or trainer.get(_ALGORITHM, UNIGRAM) not in (UNIGRAM, BPE):
         raise ValueError("This is no unigram or BPE model of SentencePiece.")
-    if kinds & {USER_DEFINED, UNUSED} or trainer.get(_MARKER_IS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, True):
-        raise ValueError("User-defined pieces, unused pieces, trailing markers and plain spaces are not supported.")
+    if UNUSED in kinds or trainer.get(_MARKER_IS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, True):
+        raise ValueError("Unused pieces, trailing markers and plain spaces are not supported.")
+    if USER_DEFINED in kinds and trainer.get(_ALGORITHM) == BPE:
+        raise ValueError("User-defined pieces are supported in unigram models only.")
     return PieceModel(
         pieces,
         algorithm=trainer.get(_ALGORITHM, UNIGRAM),
@@ -87,9 +89,16 @@ def _name(piece: Piece) -> str:
 
 
 def _unigram(model: PieceModel) -> models.Unigram:
-    # The name of a byte piece must score below any way of spelling it out.
-    never = len("<0x00>") * (min(0.0, *(piece.score for piece in model.pieces)) - 1)
-    scores = [(_name(piece), never if piece.kind == BYTE else piece.score) for piece in model.pieces]
+    learned = [0.0, *(piece.score for piece in model.pieces if piece.kind == NORMAL)]
+    worst, best = min(learned), max(learned)
+
+    def score(piece: Piece) -> float:
+        """The name of a byte piece must lose to any way of spelling it out, and a user-defined piece must win."""
+        if piece.kind == BYTE:
+            return len(piece.text) * (worst - 1)
+        return len(piece.text.encode()) * best - 0.1 if piece.kind == USER_DEFINED else piece.score
+
+    scores = [(_name(piece), score(piece)) for piece in model.pieces]
     return models.Unigram(scores, [piece.kind for piece in model.pieces].index(UNKNOWN), model.byte_fallback)
 
 

@@ -80,6 +80,26 @@ def test_other_kinds_of_models(tmp_path, algorithm, byte_fallback, rule, leading
     assert made.decode(made.encode(pa.array(texts))).to_pylist() == original.decode(original.encode(texts))
 
 
+@pytest.mark.parametrize("rule", ["identity", "nmt_nfkc"])
+def test_user_defined_pieces_of_a_unigram_model(tmp_path, rule):
+    """The scores and the overlapping tags are made up for the test."""
+    draw, pieces = random.Random(0), parse_model(codec().content).pieces
+    short = [piece for piece in pieces[259:] if len(piece.text) <= 2 and piece.text.replace("▁", "").isascii()]
+    tags = ["<mask>", "<mask>s", "<id_1>", "<id_10>", "▁<sep>", "«é»"]
+    pieces = pieces[:259] + [Piece(tag, 0.0, USER_DEFINED) for tag in tags]
+    pieces += [piece._replace(score=-draw.randrange(4096, 9216) / 1024) for piece in short]
+    normalizer = SentencePieceNormalizer(rule_name=rule).serialized_normalizer_spec()
+    normalizer += field(3, True) + field(4, True) + field(5, True)
+    (tmp_path / "made.model").write_bytes(model_file(pieces, UNIGRAM, True, normalizer))
+    made = PieceCodec(str(tmp_path / "made.model"))
+    parts = [*(tag.replace("▁", " ") for tag in tags), "<mask", "<", ">", " ", "the", "s", "中", "<0x41>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(2000)]
+    original, ids = SentencePieceProcessor(model_proto=made.content), made.encode(pa.array(texts))
+    assert ids.to_pylist() == original.encode(texts)
+    assert set(range(259, 259 + len(tags))) <= set(ids.flatten().to_pylist())
+    assert made.decode(ids).to_pylist() == original.decode(original.encode(texts))
+
+
 def test_models_that_cannot_be_rebuilt_are_refused():
     extended = codec().content + field(1, field(1, b"<mask>") + field(3, USER_DEFINED))
     # The last one is deliberately cut off.
