@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -18,13 +19,13 @@ from airshed.llm.arrays import (
     sliced,
     split_words,
 )
-from airshed.llm.frames import map_batches, row_key
-from airshed.runtime import checkpoint, lookup_side
+from airshed.llm.frames import map_batches, row_key, sparse_join
+from airshed.runtime import checkpoint
 
 # One task counts the shingles of about so much text at a time.
 _TEXT_BYTES_PER_BUCKET = 2**24
 _SEVERAL_OWNERS = 0
-_PARCELS = "bucket int, keys array<long>, values array<long>"
+_PARCELS = "bucket int, keys array<long>, values array<long>, of_sizes boolean"
 
 
 class Similarity(NamedTuple):
@@ -49,17 +50,18 @@ def profile_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
             keys, offsets = shingle_sets(split_words(batch["text"]), similarity.shingle_words)
             sizes = np.diff(offsets)
             digests = [xxh3_128_digest(own) if len(own) else None for own in np.split(keys, offsets[1:-1])]
-            hopeful = 100 * (sizes - batch["private"].fill_null(0).to_numpy()) >= similarity.percent * sizes
+            hopeful = batch["hopeful"].is_valid().to_numpy(zero_copy_only=False)
             sets = list_array(keys[hopeful.repeat(sizes)].view(np.int64), offsets_of(sizes * hopeful))
             yield batch["row"], sizes, pa.array(digests, pa.binary()), sets
 
-    counted = texts.join(lookup_side(_private_shingles(texts, similarity)), "owner", "left")
+    owners = _hopeful_owners(texts, similarity).withColumn("hopeful", F.lit(True))
+    marked = sparse_join(texts, F.col("owner"), owners, "left")
     schema = f"row {dict(texts.dtypes)['row']}, n_shingles long, digest binary, shingles array<long>"
-    return checkpoint(map_batches(counted, profile, schema).withColumn("number", F.monotonically_increasing_id()))
+    return checkpoint(map_batches(marked, profile, schema).withColumn("number", F.monotonically_increasing_id()))
 
 
-def _private_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each text, a number of its shingles that are proven to be in no other text.
+def _hopeful_owners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``owner`` of each text that is not ruled out by the number of its shingles that are in no other text.
 
     A lower bound is enough, so only part of the range of hashes is looked up: a little over twice the share that
     similar texts may fail to have in common. Shingles travel in arrays, and once per batch however common they are.
@@ -73,36 +75,50 @@ def _private_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in sliced(batches):
             keys, offsets = shingle_sets(split_words(batch["text"]), similarity.shingle_words)
             chosen = np.flatnonzero(keys >> 32 < share * 2**32)
-            owners = batch["owner"].to_numpy()[owners_of(offsets)[chosen]]
-            keys, owners = _owner_by_key(keys[chosen].view(np.int64), owners)
+            owners = batch["owner"].to_numpy()
+            yield _parcels(*_once_each(owners, np.diff(offsets)), buckets, of_sizes=True).columns
+            keys, owners = _owner_by_key(keys[chosen].view(np.int64), owners[owners_of(offsets)[chosen]])
             yield _parcels(keys, owners, buckets).columns
 
     def count_private(bucket: pa.Table) -> pa.Table:
         _, owners = _owner_by_key(*_unpacked(bucket))
-        return pa.table(_parcels(*np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True), buckets))
+        private = _parcels(*np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True), buckets)
+        sizes = _parcels(*_once_each(*_unpacked(bucket, of_sizes=True)), buckets, of_sizes=True)
+        return pa.Table.from_batches([private, sizes])
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        sums = pa.table(_unpacked(bucket), ["owner", "count"]).group_by("owner", False).aggregate([("count", "sum")])
-        return sums.rename_columns({"count_sum": "private"})
+    def keep_hopeful(bucket: pa.Table) -> pa.Table:
+        owners, sizes = _once_each(*_unpacked(bucket, of_sizes=True))
+        counted, counts = _unpacked(bucket)
+        private = np.bincount(np.searchsorted(owners, counted), counts, len(owners))
+        return pa.table({"owner": owners[(sizes > 0) & (100 * (sizes - private) >= similarity.percent * sizes)]})
 
     def by_bucket(parcels: DataFrame):
         return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
 
     counts = by_bucket(map_batches(texts.drop("row"), deal_shingles, _PARCELS)).applyInArrow(count_private, _PARCELS)
-    return by_bucket(counts).applyInArrow(add_up, "owner long, private long")
+    return by_bucket(counts).applyInArrow(keep_hopeful, "owner long")
 
 
-def _parcels(keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Pairs as one row of two arrays for each bucket of keys. Equal values lie together, where they compress well."""
+def _parcels(keys: np.ndarray, values: np.ndarray, buckets: int, of_sizes: bool = False) -> pa.RecordBatch:
+    """Pairs as one row of two arrays for each bucket of keys. Equal values lie together, where they compress well.
+
+    Parcels ``of_sizes`` pair owners with the sizes of their sets. They travel along, which saves a pass over the texts.
+    """
     order = np.lexsort((values, keys % buckets))
-    keys, values = keys[order], values[order]
+    keys, values = keys[order], values[order].astype(np.int64, copy=False)
     cuts = run_offsets(keys % buckets)
     columns = [np.int32(keys[cuts[:-1]] % buckets), list_array(keys, cuts), list_array(values, cuts)]
-    return pa.record_batch(columns, ["bucket", "keys", "values"])
+    return pa.record_batch([*columns, np.full(len(cuts) - 1, of_sizes)], ["bucket", "keys", "values", "of_sizes"])
+
+
+def _unpacked(parcels: pa.Table, of_sizes: bool = False) -> list[np.ndarray]:
+    chosen = parcels.filter(pc.equal(parcels["of_sizes"], of_sizes))
+    return [flat_lists(chosen[name].combine_chunks())[0] for name in ("keys", "values")]
 
 
-def _unpacked(parcels: pa.Table) -> list[np.ndarray]:
-    return [flat_lists(parcels[name].combine_chunks())[0] for name in ("keys", "values")]
+def _once_each(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, first = np.unique(keys, return_index=True)
+    return distinct, values[first]
 
 
 def _owner_by_key(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
