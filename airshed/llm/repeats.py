@@ -124,8 +124,10 @@ def _repeats_by_piece(texts: DataFrame, places: DataFrame, window: int, max_piec
 
 def _contents(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     """Cut the pieces out of their texts. A text travels at most once, and only if a piece of it is wanted."""
-    wanted = checkpoint(pieces.groupBy("row").agg(F.collect_list(F.struct(*pieces.drop("row").columns)).alias("cuts")))
-    sources = sparse_join(texts, F.col("row"), wanted.select("row")).dropDuplicates(["row"])
+    # Spark would shuffle again for each step if the key were a struct.
+    key = F.col("row").cast("string").alias("row")
+    wanted = checkpoint(pieces.groupBy(key).agg(F.collect_list(F.struct(*pieces.drop("row").columns)).alias("cuts")))
+    sources = sparse_join(texts.select(key, "text"), F.col("row"), wanted.select("row")).dropDuplicates(["row"])
     cut = sources.join(wanted.hint("merge"), "row").select("text", F.inline("cuts"))
     return cut.selectExpr("anchor", "piece", "n_pieces", "substr(text, start + 1, length) AS text")
 
