@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from airshed.runtime import checkpoint, lookup_side
+from airshed.runtime import checkpoint, lookup_side, with_measured_size
 
 _NODE_BYTES = 48
+_PASSES_PER_MEASUREMENT = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,9 +17,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chain (Kiveris and others, "Connected components in MapReduce and beyond", 2014).
     """
     links = checkpoint(_distinct(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")))
+    passes = 0
     while (shape := _shape(links)).n_tangled:
         size_bytes = shape.n_nodes * _NODE_BYTES
         links = checkpoint(_small_star(_large_star(links, size_bytes), size_bytes))
+        passes += 1
+        if passes % _PASSES_PER_MEASUREMENT == 0:
+            links = with_measured_size(links)
     return links.withColumnRenamed("other", "component")
 
 

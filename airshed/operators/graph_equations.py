@@ -6,31 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.components import connected_components
-from airshed.runtime import BLOCK_ROWS, checkpoint, lookup_side, send_with_tasks, setting
+from airshed.runtime import BLOCK_ROWS, checkpoint, lookup_side, send_with_tasks, setting, task_rows
 
 send_with_tasks(__name__)
 
 _MAX_PASSES = 1000
 # The residual at which a solution is accepted, as a share of the targets' length.
 _TOLERANCE = 1e-11
+# A part that is too large gives up its links below this weight, then those below its square, and so on.
+_WEIGHT_STEP = 8
+_NODE_BYTES = 64
 
 
 def solve_graph(links: DataFrame, targets: DataFrame) -> DataFrame:
     """``node, value`` such that each value, plus its weighted excess over each neighbour's, makes the node's target.
 
     ``links`` holds ``node, neighbour, weight`` in both directions, and ``targets`` holds ``node, target`` for every
-    linked node. Each connected part is dealt into blocks of a bounded number of links. A pass solves every block by
-    itself and takes a conjugate step along the outcome, so a graph whose parts each fit a block needs one pass.
+    linked node. The graph is cut at its lightest links into parts that each fit a task. A pass solves every part by
+    itself and takes a conjugate step along the outcome. So a graph of one part needs one pass, and a larger one few,
+    since it is the heavy links that make such steps converge slowly.
     """
-    state = checkpoint(_blocks(links).join(targets, "node").selectExpr("*", "0D AS value", "0D AS way", "0D AS pull"))
-    state = state.withColumnRenamed("target", "residual")
-    links = checkpoint(links.join(lookup_side(state.select("node", "block")), "node"))
+    nodes, n_nodes, n_links = _parts(links)
+    size_bytes = n_nodes * _NODE_BYTES
+    block = F.pmod(F.xxhash64("part"), F.lit(1 + n_links // setting(links.sparkSession, BLOCK_ROWS))).alias("block")
+    inner = links.join(lookup_side(nodes.select("node", "part"), size_bytes), "node")
+    inner = inner.join(lookup_side(nodes.selectExpr("node AS neighbour", "part"), size_bytes), ["neighbour", "part"])
+    inner = checkpoint(inner.select("node", "neighbour", "weight", block))
+    state = nodes.select("node", "diagonal", block).join(targets, "node").withColumnRenamed("target", "residual")
+    state = checkpoint(state.selectExpr("*", "0D AS value", "0D AS way", "0D AS pull"))
     enough = _TOLERANCE**2 * _squared_residual(state)
     progress = step = None
     for _ in range(_MAX_PASSES):
         if _squared_residual(state) <= enough:
             return state.select("node", "value")
-        state = checkpoint(_with_guess(state, links))
+        state = checkpoint(_with_guess(state, inner, links, size_bytes))
         previous = progress
         progress, curvature = state.selectExpr("sum(residual * guess)", "sum(effect * guess)").first()
         kept = progress / previous if previous else 0.0
@@ -62,26 +71,38 @@ def _squared_residual(state: DataFrame) -> float:
     return state.selectExpr("sum(residual * residual)").first()[0] or 0.0
 
 
-def _blocks(links: DataFrame) -> DataFrame:
+def _parts(links: DataFrame) -> tuple[DataFrame, int, int]:
+    """Each ``node`` with its ``diagonal`` and its ``part``, and the numbers of nodes and of links."""
     nodes = links.groupBy("node").agg(F.count("*").alias("n_links"), (1.0 + F.sum("weight")).alias("diagonal"))
-    parts = connected_components(links.selectExpr("node AS a", "neighbour AS b"))
-    nodes = nodes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    needed = F.ceil(F.sum("n_links") / setting(links.sparkSession, BLOCK_ROWS)).alias("n_blocks")
-    dealt = nodes.join(lookup_side(nodes.groupBy("component").agg(needed)), "component")
-    return dealt.selectExpr("node", "diagonal", "xxhash64(component, pmod(xxhash64(node), n_blocks)) AS block")
-
-
-def _with_guess(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the ``guess`` that would remove each block's residual if it stood alone, and its true ``effect``."""
-    blocks = state.groupBy("block").cogroup(links.toDF("source", "neighbour", "weight", "home").groupBy("home"))
+    nodes = checkpoint(nodes.withColumn("part", F.lit(0).cast("bigint")))
+    n_nodes, n_links = nodes.selectExpr("count(*)", "coalesce(sum(n_links), 0)").first()
+    too_large = F.expr(f"least(sum(n_links), pow(count(*), 2)) > {task_rows(links.sparkSession)} AS too_large")
+    lightest = 1
+    while not (crowded := nodes.groupBy("part").agg(too_large).where("too_large")).isEmpty():
+        lightest *= _WEIGHT_STEP
+        nodes = nodes.join(lookup_side(crowded, n_nodes * _NODE_BYTES), "part", "left")
+        heavy = links.where(F.col("weight") >= lightest).join(nodes.where("too_large"), "node", "left_semi")
+        pieces = connected_components(heavy.selectExpr("node AS a", "neighbour AS b"))
+        part = "IF(too_large, xxhash64(coalesce(component, node)), part) AS part"
+        nodes = checkpoint(nodes.join(pieces, "node", "left").selectExpr("node", "n_links", "diagonal", part))
+    return nodes, n_nodes, n_links
+
+
+def _with_guess(state: DataFrame, inner: DataFrame, links: DataFrame, size_bytes: int) -> DataFrame:
+    """Add the ``guess`` that would remove each part's residual if it stood alone, and its true ``effect``."""
+    blocks = state.groupBy("block").cogroup(inner.toDF("source", "neighbour", "weight", "home").groupBy("home"))
     guessed = checkpoint(blocks.applyInPandas(_solve_block, f"{state.schema.toDDL()}, guess double"))
-    around = links.join(lookup_side(guessed.selectExpr("node AS neighbour", "guess")), "neighbour")
-    sums = around.groupBy("node").agg(F.expr("sum(weight * guess) AS around"))
-    return guessed.join(sums, "node").withColumn("effect", F.expr("diagonal * guess - around")).drop("around")
+    around = links.join(lookup_side(guessed.selectExpr("node AS neighbour", "guess"), size_bytes), "neighbour")
+    # Spark estimates a join's size as the product of its sides. Joining the sums back would square that number in
+    # every pass, until multiplying it takes longer than the work itself.
+    terms = guessed.selectExpr("*", "diagonal * guess AS effect").unionByName(
+        around.selectExpr("node", "-weight * guess AS effect"), allowMissingColumns=True
+    )
+    own = (F.max(name).alias(name) for name in guessed.drop("node").columns)
+    return terms.groupBy("node").agg(*own, F.sum("effect").alias("effect"))
 
 
-def _solve_block(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    inner = links[links["neighbour"].isin(nodes["node"])]
+def _solve_block(nodes: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
     source, target = (pd.Index(nodes["node"]).get_indexer(inner[end]) for end in ("source", "neighbour"))
     diagonal, residual = nodes[["diagonal", "residual"]].to_numpy().T
-    return nodes.assign(guess=solve_in_memory(diagonal, source, target, inner["weight"].to_numpy(), residual))
+    return nodes.assign(guess=solve_in_memory(diagonal, source, target, inner["weight"].to_numpy(float), residual))

@@ -13,6 +13,9 @@ from airshed.runtime import checkpoint, lookup_side, output_folder
 from airshed.sources.tables import read_table
 from airshed.sources.versions import publish
 
+# The side of the cells in which stations look for each other, in reaches.
+_CELL_REACHES = 5
+
 
 def sensor_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the factor per station that makes PM2.5 sensors agree where they meet, and apply it.
@@ -36,12 +39,12 @@ def calibration_factors(readings: DataFrame, reach_km: float = 0.1) -> DataFrame
     logarithms of the factors. So a station that meets nobody keeps the factor 1.
     """
     figures = ["ln(avg(value)) AS level", "max_by(lon, id) AS lon", "max_by(lat, id) AS lat"]
-    hours = with_hour(readings).groupBy("station_name", "hour").agg(*map(F.expr, figures))
-    hours = checkpoint(hours.withColumn("node", F.xxhash64("station_name")))
-    links = checkpoint(_meetings(hours.where("level < double('inf')").drop("station_name"), reach_km))
+    named = readings.withColumn("node", F.xxhash64("station_name"))
+    hours = with_hour(named).groupBy("node", "hour").agg(*map(F.expr, figures))
+    links = checkpoint(_meetings(checkpoint(hours.where("level < double('inf')")), reach_km))
     met = links.groupBy("node").agg(*map(F.expr, ["sum(weight) n_meetings", "count(*) n_partners", "sum(gap) target"]))
     logarithms = solve_graph(links.drop("gap"), met.select("node", "target"))
-    stations = hours.select("station_name", "node").distinct().join(met.join(logarithms, "node"), "node", "left")
+    stations = named.select("station_name", "node").distinct().join(met.join(logarithms, "node"), "node", "left")
     return stations.fillna(0).selectExpr("station_name", "n_meetings", "n_partners", "exp(value) AS factor")
 
 
@@ -54,17 +57,25 @@ def apply_factors(readings: DataFrame, factors: DataFrame) -> DataFrame:
 def _meetings(hours: DataFrame, reach_km: float) -> DataFrame:
     """Per ``node, neighbour``: their meetings as ``weight``, and the summed ``gap`` by which the neighbour read higher.
 
-    Cells are a little wider than the reach, so a station need only look into its own and the eight around it.
+    A meeting is found once, by the western station, which looks into the cells that its reach touches. Cells are
+    several reaches wide, so these are fewer than two on average.
     """
-    cell_deg = 1.01 * reach_km / (KM_PER_DEGREE * math.cos(math.radians(CITY_BOX.north)))
-    x, y = (f"floor({degrees} / {cell_deg}D)" for degrees in ("lon", "lat"))
-    station = "struct(node, level, lon, lat)"
-    seekers = hours.selectExpr("*", "explode(sequence(0, 8)) AS side")
-    seekers = seekers.selectExpr("hour", f"{x} + side % 3 - 1 AS x", f"{y} + side DIV 3 - 1 AS y", f"{station} AS a")
-    placed = hours.selectExpr("hour", f"{x} AS x", f"{y} AS y", f"{station} AS b")
-    return (
+    reach = f"{1.01 * reach_km / (KM_PER_DEGREE * math.cos(math.radians(CITY_BOX.north)))}D"
+
+    def cell(degrees: str) -> str:
+        return f"floor(({degrees}) / ({_CELL_REACHES} * {reach}))"
+
+    seekers = hours.selectExpr("*", f"explode(sequence({cell('lon')}, {cell(f'lon + {reach}')})) AS x")
+    seekers = seekers.selectExpr("*", f"explode(sequence({cell(f'lat - {reach}')}, {cell(f'lat + {reach}')})) AS y")
+    theirs = [f"{name} AS near_{name}" for name in ("node", "level", "lon", "lat")]
+    placed = hours.selectExpr("hour", f"{cell('lon')} AS x", f"{cell('lat')} AS y", *theirs)
+    pairs = (
         seekers.join(placed.hint("merge"), ["hour", "x", "y"])
-        .where((F.col("a.node") != F.col("b.node")) & (great_circle_km("a.lon", "a.lat", "b.lon", "b.lat") <= reach_km))
-        .groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("neighbour"))
-        .agg(F.count("*").alias("weight"), F.expr("sum(b.level - a.level) AS gap"))
+        .where("lon < near_lon OR lon = near_lon AND node < near_node")
+        .where(f"near_lon - lon <= {reach} AND abs(near_lat - lat) <= {reach}")
+        .where(great_circle_km("lon", "lat", "near_lon", "near_lat") <= reach_km)
+        .groupBy(F.least("node", "near_node").alias("a"), F.greatest("node", "near_node").alias("b"))
+        .agg(F.count("*").alias("weight"), F.expr("sum(IF(node < near_node, 1, -1) * (near_level - level)) AS rise"))
     )
+    both_ways = pairs.selectExpr("weight", "stack(2, a, b, rise, b, a, -rise) AS (node, neighbour, gap)")
+    return both_ways.select("node", "neighbour", "weight", "gap")

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 BROADCAST_BYTES = "spark.airshed.broadcastBytes"
 BLOCK_ROWS = "spark.airshed.blockRows"
 _SETTING_DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, BLOCK_ROWS: 50_000}
+_BLOCKS_PER_TASK = 20
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -23,6 +24,11 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_SETTING_DEFAULTS[name])))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many rows one task may hold in memory."""
+    return _BLOCKS_PER_TASK * setting(spark, BLOCK_ROWS)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which the cluster names in ``spark.checkpoint.dir``.
 
@@ -51,6 +57,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_measured_size(df: DataFrame) -> DataFrame:
+    """A checkpoint of ``df`` for which Spark plans with the measured size instead of an estimate.
+
+    An ordinary one keeps the estimate, whose digits double with every self-join until a loop stalls in planning.
+    """
+    try:
+        df.persist().count()
+        return checkpoint(df.select("*"))
+    finally:
+        df.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows, such as a fitted model, as a DataFrame that needs no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
