@@ -1,26 +1,45 @@
 """Exact nearest-neighbour joins that never pair every query with every target.
 
-The targets are sorted into ever finer grid cells, each with a count and a bounding box. A query
-descends these levels with one equi-join each, and keeps only the cells that can still hold one of its k
-nearest targets (Roussopoulos, Kelley and Vincent, "Nearest neighbor queries", 1995). So there is no
-search radius, and of a dense cluster a query meets only the near rim.
+The targets are sorted into ever finer grid cells, each with a count and a bounding box, until no cell holds more
+than a block of them. A query descends these levels with one equi-join each, and keeps only the cells that can
+still hold one of its k nearest targets (Roussopoulos, Kelley and Vincent, "Nearest neighbor queries", 1995).
+Queries and targets are then shuffled once to their cells, where a task narrows them down by the same bounds.
+So there is no search radius, and of a dense cluster a query meets only the near rim.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airshed.functions.geometry import great_circle_km, unit_vector
 from airshed.operators.numbering import top_rows
 from airshed.operators.ordered import SO_FAR
-from airshed.runtime import checkpoint, lookup_side, row_bytes, spread
+from airshed.runtime import (
+    BLOCK_ROWS,
+    BROADCAST_BYTES,
+    checkpoint,
+    lookup_side,
+    row_bytes,
+    send_with_tasks,
+    setting,
+    spread,
+)
 
-# Each level splits a cell four by four, until no cell holds more than _LEAF_TARGETS.
+send_with_tasks(__name__)
+
+# Each level splits a cell four by four. A cell of _LEAF_TARGETS is never split, however small the blocks are.
 _LEVELS = 15
 _LEAF_TARGETS = 64
+# A query looks this many levels below the cells that are searched, to rule out most of those beside its own.
+_LOOK_AHEAD = 2
+# A task compares this many pairs of a query and a target in one step.
+_PAIRS_AT_ONCE = 4096
 # Keeps floating-point error in the bounds from dropping a tie.
 _MARGIN = 1e-12
 
@@ -94,18 +113,32 @@ def nearest_candidates(
     """
     axes = range(len(query_at))
     placed, target_bytes = _place(targets, extent)
-    frontier = spread(queries, *query_id).withColumns(
-        {f"_at{axis}": query_at[axis] for axis in axes} | {"_x": F.lit(0), "_y": F.lit(0), "_reach": F.lit(math.inf)}
-    )
-    levels = _levels(placed, on)
-    for level in levels:
-        cells = lookup_side(_cells(placed, on, level.number, axes), target_bytes * level.n_cells / level.n_targets)
-        frontier = _prune(_children(frontier).join(cells, [*on, "_x", "_y"]), query_id, axes, k, slack)
-        frontier = frontier.select(*queries.columns, *(f"_at{axis}" for axis in axes), "_x", "_y", "_reach")
-    leaves = placed.selectExpr("*", *_cell_at(levels[-1].number))
-    candidates = frontier.join(lookup_side(leaves, target_bytes), [*on, "_x", "_y"])
-    columns = dict.fromkeys(queries.columns + targets.columns)
-    return candidates.where(f"{_distance_to_box(axes)} <= _reach").select(*columns)
+    block_rows = max(_LEAF_TARGETS, setting(queries.sparkSession, BLOCK_ROWS))
+    start = {f"_at{axis}": query_at[axis] for axis in axes} | {"_x": F.lit(0), "_y": F.lit(0)}
+    frontier, depth = queries.withColumns(start), 0
+    (whole,) = _levels(placed, on, 0)
+    if whole.fullest > block_rows:
+        levels = _levels(placed, on, _LEVELS)
+        depth = next(level.number for level in levels if level.fullest <= max(block_rows, levels[-1].fullest))
+        sizes = [target_bytes * level.n_cells / level.n_targets for level in levels[1 : depth + _LOOK_AHEAD + 1]]
+        sizes[depth:] = [size for size in sizes[depth:] if size <= setting(queries.sparkSession, BROADCAST_BYTES)]
+        frontier = spread(frontier, *query_id).withColumn("_reach", F.lit(math.inf))
+        for level, size_bytes in enumerate(sizes, start=1):
+            children = _children(frontier, lookup_side(_cells(placed, on, level, axes), size_bytes), on)
+            frontier = _prune(children, query_id, axes, k, slack).select(*frontier.columns)
+        searched = {name: F.shiftright(name, 2 * (len(sizes) - depth)) for name in ("_x", "_y")}
+        frontier = frontier.drop("_reach").withColumns(searched).dropDuplicates([*query_id, "_x", "_y"])
+    leaves = placed.selectExpr("*", *_cell_at(depth)).drop("_u", "_v")
+    asking, offered = _deal(checkpoint(frontier), leaves, [*on, "_x", "_y"], whole.n_targets, block_rows)
+    asked, added = queries.columns, [name for name in targets.columns if name not in queries.columns]
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        query_rows, target_rows = np.hstack([np.empty((2, 0), int), *_near_pairs(asking, offered, axes, k, slack)])
+        columns = [asking[name].take(query_rows) for name in asked]
+        return pa.table(columns + [offered[name].take(target_rows) for name in added], asked + added)
+
+    schema = StructType([*queries.schema, *(targets.schema[name] for name in added)])
+    return asking.groupBy("_block").cogroup(offered.groupBy("_block")).applyInArrow(search, schema)
 
 
 def _place(targets: DataFrame, extent: Extent) -> tuple[DataFrame, int]:
@@ -137,27 +170,24 @@ def _cell_at(level: int | str) -> list[str]:
     return [f"shiftright(_u, 2 * ({_LEVELS} - {level})) AS _x", f"shiftright(_v, 2 * ({_LEVELS} - {level})) AS _y"]
 
 
-def _levels(placed: DataFrame, on: Sequence[str]) -> list[Row]:
-    """The levels to descend, at least one, each with its ``number``, ``n_cells`` and ``n_targets``."""
+def _levels(placed: DataFrame, on: Sequence[str], last: int) -> list[Row]:
+    """The levels from 0, which has one cell per group, each with its ``number, n_cells, n_targets, fullest``."""
     levels = sorted(
-        placed.selectExpr("*", f"explode(sequence(1, {_LEVELS})) AS _level")
+        placed.selectExpr("*", f"explode(sequence(0, {last})) AS _level")
         .groupBy("_level", *on, *map(F.expr, _cell_at("_level")))
         .count()
         .groupBy(F.col("_level").alias("number"))
         .agg(F.count("*").alias("n_cells"), F.sum("count").alias("n_targets"), F.max("count").alias("fullest"))
         .collect()
     )
-    if not levels:
-        return [Row(number=1, n_cells=0, n_targets=1)]
-    enough = max(_LEAF_TARGETS, levels[-1].fullest)
-    return levels[: next(level.number for level in levels if level.fullest <= enough)]
+    return levels or [Row(number=0, n_cells=0, n_targets=0, fullest=0)]
 
 
-def _children(frontier: DataFrame) -> DataFrame:
-    """Replace each row's cell by the sixteen cells inside it."""
-    return frontier.selectExpr("*", "explode(sequence(0, 15)) AS _child").withColumns(
-        {"_x": F.expr("_x * 4 + shiftright(_child, 2)"), "_y": F.expr("_y * 4 + (_child & 3)")}
-    )
+def _children(frontier: DataFrame, cells: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Replace each row's cell by those of the next level's ``cells`` that lie inside it."""
+    parents = frontier.withColumnsRenamed({"_x": "_parent_x", "_y": "_parent_y"})
+    inside = cells.withColumns({"_parent_x": F.shiftright("_x", 2), "_parent_y": F.shiftright("_y", 2)})
+    return parents.join(inside, [*on, "_parent_x", "_parent_y"])
 
 
 def _prune(pairs: DataFrame, query_id: Sequence[str], axes: range, k: int, slack: float) -> DataFrame:
@@ -178,3 +208,62 @@ def _distance_to_box(axes: range) -> str:
     """The distance from a query to the nearest point of a box."""
     gaps = " + ".join(f"pow(greatest(_low{axis} - _at{axis}, _at{axis} - _high{axis}, 0D), 2)" for axis in axes)
     return f"sqrt({gaps})"
+
+
+def _deal(
+    frontier: DataFrame, leaves: DataFrame, cell: list[str], n_targets: int, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The queries with their ``_sought`` cell and the targets with their ``_home``, both dealt by ``_block``.
+
+    Small cells share a block. The queries of a much sought cell go to several blocks, which each get all its targets.
+    """
+    counted = frontier.groupBy(*cell).agg(F.count("*").alias("_queries"))
+    cells = checkpoint(counted.withColumn("_cell", F.monotonically_increasing_id()))
+    n_queries, size_bytes = (total or 0 for total in cells.agg(F.sum("_queries"), F.sum(row_bytes(cells))).first())
+    cells = lookup_side(cells, size_bytes)
+    n_blocks = (n_queries + n_targets) // block_rows + 4 * frontier.sparkSession.sparkContext.defaultParallelism
+    n_lots = F.ceil(F.col("_queries") / block_rows)
+    block = F.pmod(F.hash("_cell") + F.col("_lot"), F.lit(n_blocks)).alias("_block")
+    asking = frontier.join(cells, cell).withColumn("_lot", F.pmod(F.xxhash64(*frontier.columns), n_lots))
+    offered = leaves.join(cells, cell).withColumn("_lot", F.explode(F.sequence(F.lit(0), n_lots - 1)))
+    asking = asking.select(*frontier.drop("_x", "_y").columns, F.col("_cell").alias("_sought"), block)
+    offered = offered.select(*leaves.drop(*cell).columns, F.col("_cell").alias("_home"), block)
+    return spread(asking, "_block"), spread(offered, "_block")
+
+
+def _near_pairs(asking: pa.Table, offered: pa.Table, axes: range, k: int, slack: float) -> Iterator[np.ndarray]:
+    """The row numbers of the queries above those of their candidates in the same cell, a few at a time.
+
+    A cell's queries are halved again and again, and each half keeps the targets within reach of the box around it.
+    """
+    at, low, high = (
+        np.column_stack([rows[f"{name}{axis}"].to_numpy() for axis in axes]).astype(float)
+        for rows, name in ((asking, "_at"), (offered, "_low"), (offered, "_high"))
+    )
+    sought, homes = _rows_by_value(asking["_sought"].to_numpy()), _rows_by_value(offered["_home"].to_numpy())
+    pending = [(queries, homes[cell]) for cell, queries in sought.items() if cell in homes]
+    while pending:
+        queries, targets = pending.pop()
+        own, boxes = at[queries], (low[targets], high[targets])
+        if len(queries) == 1 or len(queries) * len(targets) <= _PAIRS_AT_ONCE:
+            query, target = np.nonzero(_within_reach(own[:, None], own[:, None], *boxes, k, slack))
+            yield np.stack([queries[query], targets[target]])
+            continue
+        for half in np.array_split(queries[np.argsort(own[:, np.ptp(own, axis=0).argmax()])], 2):
+            pending.append((half, targets[_within_reach(at[half].min(axis=0), at[half].max(axis=0), *boxes, k, slack)]))
+
+
+def _rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(values)
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
+def _within_reach(
+    first: np.ndarray, last: np.ndarray, low: np.ndarray, high: np.ndarray, k: int, slack: float
+) -> np.ndarray:
+    """Which of the boxes ``low, high`` can be a candidate of a query between the corners ``first`` and ``last``."""
+    nearest = np.linalg.norm(np.maximum(np.maximum(low - last, first - high), 0), axis=-1)
+    farthest = np.linalg.norm(np.maximum(last - low, high - first), axis=-1)
+    kth = min(k, len(low)) - 1
+    return ~(nearest > np.partition(farthest, kth)[..., kth, None] * (1 + _MARGIN) + slack + _MARGIN)
