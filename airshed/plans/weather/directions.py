@@ -20,6 +20,8 @@ from airshed.sources.tables import read_tables
 
 CALM = -1
 _CELLS_PER_DEGREE = 128
+# A cell is numbered by its column times this, plus its row.
+_CELL_ROWS = 90 * _CELLS_PER_DEGREE
 _STEPS_PER_HOUR = 6
 # The metres in a degree of longitude and of latitude, in the city.
 _METRES_EAST, _METRES_NORTH = 108_345, 111_195
@@ -73,17 +75,25 @@ def trace_back(measurements: DataFrame, directions: DataFrame, hours: int = 3) -
     def in_city(offset):
         return in_box(F.col("lon") + offset["east"], F.col("lat") + offset["north"])
 
+    def cell_at(offset):
+        reached = F.col("lon") + offset["east"], F.col("lat") + offset["north"]
+        x, y = (F.floor(degrees * _CELLS_PER_DEGREE) for degrees in reached)
+        return x * _CELL_ROWS + y
+
     leaves_at = F.array_position(F.array_append(F.transform("path", in_city), False), False)
-    steps = traces.join(lookup_side(_upwind_paths(measurements, directions, hours)), "hour").select(
-        *traces.columns, F.inline(F.slice("path", 1, leaves_at.cast("int") - 1))
+    routes = traces.join(lookup_side(_upwind_paths(measurements, directions, hours)), "hour").select(
+        "pm25", F.transform(F.slice("path", 1, leaves_at.cast("int") - 1), cell_at).alias("cells")
     )
-    x, y = (f"int(floor(({reached}) * {_CELLS_PER_DEGREE}))" for reached in ("lon + east", "lat + north"))
-    visits = steps.groupBy(*traces.columns, F.expr(f"{x} AS cell_x"), F.expr(f"{y} AS cell_y")).count()
-    return visits.groupBy("cell_x", "cell_y").agg(
-        F.sum("count").alias("n_steps"),
-        F.count("*").alias("n_traces"),
-        F.expr("sum(count * pm25) / sum(count) AS avg_pm25"),
+    # An inner explode would work out each route again, to see whether it is empty.
+    steps = having(routes.select("*", F.posexplode_outer("cells").alias("step", "cell")), "cell")
+    # A trace counts at its first step into a cell, so a task holds one total per cell and nothing per trace.
+    totals = steps.groupBy("cell").agg(
+        F.count("*").alias("n_steps"),
+        F.expr("count_if(array_position(cells, cell) = step + 1) AS n_traces"),
+        F.avg("pm25").alias("avg_pm25"),
     )
+    place = f"int(cell DIV {_CELL_ROWS}) AS cell_x", f"int(cell % {_CELL_ROWS}) AS cell_y"
+    return totals.selectExpr(*place, "n_steps", "n_traces", "avg_pm25")
 
 
 def _upwind_paths(measurements: DataFrame, directions: DataFrame, hours: int) -> DataFrame:
