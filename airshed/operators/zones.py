@@ -7,7 +7,10 @@ from airshed.functions.risk import risk_class, risk_level, risk_score
 from airshed.functions.values import finite_or_null
 from airshed.operators.readings import filter_parameters, having, with_position
 from airshed.operators.spatial_join import spatial_join
-from airshed.runtime import lookup_side
+from airshed.runtime import BROADCAST_BYTES, checkpoint, lookup_side, setting
+
+# The bytes to allow for a position in a lookup table, enough for two wards and the names of their zones.
+_POSITION_BYTES = 256
 
 
 def zoned(wards: DataFrame) -> DataFrame:
@@ -18,11 +21,23 @@ def zoned(wards: DataFrame) -> DataFrame:
 def tag_with_wards(measurements: DataFrame, wards: DataFrame) -> DataFrame:
     """One row per measurement and ward that contains it, with ``lon, lat, ward_id, zone_name`` added.
 
-    Each distinct position is tested once, and the readings look their wards up.
+    Each distinct position is tested once, and the readings look their wards up. If there are too many positions to
+    broadcast, that goes for the most frequent ones, and the other readings are tested one by one. So the readings
+    need not be shuffled or sorted, however many positions the travelling stations leave behind.
     """
-    readings = with_position(measurements)
-    places = spatial_join(readings.select("lon", "lat").distinct(), wards)
-    return readings.join(lookup_side(places), ["lon", "lat"])
+    readings, position = with_position(measurements), ["lon", "lat"]
+    positions = checkpoint(readings.groupBy(*position).count())
+    n_positions, n_readings = positions.agg(F.count("*"), F.sum("count")).first()
+    room = setting(measurements.sparkSession, BROADCAST_BYTES) // _POSITION_BYTES
+
+    def look_up(known: DataFrame) -> DataFrame:
+        return readings.join(lookup_side(spatial_join(known, wards)), position)
+
+    if n_positions <= room:
+        return look_up(positions.select(*position))
+    frequent = positions.where(F.col("count") * room > n_readings).select(*position)
+    others = readings.join(lookup_side(frequent, room * _POSITION_BYTES), position, "left_anti")
+    return look_up(frequent).unionByName(spatial_join(others, wards))
 
 
 def ward_totals(measurements: DataFrame, wards: DataFrame, *keys: str) -> DataFrame:

@@ -11,6 +11,8 @@ from airshed.sources.tables import read_tables
 from airshed.sources.versions import publish
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
+# Each group is sketched in this many lots, which are dealt over this many tasks at least.
+_SKETCH_LOTS, _SKETCH_TASKS = 8, 64
 
 
 def readings_by_ward(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,10 +72,14 @@ def approx_zone_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_percentiles(measurements: DataFrame, wards: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per zone and parameter: ``n_readings`` and the ``PERCENTILES``, from mergeable sketches.
 
-    The rank of an estimate is off by at most ``n_readings / accuracy``.
+    The rank of an estimate is off by at most ``n_readings / accuracy``. A task that meets over 128 groups sorts its
+    readings instead of sketching them as they pass, so the values are dealt out in lots, of which a task gets few.
     """
     readings = tag_with_wards(finite_readings(measurements, "pollutant"), zoned(wards))
-    zones = readings.groupBy("zone_name", "pollutant").agg(
+    lots = readings.selectExpr("zone_name", "pollutant", "value", f"pmod(hash(value, lon, lat), {_SKETCH_LOTS}) AS lot")
+    n_tasks = max(_SKETCH_TASKS, measurements.sparkSession.sparkContext.defaultParallelism)
+    dealt = lots.repartition(n_tasks, "zone_name", "pollutant", "lot")
+    zones = dealt.groupBy("zone_name", "pollutant").agg(
         F.count("*").alias("n_readings"),
         F.percentile_approx("value", list(PERCENTILES.values()), accuracy).alias("found"),
     )
