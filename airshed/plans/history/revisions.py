@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airshed.operators.numbering import top_rows
 from airshed.operators.readings import READING, having, with_day, with_position
 from airshed.plans.ingest.measurements import append_polls
-from airshed.runtime import lookup_side, output_folder
+from airshed.runtime import lookup_side, output_folder, reduce_in_ranges
 from airshed.sources.merged import MergedTable, partitions_of
 from airshed.sources.tables import read_table
 from airshed.sources.versions import Table, publish
@@ -62,7 +62,7 @@ def merge_measurements(spark: SparkSession, data_dir: str, out_dir: str | None =
     if not table.has(0):
         stored = read_table(spark, data_dir, "measurements")
         publish(stored.where(_KEY_INCOMPLETE), f"{out_dir}/unkeyed/stored")
-        table.replace(set(), _last_stored(stored), version=0)
+        table.replace(set(), _last_stored(stored), version=0, gather=False)
 
     log = append_polls(spark, data_dir, out_dir)
     merge_no, progress = table.next_version(), log.progress()
@@ -79,14 +79,17 @@ def merge_measurements(spark: SparkSession, data_dir: str, out_dir: str | None =
             stored = _last_stored(read_table(spark, data_dir, "measurements").join(keys, list(READING), "left_semi"))
             target = target.join(keys, list(READING), "left_anti").unionByName(stored)
             polled = polled.unionByName(log.read().join(keys, list(READING), "left_semi"))
-        source = _last_per_key(polled.withColumn("origin", F.struct("poll_id", "response_id", "pos")), "origin")
-        table.replace(days, upsert_readings(target, source, merge_no), merge_no, progress)
+        source = with_position(having(polled, *READING)).withColumn("origin", F.struct("poll_id", "response_id", "pos"))
+        table.replace(days, upsert_readings(target, source, merge_no), merge_no, progress, gather=False)
     action = f"CASE WHEN merge_no = {merge_no} THEN action WHEN origin IS NULL THEN 'kept' ELSE 'unchanged' END"
     return table.current().selectExpr(*READING, *_CONTENT, f"{action} AS action")
 
 
 def upsert_readings(target: DataFrame, source: DataFrame, merge_no: int) -> DataFrame:
-    """Both sides' readings. Where both have a key, the content of the later ``origin`` wins, even if it is null."""
+    """Both sides' readings. Where both have a key, the content of the later ``origin`` wins, even if it is null.
+
+    ``source`` may hold a key many times. The result is partitioned by ranges of days.
+    """
     old, new = (
         rows.select(*READING, F.struct("origin", F.struct(*_CONTENT).alias("content")).alias(name))
         for name, rows in (("old", target), ("new", source))
@@ -96,15 +99,15 @@ def upsert_readings(target: DataFrame, source: DataFrame, merge_no: int) -> Data
              WHEN winner.origin IS NULL THEN 'kept'
              WHEN old.content = winner.content THEN 'unchanged'
              ELSE 'updated' END AS action"""
-    merged = old.join(new, list(READING), "full").withColumn("winner", F.greatest("old", "new"))
+    both = with_day(old.unionByName(new, allowMissingColumns=True))
+    latest = [F.max(name).alias(name) for name in ("old", "new")]
+    merged = reduce_in_ranges(both, ["day", *READING], lambda rows: rows.groupBy(*READING, "day").agg(*latest))
+    merged = merged.withColumn("winner", F.greatest("old", "new"))
     return with_day(merged.selectExpr(*READING, "winner.content.*", "winner.origin", action, f"{merge_no} AS merge_no"))
 
 
 def _last_stored(measurements: DataFrame) -> DataFrame:
-    last = _last_per_key(measurements.withColumn("origin", F.lit(None).cast(_ORIGIN)), "id")
-    return last.selectExpr("*", "'kept' AS action", "0 AS merge_no")
-
-
-def _last_per_key(measurements: DataFrame, order: str) -> DataFrame:
-    last = top_rows(with_position(having(measurements, *READING)), READING, [F.desc(order)])
-    return with_day(last.select(*READING, *_CONTENT, "origin"))
+    """The last copy of each reading as a row of the merged table, partitioned by ranges of days."""
+    copies = with_day(with_position(having(measurements, *READING)).select("id", *READING, *_CONTENT))
+    last = reduce_in_ranges(copies, ["day", *READING], lambda rows: top_rows(rows, [*READING, "day"], [F.desc("id")]))
+    return last.drop("id").selectExpr("*", f"CAST(NULL AS {_ORIGIN}) AS origin", "'kept' AS action", "0 AS merge_no")

@@ -1,9 +1,10 @@
 """How jobs use the cluster: the shared folder, checkpoints, checked broadcasts and parallelism."""
 
+import math
 import sys
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,6 +18,7 @@ BROADCAST_BYTES = "spark.airshed.broadcastBytes"
 BLOCK_ROWS = "spark.airshed.blockRows"
 _SETTING_DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, BLOCK_ROWS: 50_000}
 _BLOCKS_PER_TASK = 20
+_SAMPLES_PER_TASK = 200
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -127,6 +129,29 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(partitions, *keys)
 
 
+def reduce_in_ranges(df: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``reduce(df)``, where ``reduce`` groups by at least the ``keys``, in ranges of them of about ``task_rows`` each.
+
+    The rows are shuffled once, and the result can be written in folders by the first key as it lies. A sample sizes
+    the ranges and finds the keys that would overfill one, which are reduced apart, first within each task that reads
+    them. ``df`` is read several times, so it should be little more than a scan.
+    """
+    spark = df.sparkSession
+    limit = task_rows(spark)
+    share = min(1.0, _SAMPLES_PER_TASK / limit)
+    key = F.xxhash64(*keys).alias("_key")
+    sizes = checkpoint(df.select(*keys).sample(share, seed=0).groupBy(key).agg((F.count("*") / share).alias("n")))
+    n_rows, largest = (figure or 0 for figure in sizes.agg(F.sum("n"), F.max("n")).first())
+    busy = min(spark.sparkContext.defaultParallelism, n_rows / setting(spark, BLOCK_ROWS))
+    n_ranges = math.ceil(max(1, busy, n_rows / limit))
+    if largest <= limit / 2:
+        return reduce(df.repartitionByRange(n_ranges, *keys))
+    # There are at most two such keys for each range.
+    hot = F.broadcast(sizes.where(F.col("n") > limit / 2).select("_key"))
+    usual, apart = (df.select("*", key).join(hot, "_key", how).drop("_key") for how in ("left_anti", "left_semi"))
+    return reduce(usual.repartitionByRange(n_ranges, *keys)).unionByName(reduce(apart))
+
+
 def send_with_tasks(module_name: str) -> None:
     """Serialise a module's task functions by value, so executors need not have the package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -51,17 +51,19 @@ class MergedTable(Journal):
         """The partitions that a version finds."""
         return set(self._layers(version))
 
-    def replace(self, names: set[str], rows: DataFrame, version: int, notes: dict | None = None) -> None:
+    def replace(
+        self, names: set[str], rows: DataFrame, version: int, notes: dict | None = None, gather: bool = True
+    ) -> None:
         """Commit ``rows`` as the new content of their partitions. Named ones that get no row become empty."""
-        staging = self._stage(rows)
+        staging = self._stage(rows, gather=gather)
         kept = {name: own for name, own in self._layers(version).items() if name not in names}
         self._record(staging, version, kept | {name: [[version, 1]] for name in self._names_in(staging)}, notes)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
+    def upsert(self, rows: DataFrame, version: int, gather: bool = True) -> None:
         """Commit new or changed rows. A row must stay in the partition in which its keys first appeared."""
         layers, folded = self._layers(version), {}
         if not layers:
-            return self.replace(set(), rows, version)
+            return self.replace(set(), rows, version, gather=gather)
         rows = checkpoint(rows.select(*self.schema.names))
         for name in partitions_of(rows, self.partition_by):
             own, changes, more = layers.get(name, []), 1, _FOLDED_AT_ONCE - 1
@@ -72,16 +74,22 @@ class MergedTable(Journal):
         if folded:
             older = self._resolve(folded)
             rows = rows.unionByName(older.join(rows, self.keys, "left_anti") if self.keys else older)
-        self._record(self._stage(rows), version, layers)
+        self._record(self._stage(rows, gather=gather or bool(folded)), version, layers)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        version: int,
+        gather: bool = True,
+    ) -> None:
         """Upsert ``combine(the present rows with the keys of the changes, changes)``."""
         stored = self.read([])
         if version:
             changes = checkpoint(changes)
             stored = self.before(version, partitions_of(changes, self.partition_by))
             stored = stored.join(changes, self.keys, "left_semi") if self.keys else stored
-        self.upsert(combine(stored, changes), version)
+        self.upsert(combine(stored, changes), version, gather)
 
     def superseded(self) -> list[str]:
         """The partition folders that the newest version no longer uses. They can be removed while nothing runs."""
