@@ -27,26 +27,27 @@ def compact_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     without a time. The version before it stays readable throughout.
     """
     readings = with_day(last_revisions(read_table(spark, data_dir, "measurements")))
-    return publish(readings, f"{output_folder(spark, out_dir)}/compacted", partition_by="day").drop("day")
+    return publish(readings, f"{output_folder(spark, out_dir)}/compacted", "day", gather=False).drop("day")
 
 
 def last_revisions(measurements: DataFrame) -> DataFrame:
     """The last copy of each reading, with ``n_copies``, their ``first_id`` and whether it was ``revised``.
 
-    Copies share station, parameter and time. A measurement that lacks one of these stands alone.
+    Copies share station, parameter and time. A measurement that lacks one of these stands alone. The result is
+    partitioned by ranges of days.
     """
-    return (
-        with_position(measurements)
-        .groupBy(*READING, F.expr(f"IF({_KEY_INCOMPLETE}, id, NULL)"))
-        .agg(
-            F.max("id").alias("id"),
-            F.max_by(F.struct(*_CONTENT), "id").alias("last"),
-            F.count("*").alias("n_copies"),
-            F.min("id").alias("first_id"),
-            F.expr("NOT min(value) <=> max(value) OR count(value) NOT IN (0, count(*))").alias("revised"),
-        )
-        .select("id", *READING, "last.*", "n_copies", "first_id", "revised")
-    )
+    copies = with_day(with_position(measurements).select("id", *READING, *_CONTENT))
+    copies = copies.withColumn("alone", F.expr(f"IF({_KEY_INCOMPLETE}, id, NULL)"))
+    key = [*READING, "alone"]
+    figures = [
+        F.max("id").alias("id"),
+        F.max_by(F.struct(*_CONTENT), "id").alias("last"),
+        F.count("*").alias("n_copies"),
+        F.min("id").alias("first_id"),
+        F.expr("NOT min(value) <=> max(value) OR count(value) NOT IN (0, count(*))").alias("revised"),
+    ]
+    readings = reduce_in_ranges(copies, ["day", *key], lambda rows: rows.groupBy(*key, "day").agg(*figures))
+    return readings.select("id", *READING, "last.*", "n_copies", "first_id", "revised")
 
 
 def merge_measurements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -27,3 +27,7 @@ def test_a_hot_key_is_not_gathered_before_it_is_reduced(strained):
 
 def test_the_target_of_a_merge_is_written_in_ranges(strained, tmp_path):
     assert_written_in_ranges(strained, tmp_path, "merge_measurements", "readings")
+
+
+def test_the_compacted_history_is_written_in_ranges(strained, tmp_path):
+    assert_written_in_ranges(strained, tmp_path, "compact_history", "compacted")
