@@ -56,6 +56,17 @@ class Table:
         self._finish(self._stage(rows, file_format, gather), version, notes)
         return version
 
+    def commit_parts(self, parts: dict[str, DataFrame]) -> int:
+        """Store a new version whose partitions are given one by one, by name, and return its number.
+
+        Each is written straight into its folder, so no task has to sort its rows by partition.
+        """
+        version, staging = self.next_version(), self._new_staging()
+        for name, rows in parts.items():
+            rows.drop(self.partition_by).write.parquet(f"{staging}/{self.partition_by}={name}")
+        self._finish(staging, version, None)
+        return version
+
     def notes(self, version: int) -> dict:
         """The notes of a version. Before the first there are none."""
         return json.loads(folders.read_text(self.spark, f"{self._folder(version)}/_notes.json")) if version >= 0 else {}
@@ -68,8 +79,11 @@ class Table:
         """The rows of the newest version."""
         return self.read(range(self.next_version())[-1:])
 
+    def _new_staging(self) -> str:
+        return f"{self.path}/_staging-{uuid.uuid4().hex}"
+
     def _stage(self, rows: DataFrame, file_format: str = "parquet", gather: bool = True) -> str:
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        staging = self._new_staging()
         rows = rows.select(*(f"`{name}`" for name in self.schema.names))
         if self.partition_by and gather:
             rows = rows.hint("rebalance", self.partition_by)
