@@ -14,7 +14,7 @@ from airshed.operators.readings import (
     with_hour,
     with_position,
 )
-from airshed.runtime import checkpoint, output_folder
+from airshed.runtime import checkpoint, output_folder, reduce_in_ranges
 from airshed.sources.merged import MergedTable
 from airshed.sources.tables import stream_table
 from airshed.streaming.feed import Feed
@@ -36,8 +36,15 @@ def distinct_readings_feed(measurements: DataFrame, out_dir: str) -> Feed:
     readings = with_day(having(measurements, *READING).select(*READING, "value", "unit"))
     table = MergedTable(measurements.sparkSession, f"{out_dir}/distinct_readings", readings.schema)
 
+    def never_seen(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*table.schema.names).agg(F.bool_or("seen").alias("seen")).where("NOT seen").drop("seen")
+
+    def unseen(stored: DataFrame, landed: DataFrame) -> DataFrame:
+        both = landed.withColumn("seen", F.lit(False)).unionByName(stored.withColumn("seen", F.lit(True)))
+        return reduce_in_ranges(both, ["day", *READING], never_seen)
+
     def store(batch: DataFrame, number: int) -> None:
-        table.merge(batch.distinct(), lambda stored, landed: landed.subtract(stored), number)
+        table.merge(batch, unseen, number, gather=False)
 
     return Feed(readings, table, store, lambda: table.current().drop("day"))
 

@@ -31,3 +31,7 @@ def test_the_target_of_a_merge_is_written_in_ranges(strained, tmp_path):
 
 def test_the_compacted_history_is_written_in_ranges(strained, tmp_path):
     assert_written_in_ranges(strained, tmp_path, "compact_history", "compacted")
+
+
+def test_distinct_readings_are_written_in_ranges(strained, tmp_path):
+    assert_written_in_ranges(strained, tmp_path, "stream_distinct_readings", "distinct_readings")
