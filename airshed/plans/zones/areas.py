@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airshed.operators.numbering import top_rows
 from airshed.operators.readings import MOMENT, finite_readings, plausible_pm25
 from airshed.operators.zones import pooled_count, pooled_mean, tag_with_wards, ward_totals, zoned
-from airshed.runtime import output_folder
+from airshed.runtime import output_folder, task_rows
 from airshed.sources.tables import read_tables
 from airshed.sources.versions import publish
 
@@ -73,13 +73,14 @@ def zone_percentiles(measurements: DataFrame, wards: DataFrame, accuracy: int =
     """Per zone and parameter: ``n_readings`` and the ``PERCENTILES``, from mergeable sketches.
 
     The rank of an estimate is off by at most ``n_readings / accuracy``. A task that meets over 128 groups sorts its
-    readings instead of sketching them as they pass, so the values are dealt out in lots, of which a task gets few.
+    readings instead of sketching them as they pass, so a large table is dealt out in lots, of which a task gets few.
     """
     readings = tag_with_wards(finite_readings(measurements, "pollutant"), zoned(wards))
-    lots = readings.selectExpr("zone_name", "pollutant", "value", f"pmod(hash(value, lon, lat), {_SKETCH_LOTS}) AS lot")
-    n_tasks = max(_SKETCH_TASKS, measurements.sparkSession.sparkContext.defaultParallelism)
-    dealt = lots.repartition(n_tasks, "zone_name", "pollutant", "lot")
-    zones = dealt.groupBy("zone_name", "pollutant").agg(
+    spark, group = measurements.sparkSession, ["zone_name", "pollutant"]
+    if measurements.count() > task_rows(spark):
+        lots = readings.selectExpr(*group, "value", f"pmod(hash(value, lon, lat), {_SKETCH_LOTS}) AS lot")
+        readings = lots.repartition(max(_SKETCH_TASKS, spark.sparkContext.defaultParallelism), *group, "lot")
+    zones = readings.groupBy(*group).agg(
         F.count("*").alias("n_readings"),
         F.percentile_approx("value", list(PERCENTILES.values()), accuracy).alias("found"),
     )

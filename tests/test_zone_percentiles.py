@@ -6,8 +6,8 @@ from airshed.plans.zones.areas import zone_percentiles
 from tests.support import frame, plan_of, reading, rows_of, square, ward
 
 
-def test_many_groups_are_dealt_out_before_they_are_sketched(spark):
+def test_many_groups_are_dealt_out_before_they_are_sketched(strained):
     rows = [reading(pollutant=f"p{n:03}", value=n + more, place=(1, 1)) for n in range(200) for more in (0.0, 1.0, 2.0)]
-    found = zone_percentiles(frame(spark, rows), frame(spark, [ward(1, "A", [square(0, 0, 4)])], "wards"))
+    found = zone_percentiles(frame(strained, rows), frame(strained, [ward(1, "A", [square(0, 0, 4)])], "wards"))
     assert re.search(r"partial_percentile_approx.*hashpartitioning\(zone_name", plan_of(found), re.DOTALL)
     assert rows_of(found) == [("A", f"p{n:03}", 3, n + 1, n + 2, n + 2) for n in range(200)]
