@@ -1,10 +1,11 @@
 """Exact nearest-neighbour joins that never pair every query with every target.
 
-The targets are sorted into ever finer grid cells, each with a count and a bounding box, until no cell holds more
-than a block of them. A query descends these levels with one equi-join each, and keeps only the cells that can
-still hold one of its k nearest targets (Roussopoulos, Kelley and Vincent, "Nearest neighbor queries", 1995).
-Queries and targets are then shuffled once to their cells, where a task narrows them down by the same bounds.
-So there is no search radius, and of a dense cluster a query meets only the near rim.
+Queries and targets are shuffled to cells of at most a block of targets, where a task narrows them down by the least
+and greatest distances between boxes (Roussopoulos, Kelley and Vincent, "Nearest neighbor queries", 1995). A larger
+group is first sorted along a space-filling curve and cut into leaves of equal size, and those into small bundles
+(Kamel and Faloutsos, "On packing R-trees", 1993). The same search among the boxes around the bundles then tells each
+query which leaves can hold one of its k nearest targets, and for most that is a single one. So there is no search
+radius, and of a dense cluster a query meets only the near rim.
 """
 
 import math
@@ -13,31 +14,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.functions.geometry import great_circle_km, unit_vector
 from airshed.operators.numbering import top_rows
-from airshed.operators.ordered import SO_FAR
-from airshed.runtime import (
-    BLOCK_ROWS,
-    BROADCAST_BYTES,
-    checkpoint,
-    lookup_side,
-    row_bytes,
-    send_with_tasks,
-    setting,
-    spread,
-)
+from airshed.runtime import BLOCK_ROWS, checkpoint, lookup_side, row_bytes, send_with_tasks, setting, spread, task_rows
 
 send_with_tasks(__name__)
 
-# Each level splits a cell four by four. A cell of _LEAF_TARGETS is never split, however small the blocks are.
-_LEVELS = 15
-_LEAF_TARGETS = 64
-# A query looks this many levels below the cells that are searched, to rule out most of those beside its own.
-_LOOK_AHEAD = 2
+# A bundle holds at most this many targets.
+_BUNDLE_ROWS = 16
+# A group this small is never cut, since its bundles need not be fewer than its targets.
+_LEAST_BLOCK_ROWS = 512
+# The curve passes through this many places along each axis.
+_CURVE_STEPS = 2**30
 # A task compares this many pairs of a query and a target in one step.
 _PAIRS_AT_ONCE = 4096
 # Keeps floating-point error in the bounds from dropping a tie.
@@ -52,6 +44,16 @@ class Extent(NamedTuple):
     place: Sequence[Column]
 
 
+class _Search(NamedTuple):
+    """What stays the same whether targets or their bundles are searched."""
+
+    query_id: Sequence[str]
+    on: Sequence[str]
+    axes: range
+    k: int
+    slack: float
+
+
 def neighbour_medians(stations: DataFrame, on: Sequence[str], values: Sequence[str], k: int) -> DataFrame:
     """Compare each station at ``lon, lat`` with the ``k`` nearest others that agree with it in ``on``.
 
@@ -111,103 +113,91 @@ def nearest_candidates(
 
     Distances are Euclidean, in the coordinates of ``query_at`` and ``extent``.
     """
-    axes = range(len(query_at))
-    placed, target_bytes = _place(targets, extent)
-    block_rows = max(_LEAF_TARGETS, setting(queries.sparkSession, BLOCK_ROWS))
-    start = {f"_at{axis}": query_at[axis] for axis in axes} | {"_x": F.lit(0), "_y": F.lit(0)}
-    frontier, depth = queries.withColumns(start), 0
-    (whole,) = _levels(placed, on, 0)
-    if whole.fullest > block_rows:
-        levels = _levels(placed, on, _LEVELS)
-        depth = next(level.number for level in levels if level.fullest <= max(block_rows, levels[-1].fullest))
-        sizes = [target_bytes * level.n_cells / level.n_targets for level in levels[1 : depth + _LOOK_AHEAD + 1]]
-        sizes[depth:] = [size for size in sizes[depth:] if size <= setting(queries.sparkSession, BROADCAST_BYTES)]
-        frontier = spread(frontier, *query_id).withColumn("_reach", F.lit(math.inf))
-        for level, size_bytes in enumerate(sizes, start=1):
-            children = _children(frontier, lookup_side(_cells(placed, on, level, axes), size_bytes), on)
-            frontier = _prune(children, query_id, axes, k, slack).select(*frontier.columns)
-        searched = {name: F.shiftright(name, 2 * (len(sizes) - depth)) for name in ("_x", "_y")}
-        frontier = frontier.drop("_reach").withColumns(searched).dropDuplicates([*query_id, "_x", "_y"])
-    leaves = placed.selectExpr("*", *_cell_at(depth)).drop("_u", "_v")
-    asking, offered = _deal(checkpoint(frontier), leaves, [*on, "_x", "_y"], whole.n_targets, block_rows)
-    asked, added = queries.columns, [name for name in targets.columns if name not in queries.columns]
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        query_rows, target_rows = np.hstack([np.empty((2, 0), int), *_near_pairs(asking, offered, axes, k, slack)])
-        columns = [asking[name].take(query_rows) for name in asked]
-        return pa.table(columns + [offered[name].take(target_rows) for name in added], asked + added)
-
-    schema = StructType([*queries.schema, *(targets.schema[name] for name in added)])
-    return asking.groupBy("_block").cogroup(offered.groupBy("_block")).applyInArrow(search, schema)
-
-
-def _place(targets: DataFrame, extent: Extent) -> tuple[DataFrame, int]:
-    """The targets with their boxes and their cell ``_u, _v`` at the finest level, and their size in bytes."""
+    at = {f"_at{axis}": value for axis, value in enumerate(query_at)}
+    located = checkpoint(queries.withColumns(at | {"_leaf": F.lit(0)}))
     columns = {f"_low{axis}": value for axis, value in enumerate(extent.low)}
     columns |= {f"_high{axis}": value for axis, value in enumerate(extent.high)}
-    boxed = checkpoint(targets.withColumns(columns | dict(zip(("_u", "_v"), extent.place))))
-    west, south, side, size_bytes = boxed.agg(
-        F.min("_u"), F.min("_v"), F.expr("greatest(max(_u) - min(_u), max(_v) - min(_v))"), F.sum(row_bytes(boxed))
-    ).first()
-    finest = {
-        name: F.expr(f"int(({name} - {origin or 0}D) / {side or 1}D * {4**_LEVELS - 1})")
-        for name, origin in (("_u", west), ("_v", south))
-    }
-    return boxed.withColumns(finest), size_bytes or 0
-
-
-def _cells(placed: DataFrame, on: Sequence[str], level: int, axes: range) -> DataFrame:
-    """The occupied cells of a level, each with its number of ``_targets`` and the box around them."""
-    return placed.groupBy(*on, *map(F.expr, _cell_at(level))).agg(
-        F.count("*").alias("_targets"),
-        *(F.expr(f"min(_low{axis}) AS _low{axis}") for axis in axes),
-        *(F.expr(f"max(_high{axis}) AS _high{axis}") for axis in axes),
-    )
-
-
-def _cell_at(level: int | str) -> list[str]:
-    """SQL for a target's cell ``_x, _y`` at a level, given as a number or as a column name."""
-    return [f"shiftright(_u, 2 * ({_LEVELS} - {level})) AS _x", f"shiftright(_v, 2 * ({_LEVELS} - {level})) AS _y"]
-
-
-def _levels(placed: DataFrame, on: Sequence[str], last: int) -> list[Row]:
-    """The levels from 0, which has one cell per group, each with its ``number, n_cells, n_targets, fullest``."""
-    levels = sorted(
-        placed.selectExpr("*", f"explode(sequence(0, {last})) AS _level")
-        .groupBy("_level", *on, *map(F.expr, _cell_at("_level")))
-        .count()
-        .groupBy(F.col("_level").alias("number"))
-        .agg(F.count("*").alias("n_cells"), F.sum("count").alias("n_targets"), F.max("count").alias("fullest"))
-        .collect()
-    )
-    return levels or [Row(number=0, n_cells=0, n_targets=0, fullest=0)]
+    boxes = targets.withColumns(columns | dict(zip(("_u", "_v"), extent.place)) | {"_held": F.lit(1)})
+    added = [name for name in targets.columns if name not in queries.columns]
+    return _near_boxes(located, boxes, _Search(query_id, on, range(len(query_at)), k, slack), queries.columns, added)
 
 
-def _children(frontier: DataFrame, cells: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Replace each row's cell by those of the next level's ``cells`` that lie inside it."""
-    parents = frontier.withColumnsRenamed({"_x": "_parent_x", "_y": "_parent_y"})
-    inside = cells.withColumns({"_parent_x": F.shiftright("_x", 2), "_parent_y": F.shiftright("_y", 2)})
-    return parents.join(inside, [*on, "_parent_x", "_parent_y"])
+def _near_boxes(queries: DataFrame, boxes: DataFrame, search: _Search, asked: list[str], added: list[str]) -> DataFrame:
+    """The columns ``asked`` of each query beside those ``added`` of every box that can hold one of its candidates.
 
-
-def _prune(pairs: DataFrame, query_id: Sequence[str], axes: range, k: int, slack: float) -> DataFrame:
-    """Drop the cells beyond a query's ``_reach``, the distance within which it surely has k targets."""
-    farthest = " + ".join(f"pow(greatest(_at{axis} - _low{axis}, _high{axis} - _at{axis}), 2)" for axis in axes)
-    outward = SO_FAR.window(query_id, "_farthest")
-    reach = F.expr(f"min(IF(_reached >= {k}, _farthest * {1 + _MARGIN}D + {slack + _MARGIN}D, NULL))")
-    return (
-        pairs.selectExpr("*", f"{_distance_to_box(axes)} AS _nearest", f"sqrt({farthest}) AS _farthest")
-        .where("_nearest <= _reach")
-        .withColumn("_reached", F.sum("_targets").over(outward))
-        .withColumn("_reach", F.least("_reach", reach.over(outward)))
-        .where("_nearest <= _reach")
+    A box holds ``_held`` targets. Bundles name the leaf that they lie ``_inside``. A query gets each leaf once, with
+    the ``_reach`` beyond which it need not look there.
+    """
+    block_rows = max(_LEAST_BLOCK_ROWS, setting(queries.sparkSession, BLOCK_ROWS))
+    boxes = checkpoint(boxes.withColumn("_leaf", F.lit(0)))
+    n_boxes, fullest = (n or 0 for n in boxes.groupBy(*search.on).count().agg(F.sum("count"), F.max("count")).first())
+    if is_cut := fullest > block_rows:
+        boxes = _pack(boxes.drop("_leaf"), search.on, n_boxes, block_rows)
+        routed = _near_boxes(queries, _bundles(boxes, search), search, queries.drop("_leaf").columns, ["_inside"])
+        queries = checkpoint(routed.withColumnRenamed("_inside", "_leaf"))
+    leaves = boxes.drop("_u", "_v", "_z", "_bundle")
+    asking, offered = _deal(queries, leaves, [*search.on, "_leaf"], n_boxes, block_rows)
+    routing = "_inside" in added
+
+    def pair_up(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        reach = asking["_reach"].to_numpy().copy() if "_reach" in asking.column_names else np.full(len(asking), np.inf)
+        query_rows, box_rows = np.hstack([np.empty((2, 0), int), *_near_pairs(asking, offered, reach, search)])
+        query_rows, box_rows = np.divmod(np.unique(query_rows * len(offered) + box_rows), len(offered))
+        columns = {name: asking[name].take(query_rows) for name in asked}
+        columns |= {name: offered[name].take(box_rows) for name in added}
+        return pa.table(columns | ({"_reach": reach[query_rows]} if routing else {}))
+
+    schema = StructType([*(queries.schema[name] for name in asked), *(boxes.schema[name] for name in added)])
+    schema = schema.add("_reach", "double") if routing else schema
+    pairs = asking.groupBy("_block").cogroup(offered.groupBy("_block")).applyInArrow(pair_up, schema)
+    # Where the bundles are cut in their turn, several tasks may find the same leaf.
+    return pairs.dropDuplicates([*search.query_id, "_inside"]) if is_cut and routing else pairs
+
+
+def _pack(boxes: DataFrame, on: Sequence[str], n_boxes: int, block_rows: int) -> DataFrame:
+    """Number the boxes' ``_bundle`` and ``_leaf`` along the curve.
+
+    A leaf fills half a block, so that as many queries again fit into one, together with those from around its rim.
+    """
+    spark = boxes.sparkSession
+    n_ranges = max(min(spark.sparkContext.defaultParallelism, n_boxes / block_rows), n_boxes / task_rows(spark))
+    ranges = _with_curve(boxes).repartitionByRange(math.ceil(n_ranges), *on, "_z").sortWithinPartitions(*on, "_z")
+    bundled = ranges.selectExpr("*", f"monotonically_increasing_id() DIV {_BUNDLE_ROWS} AS _bundle")
+    return checkpoint(bundled).selectExpr("*", f"_bundle DIV {block_rows // (2 * _BUNDLE_ROWS)} AS _leaf")
+
+
+def _with_curve(boxes: DataFrame) -> DataFrame:
+    """Turn ``_u, _v`` into whole steps, and add their position ``_z`` on the Z curve, which interleaves their bits."""
+    figures = ["min(_u)", "min(_v)", "greatest(max(_u) - min(_u), max(_v) - min(_v))"]
+    west, south, side = boxes.selectExpr(*figures).first()
+    spaced = []
+    for name, origin in (("_u", west), ("_v", south)):
+        boxes = boxes.withColumn(name, F.expr(f"int(({name} - {origin or 0}D) / {side or 1}D * {_CURVE_STEPS - 1})"))
+        bits = F.col(name).cast("long")
+        for run in (16, 8, 4, 2, 1):
+            # The mask alternates runs of ones and zeros.
+            bits = bits.bitwiseOR(F.shiftleft(bits, run)).bitwiseAND((2**64 - 1) // (2**run + 1))
+        spaced.append(bits)
+    return boxes.withColumn("_z", spaced[0] + 2 * spaced[1])
+
+
+def _bundles(packed: DataFrame, search: _Search) -> DataFrame:
+    """The box around each bundle, with the leaf that it lies ``_inside``.
+
+    The curve jumps, so a box could span other leaves and draw all their queries. It cannot once the bundles are split
+    by the highest bits in which their positions differ from the two ends of the leaf.
+    """
+    leaf = [*search.on, "_leaf"]
+    ends = packed.groupBy(*leaf).agg(F.min("_z").alias("_first"), F.max("_z").alias("_last"))
+    apart = {end: F.expr(f"floor(log2(_z ^ {end}))") for end in ("_first", "_last")}
+    split = packed.join(lookup_side(ends), leaf).withColumns(apart)
+    bundles = split.groupBy(*leaf, "_bundle", *apart).agg(
+        F.sum("_held").alias("_held"),
+        *(F.min(name).alias(name) for name in ("_u", "_v")),
+        *(F.expr(f"min(_low{axis}) AS _low{axis}") for axis in search.axes),
+        *(F.expr(f"max(_high{axis}) AS _high{axis}") for axis in search.axes),
     )
-
-
-def _distance_to_box(axes: range) -> str:
-    """The distance from a query to the nearest point of a box."""
-    gaps = " + ".join(f"pow(greatest(_low{axis} - _at{axis}, _at{axis} - _high{axis}, 0D), 2)" for axis in axes)
-    return f"sqrt({gaps})"
+    return bundles.drop("_bundle", *apart).withColumnRenamed("_leaf", "_inside")
 
 
 def _deal(
@@ -226,31 +216,44 @@ def _deal(
     block = F.pmod(F.hash("_cell") + F.col("_lot"), F.lit(n_blocks)).alias("_block")
     asking = frontier.join(cells, cell).withColumn("_lot", F.pmod(F.xxhash64(*frontier.columns), n_lots))
     offered = leaves.join(cells, cell).withColumn("_lot", F.explode(F.sequence(F.lit(0), n_lots - 1)))
-    asking = asking.select(*frontier.drop("_x", "_y").columns, F.col("_cell").alias("_sought"), block)
+    asking = asking.select(*frontier.drop("_leaf").columns, F.col("_cell").alias("_sought"), block)
     offered = offered.select(*leaves.drop(*cell).columns, F.col("_cell").alias("_home"), block)
     return spread(asking, "_block"), spread(offered, "_block")
 
 
-def _near_pairs(asking: pa.Table, offered: pa.Table, axes: range, k: int, slack: float) -> Iterator[np.ndarray]:
+def _near_pairs(asking: pa.Table, offered: pa.Table, reach: np.ndarray, search: _Search) -> Iterator[np.ndarray]:
     """The row numbers of the queries above those of their candidates in the same cell, a few at a time.
 
     A cell's queries are halved again and again, and each half keeps the targets within reach of the box around it.
+    The first bundle of a leaf stands for all of them, so the halving ends as soon as one leaf is left. ``reach`` has
+    the distance within which each query surely has its candidates, and is lowered in place.
     """
     at, low, high = (
-        np.column_stack([rows[f"{name}{axis}"].to_numpy() for axis in axes]).astype(float)
+        np.stack([rows[f"{name}{axis}"].to_numpy() for axis in search.axes]).astype(float)
         for rows, name in ((asking, "_at"), (offered, "_low"), (offered, "_high"))
     )
+    held, stand_in = offered["_held"].to_numpy(), np.arange(len(offered))
+    if "_inside" in offered.column_names:
+        _, firsts, leaf = np.unique(offered["_inside"].to_numpy(), return_index=True, return_inverse=True)
+        stand_in = firsts[leaf]
     sought, homes = _rows_by_value(asking["_sought"].to_numpy()), _rows_by_value(offered["_home"].to_numpy())
     pending = [(queries, homes[cell]) for cell, queries in sought.items() if cell in homes]
     while pending:
         queries, targets = pending.pop()
-        own, boxes = at[queries], (low[targets], high[targets])
-        if len(queries) == 1 or len(queries) * len(targets) <= _PAIRS_AT_ONCE:
-            query, target = np.nonzero(_within_reach(own[:, None], own[:, None], *boxes, k, slack))
-            yield np.stack([queries[query], targets[target]])
-            continue
-        for half in np.array_split(queries[np.argsort(own[:, np.ptp(own, axis=0).argmax()])], 2):
-            pending.append((half, targets[_within_reach(at[half].min(axis=0), at[half].max(axis=0), *boxes, k, slack)]))
+        own, found = at.take(queries, 1), stand_in[targets]
+        boxes = low.take(targets, 1), high.take(targets, 1), held[targets]
+        if (found == found[0]).all():
+            yield np.stack([queries, np.full_like(queries, found[0])])
+        elif len(queries) == 1 or len(queries) * len(targets) <= _PAIRS_AT_ONCE:
+            near, reach[queries] = _within_reach(own, own, reach[queries], boxes, search)
+            query, target = np.nonzero(near)
+            yield np.stack([queries[query], found[target]])
+        else:
+            order, starts = np.argsort(own[np.ptp(own, axis=1).argmax()]), [0, len(queries) // 2]
+            corners = (extreme.reduceat(own.take(order, 1), starts, axis=1) for extreme in (np.minimum, np.maximum))
+            near, _ = _within_reach(*corners, reach[queries].max(), boxes, search)
+            halves = zip(np.split(queries[order], starts[1:]), near)
+            pending.extend((half, targets[kept]) for half, kept in halves if kept.any())
 
 
 def _rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
@@ -260,10 +263,21 @@ def _rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
 
 
 def _within_reach(
-    first: np.ndarray, last: np.ndarray, low: np.ndarray, high: np.ndarray, k: int, slack: float
-) -> np.ndarray:
-    """Which of the boxes ``low, high`` can be a candidate of a query between the corners ``first`` and ``last``."""
-    nearest = np.linalg.norm(np.maximum(np.maximum(low - last, first - high), 0), axis=-1)
-    farthest = np.linalg.norm(np.maximum(last - low, high - first), axis=-1)
-    kth = min(k, len(low)) - 1
-    return ~(nearest > np.partition(farthest, kth)[..., kth, None] * (1 + _MARGIN) + slack + _MARGIN)
+    first: np.ndarray, last: np.ndarray, reach: np.ndarray | float, boxes: tuple[np.ndarray, ...], search: _Search
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which boxes can hold a candidate of a query between the corners ``first`` and ``last``, and its new reach.
+
+    Each corner has a row per axis, and the results a row per column of ``first``. A query surely has k targets within
+    the far corners of any k boxes, or of one box that holds as many.
+    """
+    low, high, held = boxes
+    nearest = farthest = 0
+    for start, end, lows, highs in zip(first[..., None], last[..., None], low, high):
+        before, after = lows - end, start - highs
+        nearest = nearest + np.maximum(np.maximum(before, after), 0) ** 2
+        farthest = farthest + np.minimum(before, after) ** 2
+    enough = farthest[:, held >= search.k].min(axis=1, initial=np.inf)
+    if len(held) >= search.k:
+        enough = np.minimum(enough, np.partition(farthest, search.k - 1)[:, search.k - 1])
+    reach = np.fmin(reach, np.sqrt(enough) * (1 + _MARGIN) + search.slack + _MARGIN)
+    return ~(np.sqrt(nearest) > reach[:, None]), reach

@@ -1,11 +1,12 @@
 """The nearest-neighbour search where the targets are too many to broadcast."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from airshed.operators.nearest import Extent, nearest_candidates
-from airshed.runtime import small_table
-from tests.support import rows_of
+from airshed.operators.nearest import Extent, nearest_candidates, nearest_points
+from airshed.runtime import BLOCK_ROWS, small_table
+from tests.support import km_between, rows_of
 
 
 def test_only_the_nearest_of_the_same_group_leave_the_search(strained):
@@ -18,3 +19,33 @@ def test_only_the_nearest_of_the_same_group_leave_the_search(strained):
     apart = np.where(days[:, None] == days, np.linalg.norm(places[:, None] - places, axis=2), np.inf)
     expected = [(n, m) for n in range(260) for m in sorted(np.argsort(apart[n])[:3]) if days[n] == days[m]]
     assert rows_of(found, "n", "m") == expected
+
+
+def test_a_tight_cluster_does_not_send_the_other_queries_to_many_cells(spark):
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS, 4000)
+    chance = np.random.default_rng(0)
+    places = np.vstack([chance.random((8000, 2)), chance.normal(0.3, 1e-3, (5000, 2))])
+    points = small_table(session, list(zip(range(13000), *places.T)), "n int, x double, y double")
+    at_query, at_target = [F.col("x"), F.col("y")], [F.col("u"), F.col("v")]
+    found = nearest_candidates(points, at_query, points.toDF("m", "u", "v"), Extent(*[at_target] * 3), 3, ["n"])
+    pairs = rows_of(found, "n", "m")
+    assert len(set(pairs)) == len(pairs) < 1.5 * 3 * len(places)
+    nearest = {(n, m) for n in range(0, 13000, 7) for m in np.argsort(np.linalg.norm(places - places[n], axis=1))[:3]}
+    assert nearest <= set(pairs)
+
+
+@pytest.mark.parametrize("k", [2, 40])
+def test_groups_whose_bundles_outgrow_a_block_match_brute_force(strained, k):
+    chance, days = np.random.default_rng(1), np.repeat([0, 1, 2], [12000, 50, 1])
+    places = chance.uniform((80.1, 12.8), (80.35, 13.2), (len(days), 2))
+    rows = list(zip(range(len(days)), days.tolist(), *places.T))
+    targets = small_table(strained, rows, "m int, day int, near_lon double, near_lat double")
+    asked = [*rows[::25], (len(days), 3, 80.2, 13.0)]
+    queries = small_table(strained, asked, "n int, day int, lon double, lat double")
+    expected = [
+        (n, place, m)
+        for n, day, lon, lat in asked
+        for place, m in enumerate([m for m in np.argsort(km_between(lon, lat, *places.T)) if days[m] == day][:k], 1)
+    ]
+    assert rows_of(nearest_points(queries, targets, k, ["n"], on=["day"]), "n", "nearness", "m") == expected
