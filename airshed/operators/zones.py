@@ -7,7 +7,7 @@ from airshed.functions.risk import risk_class, risk_level, risk_score
 from airshed.functions.values import finite_or_null
 from airshed.operators.readings import filter_parameters, having, with_position
 from airshed.operators.spatial_join import spatial_join
-from airshed.runtime import BROADCAST_BYTES, checkpoint, lookup_side, setting
+from airshed.runtime import BROADCAST_BYTES, checkpoint, lookup_side, setting, size_in_bytes
 
 # The bytes to allow for a position in a lookup table, enough for two wards and the names of their zones.
 _POSITION_BYTES = 256
@@ -22,22 +22,26 @@ def tag_with_wards(measurements: DataFrame, wards: DataFrame) -> DataFrame:
     """One row per measurement and ward that contains it, with ``lon, lat, ward_id, zone_name`` added.
 
     Each distinct position is tested once, and the readings look their wards up. If there are too many positions to
-    broadcast, that goes for the most frequent ones, and the other readings are tested one by one. So the readings
-    need not be shuffled or sorted, however many positions the travelling stations leave behind.
+    broadcast, that goes for those of a fixed number of random readings, which favours the frequent ones, and all other
+    readings are tested one by one. So neither the readings nor all their positions are gathered in tasks, however
+    many the travelling stations leave behind.
     """
     readings, position = with_position(measurements), ["lon", "lat"]
-    positions = checkpoint(readings.groupBy(*position).count())
-    n_positions, n_readings = positions.agg(F.count("*"), F.sum("count")).first()
-    room = setting(measurements.sparkSession, BROADCAST_BYTES) // _POSITION_BYTES
-
-    def look_up(known: DataFrame) -> DataFrame:
-        return readings.join(lookup_side(spatial_join(known, wards)), position)
-
-    if n_positions <= room:
-        return look_up(positions.select(*position))
-    frequent = positions.where(F.col("count") * room > n_readings).select(*position)
-    others = readings.join(lookup_side(frequent, room * _POSITION_BYTES), position, "left_anti")
-    return look_up(frequent).unionByName(spatial_join(others, wards))
+    n_readings, n_positions = readings.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*position))).first()
+    limit = setting(measurements.sparkSession, BROADCAST_BYTES)
+    room = limit // _POSITION_BYTES
+    all_fit = min(n_readings, n_positions) <= room
+    positions = readings.select(*position)
+    known = checkpoint((positions if all_fit else positions.sample(room / n_readings, seed=0)).distinct())
+    tags = checkpoint(spatial_join(known, wards))
+    # Where many wards overlap, even few positions have too many tags to broadcast.
+    if size_in_bytes(tags) > limit:
+        return spatial_join(readings, wards)
+    looked_up = readings.join(F.broadcast(tags), position)
+    if all_fit:
+        return looked_up
+    others = readings.join(lookup_side(known, room * _POSITION_BYTES), position, "left_anti")
+    return looked_up.unionByName(spatial_join(others, wards))
 
 
 def ward_totals(measurements: DataFrame, wards: DataFrame, *keys: str) -> DataFrame:

@@ -16,6 +16,7 @@ from airshed.operators.zones import (
     zone_conditional_means,
     zoned,
 )
+from airshed.runtime import checkpoint
 from airshed.sources.tables import read_tables
 
 
@@ -47,7 +48,7 @@ def rate_zones_now(measurements: DataFrame, wards: DataFrame, max_age_hours: int
     cutoff = readings.selectExpr(f"max(measured_at) - INTERVAL {max_age_hours} HOURS").scalar()
     recent = readings.where(F.col("measured_at") > cutoff)
     newest = top_rows(recent, ["station_name"], [F.desc("measured_at"), F.desc("id")])
-    zones = tag_with_wards(newest, zoned(wards)).groupBy("zone_name")
+    zones = tag_with_wards(checkpoint(newest), zoned(wards)).groupBy("zone_name")
     return with_risk(
         zones.agg(
             F.count_distinct("station_name").alias("n_stations"),

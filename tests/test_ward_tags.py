@@ -1,7 +1,7 @@
 """Tagging readings whose positions are too many to broadcast."""
 
 from airshed.operators.zones import tag_with_wards
-from airshed.runtime import BROADCAST_BYTES
+from airshed.runtime import BROADCAST_BYTES, checkpoint
 from tests.support import frame, plan_of, reading, rows_of, square, ward
 
 
@@ -15,3 +15,28 @@ def test_readings_are_not_sorted_however_many_positions_there_are(spark):
     assert "SortMergeJoin" not in plan_of(tagged)
     expected = [(row["id"], n) for row in rows for n, west in wests.items() if west < row["geom"]["x"] < west + 4]
     assert rows_of(tagged, "id", "ward_id") == expected
+
+
+def test_readings_are_not_sorted_however_many_wards_overlap(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, 400_000)
+    rows = [reading(place=(n / 512, 1.0)) for n in [*range(1, 1400), 1, 1]]
+    wards = frame(session, [ward(number, "A", [square(0, 0, 4)]) for number in range(5)], "wards")
+    tagged = tag_with_wards(frame(session, rows), wards)
+    assert "SortMergeJoin" not in plan_of(tagged)
+    assert rows_of(tagged, "id", "ward_id") == [(row["id"], number) for row in rows for number in range(5)]
+
+
+def test_the_positions_that_are_gathered_do_not_grow_with_the_readings(spark, monkeypatch):
+    session, gathered = spark.newSession(), []
+    session.conf.set(BROADCAST_BYTES, 200_000)
+
+    def counted(rows):
+        gathered.append((kept := checkpoint(rows)).count())
+        return kept
+
+    monkeypatch.setattr("airshed.operators.zones.checkpoint", counted)
+    rows = [reading(place=(n / 4096, 1.0)) for n in range(20_000)]
+    tagged = tag_with_wards(frame(session, rows), frame(session, [ward(1, "A", [square(0, 0, 4)])], "wards"))
+    assert max(gathered) < 1000
+    assert rows_of(tagged, "id") == [(row["id"],) for row in rows if 0 < row["geom"]["x"] < 4]
