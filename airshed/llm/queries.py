@@ -50,14 +50,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur again, and the digest of the rest."""
+    """How much of each document lies in strings of 400 bytes that occur again, and the digest of the rest.
+
+    ``n_shared_words`` counts its words in passages of over 50 words that another document holds too, removed or not.
+    """
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
-    return remove_repeats(_texts(spark, data_dir)).select(
+    n_shared = F.aggregate("shared_passages", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+    return remove_repeats(_texts(spark, data_dir), passage_words=51).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        n_shared.alias("n_shared_words"),
     )
 
 

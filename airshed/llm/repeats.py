@@ -10,12 +10,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from airshed.llm.arrays import mix, offsets_of, owners_of, portions, ranges, run_offsets, sliced, utf8, whole_groups
-from airshed.llm.frames import attach, let, map_batches, row_key, sparse_join
+from airshed.llm.arrays import (
+    binary_array,
+    mix,
+    offsets_of,
+    owners_of,
+    portions,
+    ranges,
+    run_offsets,
+    sliced,
+    utf8,
+    whole_groups,
+)
+from airshed.llm.frames import attach, let, map_batches, merge_spans, row_key, sparse_join
+from airshed.llm.passages import shared_passages
 from airshed.llm.suffix_array import suffix_arrays
 from airshed.runtime import checkpoint, lookup_side, spread
 
@@ -23,13 +35,19 @@ _HASHED_AT_ONCE, _SORTED_AT_ONCE = 2**17, 2**20
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def remove_repeats(docs: DataFrame, window_bytes: int = 400, max_pieces: int = 64) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window_bytes: int = 400, max_pieces: int = 64, passage_words: int | None = None
+) -> DataFrame:
     """Remove each byte that lies in a window of ``window_bytes`` which also starts somewhere else.
 
     Texts are taken whole, as UTF-8. Windows never cross texts; they may overlap, and repeat within one text. All
     occurrences go, the first too. The new columns are ``removed_spans`` (the maximal runs as ``start, end`` in
     bytes), ``kept_bytes`` and ``kept_text``, in which what remains of a character that was cut becomes U+FFFD.
 
+    A copied passage of many short words may fill no window, and then stays. With ``passage_words``, the further column
+    ``shared_passages`` reports the maximal runs, as ``start, end`` in words, that are covered by so many consecutive
+    words of another row, removed or not. Words are split at white space, with A to Z in lower case.
+
     A null text is empty. Repeated rows repeat each other, and ``doc_id`` may be null or repeated. A suffix array
     holds at most ``max_pieces``; the windows of an anchor with more are matched by their 128-bit digests, across the
     cluster, so that this limit changes no result. Other columns pass through unless a new one has their name, and no
@@ -41,7 +59,10 @@ def remove_repeats(docs: DataFrame, window_bytes: int = 400, max_pieces: int = 6
     covered = places.join(found, "piece").select("row", F.col("start").alias("origin"), F.inline("repeats"))
     # Repeated rows share a key, and would otherwise pile up in one window.
     spans = covered.selectExpr("row", "origin + start AS start", "origin + end AS end").distinct()
-    marked = attach(docs, _merged(spans)).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
+    findings = merge_spans(spans, "row", "removed_spans")
+    if passage_words is not None:
+        findings = findings.join(shared_passages(texts, passage_words), "row", "full")
+    marked = attach(docs, findings).withColumns({name: F.coalesce(name, F.array()) for name in findings.columns[1:]})
 
     def remainder(content):
         starts = F.array_prepend(F.col("removed_spans.end"), 0)
@@ -119,7 +140,7 @@ def _repeats_by_piece(texts: DataFrame, places: DataFrame, window: int, max_piec
     crowded = F.col("n_pieces") > max_pieces
     found = _by_suffix_array(contents.where(~crowded), window).unionByName(_by_digest(contents.where(crowded), window))
     copied = pieces.where("copies > 1").selectExpr("piece", "0 AS start", "example.length AS end")
-    return _merged(found.unionByName(copied), key="piece", name="repeats")
+    return merge_spans(found.unionByName(copied), "piece", "repeats")
 
 
 def _contents(texts: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -135,15 +156,45 @@ def _contents(texts: DataFrame, pieces: DataFrame) -> DataFrame:
 def _by_suffix_array(contents: DataFrame, window: int) -> DataFrame:
     def match_in_suffix_arrays(batches):
         for batch in whole_groups(batches, "anchor"):
-            groups = run_offsets(batch["anchor"].to_numpy())
-            for part in portions(np.diff(utf8(batch["text"])[1][groups]), _SORTED_AT_ONCE):
-                yield from _equal_neighbours(batch[groups[part.start] : groups[part.stop]], window)
+            trimmed = pa.concat_batches([_trimmed(part, window) for part in _whole_anchors(batch, _HASHED_AT_ONCE)])
+            for part in _whole_anchors(trimmed, _SORTED_AT_ONCE):
+                yield from _equal_neighbours(part, window)
 
     # Arrays that are built side by side finish together if they are of like size.
     gathered = spread(contents, "anchor").sortWithinPartitions("n_pieces", "anchor")
     return map_batches(gathered, match_in_suffix_arrays, "piece binary, start int, end int")
 
 
+def _whole_anchors(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    """Slices of about ``limit`` bytes of text that never part the rows of an anchor."""
+    groups = run_offsets(batch["anchor"].to_numpy())
+    for part in portions(np.diff(utf8(batch["text"])[1][groups]), limit):
+        yield batch[groups[part.start] : groups[part.stop]]
+
+
+def _trimmed(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The stretches of the pieces that can hold a repeat, each with its ``origin`` in the piece.
+
+    No repeated window covers a substring that occurs only once under its anchor. The substrings to count are chosen
+    by their hash, so all occurrences of one are seen, and those left out only make the stretches longer.
+    """
+    data, offsets = utf8(batch["text"])
+    gram = 1 << min(window, 16).bit_length() - 1
+    hashes = _gram_hashes(data, gram)
+    chosen = np.flatnonzero(hashes < 2**61)
+    owners = np.searchsorted(offsets, chosen, "right") - 1
+    keys = hashes[chosen].view(np.int64) + batch["anchor"].to_numpy()[owners]
+    _, key, uses = np.unique(keys, return_inverse=True, return_counts=True)
+    lone = chosen[(uses[key] == 1) & (chosen + gram <= offsets[owners + 1])]
+    starts, ends = np.sort(np.append(offsets[:-1], lone + 1)), np.sort(np.append(offsets[1:], lone + gram - 1))
+    long = ends - starts >= window
+    starts, lengths = starts[long], (ends - starts)[long]
+    owners = np.searchsorted(offsets, starts, "right") - 1
+    text = binary_array(data[ranges(starts, lengths)], offsets_of(lengths))
+    columns = [*batch.select(["anchor", "piece"]).take(owners).columns, starts - offsets[owners], text]
+    return pa.record_batch(columns, ["anchor", "piece", "origin", "text"])
+
+
 def _equal_neighbours(batch: pa.RecordBatch, window: int) -> Iterator[tuple]:
     """Among the suffixes that start a window, those with equal windows are neighbours in the suffix array."""
     data, offsets = utf8(batch["text"])
@@ -160,7 +211,8 @@ def _equal_neighbours(batch: pa.RecordBatch, window: int) -> Iterator[tuple]:
     starts = np.flatnonzero(repeats)
     runs = run_offsets(starts - np.arange(len(starts)), owners[starts])
     first, last = starts[runs[:-1]], starts[runs[1:] - 1]
-    yield batch["piece"].take(owners[first]), first - offsets[owners[first]], last + window - offsets[owners[first]]
+    shifts = (batch["origin"].to_numpy() - offsets[:-1])[owners[first]]
+    yield batch["piece"].take(owners[first]), first + shifts, last + window + shifts
 
 
 def _by_digest(contents: DataFrame, window: int) -> DataFrame:
@@ -174,13 +226,3 @@ def _by_digest(contents: DataFrame, window: int) -> DataFrame:
     windows = checkpoint(map_batches(contents, digest_windows, "piece binary, start int, digest binary"))
     repeated = windows.groupBy("digest").count().where("count > 1").select("digest")
     return windows.join(lookup_side(repeated), "digest").selectExpr("piece", "start", f"start + {window} AS end")
-
-
-def _merged(spans: DataFrame, key: str = "row", name: str = "removed_spans") -> DataFrame:
-    """For each text or piece, the sorted array of its spans once those that overlap or touch are joined."""
-    in_order = Window.partitionBy(key).orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = spans.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
-    numbered = flagged.withColumn("run", F.count_if("opens").over(in_order))
-    runs = numbered.groupBy(key, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return runs.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))

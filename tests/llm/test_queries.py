@@ -12,6 +12,7 @@ from airshed.llm.shingles import Similarity
 from tests.llm.corpus import bag
 from tests.llm.test_decontamination import contamination
 from tests.llm.test_jaccard import components
+from tests.llm.test_passages import passages
 from tests.llm.test_personal_data import base_spans
 from tests.llm.test_quality_rules import MEASURES, measures
 from tests.llm.test_repeats import without_repeats
@@ -60,8 +61,9 @@ def test_quality_verdicts(spark, sample_dir):
 
 def test_repeated_bytes(spark, sample_dir):
     texts = column(sample_dir, "documents", "text")
+    n_shared = dict(zip(texts, (sum(end - start for start, end in runs) for runs in passages(texts.values(), 51))))
     expected = Counter(
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), n_spans, sha256(kept))
+        (doc_id, len(text.encode()), len(text.encode()) - len(kept), n_spans, sha256(kept), n_shared[doc_id])
         for (doc_id, text), (kept, n_spans) in zip(texts.items(), without_repeats(texts.values(), 400))
     )
     assert bag(queries.repeated_bytes(spark, sample_dir)) == expected

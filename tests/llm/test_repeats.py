@@ -61,5 +61,12 @@ def test_short_windows_over_two_letters(spark, window):
     assert [(row.kept_bytes, len(row.removed_spans)) for row in found] == without_repeats(texts, window)
 
 
+@pytest.mark.parametrize("window", [3, 16, 40, 400])
+def test_repeats_reach_up_to_each_edit(spark, window):
+    texts = [edited(prose(seed, 300), seed, edits) for seed in range(40) for edits in (0, 1 + seed % 9)]
+    found = remove_repeats(documents(spark, texts), window).sort("doc_id").collect()
+    assert [(row.kept_bytes, len(row.removed_spans)) for row in found] == without_repeats(texts, window)
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
